@@ -1,33 +1,50 @@
 """The queries stated a second time, in plain DuckDB SQL, as a check on the Spark plans.
 
-Each `sql/<name>.sql` beside the queries holds one SELECT. A line `-- uses: a, b` names the other
-statements that it reads. They favour the most literal reading of a rule over speed.
+Each `sql/<name>.sql` beside the queries holds one SELECT, which favours the most literal reading of
+a rule over speed. A line `-- uses: a, b` names the other statements that it reads, and a line
+`-- replaces: a by b` has all of them read `b` where they would read `a`.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
-
-# Expressions that many statements need. `{kind: value}` in a statement stands for one of them.
-_PLACEHOLDER = re.compile(r"\{(time|number|round[1-4]): ([^{}]+)\}")
-_TIME = (
-    r"CASE WHEN regexp_full_match({0}, '\d\d\d\d-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d')"
-    " AND left({0}, 4) BETWEEN '1678' AND '2261' THEN try_strptime({0}, '%Y-%m-%d %H:%M:%S') END"
-)
-_NUMBER = (
-    r"CASE WHEN regexp_full_match({0}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')"
-    " AND isfinite(try_cast({0} AS DOUBLE)) THEN try_cast({0} AS DOUBLE) END"
-)
-_ROUNDED = (
-    "(CASE WHEN abs(({0}) * 1e{1} - floor(({0}) * 1e{1}) - 0.5) <= 1e-9 * 1e{1}"
-    " THEN floor(({0}) * 1e{1}) + abs(floor(({0}) * 1e{1}) % 2)"
-    " ELSE round(({0}) * 1e{1}) END / 1e{1})"
-)
+_REPLACES = re.compile(r"^-- replaces: (\w+) by (\w+)$", re.MULTILINE)
+_PLACEHOLDER = re.compile(r"\{(\w+): ([^{}]+)\}")
+
+
+def _rounded(scale: int) -> str:
+    scaled = f"(({{0}}) * {scale})"
+    return (
+        f"(CASE WHEN abs({scaled} - floor({scaled}) - 0.5) <= 1e-9 * {scale}"
+        f" THEN floor({scaled}) + abs(floor({scaled}) % 2) ELSE round({scaled}) END / {scale})"
+    )
+
+
+# Expressions that many statements need; `{kind: value}` in a statement stands for one of them.
+_EXPRESSIONS = {
+    "time": (
+        r"CASE WHEN regexp_full_match({0}, '\d\d\d\d-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d')"
+        " AND left({0}, 4) BETWEEN '1678' AND '2261'"
+        " THEN try_strptime({0}, '%Y-%m-%d %H:%M:%S') END"
+    ),
+    "number": (
+        r"CASE WHEN regexp_full_match({0}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')"
+        " AND isfinite(try_cast({0} AS DOUBLE)) THEN try_cast({0} AS DOUBLE) END"
+    ),
+    # The first non-null value by the line rank `r`, the smallest among tied lines.
+    "first": "first({0} ORDER BY r, {0}) FILTER ({0} IS NOT NULL)",
+    "filled": "if(isfinite({0}), {0}, coalesce(median({0}) FILTER (isfinite({0})) OVER (), 0))",
+    "blend": "greatest(0, 0.5 * list_avg({0}[-28:]) + 0.3 * list_avg({0}[-7:]) + 0.2 * {0}[-7])",
+    "tone": (
+        "CASE WHEN {0} >= 66 - 1e-9 THEN 'High' WHEN {0} >= 38 - 1e-9 THEN 'Medium' ELSE 'Low' END"
+    ),
+    **{f"round{decimals}": _rounded(10**decimals) for decimals in range(1, 5)},
+}
 
 
 def is_defined(name: str) -> bool:
@@ -36,29 +53,21 @@ def is_defined(name: str) -> bool:
 
 def sql_for(name: str) -> str:
     """A self-contained statement of the named query, over views named like the input tables."""
-    return complete(_read(name))
+    return complete(_FILES[name].read_text(encoding="utf-8"))
 
 
 def complete(statement: str) -> str:
     """Put before `statement` everything that it uses, and write out its placeholders."""
-    steps = [f"{name} AS (\n{_read(name)})" for name in dict.fromkeys(_used_by(statement))]
-    if steps:
-        statement = "WITH " + ",\n".join(steps) + f"\nSELECT * FROM (\n{statement})"
-    return _PLACEHOLDER.sub(_write_out, statement)
-
-
-def _read(name: str) -> str:
-    return _FILES[name].read_text(encoding="utf-8")
+    used = dict(_used_by(statement, dict(_REPLACES.findall(statement))))
+    if used:
+        steps = ",\n".join(f"{name} AS (\n{step})" for name, step in used.items())
+        statement = f"WITH {steps}\nSELECT * FROM (\n{statement})"
+    return _PLACEHOLDER.sub(lambda found: _EXPRESSIONS[found[1]].format(found[2]), statement)
 
 
-def _used_by(statement: str) -> Iterator[str]:
+def _used_by(statement: str, replaced: Mapping[str, str]) -> Iterator[tuple[str, str]]:
     for line in _USES.findall(statement):
         for name in line.split(", "):
-            yield from _used_by(_read(name))
-            yield name
-
-
-def _write_out(placeholder: re.Match) -> str:
-    kind, value = placeholder.groups()
-    template = {"time": _TIME, "number": _NUMBER}.get(kind, _ROUNDED)
-    return template.format(value, kind.removeprefix("round"))
+            step = _FILES[replaced.get(name, name)].read_text(encoding="utf-8")
+            yield from _used_by(step, replaced)
+            yield name, step

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from lanecast.functions.numeric import is_finite
 
-# Spark's casts alone accept too much: bare dates, zones, 'NaN', '1d', hexadecimal numbers.
-_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
-_NUMBER = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
+# Spark's casts check the rest, but alone they would accept bare dates, zones, '1d' or '0x1p3'.
+_TIME = r"\A\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_NUMBER = r"\A[ 0-9.eE+-]++\z"
 
 # Years outside this range are placeholders such as 0000 and 9999, not real times.
 FIRST_YEAR = 1678

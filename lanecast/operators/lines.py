@@ -7,9 +7,10 @@ Spark broadcasts a side while its size allows, and otherwise shuffles and splits
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,30 +62,36 @@ def describe_products(products: DataFrame, translations: DataFrame) -> DataFrame
 
 def join_lines(market: Marketplace, carried: Sequence[str] = ()) -> DataFrame:
     """Every unit that has an order, whatever its status, with the orders' `carried` columns."""
-    return _join(market, "inner", carried)
+    # The order join comes last, so that item rows are narrow in the earlier shuffles and a rollup
+    # by order needs no further one.
+    described = _with_seller_and_product(market.items, market)
+    return _line_columns(described.join(_orders_with_customer(market), "order_id"), carried)
 
 
 def delivered_lines(market: Marketplace, carried: Sequence[str] = ()) -> DataFrame:
     """The complete lines of delivered orders, timed and labelled, with their measures unfilled."""
-    delivered = (F.col("order_status") == DELIVERED_STATUS) & _all_present(_REQUIRED)
-    return _with_timing(join_lines(market, carried).where(delivered))
+    return _complete_lines(market, [DELIVERED_STATUS], list(_REQUIRED), carried)
 
 
 def open_lines(market: Marketplace, carried: Sequence[str] = ()) -> DataFrame:
     """The lines of orders still under way that lack nothing but a delivery, timed likewise."""
-    known_so_far = _all_present(column for column in _REQUIRED if column != DELIVERED)
-    is_open = F.col("order_status").isin(*OPEN_STATUSES)
-    return _with_timing(join_lines(market, carried).where(is_open & known_so_far))
+    known_so_far = [column for column in _REQUIRED if column != DELIVERED]
+    return _complete_lines(market, OPEN_STATUSES, known_so_far, carried)
 
 
 def screen_lines(market: Marketplace) -> DataFrame:
-    """All lines and all items without an order. `reason` is null exactly for the delivered lines."""
-    reason = F.when(F.col("_has_order").isNull(), "no_order")
+    """All lines, and all items without an order. `reason` is null only for the delivered lines."""
+    orders = _orders_with_customer(market).withColumn("_has_order", F.lit(True))
+    # An item without an order is listed once, so a repeated seller or product must not match it.
+    has_order = F.col("_has_order").isNotNull()
+    items = market.items.join(orders, "order_id", "left")
+    lines = _with_seller_and_product(items, market, only_if=has_order)
+
+    reason = F.when(~has_order, "no_order")
     reason = reason.when(~F.col("order_status").eqNullSafe(DELIVERED_STATUS), "not_delivered")
     for column, gap in _REQUIRED.items():
         reason = reason.when(F.col(column).isNull(), gap)
-    lines = _join(market, "left", ["_has_order"])
-    return _with_timing(lines.withColumn("reason", reason).drop("_has_order"))
+    return _with_timing(_line_columns(lines.withColumn("reason", reason), ["reason"]))
 
 
 def rejections(screened: DataFrame) -> DataFrame:
@@ -104,25 +111,41 @@ def fill_measures(lines: DataFrame, medians: Mapping[str, float | None]) -> Data
     )
 
 
-def _join(market: Marketplace, how: str, carried: Sequence[str]) -> DataFrame:
-    # Customers join at order grain, where there are fewer rows. The order join comes last, so that
-    # item rows are narrow in the earlier shuffles and a rollup by order needs no further one.
-    orders = market.orders.join(market.customers, "customer_id", "left")
+def _complete_lines(
+    market: Marketplace, statuses: Sequence[str], required: Sequence[str], carried: Sequence[str]
+) -> DataFrame:
+    orders, items = (_parsed_once(table, required) for table in (market.orders, market.items))
+    lines = join_lines(replace(market, orders=orders, items=items), carried)
+    # Separate null tests let Spark turn the outer joins into inner ones; `dropna` would not.
+    tests = (F.col(column).isNotNull() for column in required)
+    return _with_timing(lines.where(reduce(and_, tests, F.col("order_status").isin(*statuses))))
+
+
+def _parsed_once(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Stop filters on `columns` from sinking below their parsing, where they would repeat it."""
+    parsed = [column for column in table.columns if column in columns]
+    others = [column for column in table.columns if column not in columns]
+    return table.select(*others, F.inline(F.array(F.struct(*parsed))))
+
+
+def _orders_with_customer(market: Marketplace) -> DataFrame:
+    return market.orders.join(market.customers, "customer_id", "left")
+
+
+def _with_seller_and_product(
+    items: DataFrame, market: Marketplace, only_if: Column | bool = True
+) -> DataFrame:
     products = describe_products(market.products, market.translations)
-    return (
-        market.items.join(market.sellers, "seller_id", "left")
-        .join(products, "product_id", "left")
-        .join(orders.withColumn("_has_order", F.lit(True)), "order_id", how)
-        .select(
-            *ITEMS.parsers,
-            "order_status",
-            *MILESTONES,
-            *PLACES,
-            _category_or_unknown(),
-            *MEASURES,
-            *carried,
-        )
-    )
+    for key, table in (("seller_id", market.sellers), ("product_id", products)):
+        matches = (F.col(key) == F.col("_key")) & only_if
+        items = items.join(table.withColumnRenamed(key, "_key"), matches, "left").drop("_key")
+    return items
+
+
+def _line_columns(joined: DataFrame, carried: Sequence[str]) -> DataFrame:
+    order_and_places = ("order_status", *MILESTONES, *PLACES)
+    product = (_category_or_unknown(), *MEASURES)
+    return joined.select(*ITEMS.parsers, *order_and_places, *product, *carried)
 
 
 def _with_timing(lines: DataFrame) -> DataFrame:
@@ -140,10 +163,5 @@ def _with_timing(lines: DataFrame) -> DataFrame:
     )
 
 
-def _all_present(columns: Iterable[str]) -> Column:
-    # Separate null tests let Spark turn the outer joins into inner ones; `dropna` would not.
-    return reduce(operator.and_, (F.col(column).isNotNull() for column in columns))
-
-
 def _category_or_unknown() -> Column:
     return F.coalesce(CATEGORY, F.lit(UNKNOWN_CATEGORY)).alias(CATEGORY)
