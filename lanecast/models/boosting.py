@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from lanecast.operators.importance import Task
 from lanecast.workspace import shared_folder
 
+logger = logging.getLogger(__name__)
+
 Trees = GBTClassificationModel | GBTRegressionModel
 
 VECTOR = "features"
@@ -75,7 +78,10 @@ def fit_trees(
         estimator.setParams(validationIndicatorCol="decides_stop", validationTol=0.0)
     # MLlib checkpoints its running predictions there, so a lost executor costs only a few trees.
     shared_folder(rows.sparkSession)
-    return estimator.fit(examples.repartition(_tasks_for(total), "lot").sortWithinPartitions("lot"))
+    arranged = examples.repartition(_tasks_for(total), "lot").sortWithinPartitions("lot")
+    trees = estimator.fit(arranged)
+    logger.info("Fitted %d trees for the %s model on %d rows", trees.getNumTrees, task.name, total)
+    return trees
 
 
 def features_in_use(trees: Trees, features: Sequence[str]) -> dict[str, str]:

@@ -7,8 +7,10 @@ Spark knows its true size, so it broadcasts the table in a join only while that
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import threading
+import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -19,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanecast.sources.filesystem import OwnFolder
 
+logger = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
@@ -69,7 +73,9 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 
 def _write_and_reopen(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    start = time.monotonic()
     rows.write.parquet(path)
+    logger.info("Staged %s in %.1f s", path, time.monotonic() - start)
     return spark.read.schema(rows.schema).parquet(path)
 
 
