@@ -1,34 +1,36 @@
-"""The command line: build the products, check them, run any query, or keep a stream going."""
+"""The command line: build, check and explore the products, run a query, or run a stream."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lanecast.catalog import all_queries
+from lanecast.operators.actions import EVERY_LANE, QUEUE_LANES, Search
 from lanecast.operators.demand import LEADING_SERIES
 from lanecast.operators.kpis import Labels
+from lanecast.operators.slicing import Slice
 from lanecast.plans.analysis import Training, saved_classifier
 from lanecast.plans.fitted import build_from_csv
+from lanecast.publishing.products import read_products
 from lanecast.publishing.release import Floors, check_release
+from lanecast.publishing.views import VIEW_NAMES, view
 from lanecast.session import build_session
 from lanecast.sources import filesystem
 from lanecast.sources.marketplace import EXPORTS, read_marketplace
 from lanecast.streaming import jobs
 
-_STREAMS = {
+# The streams that need nothing but the static tables and a folder of their own.
+_PLAIN_STREAMS = {
     "order-lines": jobs.OrderLineStream,
     "daily-demand": jobs.DailyDemandStream,
-    "order-status": lambda market, home: jobs.OrderStatusStream(market.spark, home),
     "state-late-rates": jobs.StateLateRateStream,
-    "order-scoring": lambda market, home: jobs.ApprovalScoringStream(
-        market, home, saved_classifier(market, filesystem.join(home, "model"))
-    ),
 }
 
 
@@ -37,6 +39,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = _parser().parse_args(argv)
     if arguments.run is _list:
         return _list()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("lanecast").setLevel(logging.WARNING if arguments.quiet else logging.INFO)
     try:
         return arguments.run(spark or build_session(master=arguments.master), arguments)
     except (FileNotFoundError, ValueError) as error:
@@ -47,17 +51,27 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lanecast", description=__doc__)
     parser.add_argument("--master", help="Spark master URL, unless spark-submit sets it")
+    parser.add_argument("--quiet", action="store_true", help="do not report progress")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable[..., int]) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
         return subparser
 
-    build = command("build", _build)
-    build.add_argument("input_dir", help="folder with the six CSV exports")
-    build.add_argument("output_dir", help="folder for the products")
-    build.add_argument(
+    _build_arguments(command("build", _build))
+    _check_arguments(command("check", _check))
+    _view_arguments(command("view", _view))
+    command("list", _list)
+    _query_arguments(command("query", _query))
+    _stream_arguments(command("stream", _stream))
+    return parser
+
+
+def _build_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("input_dir", help="folder with the six CSV exports")
+    command.add_argument("output_dir", help="folder for the products")
+    command.add_argument(
         "--file",
         action="append",
         default=[],
@@ -65,58 +79,68 @@ def _parser() -> argparse.ArgumentParser:
         metavar="TABLE=NAME",
         help="an export that is not called <table>.csv; may be repeated",
     )
-    build.add_argument(
+    command.add_argument(
         "--series", type=int, default=LEADING_SERIES, help="series to forecast; 0 for all"
     )
+    command.add_argument(
+        "--consistent-features",
+        action="store_true",
+        help="compute the deviation and series age while forecasting exactly as in training",
+    )
     for label in fields(Labels):
-        build.add_argument(f"--{label.name.replace('_', '-')}", default=label.default)
-
-    check = command("check", _check)
-    check.add_argument("output_dir", help="folder with published products")
-    for floor in fields(Floors):
-        option = f"--min-{floor.name.replace('_', '-')}"
-        check.add_argument(option, dest=floor.name, type=float, default=floor.default)
-
-    command("list", _list)
-
-    query = command("query", _query)
-    query.add_argument("name", choices=all_queries(), metavar="name", help="see `lanecast list`")
-    query.add_argument("folder", help="folder with the Parquet tables")
-    query.add_argument("--dir", help="where a job keeps its products, model or state")
-    query.add_argument("--save", help="write the result as Parquet to this new folder")
-    query.add_argument("--rows", type=int, default=40, help="rows to print without --save")
-
-    stream = command("stream", _stream)
-    stream.add_argument("job", choices=_STREAMS)
-    stream.add_argument("folder", help="folder with the static Parquet tables")
-    stream.add_argument("feed", help="folder in which new Parquet files arrive")
-    stream.add_argument("work_dir", help="folder for the job's tables and checkpoint")
-    stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
-    return parser
+        command.add_argument(_option(label.name), default=label.default, help="shown in the KPIs")
 
 
 def _build(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Train both models on CSV exports and publish the products and the dashboard document."""
-    written = build_from_csv(
-        spark,
-        arguments.input_dir,
-        arguments.output_dir,
-        Training(series=arguments.series or None),
-        Labels(*(getattr(arguments, label.name) for label in fields(Labels))),
-        dict(arguments.file),
+    training = Training(
+        series=arguments.series or None, consistent_features=arguments.consistent_features
     )
-    _show(written)
+    labels, file_names = _gather(Labels, arguments), dict(arguments.file)
+    folders = (arguments.input_dir, arguments.output_dir)
+    _show(build_from_csv(spark, *folders, training, labels, file_names))
     return 0
 
 
+def _check_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("output_dir", help="folder with published products")
+    for floor in fields(Floors):
+        command.add_argument(
+            _option(f"min_{floor.name}"),
+            dest=floor.name,
+            type=float,
+            default=floor.default,
+            help="default: %(default)s",
+        )
+
+
 def _check(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Check published products against the release rules."""
-    floors = Floors(*(getattr(arguments, floor.name) for floor in fields(Floors)))
-    verdicts = check_release(spark, arguments.output_dir, floors)
+    verdicts = check_release(spark, arguments.output_dir, _gather(Floors, arguments))
     _show(verdicts)
     return 0 if verdicts.where("NOT passed").isEmpty() else 1
 
 
+def _view_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("name", choices=VIEW_NAMES, metavar="name", help="one of: %(choices)s")
+    command.add_argument("output_dir", help="folder with published products")
+    for slicer in fields(Slice):
+        command.add_argument(
+            _option(slicer.name), action="append", default=[], help="keep this; may be repeated"
+        )
+    command.add_argument("--search", default="", help="text to find in the action queue")
+    command.add_argument("--lane", choices=QUEUE_LANES, default=EVERY_LANE, help="of the queue")
+    _result_arguments(command)
+
+
+def _view(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Show a published product or a dashboard panel, under any choice of slicers."""
+    products = read_products(spark, arguments.output_dir)
+    search = Search(arguments.search, arguments.lane)
+    _deliver(view(products, arguments.name, _gather(Slice, arguments), search), arguments)
+    return 0
+
+
 def _list() -> int:
     """Name and describe every query."""
     for name, query in all_queries().items():
@@ -124,23 +148,34 @@ def _list() -> int:
     return 0
 
 
+def _query_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("name", choices=all_queries(), metavar="name", help="see `lanecast list`")
+    command.add_argument("folder", help="folder with the Parquet tables")
+    command.add_argument("--dir", help="where a job keeps its products, model or state")
+    _result_arguments(command)
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Run one query on Parquet tables, and print or save its result."""
     query = all_queries()[arguments.name]
     folders = [name for name in inspect.signature(query).parameters if name.endswith("_dir")]
     if arguments.dir and not folders:
         raise ValueError(f"{arguments.name} keeps no files, so it takes no --dir")
-    result = query(spark, arguments.folder, **dict.fromkeys(folders, arguments.dir))
-    if arguments.save:
-        result.write.parquet(arguments.save)
-    else:
-        _show(result, arguments.rows)
+    _deliver(query(spark, arguments.folder, **dict.fromkeys(folders, arguments.dir)), arguments)
     return 0
 
 
+def _stream_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("job", choices=[*_PLAIN_STREAMS, "order-status", "order-scoring"])
+    command.add_argument("folder", help="folder with the static Parquet tables")
+    command.add_argument("feed", help="folder in which new Parquet files arrive")
+    command.add_argument("work_dir", help="folder for the job's tables and checkpoint")
+    command.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+
+
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Process what has arrived in a feed since the job last ran."""
-    job = _STREAMS[arguments.job](read_marketplace(spark, arguments.folder), arguments.work_dir)
+    job = _stream_job(spark, arguments.job, arguments.folder, arguments.work_dir)
     if arguments.every:
         job.start(arguments.feed, processingTime=arguments.every).awaitTermination()
     else:
@@ -148,11 +183,42 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _stream_job(spark: SparkSession, name: str, folder: str, work_dir: str) -> jobs.StreamJob:
+    if name == "order-status":
+        return jobs.OrderStatusStream(spark, work_dir)
+    market = read_marketplace(spark, folder)
+    if name == "order-scoring":
+        model = saved_classifier(spark, folder, filesystem.join(work_dir, "model"))
+        return jobs.ApprovalScoringStream(market, work_dir, model)
+    return _PLAIN_STREAMS[name](market, work_dir)
+
+
+def _result_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--save", help="write the result as Parquet to this new folder")
+    command.add_argument("--rows", type=int, default=40, help="rows to print without --save")
+
+
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
+    if arguments.save:
+        result.write.parquet(arguments.save)
+    else:
+        _show(result, arguments.rows)
+
+
 def _show(result: DataFrame, rows: int = 40) -> None:
     ordered = result.orderBy("position") if "position" in result.columns else result
     ordered.show(rows, truncate=60)
 
 
+def _option(name: str) -> str:
+    return "--" + name.replace("_", "-")
+
+
+def _gather(settings: type, arguments: argparse.Namespace):
+    """An instance of a settings dataclass, from the options named like its fields."""
+    return settings(**{field.name: getattr(arguments, field.name) for field in fields(settings)})
+
+
 def _file_name(text: str) -> tuple[str, str]:
     table, _, name = text.partition("=")
     tables = [export.name for export in EXPORTS]

@@ -70,3 +70,8 @@ def array_sum(values: Column) -> Column:
 def tail_mean(values: Column, count: int) -> Column:
     """The mean of an array's last `count` elements."""
     return array_sum(F.slice(values, -count, count)) / count
+
+
+def squared_deviations(values: Column, mean: Column) -> Column:
+    """The sum of an array's squared distances from `mean`, which should be a plain column."""
+    return array_sum(F.transform(values, lambda value: (value - mean) * (value - mean)))

@@ -35,6 +35,7 @@ class Boosting:
 
     Boosting ends before `max_trees` once another tree no longer lowers the loss on a random
     `stopping_share` of the training rows. With a share of 0, all trees are grown on all rows.
+    A stop before `min_trees` is put down to chance, and that many are grown regardless.
     """
 
     learning_rate: float
@@ -43,6 +44,7 @@ class Boosting:
     max_depth: int = 5
     max_bins: int = 128
     stopping_share: float = 0.1
+    min_trees: int = 10
     seed: int = 42
 
 
@@ -74,12 +76,14 @@ def fit_trees(
         maxBins=settings.max_bins,
         seed=settings.seed,
     )
-    if 0 < stopping < total:
-        estimator.setParams(validationIndicatorCol="decides_stop", validationTol=0.0)
     # MLlib checkpoints its running predictions there, so a lost executor costs only a few trees.
     shared_folder(rows.sparkSession)
     arranged = examples.repartition(_tasks_for(total), "lot").sortWithinPartitions("lot")
-    trees = estimator.fit(arranged)
+    early_stop = {estimator.validationIndicatorCol: "decides_stop", estimator.validationTol: 0.0}
+    may_stop = 0 < stopping < total and settings.max_trees > settings.min_trees
+    trees = estimator.fit(arranged, early_stop if may_stop else {})
+    if may_stop and trees.getNumTrees < settings.min_trees:
+        trees = estimator.fit(arranged, {estimator.maxIter: settings.min_trees})
     logger.info("Fitted %d trees for the %s model on %d rows", trees.getNumTrees, task.name, total)
     return trees
 

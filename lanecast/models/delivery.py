@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from uuid import uuid4
+from datetime import UTC, datetime
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
@@ -116,34 +116,43 @@ class LateDeliveryClassifier:
         return self.score(orders).select(*keys, *shown, *RISK_COLUMNS)
 
     def save(self, folder: str) -> None:
-        """Write a new version under `folder`. An earlier one stays loadable until this is whole."""
+        """Write a new version under `folder`. An earlier one stays in use until this is whole."""
         spark = self.encoder.dictionary.sparkSession
-        version = uuid4().hex
-        files = filesystem.join(folder, version)
+        version = filesystem.join(folder, f"{datetime.now(UTC):%Y%m%dT%H%M%S%fZ}")
         in_parallel(
             spark,
-            lambda: self.trees.save(filesystem.join(files, "trees")),
-            lambda: self.encoder.dictionary.write.parquet(filesystem.join(files, "codes")),
+            lambda: self.trees.save(filesystem.join(version, "trees")),
+            lambda: self.encoder.dictionary.write.parquet(filesystem.join(version, "codes")),
         )
         description = {
-            "version": version,
             "features": DELIVERY_FEATURES,
             "line_medians": self.line_medians,
             "feature_medians": self.encoder.medians,
         }
-        filesystem.write_text(spark, filesystem.join(folder, _DESCRIPTION), json.dumps(description))
+        path = filesystem.join(version, _DESCRIPTION)
+        filesystem.create_text(spark, path, json.dumps(description))
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
-        return filesystem.exists(spark, filesystem.join(folder, _DESCRIPTION))
+        return _newest_version(spark, folder) is not None
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LateDeliveryClassifier:
         """The version last saved under `folder`."""
-        saved = json.loads(filesystem.read_text(spark, filesystem.join(folder, _DESCRIPTION)))
+        version = _newest_version(spark, folder)
+        if version is None:
+            raise FileNotFoundError(f"No model has been saved in {folder}")
+        saved = json.loads(filesystem.read_text(spark, filesystem.join(version, _DESCRIPTION)))
         if tuple(saved["features"]) != DELIVERY_FEATURES:
-            raise ValueError(f"The model in {folder} was trained on other features")
-        files = filesystem.join(folder, saved["version"])
-        trees = GBTClassificationModel.load(filesystem.join(files, "trees"))
-        dictionary = spark.read.parquet(filesystem.join(files, "codes"))
+            raise ValueError(f"The model in {version} was trained on other features")
+        trees = GBTClassificationModel.load(filesystem.join(version, "trees"))
+        dictionary = spark.read.parquet(filesystem.join(version, "codes"))
         return cls(saved["line_medians"], OrderEncoder(dictionary, saved["feature_medians"]), trees)
+
+
+def _newest_version(spark: SparkSession, folder: str) -> str | None:
+    """The description is written last, so a version without one is what a stopped save left."""
+    for name in reversed(filesystem.list_names(spark, folder)):
+        if filesystem.exists(spark, filesystem.join(folder, name, _DESCRIPTION)):
+            return filesystem.join(folder, name)
+    return None

@@ -57,14 +57,19 @@ class DemandRegressor:
 
     dictionary: DataFrame
     trees: GBTRegressionModel
+    consistent_features: bool = False
 
     @classmethod
     def fit(
-        cls, matrix: DataFrame, dictionary: DataFrame, settings: Boosting = DEMAND_BOOSTING
+        cls,
+        matrix: DataFrame,
+        dictionary: DataFrame,
+        settings: Boosting = DEMAND_BOOSTING,
+        consistent_features: bool = False,
     ) -> DemandRegressor:
         """Learn from the training split of a staged feature matrix coded with `dictionary`."""
         trees = fit_trees(GBTRegressor(), training_rows(matrix), DEMAND_TASK, settings)
-        return cls(dictionary, trees)
+        return cls(dictionary, trees, consistent_features)
 
     @property
     def inputs(self) -> dict[str, str]:
@@ -77,7 +82,7 @@ class DemandRegressor:
     def forecast(self, seeds: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
         """Add `future_units`."""
         coded = with_codes(seeds, self.dictionary, SERIES)
-        return forecast_day_by_day(coded, self.predict, horizon)
+        return forecast_day_by_day(coded, self.predict, horizon, self.consistent_features)
 
     @cached_property
     def _vector(self) -> Column:

@@ -61,6 +61,12 @@ def sum_daily_demand(lines: DataFrame) -> DataFrame:
     return with_mean_price(tally_demand(lines))
 
 
+def sum_seller_demand(lines: DataFrame) -> DataFrame:
+    """The units of each seller on each day with lines. Every line counts for its own seller."""
+    by_day = lines.groupBy("seller_id", F.col("purchase_date").alias("date"))
+    return by_day.agg(F.count("order_item_id").alias("units_sold"))
+
+
 def leading_series(
     daily: DataFrame, count: int = LEADING_SERIES, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
@@ -112,11 +118,16 @@ class Panel:
         """The date on which the panel's last `days` days begin."""
         return self.first_day + timedelta(self.days - days)
 
-    def rows(self) -> DataFrame:
-        """One row per series and day. Quiet days sell nothing and carry the nearest earlier price.
+    def without_last(self, days: int) -> Panel:
+        """The panel as it was known `days` days before its end."""
+        known = self.daily.where(F.col("date") < self.start_of_last(days))
+        return Panel(known, self.first_day, max(self.days - days, 0))
 
-        Each day with sales is stretched up to the next one, and a series' first back to the start
-        of the panel, so neither a calendar table nor a join is needed.
+    def spans(self) -> DataFrame:
+        """The days with sales, each with the range `span_start` to `span_end` that takes its price.
+
+        A range ends before the series' next sale, and a series' first reaches back to the start of
+        the panel. So the ranges of a series cover the calendar exactly once.
         """
         by_date = series_by_date()
         is_first = F.lag("date").over(by_date).isNull()
@@ -124,10 +135,18 @@ class Panel:
         end = F.coalesce(F.date_sub(F.lead("date").over(by_date), 1), F.lit(self.last_day))
         # A fixed partition count keeps the sparse rows spread out for the many they will become.
         tasks = self.daily.sparkSession.sparkContext.defaultParallelism
-        spans = self.daily.repartition(tasks, "series_id").withColumns(
-            {"_start": F.unix_date(start), "_end": F.unix_date(end)}
-        )
-        days = spans.withColumn("_day", F.explode(F.sequence("_start", "_end")))
+        spread = self.daily.repartition(tasks, "series_id")
+        return spread.withColumns({"span_start": start, "span_end": end})
+
+    def rows(self, since: date | None = None) -> DataFrame:
+        """One row per series and day. Quiet days sell nothing and carry the nearest earlier price.
+
+        The days come from stretching the `spans`, so neither a calendar table nor a join is needed.
+        """
+        since = since or self.first_day
+        start, end = F.greatest("span_start", F.lit(since)), F.col("span_end")
+        numbers = F.sequence(F.unix_date(start), F.unix_date(end))
+        days = self.spans().where(end >= since).withColumn("_day", F.explode(numbers))
         day = F.date_from_unix_date("_day")
         sold = day == F.col("date")
         return days.select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,15 +50,19 @@ def calendar_features(day: Column, first_day: Column) -> dict[str, Column]:
     return dict(zip(CALENDAR_FEATURES, parts))
 
 
-def trailing_windows(panel: Panel) -> DataFrame:
-    """The panel with `WINDOW_FEATURES`. A window ends the day before and is null until full."""
+def trailing_windows(panel: Panel, since: date | None = None) -> DataFrame:
+    """The panel with `WINDOW_FEATURES`. A window ends the day before and is null until full.
+
+    With `since`, earlier days are left out, and only those that its windows reach are ever formed.
+    """
+    since = since or panel.first_day
     by_date = series_by_date()
 
     def previous(days: int, aggregate: Column) -> Column:
         is_full = F.col("date") >= panel.day_after_first(days)
         return F.when(is_full, aggregate.over(by_date.rowsBetween(-days, -1)))
 
-    windowed = panel.rows().withColumns(
+    windowed = panel.rows(since - timedelta(WARM_UP_DAYS)).withColumns(
         {
             **{f"lag_{days}": F.lag("units_sold", days).over(by_date) for days in LAGS},
             "rolling_mean_7": previous(7, F.sum("units_sold")) / 7,
@@ -67,14 +73,20 @@ def trailing_windows(panel: Panel) -> DataFrame:
         }
     )
     freight_share = ratio(F.col("rolling_freight_28"), F.col("rolling_revenue_28"))
-    return windowed.withColumn("freight_ratio_28", freight_share)
+    return windowed.where(F.col("date") >= since).withColumn("freight_ratio_28", freight_share)
+
+
+def history_days(panel: Panel) -> int:
+    """How many days follow the warm-up."""
+    return max(panel.days - WARM_UP_DAYS, 0)
 
 
-def history(panel: Panel) -> DataFrame:
-    """The days after the warm-up with their windows. `split` holds out the last 28 of them."""
-    day = F.col("date")
-    warm = trailing_windows(panel).where(day >= panel.day_after_first(WARM_UP_DAYS))
-    return warm.withColumn("split", split_label(day < panel.start_of_last(HOLDOUT_DAYS)))
+def history(panel: Panel, last_days: int | None = None) -> DataFrame:
+    """The days after the warm-up, or the last of them, with their windows and `split`."""
+    days = history_days(panel) if last_days is None else min(last_days, history_days(panel))
+    trains = F.col("date") < panel.start_of_last(HOLDOUT_DAYS)
+    windows = trailing_windows(panel, since=panel.start_of_last(days))
+    return windows.withColumn("split", split_label(trains))
 
 
 def demand_matrix(panel: Panel, dictionary: DataFrame) -> DataFrame:

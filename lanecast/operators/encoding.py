@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanecast.operators.ranking import with_position_within
-from lanecast.workspace import stage
+from lanecast.operators.ranking import with_position
 
 UNSEEN_CODE = -1
 
@@ -16,9 +15,12 @@ UNSEEN_CODE = -1
 def build_dictionary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(column_name, value, code): each column's distinct values, numbered from 0 by code point."""
     values = rows.unpivot([], list(columns), "column_name", "value").dropna().distinct()
-    numbered = with_position_within(values, "column_name", ["value"])
-    code = (F.col("position") - 1).cast("int")
-    return stage(numbered.select("column_name", "value", code.alias("code")), "dictionary")
+    numbered = with_position(values, ["column_name", "value"])
+    # One row per column, however many values it has.
+    starts = dict(numbered.groupBy("column_name").agg(F.min("position")).collect())
+    start = F.create_map(*(F.lit(x) for name in columns for x in (name, starts.get(name, 0))))
+    code = (F.col("position") - start[F.col("column_name")]).cast("int")
+    return numbered.select("column_name", "value", code.alias("code"))
 
 
 def with_codes(rows: DataFrame, dictionary: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -16,11 +16,17 @@ from lanecast.operators.splits import validation_rows
 
 ALL_ORDERS = "all"
 
-# The metrics that the dashboard shows, by model.
-HEADLINE_METRICS = {
-    DEMAND_MODEL: ("MAE", "MAPE", "Series Modeled"),
-    DELIVERY_MODEL: ("ROC AUC", "Average Precision", "F1", "F1 Threshold", "Late Delivery Rate"),
-}
+# The metrics that the dashboard shows.
+HEADLINE_METRICS = (
+    "MAE",
+    "MAPE",
+    "Series Modeled",
+    "ROC AUC",
+    "Average Precision",
+    "F1",
+    "F1 Threshold",
+    "Late Delivery Rate",
+)
 DEMAND_METRICS = ("MAE", "MAPE", "Training Rows", "Validation Rows", "Series Modeled")
 
 
@@ -118,7 +124,8 @@ def sweep_thresholds(scored: DataFrame, thresholds: Thresholds = Thresholds()) -
         return counts.withField("f1", f1).withField("accuracy", F.try_divide(right, right + wrong))
 
     steps = F.sequence(F.lit(0), F.lit(thresholds.count - 1))
-    sweep = histogram.select(F.transform(F.transform(steps, confusion), with_quality).alias("sweep"))
+    outcomes = F.transform(F.transform(steps, confusion), with_quality)
+    sweep = histogram.select(outcomes.alias("sweep"))
     best_step = F.array_position("sweep.f1", F.array_max("sweep.f1")) - 1
     rows = sweep.select(best_step.alias("_best"), F.inline("sweep"))
     return rows.withColumn("is_best", F.col("step") == F.col("_best")).drop("_best")
@@ -131,10 +138,11 @@ def report_classifier(scored: DataFrame) -> DataFrame:
     those two are optimistic.
     """
     held_out = validation_rows(scored).withColumn("segment", F.lit(ALL_ORDERS))
+    sizes = (F.count_if(F.col("split") == split).alias(split) for split in (TRAIN, VALIDATION))
     figures = side_by_side(
         ranking_metrics(held_out, "segment", PROBABILITY, LATE),
         sweep_thresholds(held_out).where("is_best"),
-        scored.agg(*_split_sizes(), F.avg(LATE).alias("late_rate")),
+        scored.agg(*sizes, F.avg(LATE).alias("late_rate")),
     )
     metrics = {
         "ROC AUC": rounded(F.col("roc_auc"), 4),
@@ -171,18 +179,23 @@ def with_forecast_errors(predicted: DataFrame) -> DataFrame:
     )
 
 
-def report_forecast(matrix: DataFrame, holdout_errors: DataFrame) -> DataFrame:
-    """Five metric rows. The errors are one day ahead, not those of the 28-day forecast."""
-    figures = side_by_side(
-        holdout_errors.agg(
-            F.avg("absolute_error").alias("mae"), F.avg("percentage_error").alias("mape")
-        ),
-        matrix.agg(*_split_sizes(), F.count_distinct("series_id").alias("series")),
+def report_forecast(holdout_errors: DataFrame, training_days: int) -> DataFrame:
+    """Five metric rows. The errors are one day ahead, not those of the 28-day forecast.
+
+    All series share one calendar, so the training rows are counted without being formed.
+    """
+    figures = holdout_errors.agg(
+        F.avg("absolute_error").alias("mae"),
+        F.avg("percentage_error").alias("mape"),
+        F.count("*").alias("held_out"),
+        F.count_distinct("series_id").alias("series"),
     )
     values = (
         rounded(F.col("mae"), 3),
         rounded(F.col("mape"), 4),
-        *map(F.col, (TRAIN, VALIDATION, "series")),
+        F.col("series") * training_days,
+        F.col("held_out"),
+        F.col("series"),
     )
     return _metric_rows(figures, DEMAND_MODEL, dict(zip(DEMAND_METRICS, values)))
 
@@ -190,12 +203,11 @@ def report_forecast(matrix: DataFrame, holdout_errors: DataFrame) -> DataFrame:
 def stack_metrics(demand: DataFrame, delivery: DataFrame) -> DataFrame:
     """Both reports as one numbered table, demand first, with the `headline` metrics marked."""
     later = delivery.withColumn("position", F.col("position") + len(DEMAND_METRICS))
-    headlines = [metric for metrics in HEADLINE_METRICS.values() for metric in metrics]
-    return demand.unionByName(later).withColumn("headline", F.col("metric").isin(headlines))
+    return demand.unionByName(later).withColumn("headline", is_headline())
 
 
-def _split_sizes() -> list[Column]:
-    return [F.count_if(F.col("split") == split).alias(split) for split in (TRAIN, VALIDATION)]
+def is_headline() -> Column:
+    return F.col("metric").isin(*HEADLINE_METRICS)
 
 
 def _metric_rows(figures: DataFrame, model: str, metrics: Mapping[str, Column]) -> DataFrame:

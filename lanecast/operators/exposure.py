@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from lanecast.functions.bands import EXPOSURE_BANDS, risk_level
 from lanecast.functions.numeric import TOLERANCE, at_most, clip, exceeds, ratio, reaches, rounded
-from lanecast.operators.forecast import HORIZON_DAYS, RECENT_COLUMNS
+from lanecast.operators.forecast import HORIZON_DAYS
 from lanecast.operators.quantiles import exact_quantile
+from lanecast.operators.series import RECENT_COLUMNS
 
 # The share of forecast revenue that is always at risk, and what each full pressure adds to it.
 BASE_SHARE_AT_RISK = 0.07
@@ -71,7 +72,8 @@ def score_exposure(lanes: DataFrame, weights: Mapping[str, float] = EXPOSURE_WEI
     """Replace the pressures of staged lanes with a 0 to 100 score, its band and an action."""
     largest_revenue = lanes.agg(F.max("forecast_revenue_28d")).first()[0]
     revenue_share = ratio(F.col("forecast_revenue_28d"), F.lit(largest_revenue))
-    weighed = lanes.withColumn("revenue_share", revenue_share).withColumn("_raw", _weighted(weights))
+    factors = lanes.withColumn("revenue_share", revenue_share)
+    weighed = factors.withColumn("_raw", _weighted(weights))
 
     raw = F.col("_raw")
     full_score = max(exact_quantile(weighed, raw, FULL_SCORE_QUANTILE) or 0.0, 0.01)

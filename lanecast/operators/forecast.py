@@ -6,25 +6,28 @@ projection per day, so the recursion needs no shuffle. A forecaster adds the arr
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanecast.columns import SERIES
-from lanecast.functions.numeric import array_sum, at_least, finite_or, ratio, rounded, tail_mean
-from lanecast.operators.demand import Panel, series_by_date
-from lanecast.operators.demand_features import LAGS, WARM_UP_DAYS, calendar_features, history
+from lanecast.functions.numeric import (
+    array_sum,
+    at_least,
+    ratio,
+    rounded,
+    squared_deviations,
+    tail_mean,
+)
+from lanecast.operators.demand import Panel
+from lanecast.operators.demand_features import LAGS, WARM_UP_DAYS, calendar_features
 from lanecast.operators.evaluation import absolute_error, percentage_error
+from lanecast.operators.series import seeds, trailing_units
 from lanecast.workspace import stage
 
 HORIZON_DAYS = 28
-RECENT_DAYS = 56
-FREIGHT_SHARE_DAYS = 90
 
-SEED_COLUMNS = ("first_date", "last_date", "units", "revenues", "freights", "price", "freight_ratio")
-RECENT_COLUMNS = ("avg_recent_units", "demand_volatility", "avg_price", "recent_revenue_56d")
 FORECAST_AMOUNTS = ("forecast_units", "forecast_revenue", "forecast_freight")
 FORECAST_ORDER = ("series_id", "date")
 
@@ -34,50 +37,17 @@ _DAYS_PER_STAGE = 7
 Forecaster = Callable[[DataFrame], DataFrame]
 
 
-def summarise_series(panel: Panel) -> DataFrame:
-    """One row per series that has history, with `RECENT_COLUMNS` and `SEED_COLUMNS`."""
-    day = F.col("date")
-
-    def in_last(days: int, value: Column) -> Column:
-        return F.when(day >= panel.start_of_last(days), value)
-
-    def last_days(column: str) -> Column:
-        dated = F.struct(day, F.col(column).cast("double").alias("value"))
-        return F.sort_array(F.collect_list(in_last(WARM_UP_DAYS, dated)))["value"]
-
-    # A price of zero is a gap: it takes the nearest earlier real price, or else the first one.
-    real_price = F.when(F.col("avg_price") != 0, F.col("avg_price"))
-    so_far = series_by_date().rowsBetween(Window.unboundedPreceding, 0)
-    ever = series_by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    price = F.coalesce(F.last(real_price, True).over(so_far), F.first(real_price, True).over(ever))
-
-    recent_units = in_last(RECENT_DAYS, F.col("units_sold"))
-    freight_share = in_last(FREIGHT_SHARE_DAYS, finite_or(F.col("freight_ratio_28"), 0.0))
-    by_series = history(panel).withColumn("_price", price).groupBy(*SERIES)
-    return by_series.agg(
-        F.avg(recent_units).alias("avg_recent_units"),
-        F.stddev_samp(recent_units).alias("demand_volatility"),
-        F.avg("avg_price").alias("avg_price"),
-        F.sum(in_last(RECENT_DAYS, F.col("revenue"))).alias("recent_revenue_56d"),
-        F.min(day).alias("first_date"),
-        F.max(day).alias("last_date"),
-        last_days("units_sold").alias("units"),
-        last_days("revenue").alias("revenues"),
-        last_days("freight_value").alias("freights"),
-        F.coalesce(F.median("_price"), F.lit(1.0)).alias("price"),
-        F.avg(freight_share).alias("freight_ratio"),
-    )
-
-
-def seeds(panel: Panel) -> DataFrame:
-    """The summaries that are long enough to start a forecast from."""
-    return summarise_series(panel).where(F.lit(panel.days >= 2 * WARM_UP_DAYS))
-
-
 def forecast_day_by_day(
-    coded_seeds: DataFrame, predict: Callable[[DataFrame], DataFrame], horizon: int = HORIZON_DAYS
+    coded_seeds: DataFrame,
+    predict: Callable[[DataFrame], DataFrame],
+    horizon: int = HORIZON_DAYS,
+    consistent_features: bool = False,
 ) -> DataFrame:
-    """Add `future_units` with any model whose `predict` adds `prediction` to the demand features."""
+    """Add `future_units` with any model whose `predict` adds `prediction` to the demand features.
+
+    By default two features differ from those in training: the deviation is that of the population,
+    and a series' age counts from the end of the warm-up. `consistent_features` aligns both.
+    """
     codes = [f"{column}_code" for column in SERIES]
     state = coded_seeds.select(
         F.struct(*coded_seeds.columns).alias("seed"),
@@ -87,7 +57,7 @@ def forecast_day_by_day(
         "freights",
         *codes,
     )
-    features = [value.alias(name) for name, value in _features_of_next_day().items()]
+    features = [value.alias(name) for name, value in _next_features(consistent_features).items()]
     units = at_least(F.col("prediction"), 0)
     revenue = units * F.col("seed.price")
     next_state = [
@@ -139,30 +109,29 @@ def horizon_totals(forecast: DataFrame) -> DataFrame:
     )
 
 
-def trailing_units(daily: DataFrame, keys: Sequence[str], last_day: date, days: int) -> DataFrame:
-    """For every key in `daily`, `units` on the `days` days up to `last_date`, oldest first.
+def backtest(panel: Panel, forecaster: Forecaster) -> DataFrame:
+    """Forecast the panel's last 28 days from the units of the 28 before, and compare."""
+    return errors_by_horizon(forecaster(_withhold_last_days(panel)))
 
-    `daily` has at most one row per key and date. Quiet days are filled in within the array, so
-    this suits grains with far too many series for a dense panel of their whole history.
-    """
-    age = F.datediff(F.lit(last_day), "date")
-    sales = F.collect_list(F.when(age.between(0, days - 1), F.struct(age, "units_sold")))
-    by_age = daily.groupBy(*keys).agg(F.map_from_entries(sales).alias("_sales"))
-    ages = F.sequence(F.lit(days - 1), F.lit(0))
-    units = F.transform(ages, lambda ago: F.coalesce(F.col("_sales")[ago], F.lit(0.0)))
-    return by_age.select(*keys, F.lit(last_day).alias("last_date"), units.alias("units"))
 
+def backtest_from_seeds(panel: Panel, forecaster: Forecaster) -> DataFrame:
+    """Like `backtest`, for a forecaster that needs whole seeds, which are made as of 28 days ago.
 
-def backtest(panel: Panel, forecaster: Forecaster) -> DataFrame:
-    """Forecast the panel's last 28 days from the units of the 28 before, and compare."""
-    span = WARM_UP_DAYS + HORIZON_DAYS
-    known = trailing_units(panel.daily, ["series_id"], panel.last_day, span)
-    starts = known.where(F.lit(panel.days >= span)).select(
-        F.lit(panel.last_day - timedelta(HORIZON_DAYS)).alias("last_date"),
-        F.slice("units", 1, WARM_UP_DAYS).alias("units"),
-        F.slice("units", WARM_UP_DAYS + 1, HORIZON_DAYS).alias("withheld"),
+    A series that had sold nothing by then had no seed, and so counts with a forecast of 0.
+    """
+    forecasts = forecaster(seeds(panel.without_last(HORIZON_DAYS)))
+    compared = _withhold_last_days(panel).join(
+        forecasts.select("series_id", "future_units"), "series_id", "left"
     )
-    return errors_by_horizon(forecaster(starts))
+    or_zeros = F.coalesce("future_units", F.array_repeat(F.lit(0.0), HORIZON_DAYS))
+    return errors_by_horizon(compared.withColumn("future_units", or_zeros))
+
+
+def require_backtest_history(panel: Panel) -> None:
+    """Fail unless seeds could already be made 28 days before the panel's end."""
+    needed = 2 * WARM_UP_DAYS + HORIZON_DAYS
+    if panel.days < needed:
+        raise ValueError(f"The backtest needs {needed} days of history, but there are {panel.days}")
 
 
 def errors_by_horizon(forecasts: DataFrame) -> DataFrame:
@@ -179,25 +148,32 @@ def errors_by_horizon(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _features_of_next_day() -> dict[str, Column]:
-    """The demand features of `date` from the arrays that end the day before.
+def _withhold_last_days(panel: Panel) -> DataFrame:
+    span = WARM_UP_DAYS + HORIZON_DAYS
+    known = trailing_units(panel.daily, ["series_id"], panel.last_day, span)
+    return known.where(F.lit(panel.days >= span)).select(
+        "series_id",
+        F.date_sub("last_date", HORIZON_DAYS).alias("last_date"),
+        F.slice("units", 1, WARM_UP_DAYS).alias("units"),
+        F.slice("units", WARM_UP_DAYS + 1, HORIZON_DAYS).alias("withheld"),
+    )
 
-    Unlike in training, the price is the series' typical one, the deviation is that of the
-    population, and the series' age counts from the end of the warm-up.
-    """
+
+def _next_features(consistent: bool) -> dict[str, Column]:
+    """The demand features of `date`, from the arrays that end the day before."""
     units = F.col("units")
     month_units, month_revenue, month_freight = (
         F.slice(name, -28, 28) for name in ("units", "revenues", "freights")
     )
-    mean = F.col("rolling_mean_28")
-    squares = F.transform(month_units, lambda sold: (sold - mean) * (sold - mean))
+    squares = squared_deviations(month_units, F.col("rolling_mean_28"))
+    first_day = F.date_sub("seed.first_date", WARM_UP_DAYS if consistent else 0)
     return {
         "avg_price": F.col("seed.price"),
-        **calendar_features(F.col("date"), F.col("seed.first_date")),
+        **calendar_features(F.col("date"), first_day),
         **{f"lag_{days}": F.element_at(units, -days) for days in LAGS},
         "rolling_mean_7": tail_mean(units, 7),
         "rolling_mean_28": tail_mean(units, 28),
-        "rolling_std_28": F.sqrt(array_sum(squares) / 28),
+        "rolling_std_28": F.sqrt(squares / (27 if consistent else 28)),
         "rolling_revenue_28": array_sum(month_revenue),
         "rolling_freight_28": array_sum(month_freight),
         "freight_ratio_28": ratio(F.col("rolling_freight_28"), F.col("rolling_revenue_28")),

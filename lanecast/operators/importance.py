@@ -11,10 +11,11 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanecast.functions.numeric import at_least
+from lanecast.operators.demand_features import DEMAND_FEATURES
 from lanecast.operators.evaluation import absolute_error, ranking_metrics
 from lanecast.operators.ranking import top, with_position
 from lanecast.operators.reshaping import one_row_each
@@ -71,7 +72,7 @@ def permutation_importance(
 
     quality = F.col("quality")
 
-    def loss(feature: str):
+    def loss(feature: str) -> Column:
         first = read.index(feature) * repeats if feature in read else None
         tried = [_UNSHUFFLED] if first is None else range(first, first + repeats)
         return sum(quality[_UNSHUFFLED] - quality[variant] for variant in tried) / len(tried)
@@ -87,7 +88,7 @@ def permutation_importance(
 def shuffled_variants(
     rows: DataFrame, task: Task, columns: Sequence[str], repeats: int, seed: int
 ) -> DataFrame:
-    """The rows as they are, as variant -1, and once per column and repeat with that column shuffled.
+    """The rows unchanged as variant -1, and once per column and repeat with that column shuffled.
 
     Variant `i * repeats + r` is repeat `r` of column `i`, both counted from 0.
     """
@@ -124,14 +125,12 @@ def shuffled_variants(
 
 def stack_importances(demand: DataFrame, delivery: DataFrame) -> DataFrame:
     """Both models' importances as one numbered table, demand first; a row per feature."""
-    both = demand.withColumn("_table", F.lit(0)).unionByName(delivery.withColumn("_table", F.lit(1)))
-    position = F.row_number().over(Window.orderBy("_table", "position")).cast("long")
-    return both.withColumn("position", position).drop("_table")
+    later = delivery.withColumn("position", F.col("position") + len(DEMAND_FEATURES))
+    return demand.unionByName(later)
 
 
 def with_relative_importance(importances: DataFrame) -> DataFrame:
-    """Add `relative_pct`, the length of a feature's bar: 100 for the largest, never below 2."""
+    """Add to stored importances `relative_pct`, a bar's length: 100 at most, never below 2."""
     size = F.abs(F.zeroifnull("importance"))
-    largest = at_least(F.max(size).over(Window.partitionBy()), 0.001)
-    relative = at_least(100 * size / largest, 2).alias("relative_pct")
-    return importances.select("model", "feature", "importance", relative, "position")
+    largest = importances.agg(at_least(F.max(size), 0.001)).scalar()
+    return importances.withColumn("relative_pct", at_least(100 * size / largest, 2))

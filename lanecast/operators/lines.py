@@ -8,9 +8,6 @@ Spark broadcasts a side while its size allows, and otherwise shuffles and splits
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +33,7 @@ DURATIONS = (
 )
 
 # What a delivered line must have, with the reason given when it does not; the first gap counts.
-_REQUIRED = {
+_GAPS = {
     PURCHASED: "no_purchase_time",
     DELIVERED: "no_delivery_time",
     PROMISED: "no_estimate",
@@ -60,38 +57,59 @@ def describe_products(products: DataFrame, translations: DataFrame) -> DataFrame
     )
 
 
-def join_lines(market: Marketplace, carried: Sequence[str] = ()) -> DataFrame:
-    """Every unit that has an order, whatever its status, with the orders' `carried` columns."""
-    # The order join comes last, so that item rows are narrow in the earlier shuffles and a rollup
-    # by order needs no further one.
-    described = _with_seller_and_product(market.items, market)
-    return _line_columns(described.join(_orders_with_customer(market), "order_id"), carried)
+def join_lines(market: Marketplace) -> DataFrame:
+    """Every unit that has an order, whatever its status and whatever it lacks."""
+    orders = market.orders.join(market.customers, "customer_id", "left")
+    items = market.items.join(market.sellers, "seller_id", "left")
+    described = items.join(_products(market), "product_id", "left")
+    return _line_columns(described.join(orders, "order_id"))
+
+
+def complete_items(market: Marketplace) -> DataFrame:
+    """The item rows that have a price, a freight charge and a seller in a known state."""
+    sellers = market.sellers.where(F.col("seller_state").isNotNull())
+    return _having(market.items, ["price", "freight_value"]).join(sellers, "seller_id")
+
+
+def deliveries(market: Marketplace) -> DataFrame:
+    """The order rows that can give delivered lines, with their customer, timed and labelled."""
+    return _with_timing(_delivered_orders(market))
 
 
 def delivered_lines(market: Marketplace, carried: Sequence[str] = ()) -> DataFrame:
-    """The complete lines of delivered orders, timed and labelled, with their measures unfilled."""
-    return _complete_lines(market, [DELIVERED_STATUS], list(_REQUIRED), carried)
+    """The complete lines of delivered orders, timed and labelled, with their measures unfilled.
+
+    `carried` names further columns of the orders to keep.
+    """
+    # The order join comes last, so that item rows are narrow in the earlier shuffles and a rollup
+    # by order needs no further one.
+    described = complete_items(market).join(_products(market), "product_id", "left")
+    return _timed_lines(described.join(_delivered_orders(market), "order_id"), carried)
 
 
 def open_lines(market: Marketplace, carried: Sequence[str] = ()) -> DataFrame:
     """The lines of orders still under way that lack nothing but a delivery, timed likewise."""
-    known_so_far = [column for column in _REQUIRED if column != DELIVERED]
-    return _complete_lines(market, OPEN_STATUSES, known_so_far, carried)
+    # Few orders are open, so here the order join goes before the product's and leaves it little.
+    orders = _complete_orders(market, OPEN_STATUSES, [PURCHASED, PROMISED])
+    lines = complete_items(market).join(orders, "order_id")
+    return _timed_lines(lines.join(_products(market), "product_id", "left"), carried)
 
 
 def screen_lines(market: Marketplace) -> DataFrame:
     """All lines, and all items without an order. `reason` is null only for the delivered lines."""
-    orders = _orders_with_customer(market).withColumn("_has_order", F.lit(True))
+    orders = market.orders.join(market.customers, "customer_id", "left")
+    lines = market.items.join(orders.withColumn("_has_order", F.lit(True)), "order_id", "left")
     # An item without an order is listed once, so a repeated seller or product must not match it.
     has_order = F.col("_has_order").isNotNull()
-    items = market.items.join(orders, "order_id", "left")
-    lines = _with_seller_and_product(items, market, only_if=has_order)
+    for key, table in (("seller_id", market.sellers), ("product_id", _products(market))):
+        matches = (F.col(key) == F.col("_key")) & has_order
+        lines = lines.join(table.withColumnRenamed(key, "_key"), matches, "left").drop("_key")
 
     reason = F.when(~has_order, "no_order")
     reason = reason.when(~F.col("order_status").eqNullSafe(DELIVERED_STATUS), "not_delivered")
-    for column, gap in _REQUIRED.items():
+    for column, gap in _GAPS.items():
         reason = reason.when(F.col(column).isNull(), gap)
-    return _with_timing(_line_columns(lines.withColumn("reason", reason), ["reason"]))
+    return _timed_lines(lines.withColumn("reason", reason), ["reason"])
 
 
 def rejections(screened: DataFrame) -> DataFrame:
@@ -105,52 +123,50 @@ def measure_medians(lines: DataFrame) -> dict[str, float | None]:
 
 
 def fill_measures(lines: DataFrame, medians: Mapping[str, float | None]) -> DataFrame:
-    """Give a missing weight or volume the median; then a negative one becomes 0."""
+    """Give a missing weight or volume its median; then a negative one becomes 0."""
     return lines.withColumns(
-        {name: at_least(F.coalesce(name, F.lit(medians[name])), 0) for name in MEASURES}
+        {name: at_least(F.coalesce(name, F.lit(median)), 0) for name, median in medians.items()}
     )
 
 
-def _complete_lines(
-    market: Marketplace, statuses: Sequence[str], required: Sequence[str], carried: Sequence[str]
-) -> DataFrame:
-    orders, items = (_parsed_once(table, required) for table in (market.orders, market.items))
-    lines = join_lines(replace(market, orders=orders, items=items), carried)
-    # Separate null tests let Spark turn the outer joins into inner ones; `dropna` would not.
-    tests = (F.col(column).isNotNull() for column in required)
-    return _with_timing(lines.where(reduce(and_, tests, F.col("order_status").isin(*statuses))))
+def _products(market: Marketplace) -> DataFrame:
+    return describe_products(market.products, market.translations)
 
 
-def _parsed_once(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Stop filters on `columns` from sinking below their parsing, where they would repeat it."""
-    parsed = [column for column in table.columns if column in columns]
-    others = [column for column in table.columns if column not in columns]
-    return table.select(*others, F.inline(F.array(F.struct(*parsed))))
+def _delivered_orders(market: Marketplace) -> DataFrame:
+    return _complete_orders(market, [DELIVERED_STATUS], [PURCHASED, DELIVERED, PROMISED])
 
 
-def _orders_with_customer(market: Marketplace) -> DataFrame:
-    return market.orders.join(market.customers, "customer_id", "left")
+def _complete_orders(
+    market: Marketplace, statuses: Sequence[str], times: Sequence[str]
+) -> DataFrame:
+    orders = market.orders.where(F.col("order_status").isin(*statuses))
+    customers = market.customers.where(F.col("customer_state").isNotNull())
+    return _having(orders, times).join(customers, "customer_id")
 
 
-def _with_seller_and_product(
-    items: DataFrame, market: Marketplace, only_if: Column | bool = True
-) -> DataFrame:
-    products = describe_products(market.products, market.translations)
-    for key, table in (("seller_id", market.sellers), ("product_id", products)):
-        matches = (F.col(key) == F.col("_key")) & only_if
-        items = items.join(table.withColumnRenamed(key, "_key"), matches, "left").drop("_key")
-    return items
+def _having(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows in which none of the parsed `columns` is null."""
+    # Spark would move a plain filter below the parsing and so parse every value twice. It moves
+    # none below the generator that produces the columns.
+    others = [column for column in table.columns if column not in columns]
+    return table.select(*others, F.inline(F.array(F.struct(*columns)))).dropna(subset=columns)
 
 
-def _line_columns(joined: DataFrame, carried: Sequence[str]) -> DataFrame:
+def _line_columns(joined: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     order_and_places = ("order_status", *MILESTONES, *PLACES)
     product = (_category_or_unknown(), *MEASURES)
     return joined.select(*ITEMS.parsers, *order_and_places, *product, *carried)
 
 
-def _with_timing(lines: DataFrame) -> DataFrame:
+def _timed_lines(joined: DataFrame, carried: Sequence[str]) -> DataFrame:
+    lines = _with_timing(_line_columns(joined, carried).drop("order_status"))
+    return lines.withColumn("freight_ratio", ratio(F.col("freight_value"), F.col("price")))
+
+
+def _with_timing(rows: DataFrame) -> DataFrame:
     purchased, approved, delivered, promised = map(F.col, MILESTONES)
-    return lines.drop("order_status").withColumns(
+    return rows.withColumns(
         {
             LATE: (delivered > promised).cast("int"),
             "purchase_date": purchased.cast("date"),
@@ -158,7 +174,6 @@ def _with_timing(lines: DataFrame) -> DataFrame:
             "approval_lag_hours": at_least(hours_between(purchased, approved), 0),
             "actual_delivery_days": days_between(purchased, delivered),
             "delivery_slip_days": days_between(promised, delivered),
-            "freight_ratio": ratio(F.col("freight_value"), F.col("price")),
         }
     )
 

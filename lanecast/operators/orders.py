@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,29 @@ from pyspark.sql import functions as F
 from lanecast.columns import CATEGORY, LATE, PURCHASED
 from lanecast.functions.numeric import ratio
 from lanecast.functions.times import weekend_flag
-from lanecast.operators.lines import DURATIONS, MEASURES, MILESTONES
+from lanecast.operators.lines import (
+    DURATIONS,
+    MEASURES,
+    MILESTONES,
+    complete_items,
+    delivered_lines,
+    deliveries,
+)
+from lanecast.sources.marketplace import Marketplace
+
+MONEY_COLUMNS = ("total_price", "total_freight")
 
 _AFTER_EVERY_ITEM_NUMBER = 2**31
+_CUSTOMER_PLACE = ("customer_state", "customer_city")
+# The columns that do not depend on which items an order has, as long as it has one.
+_SAME_FOR_ANY_ITEMS = frozenset((*MILESTONES, *_CUSTOMER_PLACE, LATE, *DURATIONS))
+
+
+class _Rule(NamedTuple):
+    """How an order column is made: an aggregate, and the line columns that it is given."""
+
+    aggregate: Callable[..., Column]
+    inputs: Sequence[str]
 
 
 def _of_first_seller(item_number: str, seller: str, column: str) -> Column:
@@ -27,23 +48,22 @@ def _most_frequent(column: str) -> Column:
     return F.mode(column, deterministic=True)
 
 
-# Each order column, with its aggregate and the line columns that the aggregate reads. The join
-# pairs every item with every version of its order, so for the order's and the customer's columns
-# the smallest value on the first item's lines is simply the smallest value of all.
-_ROLLUP: dict[str, tuple[Callable[..., Column], Sequence[str]]] = {
-    **{name: (F.min, [name]) for name in (*MILESTONES, "customer_state", "customer_city")},
+# The join pairs every item with every version of its order. So for the order's and the customer's
+# columns, the smallest value on the first item's lines is simply the smallest value of all.
+_ROLLUP = {
+    **{name: _Rule(F.min, [name]) for name in (*MILESTONES, *_CUSTOMER_PLACE)},
     **{
-        name: (_of_first_seller, ["order_item_id", "seller_id", name])
+        name: _Rule(_of_first_seller, ["order_item_id", "seller_id", name])
         for name in ("seller_id", "seller_state", "seller_city")
     },
-    CATEGORY: (_most_frequent, [CATEGORY]),
-    "item_count": (F.max, ["order_item_id"]),
-    "total_price": (F.sum, ["price"]),
-    "total_freight": (F.sum, ["freight_value"]),
-    "avg_item_price": (F.avg, ["price"]),
-    **{name: (F.avg, [name]) for name in MEASURES},
-    LATE: (F.max, [LATE]),
-    **{name: (F.min, [name]) for name in DURATIONS},
+    CATEGORY: _Rule(_most_frequent, [CATEGORY]),
+    "item_count": _Rule(F.max, ["order_item_id"]),
+    "total_price": _Rule(F.sum, ["price"]),
+    "total_freight": _Rule(F.sum, ["freight_value"]),
+    "avg_item_price": _Rule(F.avg, ["price"]),
+    **{name: _Rule(F.avg, [name]) for name in MEASURES},
+    LATE: _Rule(F.max, [LATE]),
+    **{name: _Rule(F.min, [name]) for name in DURATIONS},
 }
 ORDER_COLUMNS = tuple(_ROLLUP)
 
@@ -56,15 +76,27 @@ def roll_up_orders(
     An order with several sellers is credited wholly to its first, and `item_count` is the highest
     item number. Every aggregate combines map-side, so an order of any size fits.
     """
-    chosen = {name: _ROLLUP[name] for name in columns}
+    rules = {name: _ROLLUP[name] for name in columns}
     return lines.groupBy(*keys).agg(
-        *(aggregate(*inputs).alias(name) for name, (aggregate, inputs) in chosen.items())
+        *(rule.aggregate(*rule.inputs).alias(name) for name, rule in rules.items())
     )
 
 
+def delivered_orders(market: Marketplace, columns: Collection[str]) -> DataFrame:
+    """The rollup of the delivered lines, for any `columns` but the weight and volume.
+
+    Where the columns allow it, no line is formed: the items only tell which orders have one, and
+    the products are not read at all.
+    """
+    if _SAME_FOR_ANY_ITEMS.issuperset(columns):
+        with_items = complete_items(market).select("order_id").distinct()
+        return roll_up_orders(deliveries(market), columns).join(with_items, "order_id")
+    return roll_up_orders(delivered_lines(market), columns)
+
+
 def rollup_inputs(columns: Iterable[str]) -> set[str]:
     """The line columns from which the given order columns are made."""
-    return {"order_id"}.union(*(_ROLLUP[name][1] for name in columns))
+    return {"order_id"}.union(*(_ROLLUP[name].inputs for name in columns))
 
 
 def with_order_features(orders: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lanecast.functions.numeric import at_least, at_most
 
 # The most distinct values of one column that the exact step may have to hold.
-EXACT_VALUES = 200_000
+EXACT_VALUES = 150_000
 
 _GRID_STEPS = 1_000
 

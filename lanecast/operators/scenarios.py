@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanecast.functions.bands import tone
@@ -63,7 +63,8 @@ def apply_scenario_table(exposure: DataFrame, states: DataFrame, table: DataFram
     usable = table.where(F.forall(F.array(*MULTIPLIERS), is_finite))
     numbered = with_position(usable, ["scenario"]).withColumnRenamed("position", "_case")
     numbers = F.sequence(F.lit(1).cast("long"), F.lit(max(numbered.count(), 1)).cast("long"))
-    return _outcomes(exposure.withColumn("_case", F.explode(numbers)).join(numbered, "_case"), states)
+    asking = exposure.withColumn("_case", F.explode(numbers))
+    return _outcomes(asking.join(numbered, "_case"), states)
 
 
 def summarise_scenarios(grid: DataFrame) -> DataFrame:
@@ -91,13 +92,18 @@ def with_outlook(summary: DataFrame, base: str = BASE_CASE.scenario) -> DataFram
     )
 
 
+def outlooks(grid: DataFrame) -> DataFrame:
+    """The outlook of each scenario in `grid`."""
+    return with_outlook(summarise_scenarios(grid))
+
+
 def under_each_scenario(
-    rows: DataFrame, outlook: DataFrame, scenarios: Sequence[Scenario] = STANDARD_SCENARIOS
+    rows: DataFrame, grid: DataFrame, scenarios: Sequence[Scenario] = STANDARD_SCENARIOS
 ) -> DataFrame:
-    """Repeat every row for each listed scenario, with that scenario's volume `multiplier`."""
+    """Repeat every row for each listed scenario, with its volume `multiplier` over all `grid`."""
     names = F.lit([scenario.scenario for scenario in scenarios])
     repeated = rows.withColumn("scenario", F.explode(names))
-    return repeated.join(outlook.select("scenario", "multiplier"), "scenario")
+    return repeated.join(outlooks(grid).select("scenario", "multiplier"), "scenario")
 
 
 def revenue_at_risk_matrix(
@@ -105,7 +111,7 @@ def revenue_at_risk_matrix(
 ) -> DataFrame:
     """Revenue at risk with one row per category and one column per scenario."""
 
-    def total(scenario: Scenario):
+    def total(scenario: Scenario) -> Column:
         at_risk = F.when(F.col("scenario") == scenario.scenario, F.col("scenario_revenue_at_risk"))
         return rounded(F.sum(at_risk), 2).alias(scenario.column_name)
 

@@ -28,6 +28,8 @@ EXPORTED_ORDER_COLUMNS = (
     LATE,
 )
 
+STATE_TALLY_INPUTS = ("customer_state", LATE, "total_price")
+
 PREDICTION_ORDER = ("-delivery_risk_score", "order_id")
 SELLER_ORDER = ("-avg_delivery_risk_score", *SELLER)
 STATE_ORDER = ("-avg_delivery_risk_score", "customer_state")

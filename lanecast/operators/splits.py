@@ -49,6 +49,13 @@ def with_chronological_split(orders: DataFrame, train_percent: int = TRAIN_PERCE
     return orders.withColumn("split", split_label(trains))
 
 
+def with_numbered_split(orders: DataFrame, train_percent: int = TRAIN_PERCENT) -> DataFrame:
+    """Add the same `split` and each order's `position` in time, which does take a sort."""
+    numbered = with_position(orders, PURCHASE_ORDER)
+    last_training = numbered.count() * train_percent // 100
+    return numbered.withColumn("split", split_label(F.col("position") <= last_training))
+
+
 def with_estimated_split(
     orders: DataFrame, train_percent: int = TRAIN_PERCENT, accuracy: int = 10_000
 ) -> DataFrame:

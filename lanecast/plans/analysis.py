@@ -10,9 +10,9 @@ Results are built on first use, and staged where several later steps read them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,24 +31,27 @@ from lanecast.models.demand import (
     TrailingAverageBaseline,
     require_trainable,
 )
-from lanecast.operators import evaluation, exposure, forecast, scenarios, scorecards
+from lanecast.operators import evaluation, scenarios, scorecards
 from lanecast.operators.actions import queue_actions
-from lanecast.operators.demand import (
-    DEMAND_INPUTS,
-    LEADING_SERIES,
-    Panel,
-    keep_leading_series,
-    sum_daily_demand,
-)
-from lanecast.operators.demand_features import demand_matrix, history
+from lanecast.operators.demand import LEADING_SERIES, Panel, keep_leading_series
+from lanecast.operators.demand_features import HOLDOUT_DAYS, demand_matrix, history, history_days
 from lanecast.operators.encoding import build_dictionary
+from lanecast.operators.exposure import join_lane_context, score_exposure, with_revenue_at_risk
+from lanecast.operators.forecast import horizon_totals, price_forecast
 from lanecast.operators.importance import permutation_importance, stack_importances
 from lanecast.operators.kpis import Labels, condense_kpis
-from lanecast.operators.lines import delivered_lines, fill_measures, measure_medians
-from lanecast.operators.orders import ORDER_COLUMNS, roll_up_orders, rollup_inputs
+from lanecast.operators.orders import MONEY_COLUMNS, ORDER_COLUMNS
+from lanecast.operators.series import seeds
 from lanecast.operators.splits import validation_rows, with_chronological_split
+from lanecast.plans.staging import (
+    StagedOrders,
+    read_delivered,
+    stage_daily_demand,
+    stage_orders,
+    stage_orders_and_demand,
+)
 from lanecast.publishing.products import Products
-from lanecast.sources.marketplace import Marketplace, read_marketplace
+from lanecast.sources.marketplace import Marketplace
 from lanecast.workspace import in_parallel, stage
 
 # The order columns that each model cannot do without.
@@ -56,47 +59,22 @@ BASELINE_COLUMNS = (PURCHASED, "customer_state", "promised_lead_days", "actual_d
 CLASSIFIER_COLUMNS = tuple(
     name for name in ORDER_COLUMNS if name not in (APPROVED, DELIVERED, PROMISED, "customer_city")
 )
-MONEY_COLUMNS = ("total_price", "total_freight")
 # What the predictions and both scorecards read.
 PRODUCT_COLUMNS = (*scorecards.EXPORTED_ORDER_COLUMNS, "seller_id")
 
 
 @dataclass(frozen=True)
 class Training:
-    """How the two models are fitted. With `series` set to None, every series is modelled."""
+    """How the two models are fitted.
+
+    `series` is how many of the leading series are modelled; None means all. For
+    `consistent_features`, see `lanecast.operators.forecast.forecast_day_by_day`.
+    """
 
     delivery: Boosting = DELIVERY_BOOSTING
     demand: Boosting = DEMAND_BOOSTING
     series: int | None = LEADING_SERIES
-
-
-def stage_lines(market: Marketplace, columns: Iterable[str]) -> DataFrame:
-    """The delivered lines with only the given columns, joined once for several readers."""
-    lines, wanted = delivered_lines(market), set(columns)
-    return stage(lines.select(*(name for name in lines.columns if name in wanted)), "lines")
-
-
-def split_orders(lines: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Staged orders with the given columns and their chronological `split`."""
-    return with_chronological_split(stage(roll_up_orders(lines, [PURCHASED, *columns]), "orders"))
-
-
-def build_panel(lines: DataFrame, series: int | None = None) -> Panel:
-    """The demand panel of that many leading series, or of all."""
-    daily = stage(sum_daily_demand(lines), "daily-demand")
-    if series is not None:
-        daily = stage(keep_leading_series(daily, series), "leading-demand")
-    return Panel.spanning(daily)
-
-
-def saved_classifier(
-    market: Marketplace, folder: str, settings: Boosting = DELIVERY_BOOSTING
-) -> LateDeliveryClassifier:
-    """The classifier loaded from `folder`; if none is there yet, it is trained and saved first."""
-    if not LateDeliveryClassifier.is_saved(market.spark, folder):
-        lines = stage_lines(market, rollup_inputs(CLASSIFIER_COLUMNS))
-        DeliveryRisk.fitted(lines, settings).model.save(folder)
-    return LateDeliveryClassifier.load(market.spark, folder)
+    consistent_features: bool = False
 
 
 @dataclass(frozen=True)
@@ -107,17 +85,17 @@ class DeliveryRisk:
     model: PromiseBaseline | LateDeliveryClassifier
 
     @classmethod
-    def baseline(cls, lines: DataFrame, columns: Sequence[str] = PRODUCT_COLUMNS) -> DeliveryRisk:
-        """`columns` are the order columns that the caller needs beside the model's own."""
-        orders = split_orders(lines, [*BASELINE_COLUMNS, *columns])
+    def baseline(cls, staged: StagedOrders) -> DeliveryRisk:
+        """With the closed-form baseline, on orders that have `BASELINE_COLUMNS`."""
+        orders = with_chronological_split(staged.rows)
         return cls(orders, PromiseBaseline.fit(orders))
 
     @classmethod
-    def fitted(cls, lines: DataFrame, settings: Boosting = DELIVERY_BOOSTING) -> DeliveryRisk:
-        """`lines` should be staged, as their medians are needed before the rollup."""
-        medians = measure_medians(lines)
-        orders = split_orders(fill_measures(lines, medians), CLASSIFIER_COLUMNS)
-        return cls(orders, LateDeliveryClassifier.fit(orders, medians, settings))
+    def fitted(cls, staged: StagedOrders, training: Training = Training()) -> DeliveryRisk:
+        """With boosted trees, on orders that have `CLASSIFIER_COLUMNS`."""
+        orders = with_chronological_split(staged.rows)
+        model = LateDeliveryClassifier.fit(orders, staged.line_medians, training.delivery)
+        return cls(orders, model)
 
     @cached_property
     def scored(self) -> DataFrame:
@@ -136,6 +114,10 @@ class DeliveryRisk:
     def sellers(self) -> DataFrame:
         return scorecards.score_sellers(self.scored)
 
+    def holdout(self) -> DataFrame:
+        """The scored orders that the model did not learn from."""
+        return validation_rows(self.scored)
+
     def metrics(self) -> DataFrame:
         return evaluation.report_classifier(self.scored)
 
@@ -149,38 +131,46 @@ class DemandOutlook:
     """A demand model, and what it says about a panel's last 28 days and the 28 after them."""
 
     panel: Panel
-    matrix: DataFrame
+    held_out: DataFrame
     model: TrailingAverageBaseline | DemandRegressor
 
     @classmethod
-    def baseline(cls, panel: Panel) -> DemandOutlook:
-        return cls(panel, history(panel), TrailingAverageBaseline())
+    def baseline(cls, daily: DataFrame) -> DemandOutlook:
+        """With the closed-form baseline, for every series of the staged daily demand."""
+        panel = Panel.spanning(daily)
+        return cls(panel, history(panel, HOLDOUT_DAYS), TrailingAverageBaseline())
 
     @classmethod
-    def fitted(cls, panel: Panel, settings: Boosting = DEMAND_BOOSTING) -> DemandOutlook:
+    def fitted(cls, daily: DataFrame, training: Training = Training()) -> DemandOutlook:
+        """With boosted trees, for the series that `training` selects."""
+        panel = leading_panel(daily, training.series)
         require_trainable(panel)
         dictionary = build_dictionary(panel.daily, SERIES)
         matrix = stage(demand_matrix(panel, dictionary), "demand-features")
-        return cls(panel, matrix, DemandRegressor.fit(matrix, dictionary, settings))
+        model = DemandRegressor.fit(
+            matrix, dictionary, training.demand, training.consistent_features
+        )
+        return cls(panel, validation_rows(matrix), model)
 
     @cached_property
     def series(self) -> DataFrame:
         """One row per series: its recent demand, its seed and its `future_units`."""
-        return stage(self.model.forecast(forecast.seeds(self.panel)), "series")
+        return stage(self.model.forecast(seeds(self.panel)), "series")
 
     @cached_property
     def forecast(self) -> DataFrame:
-        return forecast.price_forecast(self.series)
+        return price_forecast(self.series)
 
     def holdout(self) -> DataFrame:
         """The held-out days, each predicted from its true history."""
-        return evaluation.with_forecast_errors(self.model.predict(validation_rows(self.matrix)))
+        return evaluation.with_forecast_errors(self.model.predict(self.held_out))
 
     def metrics(self) -> DataFrame:
-        return evaluation.report_forecast(self.matrix, self.holdout())
+        training_days = max(history_days(self.panel) - HOLDOUT_DAYS, 0)
+        return evaluation.report_forecast(self.holdout(), training_days)
 
     def importance(self) -> DataFrame:
-        return permutation_importance(validation_rows(self.matrix), DEMAND_TASK, self.model)
+        return permutation_importance(self.held_out, DEMAND_TASK, self.model)
 
 
 @dataclass(frozen=True)
@@ -188,63 +178,65 @@ class Decisions:
     """Exposure, scenarios, the action queue and the KPIs, from one model on each branch."""
 
     delivery: DeliveryRisk
+    states: DataFrame
     demand: DemandOutlook
+    forecast: DataFrame
 
     @classmethod
     def baseline(cls, market: Marketplace, columns: Sequence[str] = PRODUCT_COLUMNS) -> Decisions:
         """With the baselines, over all series. `columns` are the order columns the caller needs."""
-        wanted = [*BASELINE_COLUMNS, *MONEY_COLUMNS, *columns]
-        lines = stage_lines(market, [*rollup_inputs(wanted), *DEMAND_INPUTS])
-        return cls._side_by_side(
+        needed = [*BASELINE_COLUMNS, *MONEY_COLUMNS, *columns]
+        orders, daily = stage_orders_and_demand(market, needed)
+        return cls._from_branches(
             market.spark,
-            lambda: DeliveryRisk.baseline(lines, wanted),
-            lambda: DemandOutlook.baseline(build_panel(lines)),
+            partial(DeliveryRisk.baseline, orders),
+            partial(DemandOutlook.baseline, daily),
         )
 
     @classmethod
     def fitted(cls, market: Marketplace, training: Training = Training()) -> Decisions:
         """With boosted trees, each model fitted once."""
-        lines = stage_lines(market, [*rollup_inputs(CLASSIFIER_COLUMNS), *DEMAND_INPUTS])
-        return cls._side_by_side(
+        orders, daily = stage_orders_and_demand(market, CLASSIFIER_COLUMNS)
+        return cls._from_branches(
             market.spark,
-            lambda: DeliveryRisk.fitted(lines, training.delivery),
-            lambda: DemandOutlook.fitted(build_panel(lines, training.series), training.demand),
+            partial(DeliveryRisk.fitted, orders, training),
+            partial(DemandOutlook.fitted, daily, training),
         )
 
     @classmethod
-    def _side_by_side(
+    def _from_branches(
         cls,
         spark: SparkSession,
-        delivery: Callable[[], DeliveryRisk],
-        demand: Callable[[], DemandOutlook],
+        assess_deliveries: Callable[[], DeliveryRisk],
+        assess_demand: Callable[[], DemandOutlook],
     ) -> Decisions:
         """Run both branches at once, each up to the table at which they meet."""
 
-        def up_to(table: str, branch):
-            getattr(branch, table)
-            return branch
+        def delivery_branch() -> tuple[DeliveryRisk, DataFrame]:
+            risk = assess_deliveries()
+            return risk, risk.states
+
+        def demand_branch() -> tuple[DemandOutlook, DataFrame]:
+            outlook = assess_demand()
+            return outlook, outlook.forecast
 
-        steps = (lambda: up_to("states", delivery()), lambda: up_to("forecast", demand()))
-        return cls(*in_parallel(spark, *steps))
+        delivery, demand = in_parallel(spark, delivery_branch, demand_branch)
+        return cls(*delivery, *demand)
 
     @property
     def spark(self) -> SparkSession:
-        return self.delivery.orders.sparkSession
+        return self.states.sparkSession
 
     def lanes(self) -> DataFrame:
-        totals = forecast.horizon_totals(self.demand.forecast)
-        return exposure.join_lane_context(totals, self.demand.series, self.delivery.states)
+        return join_lane_context(horizon_totals(self.forecast), self.demand.series, self.states)
 
     @cached_property
     def exposure(self) -> DataFrame:
-        return exposure.score_exposure(stage(exposure.with_revenue_at_risk(self.lanes()), "lanes"))
+        return score_exposure(stage(with_revenue_at_risk(self.lanes()), "lanes"))
 
     @cached_property
     def grid(self) -> DataFrame:
-        return scenarios.apply_scenarios(self.exposure, self.delivery.states)
-
-    def outlook(self) -> DataFrame:
-        return scenarios.with_outlook(scenarios.summarise_scenarios(self.grid))
+        return scenarios.apply_scenarios(self.exposure, self.states)
 
     def queue(self) -> DataFrame:
         return queue_actions(self.exposure, self.delivery.scored, self.grid)
@@ -262,7 +254,7 @@ class Decisions:
     def products(self, labels: Labels = Labels()) -> Products:
         """All ten products. Small ones are staged, as the dashboard document reads them too."""
 
-        def metrics_and_kpis() -> tuple[DataFrame, DataFrame, DataFrame]:
+        def summaries() -> tuple[DataFrame, DataFrame, DataFrame]:
             metrics, queue = in_parallel(
                 self.spark,
                 lambda: stage(self.metrics(), "metrics"),
@@ -271,14 +263,14 @@ class Decisions:
             return metrics, queue, stage(self.kpis(metrics, labels), "kpis")
 
         (metrics, queue, kpis), importance = in_parallel(
-            self.spark, metrics_and_kpis, lambda: stage(self.importance(), "importance")
+            self.spark, summaries, lambda: stage(self.importance(), "importance")
         )
         return Products(
-            demand_forecast=self.demand.forecast,
+            demand_forecast=self.forecast,
             inventory_exposure_recommendations=self.exposure,
             delivery_risk_predictions=self.delivery.predictions(),
             seller_risk_summary=self.delivery.sellers(),
-            state_delivery_summary=self.delivery.states,
+            state_delivery_summary=self.states,
             what_if_scenarios=self.grid,
             executive_kpis=kpis,
             decision_action_queue=queue,
@@ -287,18 +279,44 @@ class Decisions:
         )
 
 
-def lines_in(spark: SparkSession, folder: str) -> DataFrame:
-    """The delivered lines of the tables in `folder`, not staged and with unfilled measures."""
-    return delivered_lines(read_marketplace(spark, folder))
+def leading_panel(daily: DataFrame, series: int | None = LEADING_SERIES) -> Panel:
+    """The panel of that many leading series of the staged daily demand, or of all for None."""
+    if series is not None:
+        daily = stage(keep_leading_series(daily, series), "leading-demand")
+    return Panel.spanning(daily)
+
+
+def saved_classifier(
+    spark: SparkSession, folder: str, model_dir: str, training: Training = Training()
+) -> LateDeliveryClassifier:
+    """The classifier in `model_dir`. If none is there yet, one is trained on `folder` and saved."""
+    if not LateDeliveryClassifier.is_saved(spark, model_dir):
+        fitted_delivery(spark, folder, training).model.save(model_dir)
+    return LateDeliveryClassifier.load(spark, model_dir)
 
 
 def baseline_delivery(spark: SparkSession, folder: str, *columns: str) -> DeliveryRisk:
-    return DeliveryRisk.baseline(lines_in(spark, folder), columns)
+    """The delivery branch alone; `columns` are the order columns needed beside the model's own."""
+    market = read_delivered(spark, folder)
+    return DeliveryRisk.baseline(stage_orders(market, [*BASELINE_COLUMNS, *columns]))
+
+
+def fitted_delivery(spark: SparkSession, folder: str, training: Training) -> DeliveryRisk:
+    """The delivery branch alone, with boosted trees."""
+    market = read_delivered(spark, folder)
+    return DeliveryRisk.fitted(stage_orders(market, CLASSIFIER_COLUMNS), training)
 
 
 def baseline_demand(spark: SparkSession, folder: str) -> DemandOutlook:
-    return DemandOutlook.baseline(build_panel(lines_in(spark, folder)))
+    """The demand branch alone."""
+    return DemandOutlook.baseline(stage_daily_demand(read_delivered(spark, folder)))
+
+
+def fitted_demand(spark: SparkSession, folder: str, training: Training) -> DemandOutlook:
+    """The demand branch alone, with boosted trees."""
+    return DemandOutlook.fitted(stage_daily_demand(read_delivered(spark, folder)), training)
 
 
 def baseline_decisions(spark: SparkSession, folder: str, *columns: str) -> Decisions:
-    return Decisions.baseline(read_marketplace(spark, folder), columns)
+    """Both branches; `columns` are the order columns needed beside those of the state scorecard."""
+    return Decisions.baseline(read_delivered(spark, folder), columns)

@@ -1,4 +1,7 @@
-"""The dashboard's panels and the BI report's views, by the baseline models."""
+"""The dashboard's panels and the BI report's views, from the raw tables by the baseline models.
+
+`lanecast.publishing.views` gives the same panels over any published build.
+"""
 
 from __future__ import annotations
 
@@ -8,17 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecast.columns import CATEGORY
-from lanecast.functions.bands import HIGH
-from lanecast.operators import actions, dashboard, scenarios, scorecards
+from lanecast.functions.bands import HIGH, MEDIUM
+from lanecast.operators import actions, dashboard, scenarios, scorecards, slicing
 from lanecast.operators.actions import Search
-from lanecast.operators.ranking import with_position
-from lanecast.plans.analysis import (
-    MONEY_COLUMNS,
-    baseline_decisions,
-    baseline_delivery,
-    baseline_demand,
-)
-from lanecast.workspace import in_parallel
+from lanecast.operators.orders import MONEY_COLUMNS
+from lanecast.operators.slicing import Slice
+from lanecast.plans.analysis import baseline_decisions, baseline_delivery, baseline_demand
 
 # What `search_actions` runs unless it is given searches: one of each kind the search box takes.
 EXAMPLE_SEARCHES = (
@@ -29,76 +27,109 @@ EXAMPLE_SEARCHES = (
     Search("/ tq", actions.DEMAND_LANE),
     Search(".*"),
 )
+# What `filtered_measures` looks at unless it is given a choice.
+STRESS_CASE = Slice(risk_level=(MEDIUM, HIGH), scenario=("Combined Disruption",))
 
 
 def category_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily forecast curves of the six categories with the most forecast units."""
+    """The daily forecast curves of the six categories with the most forecast units.
+
+    They are the lines of the dashboard's demand chart, summed over all states.
+    """
     return dashboard.category_curves(baseline_demand(spark, folder).forecast)
 
 
 def scenario_category_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """The leading categories' curves, scaled to each scenario's volume."""
+    """The leading categories' curves, scaled to each scenario's volume.
+
+    With it, the demand chart can follow the scenario switch without a new forecast.
+    """
     decisions = baseline_decisions(spark, folder)
-    curves = dashboard.category_curves(decisions.demand.forecast)
-    scaled = (F.col("forecast_units") * F.col("multiplier")).alias("scenario_units")
-    repeated = scenarios.under_each_scenario(curves, decisions.outlook())
-    return repeated.select("scenario", *curves.columns, scaled)
+    return dashboard.scenario_curves(decisions.forecast, decisions.grid)
 
 
 def scenario_category_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue at risk by category and scenario."""
+    """Revenue at risk with a row per category and a column per scenario.
+
+    A category's manager reads off which disruption would hurt it most.
+    """
     return scenarios.revenue_at_risk_matrix(baseline_decisions(spark, folder).grid)
 
 
 def scenario_state_risk(spark: SparkSession, folder: str) -> DataFrame:
-    """The risk map: each state's delivery risk under each scenario, its tone and its bar length."""
+    """The risk map: each state's delivery risk under each scenario, its tone and its bar length.
+
+    More volume is taken to strain deliveries in proportion.
+    """
     decisions = baseline_decisions(spark, folder)
-    ranked, outlook = in_parallel(
-        spark,
-        lambda: with_position(decisions.delivery.states, scorecards.STATE_ORDER),
-        decisions.outlook,
-    )
-    states = dashboard.with_relative_state_risk(ranked)
-    return dashboard.risk_map(scenarios.under_each_scenario(states, outlook))
+    return dashboard.risk_map(decisions.states, decisions.grid)
 
 
 def leaderboards(spark: SparkSession, folder: str) -> DataFrame:
-    """The 12 most exposed lanes, the 20 riskiest states and the 8 riskiest sellers."""
+    """The 12 most exposed lanes, the 20 riskiest states and the 8 riskiest sellers.
+
+    These are the dashboard's top lists, in one shape so that one panel can draw them all.
+    """
     decisions = baseline_decisions(spark, folder, *scorecards.SELLER)
-    delivery = decisions.delivery
-    return dashboard.top_lists(decisions.exposure, delivery.states, delivery.sellers())
+    return dashboard.top_lists(decisions.exposure, decisions.states, decisions.delivery.sellers())
 
 
 def search_actions(
     spark: SparkSession, folder: str, searches: Sequence[Search] = EXAMPLE_SEARCHES
 ) -> DataFrame:
-    """The rows of the action queue that each search finds."""
+    """The rows of the action queue that each search finds.
+
+    The text is taken literally, since scenario names hold characters such as '+' and '%'.
+    """
     queue = baseline_decisions(spark, folder, "seller_state").queue()
     return actions.run_searches(queue, searches)
 
 
 def seller_geo_risk(spark: SparkSession, folder: str) -> DataFrame:
-    """Seller risk per seller state and city, weighted by orders."""
+    """Seller risk per seller state and city, weighted by orders.
+
+    Risk that all sellers of a place share points to its logistics rather than to them.
+    """
     risk = baseline_delivery(spark, folder, *scorecards.SELLER, *MONEY_COLUMNS)
     return scorecards.score_seller_places(risk.sellers())
 
 
 def sliced_measures(spark: SparkSession, folder: str) -> DataFrame:
-    """The six BI measures overall and under every category, state, risk level and scenario."""
+    """The six BI measures overall and under every category, state, risk level and scenario.
+
+    A report can answer any single click from this small table, without loading the orders.
+    """
     decisions = baseline_decisions(spark, folder, "seller_state", CATEGORY)
-    return dashboard.measures_by_slice(
+    return slicing.measures_by_slice(
         decisions.exposure, decisions.delivery.scored, decisions.grid, decisions.queue()
     )
 
 
+def filtered_measures(spark: SparkSession, folder: str, choice: Slice = STRESS_CASE) -> DataFrame:
+    """The six BI measures under several slicers at once, each with any number of values.
+
+    By default: what is at stake in all but the low-risk lanes under the combined disruption.
+    """
+    decisions = baseline_decisions(spark, folder, "seller_state", CATEGORY)
+    return slicing.measures(
+        decisions.exposure, decisions.delivery.scored, decisions.grid, decisions.queue(), choice
+    )
+
+
 def lane_drill_through(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily forecasts and scenario outcomes behind each lane of high exposure."""
+    """The daily forecasts and scenario outcomes behind each lane of high exposure.
+
+    A planner checks these before reserving capacity for the lane.
+    """
     decisions = baseline_decisions(spark, folder)
     exposed = decisions.exposure.where(F.col("risk_level") == HIGH)
-    return dashboard.drill_into_lanes(exposed, decisions.demand.forecast, decisions.grid)
+    return dashboard.drill_into_lanes(exposed, decisions.forecast, decisions.grid)
 
 
 def state_order_drill_through(spark: SparkSession, folder: str) -> DataFrame:
-    """All orders behind each state's scorecard, numbered from the most likely to be late."""
+    """All orders behind each state's scorecard, numbered from the most likely to be late.
+
+    It shows whether a state's score comes from a few orders or from all of them.
+    """
     risk = baseline_delivery(spark, folder, *MONEY_COLUMNS)
     return dashboard.drill_into_states(risk.states, risk.scored)

@@ -13,53 +13,81 @@ from lanecast.workspace import in_parallel, stage
 
 
 def lane_context(spark: SparkSession, folder: str) -> DataFrame:
-    """Each lane's 28-day forecast totals beside its recent demand and its state's delivery risk."""
+    """Each lane's 28-day forecast totals beside its recent demand and its state's delivery risk.
+
+    Here the two models meet. A lane into a state without a scorecard takes the mean of all states.
+    """
     return baseline_decisions(spark, folder).lanes()
 
 
 def lane_revenue_at_risk(spark: SparkSession, folder: str) -> DataFrame:
-    """Each lane's growth, volatility and delivery pressure, and the revenue they put at risk."""
+    """Each lane's growth, volatility and delivery pressure, and the revenue they put at risk.
+
+    It shows which of the three is behind a lane's exposure.
+    """
     signals = ("demand_change_pct", "volatility_index", *exposure.PRESSURES)
     lanes = exposure.with_revenue_at_risk(lane_context(spark, folder))
     return lanes.select("series_id", "forecast_revenue_28d", *signals, "revenue_at_risk")
 
 
 def inventory_exposure(spark: SparkSession, folder: str) -> DataFrame:
-    """Every lane's exposure score, band and recommended action, numbered from the most exposed."""
+    """Every lane's exposure score, band and recommended action, numbered from the most exposed.
+
+    It tells planners where to reserve capacity. Scores are relative to the other lanes of the same
+    run, and so are not comparable between runs.
+    """
     return with_position(baseline_decisions(spark, folder).exposure, exposure.EXPOSURE_ORDER)
 
 
 def scenario_grid(spark: SparkSession, folder: str) -> DataFrame:
-    """Every lane's units, service risk and revenue at risk under the six standard scenarios."""
+    """Every lane's units, service risk and revenue at risk under the six standard scenarios.
+
+    It shows which lanes would need escalating if demand, freight or delivery times changed.
+    """
     return baseline_decisions(spark, folder).grid
 
 
 def planning_scenario_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """Every lane under each scenario of the planners' table, `planning_scenarios.parquet`."""
+    """Every lane under each scenario of the planners' table, `planning_scenarios.parquet`.
+
+    Planners can thus try their own multipliers without a change of code.
+    """
     path = filesystem.join(folder, "planning_scenarios.parquet")
     planned = spark.read.schema(scenarios.SCENARIO_FIELDS).parquet(path)
     decisions = baseline_decisions(spark, folder)
-    grid = scenarios.apply_scenario_table(decisions.exposure, decisions.delivery.states, planned)
+    grid = scenarios.apply_scenario_table(decisions.exposure, decisions.states, planned)
     return grid.drop("item_id", "store_id")
 
 
 def scenario_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Each standard scenario over all lanes: mean service risk, revenue at risk and units."""
+    """Each standard scenario over all lanes: mean service risk, revenue at risk and units.
+
+    Its six rows say what each disruption would cost the whole network.
+    """
     return scenarios.summarise_scenarios(scenario_grid(spark, folder))
 
 
 def scenario_outlook(spark: SparkSession, folder: str) -> DataFrame:
-    """Each standard scenario's volume against the base case, its planning outlook and its tone."""
-    return baseline_decisions(spark, folder).outlook()
+    """Each standard scenario's volume against the base case, its planning outlook and its tone.
+
+    The dashboard scales its curves and its risk map by that volume `multiplier`.
+    """
+    return scenarios.outlooks(scenario_grid(spark, folder))
 
 
 def action_queue(spark: SparkSession, folder: str) -> DataFrame:
-    """The most exposed lanes, riskiest orders and worst scenario cases as one ranked queue."""
+    """The most exposed lanes, riskiest orders and worst scenario cases as one ranked queue.
+
+    It is the day's work list, so each source gives only as many rows as a team can act on.
+    """
     return baseline_decisions(spark, folder, "seller_state").queue()
 
 
 def executive_kpis(spark: SparkSession, folder: str, labels: Labels = Labels()) -> DataFrame:
-    """One row on the forecast, exposure, delivery risk, scenarios and model quality."""
+    """One row on the forecast, exposure, delivery risk, scenarios and model quality.
+
+    It fills the dashboard's header, and the release floors are checked against it.
+    """
     decisions = baseline_decisions(spark, folder)
     metrics, _ = in_parallel(
         spark, lambda: stage(decisions.metrics(), "metrics"), lambda: decisions.grid

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecast.columns import LATE, PURCHASED
-from lanecast.operators import scorecards, splits
+from lanecast.operators import diagnostics, scorecards, splits
 from lanecast.operators.delivery_features import (
     CODE_FEATURES,
     CODED_COLUMNS,
@@ -15,9 +15,11 @@ from lanecast.operators.delivery_features import (
 )
 from lanecast.operators.encoding import build_dictionary, with_codes
 from lanecast.operators.json_records import json_records
-from lanecast.operators.lines import fill_measures, measure_medians
+from lanecast.operators.lines import delivered_lines, fill_measures, measure_medians
 from lanecast.operators.orders import (
+    MONEY_COLUMNS,
     ORDER_COLUMNS,
+    delivered_orders,
     roll_up_orders,
     rollup_inputs,
     with_order_features,
@@ -25,29 +27,30 @@ from lanecast.operators.orders import (
 from lanecast.operators.quantiles import exact_quantile
 from lanecast.operators.ranking import with_position
 from lanecast.operators.scorecards import EXPORTED_ORDER_COLUMNS, PREDICTION_ORDER
-from lanecast.plans.analysis import (
-    CLASSIFIER_COLUMNS,
-    MONEY_COLUMNS,
-    baseline_delivery,
-    lines_in,
-    split_orders,
-    stage_lines,
-)
-from lanecast.sources.marketplace import read_marketplace
+from lanecast.plans.analysis import CLASSIFIER_COLUMNS, baseline_delivery
+from lanecast.plans.staging import read_delivered, stage_orders
 from lanecast.workspace import stage
 
 
 def order_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per delivered order: totals, means, main category, credited seller and late label."""
-    lines = stage_lines(read_marketplace(spark, folder), rollup_inputs(ORDER_COLUMNS))
-    return roll_up_orders(fill_measures(lines, measure_medians(lines)))
+    """One row per delivered order: totals, means, main category, credited seller and late label.
+
+    A promise is made per order, so this is the grain of everything about delivery risk. An order
+    with several sellers is credited wholly to the seller of its first item.
+    """
+    lines = delivered_lines(read_delivered(spark, folder))
+    staged = stage(lines.select(sorted(rollup_inputs(ORDER_COLUMNS))), "lines")
+    return roll_up_orders(fill_measures(staged, measure_medians(staged)))
 
 
 def order_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Each order's freight share, log amounts, purchase calendar, route flag and approval lag."""
+    """Each order's freight share, log amounts, purchase calendar, route flag and approval lag.
+
+    All are known before delivery. An order without an approval takes the median lag of the orders.
+    """
     lag = "approval_lag_hours"
     needed = (PURCHASED, "customer_state", "seller_state", *MONEY_COLUMNS, lag)
-    orders = stage(roll_up_orders(lines_in(spark, folder), needed), "orders")
+    orders = stage_orders(read_delivered(spark, folder), needed).rows
     filled_lag = F.coalesce(lag, F.lit(exact_quantile(orders, F.col(lag), 0.5))).alias(lag)
     return with_order_features(orders).select(
         "order_id", "freight_ratio", "price_log", "freight_log", *PURCHASE_FEATURES, filled_lag
@@ -55,42 +58,61 @@ def order_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """The dictionaries that turn customer state, seller state and category into model codes."""
-    return build_dictionary(roll_up_orders(lines_in(spark, folder), CODED_COLUMNS), CODED_COLUMNS)
+    """The dictionaries that turn customer state, seller state and category into model codes.
+
+    A code is the value's place in sorted order, so it depends on neither row order nor frequency.
+    """
+    orders = delivered_orders(read_delivered(spark, folder), CODED_COLUMNS)
+    return build_dictionary(orders, CODED_COLUMNS)
 
 
 def encode_later_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """The validation orders' codes by the training orders' dictionaries; -1 for a new value."""
-    orders = split_orders(lines_in(spark, folder), CODED_COLUMNS)
+    """The validation orders' codes by the training orders' dictionaries.
+
+    A value that training never saw gets -1, as it would from a saved model. Many of those mean
+    that the dictionaries have gone stale.
+    """
+    staged = stage_orders(read_delivered(spark, folder), [PURCHASED, *CODED_COLUMNS])
+    orders = splits.with_chronological_split(staged.rows)
     dictionary = build_dictionary(splits.training_rows(orders), CODED_COLUMNS)
     coded = with_codes(splits.validation_rows(orders), dictionary, CODED_COLUMNS)
     return coded.select("order_id", *CODE_FEATURES)
 
 
 def chronological_split(spark: SparkSession, folder: str) -> DataFrame:
-    """Each order's position in time, and whether it is among the earliest 78% that train."""
-    orders = stage(roll_up_orders(lines_in(spark, folder), [PURCHASED]), "orders")
-    last_training = orders.count() * splits.TRAIN_PERCENT // 100
-    ranked = with_position(orders, splits.PURCHASE_ORDER)
-    return ranked.withColumn("split", splits.split_label(F.col("position") <= last_training))
+    """Each order's position in time, and whether it is among the earliest 78% that train.
+
+    A random split would let the model learn from the very weeks on which it is then judged.
+    """
+    orders = stage_orders(read_delivered(spark, folder), [PURCHASED]).rows
+    return splits.with_numbered_split(orders)
 
 
 def delivery_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """The classifier's 19 gap-free features, the late label and the split of every order."""
-    lines = stage_lines(read_marketplace(spark, folder), rollup_inputs(CLASSIFIER_COLUMNS))
-    orders = split_orders(fill_measures(lines, measure_medians(lines)), CLASSIFIER_COLUMNS)
+    """The classifier's 19 gap-free features, the late label and the split of every order.
+
+    This is exactly what the classifier is given, and so the table on which to try another model.
+    """
+    staged = stage_orders(read_delivered(spark, folder), CLASSIFIER_COLUMNS)
+    orders = splits.with_chronological_split(staged.rows)
     return OrderEncoder.fit(orders).encode(orders, LATE, "split")
 
 
 def baseline_order_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every order's late risk, from its promise against its state's usual delivery time."""
+    """Every order's late risk, from its promise against its state's usual delivery time.
+
+    The baseline needs no trees and can be checked by hand. It is the bar for the classifier.
+    """
     inputs = ("customer_state", "promised_lead_days", "usual_days")
     scored = baseline_delivery(spark, folder).scored
     return scored.select("order_id", *inputs, LATE, "split", *scorecards.RISK_COLUMNS)
 
 
 def ranked_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """Every scored order without customer identifiers, numbered from the highest risk."""
+    """Every scored order, numbered from the highest risk.
+
+    It is meant to be shared, so it holds nothing that identifies a customer.
+    """
     risk = baseline_delivery(spark, folder, *EXPORTED_ORDER_COLUMNS)
     return with_position(risk.predictions(), PREDICTION_ORDER)
 
@@ -98,24 +120,50 @@ def ranked_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def prediction_json_records(
     spark: SparkSession, folder: str, limit: int | None = None
 ) -> DataFrame:
-    """The ranked predictions as JSON records: all of them, or the first `limit`."""
+    """The ranked predictions as JSON records: all of them, or the first `limit`.
+
+    Every record has every field, with null for a missing or non-finite value, as web clients expect.
+    """
     risk = baseline_delivery(spark, folder, *EXPORTED_ORDER_COLUMNS)
     return json_records(risk.predictions(), "order_id", PREDICTION_ORDER, limit)
 
 
-def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    """Sellers with at least eight orders, numbered from the highest mean delivery risk."""
-    risk = baseline_delivery(spark, folder, *scorecards.SELLER, *MONEY_COLUMNS)
-    return with_position(risk.sellers(), scorecards.SELLER_ORDER)
+def seller_scorecard(
+    spark: SparkSession, folder: str, min_orders: int = scorecards.MIN_SELLER_ORDERS
+) -> DataFrame:
+    """Sellers with their late rate and revenue, numbered from the highest mean delivery risk.
+
+    It shows whom to talk to first. Fewer than `min_orders` orders say too little about a seller.
+    """
+    scored = baseline_delivery(spark, folder, *scorecards.SELLER, *MONEY_COLUMNS).scored
+    return with_position(scorecards.score_sellers(scored, min_orders), scorecards.SELLER_ORDER)
 
 
 def state_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer states, numbered from the highest mean delivery risk."""
+    """Customer states with their late rate and revenue, numbered from the highest mean risk.
+
+    Through this table, delivery risk enters the exposure of every lane into the state.
+    """
     scored = baseline_delivery(spark, folder, *MONEY_COLUMNS).scored
     return with_position(scorecards.score_states(scored), scorecards.STATE_ORDER)
 
 
 def state_late_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """How often each customer state's orders came late, and its revenue. No model is involved."""
-    orders = roll_up_orders(lines_in(spark, folder), ["customer_state", LATE, "total_price"])
+    """How often each customer state's orders came late, and its revenue.
+
+    No model is involved, so these are the facts against which to read the scores.
+    """
+    orders = delivered_orders(read_delivered(spark, folder), scorecards.STATE_TALLY_INPUTS)
     return scorecards.late_rates(scorecards.tally_states(orders))
+
+
+def route_promise_review(
+    spark: SparkSession, folder: str, on_time_percent: int = diagnostics.ON_TIME_PERCENT
+) -> DataFrame:
+    """For each route from seller state to customer state, the promise that deliveries would keep.
+
+    The action queue asks for the promise window of risky routes to be reviewed. This gives the
+    figure for that review: how many days short the mean promise is of covering `on_time_percent`.
+    """
+    orders = delivered_orders(read_delivered(spark, folder), diagnostics.ROUTE_INPUTS)
+    return diagnostics.review_promises(orders, on_time_percent)

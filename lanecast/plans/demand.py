@@ -8,72 +8,119 @@ from pyspark.sql import functions as F
 from lanecast.columns import SERIES
 from lanecast.functions.numeric import rounded
 from lanecast.models.demand import TrailingAverageBaseline
-from lanecast.operators import demand, demand_features, forecast
+from lanecast.operators import demand, demand_features, series
+from lanecast.operators.demand import LEADING_SERIES, Panel
+from lanecast.operators.demand_features import WARM_UP_DAYS
 from lanecast.operators.encoding import build_dictionary
-from lanecast.plans.analysis import baseline_demand, build_panel, lines_in
+from lanecast.operators.forecast import forecast_days
+from lanecast.operators.lines import delivered_lines
+from lanecast.plans.analysis import baseline_demand, leading_panel
+from lanecast.plans.staging import read_delivered, stage_daily_demand
 from lanecast.workspace import stage
 
 
 def daily_demand(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered units, revenue and freight per purchase day, category and customer state."""
-    return demand.sum_daily_demand(lines_in(spark, folder))
+    """Delivered units, revenue and freight per purchase day, category and customer state.
 
+    A category sold into a state is a series, also called a lane. Days without sales have no row.
+    """
+    return demand.sum_daily_demand(delivered_lines(read_delivered(spark, folder)))
 
-def top_series(spark: SparkSession, folder: str) -> DataFrame:
-    """The 72 series that sold most in the last half year."""
-    return demand.leading_series(stage(daily_demand(spark, folder), "daily-demand"))
+
+def top_series(spark: SparkSession, folder: str, count: int = LEADING_SERIES) -> DataFrame:
+    """The 72 series, or `count`, that sold most in the last half year.
+
+    Most series sell on too few days to learn a pattern from, so the regular build models these.
+    """
+    return demand.leading_series(_daily(spark, folder), count)
 
 
 def demand_panel(spark: SparkSession, folder: str) -> DataFrame:
-    """Every series on a gap-free calendar, with zero sales and carried prices on quiet days."""
-    return build_panel(lines_in(spark, folder)).rows()
+    """Every series on a gap-free calendar, with zero sales and carried prices on quiet days.
+
+    A day without sales is an observation too, and only here does seven rows back mean a week ago.
+    """
+    return _panel(spark, folder).rows()
+
 
+def selected_demand_panel(
+    spark: SparkSession, folder: str, count: int = LEADING_SERIES
+) -> DataFrame:
+    """The gap-free panel of the leading series, on the calendar that they alone span.
 
-def selected_demand_panel(spark: SparkSession, folder: str) -> DataFrame:
-    """The gap-free panel of the 72 leading series, on the calendar that they alone span."""
-    return build_panel(lines_in(spark, folder), demand.LEADING_SERIES).rows()
+    The regular build trains its demand model on it.
+    """
+    return leading_panel(_daily(spark, folder), count).rows()
 
 
 def demand_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """Lagged units and trailing windows for every series and day, none of which sees the day."""
-    windows = demand_features.trailing_windows(build_panel(lines_in(spark, folder)))
+    """Lagged units and trailing windows for every series and day.
+
+    None of them sees the day itself, or a model would be told what it is meant to predict.
+    """
+    windows = demand_features.trailing_windows(_panel(spark, folder))
     return windows.select("series_id", "date", "units_sold", *demand_features.WINDOW_FEATURES)
 
 
 def demand_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """The demand model's 18 features, target and split for every series and day after warm-up."""
-    panel = build_panel(lines_in(spark, folder))
+    """The demand model's 18 features, target and split for every series and day.
+
+    The first 28 days only fill the windows and have no row. The last 28 are held out.
+    """
+    panel = _panel(spark, folder)
     return demand_features.demand_matrix(panel, build_dictionary(panel.daily, SERIES))
 
 
 def recent_demand_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Each series' demand level, volatility and revenue over the last 56 days."""
-    summary = forecast.summarise_series(build_panel(lines_in(spark, folder)))
-    return summary.select(*SERIES, *forecast.RECENT_COLUMNS)
+    """Each series' demand level, volatility and revenue over the last 56 days.
+
+    Exposure measures forecast growth against this level.
+    """
+    return series.summarise_series(_panel(spark, folder)).select(*SERIES, *series.RECENT_COLUMNS)
 
 
 def category_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest 1,095 daily category totals, as the history to show beside the forecast."""
-    history = demand_features.history(build_panel(lines_in(spark, folder)))
-    return demand.latest_category_totals(history)
+    """The latest 1,095 daily category totals, as the history to chart beside the forecast.
+
+    The limit counts rows, not days.
+    """
+    panel = _panel(spark, folder)
+    return demand.latest_category_totals(panel.rows(since=panel.day_after_first(WARM_UP_DAYS)))
 
 
 def forecast_seed(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each series' forecast starts: its last 28 days, typical price and freight share."""
-    seeds = forecast.seeds(build_panel(lines_in(spark, folder)))
-    return seeds.select(*SERIES, *forecast.SEED_COLUMNS)
+    """Where each series' forecast starts: its last 28 days, typical price and freight share.
+
+    This one row per series is all that a forecast needs of the history.
+    """
+    return series.seeds(_panel(spark, folder)).select(*SERIES, *series.SEED_COLUMNS)
 
 
 def recursive_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """The next 28 days of units, revenue and freight for every series."""
+    """The next 28 days of units, revenue and freight for every series.
+
+    Each day blends the last four weeks, the last week and the same weekday a week before, and then
+    counts as history for the days after it.
+    """
     return baseline_demand(spark, folder).forecast
 
 
 def seller_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """The next 28 days of units for every seller, with each line counting for its own seller."""
-    by_day = lines_in(spark, folder).groupBy("seller_id", F.col("purchase_date").alias("date"))
-    daily = stage(by_day.agg(F.count("order_item_id").alias("units_sold")), "seller-demand")
-    last_day = demand.Panel.spanning(daily).last_day
-    seeds = forecast.trailing_units(daily, ["seller_id"], last_day, demand_features.WARM_UP_DAYS)
-    days = forecast.forecast_days(TrailingAverageBaseline().forecast(seeds), "seller_id")
+    """The next 28 days of units for every seller, so that each can plan its own capacity.
+
+    Every line counts for its own seller, not for the first of its order.
+    """
+    lines = delivered_lines(read_delivered(spark, folder))
+    daily = stage(demand.sum_seller_demand(lines), "seller-demand")
+    last_day = Panel.spanning(daily).last_day
+    seeds = series.trailing_units(daily, ["seller_id"], last_day, WARM_UP_DAYS)
+    days = forecast_days(TrailingAverageBaseline().forecast(seeds), "seller_id")
     return days.select("seller_id", "date", rounded(F.col("prediction"), 2).alias("forecast_units"))
+
+
+def _daily(spark: SparkSession, folder: str) -> DataFrame:
+    return stage_daily_demand(read_delivered(spark, folder))
+
+
+def _panel(spark: SparkSession, folder: str) -> Panel:
+    return Panel.spanning(_daily(spark, folder))

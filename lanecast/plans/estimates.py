@@ -6,33 +6,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanecast.columns import PURCHASED
 from lanecast.operators import estimates
-from lanecast.operators.lines import MEASURES
+from lanecast.operators.lines import MEASURES, delivered_lines
 from lanecast.operators.orders import roll_up_orders
 from lanecast.operators.splits import with_estimated_split
-from lanecast.plans.analysis import baseline_delivery, lines_in, stage_lines
-from lanecast.sources.marketplace import read_marketplace
+from lanecast.plans.analysis import baseline_delivery
+from lanecast.plans.staging import read_delivered, stage_orders
 from lanecast.workspace import stage
 
 
 def approx_fill_medians(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimates of the medians that fill gaps: weight and volume by line, approval lag by order."""
+    """Estimates of the medians that fill gaps: weight and volume by line, approval lag by order.
+
+    One sketch pass replaces the several of the exact medians. The counts tell how much is filled.
+    """
     lag = ["approval_lag_hours"]
-    lines = stage_lines(read_marketplace(spark, folder), ["order_id", *MEASURES, *lag])
-    by_order = estimates.estimate_medians(roll_up_orders(lines, lag), lag)
-    return estimates.estimate_medians(lines, MEASURES).unionByName(by_order)
+    lines = delivered_lines(read_delivered(spark, folder))
+    staged = stage(lines.select("order_id", *MEASURES, *lag), "lines")
+    by_order = estimates.estimate_medians(roll_up_orders(staged, lag), lag)
+    return estimates.estimate_medians(staged, MEASURES).unionByName(by_order)
 
 
 def approx_chronological_split(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders split at an estimate of the time by which 78% of them had been bought."""
-    orders = stage(roll_up_orders(lines_in(spark, folder), [PURCHASED]), "orders")
-    return with_estimated_split(orders)
+    """Orders split at an estimate of the time by which 78% of them had been bought.
+
+    No order is ranked, and the one `cutoff` is enough to repeat the split anywhere else.
+    """
+    return with_estimated_split(stage_orders(read_delivered(spark, folder), [PURCHASED]).rows)
 
 
 def approx_ranking_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimates of the baseline's ROC AUC and average precision on each split."""
+    """Estimates of the baseline's ROC AUC and average precision on each split.
+
+    A histogram replaces the sort of the exact measures, which suits frequent monitoring.
+    """
     return estimates.estimate_ranking_metrics(baseline_delivery(spark, folder).scored)
 
 
 def approx_distinct_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimates of the orders and late orders that each seller took part in, not only as first."""
-    return estimates.estimate_seller_orders(lines_in(spark, folder))
+    """Estimates of the orders and late orders that each seller took part in.
+
+    The scorecard credits an order to its first seller only. This counts it for all of them.
+    """
+    return estimates.estimate_seller_orders(delivered_lines(read_delivered(spark, folder)))

@@ -6,78 +6,127 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecast.columns import CATEGORY
-from lanecast.models.demand import TrailingAverageBaseline
-from lanecast.operators import evaluation, forecast
-from lanecast.operators.demand import DEMAND_INPUTS
-from lanecast.operators.orders import rollup_inputs
-from lanecast.operators.splits import validation_rows
+from lanecast.operators import diagnostics, evaluation, forecast
+from lanecast.operators.delivery_features import DELIVERY_FEATURES
+from lanecast.operators.evaluation import Thresholds
 from lanecast.plans.analysis import (
     BASELINE_COLUMNS,
     DeliveryRisk,
     DemandOutlook,
+    Training,
     baseline_delivery,
     baseline_demand,
-    build_panel,
-    lines_in,
-    stage_lines,
+    fitted_delivery,
 )
-from lanecast.sources.marketplace import read_marketplace
+from lanecast.plans.delivery import delivery_feature_matrix
+from lanecast.plans.staging import read_delivered, stage_orders_and_demand
 from lanecast.workspace import in_parallel
 
 
-def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """The outcome of 51 alert thresholds on the held-out orders, with the best by F1 marked."""
-    return evaluation.sweep_thresholds(validation_rows(baseline_delivery(spark, folder).scored))
+def threshold_sweep(
+    spark: SparkSession, folder: str, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
+    """The outcome of 51 alert thresholds on the held-out orders, with the best by F1 marked.
+
+    Few orders are late, so a threshold of one half would flag too few. The counts show what each
+    further late order caught costs in false alarms.
+    """
+    return evaluation.sweep_thresholds(baseline_delivery(spark, folder).holdout(), thresholds)
 
 
 def roc_auc_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    """The exact ROC AUC of the held-out orders, overall and per customer state."""
-    held_out = validation_rows(baseline_delivery(spark, folder).scored)
+    """The exact ROC AUC of the held-out orders, overall and per customer state.
+
+    A good overall figure can hide states within which the scores tell orders apart poorly.
+    """
+    held_out = baseline_delivery(spark, folder).holdout()
     segments = evaluation.ranking_by_segment(held_out, "state", "customer_state")
     return segments.select("segment", "positives", "negatives", "roc_auc")
 
 
 def average_precision_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    """The exact average precision of the held-out orders, overall and per product category."""
-    held_out = validation_rows(baseline_delivery(spark, folder, CATEGORY).scored)
+    """The exact average precision of the held-out orders, overall and per product category.
+
+    Unlike ROC AUC, it is decided at the top of the ranking, which is the part that people act on.
+    """
+    held_out = baseline_delivery(spark, folder, CATEGORY).holdout()
     orders = (F.col("positives") + F.col("negatives")).alias("orders")
     segments = evaluation.ranking_by_segment(held_out, "category", CATEGORY)
     return segments.select("segment", orders, "positives", "average_precision")
 
 
+def risk_calibration(
+    spark: SparkSession, folder: str, training: Training | None = None
+) -> DataFrame:
+    """The predicted against the observed late rate of held-out orders, per ten points of score.
+
+    Risk bands and exposure take scores at face value, which no ranking measure checks. Given
+    `training`, the classifier is fitted and judged in place of the baseline.
+    """
+    if training is None:
+        return diagnostics.calibration(baseline_delivery(spark, folder).holdout())
+    return diagnostics.calibration(fitted_delivery(spark, folder, training).holdout())
+
+
+def delivery_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each of the 19 order features moved between the training and the later orders.
+
+    When held-out quality falls, this tells which inputs have changed.
+    """
+    return diagnostics.feature_drift(delivery_feature_matrix(spark, folder), DELIVERY_FEATURES)
+
+
 def classifier_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The eight quality and size figures of the late-delivery scores."""
+    """The eight quality and size figures of the baseline's late-delivery scores.
+
+    They are defined as in `fitted_classifier_report`, so that the two can be set side by side.
+    """
     return baseline_delivery(spark, folder).metrics().drop("position")
 
 
 def forecast_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The demand model's one-day-ahead error on the last 28 days, and the size of its data."""
+    """The baseline's one-day-ahead demand error on the last 28 days, and the size of its data.
+
+    Demand is intermittent, so MAE is the figure to go by rather than MAPE.
+    """
     return baseline_demand(spark, folder).metrics().drop("position")
 
 
 def model_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Both reports as one table, with the metrics that the dashboard shows marked."""
-    columns = [*rollup_inputs(BASELINE_COLUMNS), *DEMAND_INPUTS]
-    lines = stage_lines(read_marketplace(spark, folder), columns)
+    """Both reports as the one evidence table that is published with the products.
+
+    `headline` marks the metrics that the dashboard shows.
+    """
+    orders, daily = stage_orders_and_demand(read_delivered(spark, folder), BASELINE_COLUMNS)
     reports = in_parallel(
         spark,
-        lambda: DemandOutlook.baseline(build_panel(lines)).metrics(),
-        lambda: DeliveryRisk.baseline(lines, columns=()).metrics(),
+        lambda: DemandOutlook.baseline(daily).metrics(),
+        lambda: DeliveryRisk.baseline(orders).metrics(),
     )
     return evaluation.stack_metrics(*reports)
 
 
 def delivery_permutation_importance(spark: SparkSession, folder: str) -> DataFrame:
-    """The ROC AUC that the risk scores lose when each of the 19 order features is shuffled."""
+    """The ROC AUC that the risk scores lose when each of the 19 order features is shuffled.
+
+    The baseline reads only the promise and the state, so all others come out at exactly 0.
+    """
     return baseline_delivery(spark, folder).importance()
 
 
 def demand_permutation_importance(spark: SparkSession, folder: str) -> DataFrame:
-    """The mean absolute error that is added when each of the 18 demand features is shuffled."""
+    """The mean absolute error that is added when each of the 18 demand features is shuffled.
+
+    The baseline reads only two means and one lag, so all others come out at exactly 0.
+    """
     return baseline_demand(spark, folder).importance()
 
 
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """The recursive forecast replayed over the last 28 known days, with its error per day ahead."""
-    panel = build_panel(lines_in(spark, folder))
-    return forecast.backtest(panel, TrailingAverageBaseline().forecast)
+    """The recursive forecast replayed over the last 28 known days, with its error per day ahead.
+
+    `forecast_report` predicts each day from true history. This shows what happens once the
+    forecast has to build on itself.
+    """
+    demand = baseline_demand(spark, folder)
+    return forecast.backtest(demand.panel, demand.model.forecast)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanecast.operators import lines, profiling
 from lanecast.operators.reshaping import stacked
-from lanecast.plans.analysis import lines_in
+from lanecast.plans.staging import read_delivered
 from lanecast.sources.marketplace import (
     ITEMS,
     ORDERS,
@@ -20,38 +20,64 @@ from lanecast.workspace import result_folder, stage
 
 
 def typed_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Every order row with its five milestones parsed; a bad time becomes null."""
+    """Every order row with its five milestones parsed.
+
+    A time that is not a real `YYYY-MM-DD HH:MM:SS` becomes null, so one bad field neither stops a
+    build nor costs its row. Repeated rows stay.
+    """
     return ORDERS.read(spark, folder)
 
 
 def typed_order_items(spark: SparkSession, folder: str) -> DataFrame:
-    """Every item row with its number, price and freight parsed; a bad number becomes null."""
+    """Every item row with its number, price and freight parsed.
+
+    A row is one unit sold. Text that is not a finite decimal number becomes null rather than being
+    guessed at: '12,50' is not taken for 12.5.
+    """
     return ITEMS.read(spark, folder)
 
 
 def product_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """Each product with its English category, weight and volume."""
+    """Each product with its English category, weight and volume.
+
+    A category without a translation is 'unknown', so that its sales still count as demand.
+    """
     return lines.describe_products(PRODUCTS.read(spark, folder), TRANSLATIONS.read(spark, folder))
 
 
 def joined_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every unit sold with its order, customer, seller and product, whatever the order's status."""
+    """Every unit sold with its order, customer, seller and product, whatever the order's status.
+
+    This is the wide table for questions of one's own. An unknown customer, seller or product leaves
+    nulls; only an item without an order is missing.
+    """
     return lines.join_lines(read_marketplace(spark, folder))
 
 
 def order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The complete lines of delivered orders, with the late label, timings and filled measures."""
-    delivered = stage(lines_in(spark, folder), "lines")
+    """The complete lines of delivered orders, with the late label, timings and filled measures.
+
+    Both models start from these rows. A line is late if it arrived after its promised time. A
+    missing weight or volume takes the median over the lines.
+    """
+    delivered = stage(lines.delivered_lines(read_delivered(spark, folder)), "lines")
     return lines.fill_measures(delivered, lines.measure_medians(delivered))
 
 
 def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every item line that `order_lines` leaves out, with the first reason that applies."""
+    """Every item line that `order_lines` leaves out, with the first reason that applies.
+
+    It accounts for the difference between the exports and the products, and tells the owners of the
+    exports which rows to repair.
+    """
     return lines.rejections(lines.screen_lines(read_marketplace(spark, folder)))
 
 
 def coercion_report(spark: SparkSession, folder: str) -> DataFrame:
-    """How many values of each time and number column were missing, malformed or read."""
+    """How many values of each time and number column were missing, malformed or read.
+
+    Parsing never fails, so this is where a changed export format shows.
+    """
     return stacked(
         profiling.count_coercions(export, export.read_text(spark, folder))
         for export in (ORDERS, ITEMS, PRODUCTS)
@@ -59,14 +85,21 @@ def coercion_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def key_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
-    """How many rows each of the five joins loses or multiplies, as no key is enforced."""
+    """How many rows each of the five joins loses or multiplies.
+
+    No key is enforced, and overlapping exports inflate revenue without any error. This measures the
+    effect without running the joins, so it is safe however much they would multiply.
+    """
     return profiling.audit_keys(read_marketplace(spark, folder))
 
 
 def load_marketplace_files(
     spark: SparkSession, folder: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the six tables as CSV exports, load those, and describe every column that was loaded."""
+    """Save the six tables as CSV exports, load those, and describe every column that was loaded.
+
+    The counts and text lengths show whether rows, quotes, line breaks and padding came through.
+    """
     exports = result_folder(spark, output_dir, "exports")
     export_marketplace_csv(spark, folder, exports)
     return profiling.describe_columns(read_marketplace_csv(spark, exports).tables())

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lanecast.operators.demand import DEMAND_INPUTS
+from lanecast.operators import forecast
+from lanecast.operators.demand import Panel
 from lanecast.operators.exposure import EXPOSURE_ORDER
 from lanecast.operators.importance import stack_importances, with_relative_importance
 from lanecast.operators.kpis import Labels
-from lanecast.operators.lines import open_lines
-from lanecast.operators.orders import rollup_inputs
+from lanecast.operators.lines import OPEN_STATUSES, open_lines
 from lanecast.operators.ranking import with_position
 from lanecast.operators.scorecards import order_predictions
 from lanecast.plans.analysis import (
@@ -20,19 +22,19 @@ from lanecast.plans.analysis import (
     DeliveryRisk,
     DemandOutlook,
     Training,
-    build_panel,
-    lines_in,
+    fitted_delivery,
+    fitted_demand,
     saved_classifier,
-    stage_lines,
 )
 from lanecast.plans.publication import publish_build
+from lanecast.plans.staging import read_delivered, stage_daily_demand, stage_orders_and_demand
 from lanecast.publishing.products import publish, reconcile
 from lanecast.sources.marketplace import (
     export_marketplace_csv,
     read_marketplace,
     read_marketplace_csv,
 )
-from lanecast.workspace import in_parallel, result_folder, stage
+from lanecast.workspace import in_parallel, result_folder, scratch_folder, stage
 
 
 def build_from_csv(
@@ -45,8 +47,9 @@ def build_from_csv(
 ) -> DataFrame:
     """The whole job: six CSV exports in, ten products and the dashboard document out.
 
-    Returns each product's size and control total, read back. Nothing is written if an export is
-    missing, and a rerun replaces whatever an earlier or stopped run left.
+    Each model is fitted once, so all products agree with each other. Returns each product's size
+    and control total, read back. Nothing is written if an export is missing, and a rerun replaces
+    whatever an earlier or stopped run left.
     """
     market = read_marketplace_csv(spark, input_dir, file_names)
     publish_build(Decisions.fitted(market, training).products(labels), output_dir, labels)
@@ -56,18 +59,25 @@ def build_from_csv(
 def build_all_products(
     spark: SparkSession, folder: str, output_dir: str | None = None, training: Training = Training()
 ) -> DataFrame:
-    """Save the Parquet tables as CSV exports and run the whole job on those."""
-    exports = result_folder(spark, None, "exports")
-    export_marketplace_csv(spark, folder, exports)
+    """The whole job for tables kept as Parquet, with the size of each product that it published.
+
+    The tables are first saved as CSV exports, so the run takes the same path as `build_from_csv`.
+    """
     target = result_folder(spark, output_dir, "products")
-    return build_from_csv(spark, exports, target, training).drop("control_total")
+    with scratch_folder(spark, "exports") as exports:
+        export_marketplace_csv(spark, folder, exports)
+        return build_from_csv(spark, exports, target, training).drop("control_total")
 
 
 def delivery_risk_job(
     spark: SparkSession, folder: str, output_dir: str | None = None, training: Training = Training()
 ) -> DataFrame:
-    """Score every order with the classifier; publish predictions, scorecards and model evidence."""
-    risk = _fitted_delivery(spark, folder, training)
+    """Train the late-delivery classifier on the earliest orders, and score every order.
+
+    Publishes the predictions, both scorecards, the metrics and the feature importance. The `split`
+    of a returned order tells whether the model has seen its outcome.
+    """
+    risk = fitted_delivery(spark, folder, training)
     scored = order_predictions(risk.scored, "split")
     states, metrics, importance = in_parallel(
         spark, lambda: risk.states, risk.metrics, risk.importance
@@ -87,25 +97,30 @@ def delivery_risk_job(
 def demand_forecast_job(
     spark: SparkSession, folder: str, output_dir: str | None = None, training: Training = Training()
 ) -> DataFrame:
-    """Forecast 28 days for the leading series; publish the forecast and the model evidence."""
-    panel = build_panel(lines_in(spark, folder), training.series)
-    demand = DemandOutlook.fitted(panel, training.demand)
-    forecast, importance = in_parallel(spark, lambda: demand.forecast, demand.importance)
+    """Train one demand model on the leading series, and forecast their next 28 days.
+
+    Publishes the forecast, the metrics and the feature importance. Needs 57 days of history.
+    """
+    demand = fitted_demand(spark, folder, training)
+    days, importance = in_parallel(spark, lambda: demand.forecast, demand.importance)
     publish(
         spark,
         result_folder(spark, output_dir, "demand-forecast"),
-        demand_forecast=forecast,
+        demand_forecast=days,
         model_metrics=demand.metrics(),
         feature_importance=importance,
     )
-    return forecast
+    return days
 
 
 def inventory_exposure_job(
     spark: SparkSession, folder: str, output_dir: str | None = None, training: Training = Training()
 ) -> DataFrame:
-    """Rank the leading lanes' exposure by both fitted models; publish the recommendations."""
-    exposure = Decisions.fitted(read_marketplace(spark, folder), training).exposure
+    """Train both models, and rank the leading lanes by the exposure that follows from them.
+
+    Publishes the recommendations, which tell planners where to reserve capacity.
+    """
+    exposure = Decisions.fitted(read_delivered(spark, folder), training).exposure
     target = result_folder(spark, output_dir, "inventory-exposure")
     publish(spark, target, inventory_exposure_recommendations=exposure)
     return with_position(exposure, EXPOSURE_ORDER)
@@ -114,8 +129,11 @@ def inventory_exposure_job(
 def decision_queue_job(
     spark: SparkSession, folder: str, output_dir: str | None = None, training: Training = Training()
 ) -> DataFrame:
-    """Rank the actions that follow from both fitted models; publish scenarios, KPIs and queue."""
-    decisions = Decisions.fitted(read_marketplace(spark, folder), training)
+    """Train both models, and rank the actions that follow from them.
+
+    Publishes what operations start their day with: the scenarios, the KPI row and the queue.
+    """
+    decisions = Decisions.fitted(read_delivered(spark, folder), training)
     queue, metrics = in_parallel(
         spark, lambda: stage(decisions.queue(), "queue"), decisions.metrics
     )
@@ -132,15 +150,21 @@ def decision_queue_job(
 def fitted_classifier_report(
     spark: SparkSession, folder: str, training: Training = Training()
 ) -> DataFrame:
-    """The classifier's eight quality and size figures, on the latest 22% of orders."""
-    return _fitted_delivery(spark, folder, training).metrics().drop("position")
+    """The classifier's eight quality and size figures, on the latest 22% of orders.
+
+    Nothing is published, so this is the way to try other `training` settings.
+    """
+    return fitted_delivery(spark, folder, training).metrics().drop("position")
 
 
 def fitted_demand_holdout(
     spark: SparkSession, folder: str, training: Training = Training()
 ) -> DataFrame:
-    """Every series' last 28 days, each predicted one day ahead by a model that never saw them."""
-    demand = DemandOutlook.fitted(build_panel(lines_in(spark, folder)), training.demand)
+    """Every series' last 28 days, each predicted one day ahead by a model that never saw them.
+
+    The trailing mean stands beside each prediction, to show where the trees add something.
+    """
+    demand = fitted_demand(spark, folder, replace(training, series=None))
     outcome = ("predicted_units", "absolute_error", "percentage_error")
     return demand.holdout().select("series_id", "date", "units_sold", "rolling_mean_28", *outcome)
 
@@ -148,36 +172,55 @@ def fitted_demand_holdout(
 def fitted_all_series_forecast(
     spark: SparkSession, folder: str, training: Training = Training()
 ) -> DataFrame:
-    """The fitted model's next 28 days for every series, not only the leading ones."""
-    return DemandOutlook.fitted(build_panel(lines_in(spark, folder)), training.demand).forecast
+    """The fitted model's next 28 days for every series, not only the leading ones.
+
+    One model serves all, so series with few sales borrow their patterns from those with many.
+    """
+    return fitted_demand(spark, folder, replace(training, series=None)).forecast
+
+
+def fitted_forecast_backtest(
+    spark: SparkSession, folder: str, training: Training = Training()
+) -> DataFrame:
+    """The fitted forecast of every series replayed over the last 28 known days, per day ahead.
+
+    The published error is one day ahead only. This is the error of the 28-day forecast that
+    planners actually use, beside the baseline's. Needs 84 days of history.
+    """
+    daily = stage_daily_demand(read_delivered(spark, folder))
+    forecast.require_backtest_history(Panel.spanning(daily))
+    trained = DemandOutlook.fitted(daily, replace(training, series=None))
+    errors = forecast.backtest_from_seeds(trained.panel, trained.model.forecast)
+    baseline = DemandOutlook.baseline(daily)
+    bar = forecast.backtest(baseline.panel, baseline.model.forecast)
+    return errors.join(bar.select("horizon_day", F.col("mae").alias("baseline_mae")), "horizon_day")
 
 
 def fitted_feature_importance(
     spark: SparkSession, folder: str, training: Training = Training()
 ) -> DataFrame:
-    """The held-out quality that each fitted model loses when one of its features is shuffled."""
-    columns = [*rollup_inputs(CLASSIFIER_COLUMNS), *DEMAND_INPUTS]
-    lines = stage_lines(read_marketplace(spark, folder), columns)
+    """The held-out quality that each fitted model loses when one of its features is shuffled.
+
+    It explains the models to those who act on them. Features that carry the same information
+    stand in for each other, so each of them looks less important than they are together.
+    """
+    orders, daily = stage_orders_and_demand(read_delivered(spark, folder), CLASSIFIER_COLUMNS)
     importances = in_parallel(
         spark,
-        lambda: DemandOutlook.fitted(build_panel(lines, training.series), training.demand).importance(),
-        lambda: DeliveryRisk.fitted(lines, training.delivery).importance(),
+        lambda: DemandOutlook.fitted(daily, training).importance(),
+        lambda: DeliveryRisk.fitted(orders, training).importance(),
     )
-    return with_relative_importance(stack_importances(*importances))
+    bars = with_relative_importance(stage(stack_importances(*importances), "importance"))
+    return bars.select("model", "feature", "importance", "relative_pct", "position")
 
 
 def score_open_orders(
     spark: SparkSession, folder: str, model_dir: str | None = None, training: Training = Training()
 ) -> DataFrame:
-    """The late risk of orders still under way, by the classifier saved in `model_dir`.
+    """The late risk of orders still under way, while there is time to act on it.
 
+    The classifier comes from `model_dir`, with the dictionaries and medians it was trained with.
     If none is saved there yet, one is trained on the delivered orders and saved first.
     """
-    market = read_marketplace(spark, folder)
-    model = saved_classifier(market, result_folder(spark, model_dir, "model"), training.delivery)
-    return model.score_open(open_lines(market))
-
-
-def _fitted_delivery(spark: SparkSession, folder: str, training: Training) -> DeliveryRisk:
-    lines = stage_lines(read_marketplace(spark, folder), rollup_inputs(CLASSIFIER_COLUMNS))
-    return DeliveryRisk.fitted(lines, training.delivery)
+    model = saved_classifier(spark, folder, result_folder(spark, model_dir, "model"), training)
+    return model.score_open(open_lines(read_marketplace(spark, folder, OPEN_STATUSES)))

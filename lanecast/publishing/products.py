@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from lanecast.operators.exposure import EXPOSURE_ORDER
 from lanecast.operators.forecast import FORECAST_ORDER
 from lanecast.operators.json_records import BOOKKEEPING_COLUMNS
-from lanecast.operators.ranking import sort_keys
+from lanecast.operators.ranking import Ordering, sort_keys
 from lanecast.operators.reshaping import literal_table
 from lanecast.operators.scenarios import GRID_ORDER
 from lanecast.operators.scorecards import PREDICTION_ORDER, SELLER_ORDER, STATE_ORDER
@@ -37,33 +38,86 @@ class Products:
     feature_importance: DataFrame
 
 
-PRODUCT_NAMES = tuple(product.name for product in fields(Products))
+class Layout(NamedTuple):
+    """What consumers can rely on: a product's columns, its row order, and a column to add up.
 
-ROW_ORDERS = {
-    "demand_forecast": FORECAST_ORDER,
-    "inventory_exposure_recommendations": EXPOSURE_ORDER,
-    "delivery_risk_predictions": PREDICTION_ORDER,
-    "seller_risk_summary": SELLER_ORDER,
-    "state_delivery_summary": STATE_ORDER,
-    "what_if_scenarios": GRID_ORDER,
-    "executive_kpis": ("project_owner",),
-    "decision_action_queue": ("position",),
-    "model_metrics": ("position",),
-    "feature_importance": ("position",),
-}
+    The sum of the `control` column lets a consumer check that it has loaded the whole product.
+    """
 
-# The column whose sum lets a consumer check that it has loaded the whole product.
-CONTROL_COLUMNS = {
-    "demand_forecast": "forecast_revenue",
-    "inventory_exposure_recommendations": "revenue_at_risk",
-    "delivery_risk_predictions": "total_price",
-    "seller_risk_summary": "total_revenue",
-    "state_delivery_summary": "total_revenue",
-    "what_if_scenarios": "scenario_revenue_at_risk",
-    "executive_kpis": "forecast_units_28d",
-    "decision_action_queue": "impact",
-    "model_metrics": "value",
+    schema: str
+    order: Ordering
+    control: str | None
+
+
+LAYOUTS = {
+    "demand_forecast": Layout(
+        """date date, series_id string, category string, store_id string, state_id string,
+        forecast_units double, forecast_revenue double, forecast_freight double,
+        avg_price double""",
+        FORECAST_ORDER,
+        "forecast_revenue",
+    ),
+    "inventory_exposure_recommendations": Layout(
+        """series_id string, category string, store_id string, state_id string,
+        forecast_units_28d double, forecast_revenue_28d double, forecast_freight_28d double,
+        avg_recent_units double, demand_volatility double, avg_price double,
+        recent_revenue_56d double, customer_state string, avg_delivery_risk_score double,
+        late_delivery_rate double, demand_change_pct double, volatility_index double,
+        revenue_at_risk double, inventory_exposure_score double, risk_level string,
+        recommended_action string""",
+        EXPOSURE_ORDER,
+        "revenue_at_risk",
+    ),
+    "delivery_risk_predictions": Layout(
+        """order_id string, customer_state string, seller_state string, seller_city string,
+        product_category_name_english string, total_price double, total_freight double,
+        promised_lead_days double, actual_delivery_days double, delivery_slip_days double,
+        late_delivery int, late_delivery_probability double, delivery_risk_score double,
+        risk_level string, order_purchase_date date""",
+        PREDICTION_ORDER,
+        "total_price",
+    ),
+    "seller_risk_summary": Layout(
+        """seller_id string, seller_state string, seller_city string, orders long,
+        avg_delivery_risk_score double, late_delivery_rate double, total_revenue double,
+        total_freight double""",
+        SELLER_ORDER,
+        "total_revenue",
+    ),
+    "state_delivery_summary": Layout(
+        """customer_state string, orders long, avg_delivery_risk_score double,
+        late_delivery_rate double, total_revenue double, avg_freight double""",
+        STATE_ORDER,
+        "total_revenue",
+    ),
+    "what_if_scenarios": Layout(
+        """scenario string, series_id string, item_id string, category string, store_id string,
+        state_id string, scenario_forecast_units_28d double, scenario_service_risk double,
+        scenario_revenue_at_risk double, recommended_action string""",
+        GRID_ORDER,
+        "scenario_revenue_at_risk",
+    ),
+    "executive_kpis": Layout(
+        """project_owner string, data_sources string, demand_series_modeled long,
+        forecast_units_28d double, forecast_revenue_28d double, high_inventory_exposure_lanes long,
+        delivery_orders_scored long, high_delivery_risk_orders long,
+        avg_late_delivery_probability double, scenario_count long, demand_model_mae double,
+        demand_model_mape double, delivery_model_roc_auc double,
+        delivery_model_average_precision double""",
+        ("project_owner",),
+        "forecast_units_28d",
+    ),
+    "decision_action_queue": Layout(
+        "lane string, title string, score double, risk_level string, impact double, action string",
+        ("position",),
+        "impact",
+    ),
+    "model_metrics": Layout("model string, metric string, value double", ("position",), "value"),
+    "feature_importance": Layout(
+        "model string, feature string, importance double", ("position",), None
+    ),
 }
+PRODUCT_NAMES = tuple(LAYOUTS)
 
 
 def publish(spark: SparkSession, folder: str, /, **products: DataFrame) -> None:
@@ -73,15 +127,23 @@ def publish(spark: SparkSession, folder: str, /, **products: DataFrame) -> None:
     """
 
     def write(name: str) -> None:
-        ordered = products[name].orderBy(*sort_keys(ROW_ORDERS[name]))
+        ordered = products[name].orderBy(*sort_keys(LAYOUTS[name].order))
         write_csv(ordered.drop(*BOOKKEEPING_COLUMNS), filesystem.join(folder, name))
 
     require_anonymous(products)
     in_parallel(spark, *(partial(write, name) for name in products))
 
 
-def read_product(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A published product as text columns, named by its header."""
+def read_products(spark: SparkSession, folder: str) -> Products:
+    """The products published in `folder`, typed. One error names all that are not fully written."""
+    paths = {name: filesystem.join(folder, name) for name in PRODUCT_NAMES}
+    if missing := [name for name, path in paths.items() if not filesystem.is_complete(spark, path)]:
+        raise FileNotFoundError(f"Products not published in {folder}: {', '.join(missing)}")
+    return Products(**{name: read_csv(spark, paths[name], LAYOUTS[name].schema) for name in paths})
+
+
+def read_product_text(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A published product as it is in its files: text columns, named by the header."""
     return read_csv(spark, filesystem.join(folder, name))
 
 
@@ -89,8 +151,8 @@ def reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """The rows, columns and control total of each of the ten products, read from its files."""
 
     def measure(name: str) -> dict:
-        rows = read_product(spark, folder, name)
-        control = F.col(CONTROL_COLUMNS[name]) if name in CONTROL_COLUMNS else F.lit(None)
+        rows = read_product_text(spark, folder, name)
+        control = F.col(LAYOUTS[name].control) if LAYOUTS[name].control else F.lit(None)
         row_count, total = rows.agg(F.count("*"), F.sum(control.cast("double"))).first()
         return {
             "product": name,

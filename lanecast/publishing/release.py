@@ -20,7 +20,7 @@ from lanecast.operators.forecast import HORIZON_DAYS
 from lanecast.operators.reshaping import literal_table
 from lanecast.publishing.payload import PAYLOAD_FILE, read_payload
 from lanecast.publishing.privacy import forbidden_columns
-from lanecast.publishing.products import PRODUCT_NAMES, read_product
+from lanecast.publishing.products import PRODUCT_NAMES, read_product_text
 from lanecast.workspace import in_parallel
 
 logger = logging.getLogger(__name__)
@@ -117,8 +117,10 @@ def check_release(spark: SparkSession, folder: str, floors: Floors = Floors()) -
 
 def _observe(spark: SparkSession, folder: str, name: str, rules: Sequence[Rule]) -> dict | None:
     try:
-        is_payload = name == PAYLOAD_FILE
-        rows = read_payload(spark, folder) if is_payload else read_product(spark, folder, name)
+        if name == PAYLOAD_FILE:
+            rows = read_payload(spark, folder)
+        else:
+            rows = read_product_text(spark, folder, name)
         figures = {rule.name: rule.observe(rows.columns) for rule in rules}
         observable = [value.alias(rule) for rule, value in figures.items() if value is not None]
         return rows.agg(F.count("*"), *observable).first().asDict() if rows.columns else None

@@ -2,23 +2,39 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Adaptive execution splits the partition of a hot join key, but by default not when the next step
-# groups by the same key. The order join followed by the order rollup is exactly that case.
-_SPLIT_EVERY_SKEWED_JOIN = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-
-_SETTINGS = {
+# Given when a session starts. A session that the caller built works without them.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # A full build compiles several hundred stages, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "4000",
-    # Recording the Python call site of every column expression dominates the time to build a plan.
+    # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Given to any session that opens a marketplace, each only where its owner has left it unset.
+JOIN_SETTINGS = {
+    # By default a hot join key is not split when the next step groups by the same key. The order
+    # join followed by the order rollup is exactly that case.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows with one key compress so well that the default limits overlook a third of a table.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    # Hash instead of sort when every partition of one side has been measured and is this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
+}
+
+SHUFFLE_WIDTH_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_OWNERS_WIDTH_SETTING = "spark.sql.shuffle.partitions"
+_INPUT_BYTES_PER_PARTITION = 16 * 2**20
+_WIDEST_SHUFFLE = 50_000
+
 
 def build_session(
     app_name: str = "lanecast",
@@ -26,13 +42,36 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})})
+    chosen = {**_STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName(app_name).config(map=chosen)
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
 
 
-def split_hot_join_keys(spark: SparkSession) -> None:
-    """Have every skewed join split, unless the session's owner has decided otherwise."""
-    if spark.conf.get(_SPLIT_EVERY_SKEWED_JOIN, None) is None:
-        spark.conf.set(_SPLIT_EVERY_SKEWED_JOIN, "true")
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply the settings on which the session's owner has not decided."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The partitions of a shuffle, before adaptive execution merges the small ones."""
+    return int(
+        spark.conf.get(SHUFFLE_WIDTH_SETTING, None)
+        or spark.conf.get(_OWNERS_WIDTH_SETTING, None)
+        or spark.sparkContext.defaultParallelism
+    )
+
+
+def prepare_for_joins(spark: SparkSession, input_bytes: int) -> None:
+    """Have hot keys split, and make shuffles wide enough for an input of this size.
+
+    A width that is already set is only ever raised.
+    """
+    set_defaults(spark, JOIN_SETTINGS)
+    needed = min(math.ceil(input_bytes / _INPUT_BYTES_PER_PARTITION), _WIDEST_SHUFFLE)
+    current = shuffle_width(spark)
+    if needed > current or spark.conf.get(_OWNERS_WIDTH_SETTING, None) is None:
+        spark.conf.set(SHUFFLE_WIDTH_SETTING, max(needed, current))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecast.functions.parsing import parse_integer, parse_number, parse_text, parse_time
-from lanecast.session import split_hot_join_keys
+from lanecast.session import prepare_for_joins
 from lanecast.sources import filesystem
 from lanecast.sources.csv_files import read_csv, write_csv
-from lanecast.workspace import in_parallel
+from lanecast.workspace import estimated_bytes, in_parallel
 
 
 @dataclass(frozen=True)
@@ -104,9 +104,6 @@ class Marketplace:
     products: DataFrame
     translations: DataFrame
 
-    def __post_init__(self) -> None:
-        split_hot_join_keys(self.spark)
-
     @property
     def spark(self) -> SparkSession:
         return self.orders.sparkSession
@@ -116,9 +113,16 @@ class Marketplace:
         return {export.name: table for export, table in zip(EXPORTS, vars(self).values())}
 
 
-def read_marketplace(spark: SparkSession, folder: str) -> Marketplace:
-    """Open the six Parquet tables `<name>.parquet` in `folder`."""
-    return Marketplace(*(export.read(spark, folder) for export in EXPORTS))
+def read_marketplace(spark: SparkSession, folder: str, statuses: Sequence[str] = ()) -> Marketplace:
+    """Open the six Parquet tables `<name>.parquet` in `folder`.
+
+    Given `statuses`, only orders in one of them are read. That filter reaches the Parquet reader,
+    which a later one on the parsed column cannot.
+    """
+    orders, *others = (export.read_text(spark, folder) for export in EXPORTS)
+    if statuses:
+        orders = orders.where(F.col("order_status").isin(*statuses))
+    return _opened(spark, [orders, *others])
 
 
 def read_marketplace_csv(
@@ -127,7 +131,7 @@ def read_marketplace_csv(
     """Open the six CSV exports in `folder`, each a file or a folder of part files.
 
     An export is called `<name>.csv` unless `file_names` maps its name to something else. Columns
-    are found by header name. One error names every export that is missing.
+    are found by header name. One error names every export, or else every column, that is missing.
     """
     names = {export.name: f"{export.name}.csv" for export in EXPORTS} | dict(file_names or {})
     paths = [filesystem.join(folder, names[export.name]) for export in EXPORTS]
@@ -135,7 +139,15 @@ def read_marketplace_csv(
     if missing:
         raise FileNotFoundError(f"Marketplace exports not found: {', '.join(missing)}")
     texts = in_parallel(spark, *(partial(read_csv, spark, path) for path in paths))
-    return Marketplace(*(export.typed(text) for export, text in zip(EXPORTS, texts)))
+    absent = [
+        f"{export.name}.{column}"
+        for export, text in zip(EXPORTS, texts)
+        for column in export.parsers
+        if column not in map(str.lower, text.columns)
+    ]
+    if absent:
+        raise ValueError(f"Columns not found in the exports: {', '.join(absent)}")
+    return _opened(spark, texts)
 
 
 def export_marketplace_csv(spark: SparkSession, parquet_folder: str, csv_folder: str) -> None:
@@ -146,3 +158,8 @@ def export_marketplace_csv(spark: SparkSession, parquet_folder: str, csv_folder:
         write_csv(table, export.path(csv_folder, "csv"))
 
     in_parallel(spark, *(partial(save, export) for export in EXPORTS))
+
+
+def _opened(spark: SparkSession, texts: Sequence[DataFrame]) -> Marketplace:
+    prepare_for_joins(spark, sum(map(estimated_bytes, texts)))
+    return Marketplace(*(export.typed(text) for export, text in zip(EXPORTS, texts)))

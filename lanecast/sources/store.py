@@ -92,6 +92,16 @@ class TableStore:
                 after.setdefault(name, []).append(f"{folder}/{entry}")
         return TableFiles(", ".join(f"{name} {kind}" for name, kind in rows.dtypes), after)
 
+    def upsert(self, table: str, rows: DataFrame, key: str, partition: Column) -> TableFiles:
+        """Like `write`, but each of the staged `rows` replaces all stored rows with its `key`."""
+        if table not in self:
+            return self.write(table, rows, partition)
+        # A change can move a row to another partition, so the one that it leaves changes too.
+        replaced = self.read(table).join(rows, key, "left_semi")
+        touched = partitions_of(replaced.unionByName(rows), partition)
+        unchanged = self.read(table, touched).join(rows, key, "left_anti")
+        return self.write(table, unchanged.unionByName(rows), partition, replacing=touched)
+
     def commit(self, written: Mapping[str, TableFiles], batch_id: int | None = None) -> None:
         """Make all `written` tables current at once, recording the micro-batch they came from."""
         tables = {**self._tables, **written}

@@ -6,6 +6,7 @@ a replay is recognised and skipped. No job has a watermark: a row counts however
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from functools import partial
@@ -18,15 +19,17 @@ from lanecast.columns import CATEGORY, LATE
 from lanecast.functions.times import month_label
 from lanecast.models.delivery import LateDeliveryClassifier
 from lanecast.operators import lines
-from lanecast.operators.changes import around_items, around_orders, current_statuses
+from lanecast.operators.changes import current_statuses
 from lanecast.sources import filesystem
 from lanecast.sources.feeds import UPDATE_SCHEMA, open_feed, typed_updates
 from lanecast.sources.marketplace import ITEMS, Marketplace
 from lanecast.sources.store import TableFiles, TableStore, partitions_of
-from lanecast.streaming.order_book import OrderBookWithTotals, purchase_month
-from lanecast.streaming.totals import DAILY_DEMAND, STATE_LATE_RATES
+from lanecast.streaming.lookups import around_items, around_orders
+from lanecast.streaming.totals import DAILY_DEMAND, STATE_LATE_RATES, CorrectedTotals
 from lanecast.workspace import in_parallel, staged_briefly
 
+logger = logging.getLogger(__name__)
+
 # Weight and volume are left out, because the medians that fill them need the whole input.
 STREAMED_LINE_COLUMNS = (
     "order_id",
@@ -61,7 +64,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def write_batch(self, batch: DataFrame) -> dict[str, TableFiles]:
-        """Write the tables as they are after a staged micro-batch, without committing them."""
+        """Write the tables as they are after a micro-batch, without committing them."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -91,10 +94,12 @@ class StreamJob(ABC):
         return self.result()
 
     def _commit_once(self, batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch is computed too, since that is when stateful steps save their state.
-        with staged_briefly(self.spark, batch, "micro-batch") as rows:
-            if not self.store.has_batch(batch_id):
-                self.store.commit(self.write_batch(rows), batch_id)
+        if self.store.has_batch(batch_id):
+            # A replay is still computed, since that is when stateful steps save their state.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.store.commit(self.write_batch(batch), batch_id)
+            logger.info("Committed micro-batch %d in %s", batch_id, self.folder)
 
 
 class _ItemJob(StreamJob):
@@ -135,9 +140,8 @@ class DailyDemandStream(_ItemJob):
 
     def write_batch(self, batch: DataFrame) -> dict[str, TableFiles]:
         with around_items(self.market, batch) as market:
-            months = partitions_of(market.orders, purchase_month())
             tallies = DAILY_DEMAND.tally(lines.delivered_lines(market))
-            return {DAILY_DEMAND.table: DAILY_DEMAND.add(self.store, tallies, months)}
+            return {DAILY_DEMAND.table: DAILY_DEMAND.add(self.store, tallies)}
 
     def result(self) -> DataFrame:
         return DAILY_DEMAND.read(self.store)
@@ -153,13 +157,8 @@ class OrderStatusStream(StreamJob):
 
     def write_batch(self, batch: DataFrame) -> dict[str, TableFiles]:
         month = month_label(F.col("changed_at"))
-        rows, months = batch, []
-        if "statuses" in self.store:
-            old = self.store.read("statuses").join(batch, "order_id", "left_semi")
-            months = partitions_of(old.unionByName(batch), month)
-            unchanged = self.store.read("statuses", months).join(batch, "order_id", "left_anti")
-            rows = unchanged.unionByName(batch)
-        return {"statuses": self.store.write("statuses", rows, month, replacing=months)}
+        with staged_briefly(self.spark, batch, "statuses") as changed:
+            return {"statuses": self.store.upsert("statuses", changed, "order_id", month)}
 
     def result(self) -> DataFrame:
         return self.store.read("statuses")
@@ -170,16 +169,16 @@ class StateLateRateStream(StreamJob):
 
     def __init__(self, market: Marketplace, folder: str):
         super().__init__(market.spark, folder)
-        self.book = OrderBookWithTotals(self.store, market, STATE_LATE_RATES)
+        self.totals = CorrectedTotals(self.store, market, STATE_LATE_RATES)
 
     def read_stream(self, feed: str) -> DataFrame:
         return typed_updates(open_feed(self.spark, feed, UPDATE_SCHEMA))
 
     def write_batch(self, batch: DataFrame) -> dict[str, TableFiles]:
-        return self.book.write_merged(batch)
+        return self.totals.write(batch)
 
     def result(self) -> DataFrame:
-        return self.book.totals()
+        return self.totals.read()
 
 
 class ApprovalScoringStream(StreamJob):

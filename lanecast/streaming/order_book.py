@@ -1,109 +1,44 @@
-"""The current version of every order, and the totals that follow from it."""
+"""A stored order table that always holds the current version of every order."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanecast.columns import PURCHASED
 from lanecast.functions.times import month_label
-from lanecast.operators.changes import around_orders, superseding
-from lanecast.operators.lines import delivered_lines
-from lanecast.sources.marketplace import Marketplace
-from lanecast.sources.store import TableFiles, TableStore, partitions_of
-from lanecast.streaming.totals import Totals
-from lanecast.workspace import in_parallel, staged_briefly
+from lanecast.operators.changes import superseding, unversioned
+from lanecast.sources.store import TableStore
+from lanecast.workspace import staged_briefly
 
 ORDERS_TABLE = "orders"
 
 
-def purchase_month() -> Column:
-    return month_label(F.col(PURCHASED))
-
-
 class OrderBook:
-    """A stored order table into which updates are merged, in any order and any number of times.
+    """Merges updates into the orders, in any order and any number of times.
 
     An update replaces all rows of its order, but only if it is newer than what is stored. The
-    table is kept by purchase month. Updates cluster on recent orders, so a merge rewrites little.
+    table is kept by purchase month, and a merge rewrites only the months that it touches.
     """
 
     def __init__(self, store: TableStore, exported_orders: DataFrame):
         """Open the book in `store`; a new one starts from the typed `exported_orders`."""
         self.store = store
         if ORDERS_TABLE not in store:
-            store.commit(self._first_state(exported_orders))
+            first = store.write(ORDERS_TABLE, unversioned(exported_orders), _purchase_month())
+            store.commit({ORDERS_TABLE: first})
 
     def orders(self) -> DataFrame:
         """The typed orders; `update_id` and `changed_at` are null where none has been updated."""
         return self.store.read(ORDERS_TABLE)
 
     def merge(self, updates: DataFrame) -> None:
-        """Merge a batch of typed updates and commit it."""
-        self.store.commit(self.write_merged(updates))
-
-    def write_merged(self, updates: DataFrame) -> dict[str, TableFiles]:
-        """Write what a batch of typed updates changes, for the caller to commit."""
-        stored = self.orders()
-        with staged_briefly(self.store.spark, superseding(updates, stored), "new-versions") as new:
-            # A correction can move an order to another month, so its old month changes too.
-            old = stored.join(new, "order_id", "left_semi")
-            months = partitions_of(old.unionByName(new), purchase_month())
-            return self._next_state(new, months) if months else {}
-
-    def _first_state(self, exported_orders: DataFrame) -> dict[str, TableFiles]:
-        unversioned = exported_orders.withColumns(
-            {"update_id": F.lit(None).cast("long"), "changed_at": F.lit(None).cast("timestamp_ntz")}
-        )
-        return {ORDERS_TABLE: self.store.write(ORDERS_TABLE, unversioned, purchase_month())}
-
-    def _next_state(self, new: DataFrame, months: Sequence[str]) -> dict[str, TableFiles]:
-        unchanged = self.store.read(ORDERS_TABLE, months).join(new, "order_id", "left_anti")
-        merged = unchanged.unionByName(new)
-        return {ORDERS_TABLE: self.store.write(ORDERS_TABLE, merged, purchase_month(), months)}
-
+        """Merge a batch of typed updates. A stop at any point leaves the book as it was."""
+        newer = superseding(updates, self.orders())
+        with staged_briefly(self.store.spark, newer, "new-versions") as new:
+            merged = self.store.upsert(ORDERS_TABLE, new, "order_id", _purchase_month())
+        self.store.commit({ORDERS_TABLE: merged})
 
-class OrderBookWithTotals(OrderBook):
-    """An order book that keeps totals in step, in the same commit as the orders.
 
-    A changed order withdraws the lines of its old version and adds those of its new one.
-    """
-
-    def __init__(self, store: TableStore, market: Marketplace, totals: Totals):
-        self._market = market
-        self._totals = totals
-        super().__init__(store, market.orders)
-        if totals.table not in store:
-            raise ValueError(f"The order book in {store.folder} does not keep {totals.table}")
-
-    def totals(self) -> DataFrame:
-        return self._totals.read(self.store)
-
-    def _first_state(self, exported_orders: DataFrame) -> dict[str, TableFiles]:
-        orders, totals = in_parallel(
-            self.store.spark,
-            partial(super()._first_state, exported_orders),
-            lambda: self._totals.add(self.store, self._totals.tally(delivered_lines(self._market))),
-        )
-        return {**orders, self._totals.table: totals}
-
-    def _next_state(self, new: DataFrame, months: Sequence[str]) -> dict[str, TableFiles]:
-        orders, totals = in_parallel(
-            self.store.spark,
-            partial(super()._next_state, new, months),
-            partial(self._corrected_totals, new, months),
-        )
-        return {**orders, self._totals.table: totals}
-
-    def _corrected_totals(self, new: DataFrame, months: Sequence[str]) -> TableFiles:
-        old = self.store.read(ORDERS_TABLE, months).join(new, "order_id", "left_semi")
-        versions = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
-        with (
-            staged_briefly(self.store.spark, versions, "changed-orders") as changed,
-            around_orders(self._market, changed) as market,
-        ):
-            tallies = self._totals.tally(delivered_lines(market, ["sign"]), "sign")
-            return self._totals.add(self.store, tallies, months)
+def _purchase_month() -> Column:
+    return month_label(F.col(PURCHASED))

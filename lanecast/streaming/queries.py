@@ -1,13 +1,15 @@
 """The incremental jobs, run over the stored tables in `folder` as three successive deliveries.
 
-Each returns its stored table. With the same `work_dir`, a later call resumes where this one ended.
+This is how a job is backfilled from history. Each function returns the job's stored table. With the
+same `work_dir`, a later call resumes where this one ended.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanecast.plans.analysis import saved_classifier
+from lanecast.plans.analysis import Training, saved_classifier
+from lanecast.session import prepare_for_joins
 from lanecast.sources import filesystem
 from lanecast.sources.feeds import item_deliveries, typed_updates, update_deliveries
 from lanecast.sources.marketplace import ORDERS, read_marketplace
@@ -19,15 +21,20 @@ from lanecast.streaming.jobs import (
     OrderStatusStream,
     StateLateRateStream,
 )
-from lanecast.streaming.order_book import OrderBook, OrderBookWithTotals
-from lanecast.streaming.totals import DAILY_DEMAND
-from lanecast.workspace import result_folder
+from lanecast.streaming.order_book import OrderBook
+from lanecast.streaming.totals import DAILY_DEMAND, CorrectedTotals
+from lanecast.workspace import estimated_bytes, result_folder
 
 
 def upsert_orders(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
-    """The order table after merging late, repeated and out-of-order updates into it."""
-    store = TableStore(spark, result_folder(spark, work_dir, "order-book"))
-    book = OrderBook(store, ORDERS.read(spark, folder))
+    """The order table after merging late, repeated and out-of-order updates into it.
+
+    The export misses changes, so a rebuild should start from this table. The latest change of an
+    order wins, whenever it arrived.
+    """
+    exported = ORDERS.read(spark, folder)
+    prepare_for_joins(spark, estimated_bytes(exported))
+    book = OrderBook(TableStore(spark, result_folder(spark, work_dir, "order-book")), exported)
     for delivery in update_deliveries(spark, folder):
         book.merge(typed_updates(delivery))
     return book.orders()
@@ -36,30 +43,43 @@ def upsert_orders(spark: SparkSession, folder: str, work_dir: str | None = None)
 def refresh_daily_demand(
     spark: SparkSession, folder: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Daily demand, corrected as orders are delivered, moved or canceled after their purchase."""
+    """Daily demand, corrected as orders are delivered, moved or canceled after their purchase.
+
+    Demand counts on the day of purchase but is known only on delivery, so past days keep changing.
+    Only the months in which some did are rewritten.
+    """
     store = TableStore(spark, result_folder(spark, work_dir, "daily-demand"))
-    book = OrderBookWithTotals(store, read_marketplace(spark, folder), DAILY_DEMAND)
+    totals = CorrectedTotals(store, read_marketplace(spark, folder), DAILY_DEMAND)
     for delivery in update_deliveries(spark, folder):
-        book.merge(typed_updates(delivery))
-    return book.totals()
+        totals.apply(typed_updates(delivery))
+    return totals.read()
 
 
 def stream_order_lines(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
-    """The delivered order lines, appended as item rows stream in."""
+    """The delivered order lines, appended as item rows stream in.
+
+    All other lines are set aside in a second table with their reason, so no item goes unrecorded.
+    """
     home = result_folder(spark, work_dir, "order-line-stream")
     job = OrderLineStream(read_marketplace(spark, folder), home)
     return job.replay(item_deliveries(spark, folder))
 
 
 def stream_daily_demand(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
-    """Daily demand, summed as item rows stream in."""
+    """Daily demand, summed as item rows stream in.
+
+    A forecast can start from this table without reading the whole history of items again.
+    """
     home = result_folder(spark, work_dir, "daily-demand-stream")
     job = DailyDemandStream(read_marketplace(spark, folder), home)
     return job.replay(item_deliveries(spark, folder))
 
 
 def stream_order_status(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
-    """Each updated order's current status and lateness, tracked as updates stream in."""
+    """Each updated order's current status and lateness, tracked as updates stream in.
+
+    The feed repeats updates and delivers them out of order. Neither can set an order back.
+    """
     job = OrderStatusStream(spark, result_folder(spark, work_dir, "order-status-stream"))
     return job.replay(update_deliveries(spark, folder))
 
@@ -67,17 +87,23 @@ def stream_order_status(spark: SparkSession, folder: str, work_dir: str | None =
 def stream_state_late_rates(
     spark: SparkSession, folder: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Each customer state's late rate and revenue, corrected as updates stream in."""
+    """Each customer state's late rate and revenue, corrected as updates stream in.
+
+    Only an order's current version counts, so a cancellation takes its earlier part out again.
+    """
     home = result_folder(spark, work_dir, "late-rate-stream")
     job = StateLateRateStream(read_marketplace(spark, folder), home)
     return job.replay(update_deliveries(spark, folder))
 
 
 def stream_order_scoring(
-    spark: SparkSession, folder: str, work_dir: str | None = None
+    spark: SparkSession, folder: str, work_dir: str | None = None, training: Training = Training()
 ) -> DataFrame:
-    """Each order's late risk as its approval streams in. A resumed job keeps its saved model."""
+    """Each order's late risk as its approval streams in, the first moment all features are known.
+
+    The classifier is trained and saved before the stream starts, and a resumed job keeps it.
+    """
     home = result_folder(spark, work_dir, "scoring-stream")
-    market = read_marketplace(spark, folder)
-    model = saved_classifier(market, filesystem.join(home, "model"))
-    return ApprovalScoringStream(market, home, model).replay(update_deliveries(spark, folder))
+    model = saved_classifier(spark, folder, filesystem.join(home, "model"), training)
+    job = ApprovalScoringStream(read_marketplace(spark, folder), home, model)
+    return job.replay(update_deliveries(spark, folder))

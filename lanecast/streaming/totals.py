@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanecast.columns import LATE
 from lanecast.functions.times import month_label
-from lanecast.operators.changes import add_up
+from lanecast.operators.changes import add_up, replaced_versions, superseding, unversioned
 from lanecast.operators.demand import DAILY_KEY, tally_demand, with_mean_price
+from lanecast.operators.lines import DELIVERED_STATUS, delivered_lines
 from lanecast.operators.orders import roll_up_orders
 from lanecast.operators.reshaping import stacked
-from lanecast.operators.scorecards import late_rates, tally_states
-from lanecast.sources.store import WHOLE_TABLE, TableFiles, TableStore
+from lanecast.operators.scorecards import STATE_TALLY_INPUTS, late_rates, tally_states
+from lanecast.sources.marketplace import Marketplace
+from lanecast.sources.store import WHOLE_TABLE, TableFiles, TableStore, partitions_of
+from lanecast.streaming.lookups import around_orders
+from lanecast.workspace import in_parallel, staged_briefly
+
+APPLIED_TABLE = "applied_updates"
 
 
 @dataclass(frozen=True)
@@ -23,7 +28,7 @@ class Totals:
     """A table of sums over delivered lines.
 
     `tally` takes lines and any extra grouping columns. A row whose `counter` falls to 0 is removed.
-    With a `purchase_date` column, the table is stored by month. `report` derives means and rates.
+    `report` derives means and rates. With a `date_column`, the table is stored by month.
     """
 
     table: str
@@ -31,31 +36,98 @@ class Totals:
     keys: Sequence[str]
     counter: str
     report: Callable[[DataFrame], DataFrame]
-    purchase_date: str | None = None
+    date_column: str | None = None
+
+    def add(self, store: TableStore, tallies: DataFrame) -> TableFiles:
+        """Write the stored totals plus `tallies`, for the caller to commit."""
+        if self.date_column is None:
+            return self._rewrite(store, tallies, [WHOLE_TABLE])
+        month = month_label(F.col(self.date_column))
+        if self.table not in store:
+            return self._rewrite(store, tallies, [], month)
+        with staged_briefly(store.spark, tallies, "tallies") as staged:
+            return self._rewrite(store, staged, partitions_of(staged, month), month)
+
+    def read(self, store: TableStore) -> DataFrame:
+        return self.report(store.read(self.table))
 
-    def add(
-        self, store: TableStore, tallies: DataFrame, months: Collection[str] = ()
+    def _rewrite(
+        self,
+        store: TableStore,
+        tallies: DataFrame,
+        touched: Sequence[str],
+        partition: Column | None = None,
     ) -> TableFiles:
-        """Write the stored totals plus `tallies`, whose purchases all lie in `months`."""
-        touched = months if self.purchase_date else [WHOLE_TABLE]
         if self.table in store:
             tallies = stacked([store.read(self.table, touched), tallies])
         totals = add_up(tallies, self.keys, self.counter)
-        return store.write(self.table, totals, self._partition(), replacing=touched)
+        return store.write(self.table, totals, partition, replacing=touched)
 
-    def read(self, store: TableStore) -> DataFrame:
-        return self.report(store.read(self.table))
 
-    def _partition(self) -> Column | None:
-        return month_label(F.col(self.purchase_date)) if self.purchase_date else None
+class CorrectedTotals:
+    """Totals over the current version of every order, while updates arrive in any order.
+
+    A changed order withdraws the lines of its old version and adds those of its new one. Beside
+    the totals, only the updates that took effect are stored, in the same commit. So what a batch
+    writes follows its own size. The tables of `market` must stay as they were at the start.
+    """
+
+    def __init__(self, store: TableStore, market: Marketplace, totals: Totals):
+        """Open the totals in `store`; new ones start from the exported orders of `market`."""
+        self.store = store
+        self._market = market
+        self._totals = totals
+        if APPLIED_TABLE not in store:
+            none_yet = store.write(APPLIED_TABLE, unversioned(market.orders).limit(0))
+            first = totals.add(store, totals.tally(delivered_lines(market)))
+            store.commit({APPLIED_TABLE: none_yet, totals.table: first})
+        elif totals.table not in store:
+            raise ValueError(f"The job in {store.folder} does not keep {totals.table}")
+
+    def read(self) -> DataFrame:
+        return self._totals.read(self.store)
+
+    def apply(self, updates: DataFrame) -> None:
+        """Apply a batch of typed updates and commit it. Applying it again changes nothing."""
+        self.store.commit(self.write(updates))
+
+    def write(self, updates: DataFrame) -> dict[str, TableFiles]:
+        """Write what a batch of typed updates changes, for the caller to commit."""
+        applied = self.store.read(APPLIED_TABLE)
+        with staged_briefly(self.store.spark, superseding(updates, applied), "new-versions") as new:
+            if new.isEmpty():
+                return {}
+            log, totals = in_parallel(
+                self.store.spark,
+                lambda: self.store.write(APPLIED_TABLE, new),
+                lambda: self._corrected(replaced_versions(new, applied, self._market.orders), new),
+            )
+        return {APPLIED_TABLE: log, self._totals.table: totals}
+
+    def _corrected(self, old: DataFrame, new: DataFrame) -> TableFiles:
+        versions = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
+        delivered = versions.where(F.col("order_status") == DELIVERED_STATUS)
+        with around_orders(self._market, delivered) as market:
+            tallies = self._totals.tally(delivered_lines(market, ["sign"]), "sign")
+            return self._totals.add(self.store, tallies)
 
 
 def _tally_lines_by_state(lines: DataFrame, *also_by: str) -> DataFrame:
-    orders = roll_up_orders(lines, ["customer_state", LATE, "total_price"], ["order_id", *also_by])
-    return tally_states(orders, *also_by)
+    return tally_states(roll_up_orders(lines, STATE_TALLY_INPUTS, ["order_id", *also_by]), *also_by)
 
 
 DAILY_DEMAND = Totals(
-    "daily_demand", tally_demand, DAILY_KEY, "line_count", with_mean_price, purchase_date="date"
+    table="daily_demand",
+    tally=tally_demand,
+    keys=DAILY_KEY,
+    counter="line_count",
+    report=with_mean_price,
+    date_column="date",
+)
+STATE_LATE_RATES = Totals(
+    table="states",
+    tally=_tally_lines_by_state,
+    keys=["customer_state"],
+    counter="orders",
+    report=late_rates,
 )
-STATE_LATE_RATES = Totals("states", _tally_lines_by_state, ["customer_state"], "orders", late_rates)

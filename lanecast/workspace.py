@@ -25,6 +25,10 @@ logger = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Staged tables are mostly ids and amounts. Building dictionaries of those takes a third of the
+# time to write them, and would make a table look smaller to the join planner than it is.
+_STAGING_OPTIONS = {"parquet.enable.dictionary": "false"}
+
 _choosing_folder = threading.Lock()
 
 
@@ -51,18 +55,30 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return staged
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder in the shared one, which is removed again after the block."""
+    folder = OwnFolder(spark, shared_folder(spark), label)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 @contextmanager
 def staged_briefly(spark: SparkSession, rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like `stage`, for one block only, so that a long-running stream piles nothing up.
+    """Like `stage`, for one block only: for tables that are very large or made again and again.
 
     The table is opened in `spark`. A micro-batch comes in a session of its own, which may have
     adaptive execution turned off and would then split no skewed join.
     """
-    folder = OwnFolder(spark, shared_folder(spark), label)
-    try:
-        yield _write_and_reopen(spark, rows, folder.path)
-    finally:
-        folder.remove()
+    with scratch_folder(spark, label) as folder:
+        yield _write_and_reopen(spark, rows, folder)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark assumes for `rows`. For a scan of files, it follows from their sizes."""
+    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -74,7 +90,7 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 def _write_and_reopen(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     start = time.monotonic()
-    rows.write.parquet(path)
+    rows.write.options(**_STAGING_OPTIONS).parquet(path)
     logger.info("Staged %s in %.1f s", path, time.monotonic() - start)
     return spark.read.schema(rows.schema).parquet(path)
 

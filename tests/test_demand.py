@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lanecast.columns import SERIES
 from lanecast.models.demand import TrailingAverageBaseline
-from lanecast.operators import demand, demand_features, forecast
+from lanecast.operators import demand, demand_features, forecast, series
 from lanecast.operators.demand import Panel
 from tests.comparing import assert_same_rows, lookup, rows_of
 from tests.made_up import table
@@ -63,19 +63,19 @@ def test_a_window_of_quiet_days_is_exactly_zero(spark):
 def test_the_typical_price_treats_zeros_as_gaps(spark):
     free_for_long = [("a", 0, 1, 99.0), ("a", 20, 1, 0.0), ("a", 40, 1, 4.0), ("a", 41, 1, 0.0)]
     sales = daily(spark, *free_for_long, ("a", 58, 1, 8.0), ("free", 59, 1, 0.0))
-    prices = lookup(forecast.seeds(Panel.spanning(sales)), "category", "price")
+    prices = lookup(series.seeds(Panel.spanning(sales)), "category", "price")
     assert prices == {"a": 4, "free": 1}
 
 
-@pytest.mark.parametrize(("days", "series"), [(55, 0), (56, 1)])
-def test_a_forecast_needs_four_weeks_of_history_after_the_warm_up(spark, days, series):
+@pytest.mark.parametrize(("days", "seeded"), [(55, 0), (56, 1)])
+def test_a_forecast_needs_four_weeks_of_history_after_the_warm_up(spark, days, seeded):
     panel = Panel.spanning(daily(spark, ("a", 0, 1, 1.0), ("a", days - 1, 1, 1.0)))
-    assert forecast.seeds(panel).count() == series
-    assert forecast.backtest(panel, TrailingAverageBaseline().forecast).count() == 28 * series
+    assert series.seeds(panel).count() == seeded
+    assert forecast.backtest(panel, TrailingAverageBaseline().forecast).count() == 28 * seeded
 
 
 def test_a_constant_history_forecasts_that_constant(spark):
-    seeds = forecast.seeds(Panel.spanning(daily(spark, *(("a", day, 4, 10.0) for day in range(60)))))
+    seeds = series.seeds(Panel.spanning(daily(spark, *(("a", day, 4, 10.0) for day in range(60)))))
     priced = forecast.price_forecast(TrailingAverageBaseline().forecast(seeds))
     assert rows_of(priced, "date", *forecast.FORECAST_AMOUNTS) == [
         (DAY_ZERO + timedelta(day), 4, 40, 4) for day in range(60, 88)
@@ -84,7 +84,7 @@ def test_a_constant_history_forecasts_that_constant(spark):
 
 def test_the_baseline_forecasts_the_same_in_one_fold_and_day_by_day(spark):
     sales = [(name, day, day * step % 11, 3.0) for name, step in zip("ab", (3, 7)) for day in range(70)]
-    seeds = with_zero_codes(forecast.seeds(Panel.spanning(daily(spark, *sales))))
+    seeds = with_zero_codes(series.seeds(Panel.spanning(daily(spark, *sales))))
     model = TrailingAverageBaseline()
     assert_same_rows(forecast.forecast_day_by_day(seeds, model.predict), model.forecast(seeds))
 
@@ -108,6 +108,6 @@ def test_every_feature_is_fed_back_from_the_days_already_forecast(spark):
     def predict(rows):
         return rows.withColumn("prediction", sum(w * F.col(name) for w, name in zip(weights, names)))
 
-    found = forecast.forecast_day_by_day(with_zero_codes(forecast.seeds(panel)), predict).first()
+    found = forecast.forecast_day_by_day(with_zero_codes(series.seeds(panel)), predict).first()
     assert 0 in units[70:]
     assert found.future_units == pytest.approx(units[70:])

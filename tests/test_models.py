@@ -77,7 +77,7 @@ def test_neither_validation_labels_nor_partitioning_change_the_classifier(traine
 
 def test_the_forecast_of_the_leading_series_stays_near_their_recent_sales(trained, sample):
     forecast = trained.demand.forecast.toPandas()
-    recent = validation_rows(trained.demand.matrix).agg(F.sum("units_sold")).first()[0]
+    recent = trained.demand.held_out.agg(F.sum("units_sold")).first()[0]
     assert set(forecast.series_id) == set(defined_result(sample, "top_series")["series_id"].to_pylist())
     assert len(forecast) == 72 * 28 and forecast.notna().all(axis=None)
     assert forecast.forecast_units.min() >= 0
@@ -142,7 +142,7 @@ def test_every_open_order_is_scored_even_with_values_the_model_never_saw(spark,
 
 
 def test_the_stream_scores_approvals_like_the_saved_model(spark, trained, sample, job_with_model):
-    description = (job_with_model / "model" / "model.json").read_text()
+    versions = list((job_with_model / "model").iterdir())
     streamed = stream_order_scoring(spark, sample, str(job_with_model))
 
     updates = feeds.typed_updates(feeds.read_update_text(spark, sample)).distinct()
@@ -151,7 +151,7 @@ def test_the_stream_scores_approvals_like_the_saved_model(spark, trained, sample
     assert_same_rows(streamed, expected)
     ranks = streamed.select(PROBABILITY, "promised_lead_days").toPandas().rank()
     assert len(ranks) >= 200 and ranks.corr().iloc[0, 1] < 0
-    assert (job_with_model / "model" / "model.json").read_text() == description
+    assert list((job_with_model / "model").iterdir()) == versions
 
 
 @pytest.mark.parametrize(

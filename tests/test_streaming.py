@@ -11,9 +11,9 @@ from lanecast.cli import main
 from lanecast.sources import feeds
 from lanecast.sources.marketplace import read_marketplace
 from lanecast.sources.store import TableStore
-from lanecast.streaming import jobs, queries
-from lanecast.streaming.order_book import OrderBook, OrderBookWithTotals
-from lanecast.streaming.totals import DAILY_DEMAND, STATE_LATE_RATES
+from lanecast.streaming import jobs, lookups, queries
+from lanecast.streaming.order_book import OrderBook
+from lanecast.streaming.totals import DAILY_DEMAND, STATE_LATE_RATES, CorrectedTotals
 from tests.comparing import assert_same_rows, defined_result, rows_of
 from tests.made_up import Shop, order_row
 
@@ -57,36 +57,46 @@ def test_a_stopped_stream_resumes_and_counts_once(spark, awkward, tmp_path, name
         assert_same_rows(rejected, defined_result(awkward, "rejected_lines"))
 
 
+def book_and_totals(market, folder) -> tuple[OrderBook, CorrectedTotals]:
+    book, totals = (TableStore(market.spark, str(folder / name)) for name in ("book", "totals"))
+    return OrderBook(book, market.orders), CorrectedTotals(totals, market, DAILY_DEMAND)
+
+
 def test_batches_may_be_merged_in_any_order_and_more_than_once(spark, awkward, tmp_path):
     market = read_marketplace(spark, awkward)
     earlier, later = map(feeds.typed_updates, feeds.update_deliveries(spark, awkward, count=2))
     for batch in (later, earlier):
-        book = OrderBookWithTotals(TableStore(spark, str(tmp_path)), market, DAILY_DEMAND)
+        book, totals = book_and_totals(market, tmp_path)
         book.merge(batch)
-    files = {*book.orders().inputFiles(), *book.totals().inputFiles()}
+        totals.apply(batch)
+    files = {*book.orders().inputFiles(), *totals.read().inputFiles()}
 
     book.merge(earlier.union(later))
+    totals.apply(earlier.union(later))
 
-    assert {*book.orders().inputFiles(), *book.totals().inputFiles()} == files
+    assert {*book.orders().inputFiles(), *totals.read().inputFiles()} == files
     assert_same_rows(book.orders(), defined_result(awkward, "upsert_orders"))
-    assert_same_rows(book.totals(), defined_result(awkward, "refresh_daily_demand"))
+    assert_same_rows(totals.read(), defined_result(awkward, "refresh_daily_demand"))
 
 
 def test_a_correction_moves_demand_and_rewrites_only_the_months_it_touches(spark, tmp_path):
     shop = Shop().sale("moved", 0).sale("untouched", 40).sale("arriving", 70, status="shipped")
-    shop.sale("canceled", 100, price="0.1").item("canceled", price="0.2").sale("free", 100, price="0")
+    shop.sale("canceled", 100, price="0.1").item("canceled", price="0.2")
+    shop.sale("free", 100, price="0")
     shop.update(1, 200, order_row("moved", 70, 75, 80)).update(2, 200, order_row("arriving", 70))
     shop.update(3, 200, order_row("canceled", 100, status="canceled"))
-    market = shop.open(spark, tmp_path / "tables")
-    book = OrderBookWithTotals(TableStore(spark, str(tmp_path / "book")), market, DAILY_DEMAND)
+    book, totals = book_and_totals(shop.open(spark, tmp_path / "tables"), tmp_path)
+    updates = feeds.typed_updates(feeds.read_update_text(spark, str(tmp_path / "tables")))
 
     def february_files():
-        return [book.store.read(name, ["2024-02"]).inputFiles() for name in ("orders", "daily_demand")]
+        tables = {"orders": book.store, "daily_demand": totals.store}
+        return [store.read(name, ["2024-02"]).inputFiles() for name, store in tables.items()]
 
     before = february_files()
-    book.merge(feeds.typed_updates(feeds.read_update_text(spark, str(tmp_path / "tables"))))
+    book.merge(updates)
+    totals.apply(updates)
 
-    assert rows_of(book.totals(), "date", "units_sold", "revenue") == [
+    assert rows_of(totals.read(), "date", "units_sold", "revenue") == [
         (date(2024, 2, 10), 1, 10),
         (date(2024, 3, 11), 2, 20),
         (date(2024, 4, 10), 1, 0),
@@ -94,11 +104,17 @@ def test_a_correction_moves_demand_and_rewrites_only_the_months_it_touches(spark
     assert february_files() == before and all(before)
 
 
-def test_totals_cannot_be_added_to_a_book_that_never_kept_them(spark, tmp_path):
+def test_totals_cannot_be_added_to_a_job_that_never_kept_them(spark, tmp_path):
     market = Shop().sale("o1").open(spark, tmp_path / "tables")
-    store = OrderBook(TableStore(spark, str(tmp_path / "book")), market.orders).store
+    store = CorrectedTotals(TableStore(spark, str(tmp_path / "job")), market, DAILY_DEMAND).store
     with pytest.raises(ValueError, match="does not keep states"):
-        OrderBookWithTotals(store, market, STATE_LATE_RATES)
+        CorrectedTotals(store, market, STATE_LATE_RATES)
+
+
+@pytest.mark.parametrize("name", ["stream_order_lines", "stream_state_late_rates"])
+def test_cutting_the_static_tables_down_to_a_batch_loses_nothing(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr(lookups, "_dwarfs", lambda table, batch: True)
+    assert_same_rows(getattr(queries, name)(spark, awkward), defined_result(awkward, name))
 
 
 def test_the_stream_command_takes_up_files_that_arrived_since_its_last_run(spark, tmp_path):
