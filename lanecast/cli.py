@@ -23,6 +23,7 @@ from lanecast.publishing.release import Floors, check_release
 from lanecast.publishing.views import VIEW_NAMES, view
 from lanecast.session import build_session
 from lanecast.sources import filesystem
+from lanecast.sources.feeds import Feed
 from lanecast.sources.marketplace import EXPORTS, read_marketplace
 from lanecast.streaming import jobs
 
@@ -177,9 +178,9 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Process what has arrived in a feed since the job last ran."""
     job = _stream_job(spark, arguments.job, arguments.folder, arguments.work_dir)
     if arguments.every:
-        job.start(arguments.feed, processingTime=arguments.every).awaitTermination()
+        job.start(Feed(arguments.feed), processingTime=arguments.every).awaitTermination()
     else:
-        job.drain(arguments.feed)
+        job.drain(Feed(arguments.feed))
     return 0
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,7 +24,12 @@ def days_between(start: Column, end: Column) -> Column:
 
 
 def epoch_seconds(time: Column) -> Column:
-    return seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), time)
+    return seconds_between(time_at(0), time)
+
+
+def time_at(seconds: int) -> Column:
+    """The constant time whose `epoch_seconds` are `seconds`."""
+    return F.lit(str(datetime(1970, 1, 1) + timedelta(seconds=seconds))).cast("timestamp_ntz")
 
 
 def weekend_flag(day: Column) -> Column:

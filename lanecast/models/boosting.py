@@ -33,9 +33,10 @@ _TASKS_BEFORE_GROWING = 8
 class Boosting:
     """Training settings.
 
-    Boosting ends before `max_trees` once another tree no longer lowers the loss on a random
-    `stopping_share` of the training rows. With a share of 0, all trees are grown on all rows.
-    A stop before `min_trees` is put down to chance, and that many are grown regardless.
+    Boosting ends before `max_trees` once another tree lowers the loss by less than the fraction
+    `min_gain`, measured on a random `stopping_share` of the training rows. With a share of 0, all
+    trees are grown on all rows. A stop before `min_trees` is put down to chance, and that many are
+    grown regardless.
     """
 
     learning_rate: float
@@ -44,6 +45,7 @@ class Boosting:
     max_depth: int = 5
     max_bins: int = 128
     stopping_share: float = 0.1
+    min_gain: float = 1e-4
     min_trees: int = 10
     seed: int = 42
 
@@ -74,12 +76,13 @@ def fit_trees(
         minInstancesPerNode=settings.min_rows_per_leaf,
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
+        validationTol=settings.min_gain,
         seed=settings.seed,
     )
     # MLlib checkpoints its running predictions there, so a lost executor costs only a few trees.
     shared_folder(rows.sparkSession)
     arranged = examples.repartition(_tasks_for(total), "lot").sortWithinPartitions("lot")
-    early_stop = {estimator.validationIndicatorCol: "decides_stop", estimator.validationTol: 0.0}
+    early_stop = {estimator.validationIndicatorCol: "decides_stop"}
     may_stop = 0 < stopping < total and settings.max_trees > settings.min_trees
     trees = estimator.fit(arranged, early_stop if may_stop else {})
     if may_stop and trees.getNumTrees < settings.min_trees:

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know no input paths and no particular model."""
+"""Functions from DataFrames to DataFrames. They know no input paths and no particular model."""

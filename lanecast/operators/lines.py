@@ -166,12 +166,14 @@ def _timed_lines(joined: DataFrame, carried: Sequence[str]) -> DataFrame:
 
 def _with_timing(rows: DataFrame) -> DataFrame:
     purchased, approved, delivered, promised = map(F.col, MILESTONES)
+    lead_days = F.greatest(days_between(purchased, promised), F.lit(1.0))
+    lag_hours = F.greatest(hours_between(purchased, approved), F.lit(0.0))
     return rows.withColumns(
         {
             LATE: (delivered > promised).cast("int"),
             "purchase_date": purchased.cast("date"),
-            "promised_lead_days": at_least(days_between(purchased, promised), 1),
-            "approval_lag_hours": at_least(hours_between(purchased, approved), 0),
+            "promised_lead_days": lead_days,
+            "approval_lag_hours": F.when(approved.isNotNull(), lag_hours),
             "actual_delivery_days": days_between(purchased, delivered),
             "delivery_slip_days": days_between(promised, delivered),
         }

@@ -71,14 +71,16 @@ def exact_quantiles(
     values: Mapping[str, Column],
     fraction: float,
     exact_values: int = EXACT_VALUES,
+    known: Mapping[str, int] | None = None,
 ) -> dict[str, float | None]:
     """The quantile of each value, interpolated at zero-based rank `fraction * (n - 1)`.
 
     Nulls are ignored; a value that is always null gives None. `rows` is scanned several times,
-    so it should be a stored or staged table.
+    so it should be a stored or staged table. A caller who has already counted the non-null values
+    saves one scan by passing those counts as `known`.
     """
     numbers = rows.select(*(value.cast("double").alias(name) for name, value in values.items()))
-    known = _aggregate(numbers, {name: F.count(name) for name in values})
+    known = known or _aggregate(numbers, {name: F.count(name) for name in values})
     brackets = {name: _Bracket(inside=count) for name, count in known.items()}
     while wide := [name for name in values if brackets[name].inside > exact_values]:
         sketches = _aggregate(numbers, {name: brackets[name].sketch(F.col(name)) for name in wide})
@@ -88,8 +90,12 @@ def exact_quantiles(
     return _aggregate(numbers, {name: F.percentile(clamped[name], fraction) for name in values})
 
 
-def exact_quantile(rows: DataFrame, value: Column, fraction: float) -> float | None:
-    return exact_quantiles(rows, {"value": value}, fraction)["value"]
+def exact_quantile(
+    rows: DataFrame, value: Column, fraction: float, known: int | None = None
+) -> float | None:
+    """`exact_quantiles` of a single value."""
+    counts = None if known is None else {"value": known}
+    return exact_quantiles(rows, {"value": value}, fraction, known=counts)["value"]
 
 
 def exact_medians(rows: DataFrame, values: Mapping[str, Column]) -> dict[str, float | None]:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanecast.columns import PURCHASED, TRAIN, VALIDATION
-from lanecast.functions.times import epoch_seconds
+from lanecast.functions.times import epoch_seconds, time_at
 from lanecast.operators.quantiles import exact_quantile
 from lanecast.operators.ranking import with_position
 
@@ -37,15 +39,15 @@ def with_chronological_split(orders: DataFrame, train_percent: int = TRAIN_PERCE
     if not 0 < wanted < total:
         return orders.withColumn("split", split_label(F.lit(wanted > 0)))
 
-    second = epoch_seconds(F.col(PURCHASED))
+    purchased = F.col(PURCHASED)
     # Halfway between the last order that trains and the first that does not.
-    boundary = exact_quantile(orders, second, (wanted - 0.5) / (total - 1))
-    trains = second < boundary
-    still_wanted = wanted - orders.where(trains).count()
-    if still_wanted:
-        tied = with_position(orders.where(second == boundary).select("order_id"), ["order_id"])
+    fraction = (wanted - 0.5) / (total - 1)
+    boundary = time_at(math.ceil(exact_quantile(orders, epoch_seconds(purchased), fraction, total)))
+    trains = purchased < boundary
+    if still_wanted := wanted - orders.where(trains).count():
+        tied = with_position(orders.where(purchased == boundary).select("order_id"), ["order_id"])
         last_id = tied.where(F.col("position") == still_wanted).first().order_id
-        trains |= (second == boundary) & (F.col("order_id") <= last_id)
+        trains |= (purchased == boundary) & (F.col("order_id") <= last_id)
     return orders.withColumn("split", split_label(trains))
 
 

@@ -122,7 +122,7 @@ def prediction_json_records(
 ) -> DataFrame:
     """The ranked predictions as JSON records: all of them, or the first `limit`.
 
-    Every record has every field, with null for a missing or non-finite value, as web clients expect.
+    Web clients get every field in every record, with null for a missing or non-finite value.
     """
     risk = baseline_delivery(spark, folder, *EXPORTED_ORDER_COLUMNS)
     return json_records(risk.predictions(), "order_id", PREDICTION_ORDER, limit)

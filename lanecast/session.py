@@ -15,6 +15,11 @@ _STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The streams remember every update id, which soon outgrows the default store on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # Given to any session that opens a marketplace, each only where its owner has left it unset.
@@ -30,8 +35,8 @@ JOIN_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
 }
 
-SHUFFLE_WIDTH_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-_OWNERS_WIDTH_SETTING = "spark.sql.shuffle.partitions"
+SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+INITIAL_SHUFFLE_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _INPUT_BYTES_PER_PARTITION = 16 * 2**20
 _WIDEST_SHUFFLE = 50_000
 
@@ -49,29 +54,16 @@ def build_session(
     return builder.getOrCreate()
 
 
-def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    """Apply the settings on which the session's owner has not decided."""
-    for name, value in settings.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-
-
-def shuffle_width(spark: SparkSession) -> int:
-    """The partitions of a shuffle, before adaptive execution merges the small ones."""
-    return int(
-        spark.conf.get(SHUFFLE_WIDTH_SETTING, None)
-        or spark.conf.get(_OWNERS_WIDTH_SETTING, None)
-        or spark.sparkContext.defaultParallelism
-    )
-
-
 def prepare_for_joins(spark: SparkSession, input_bytes: int) -> None:
     """Have hot keys split, and make shuffles wide enough for an input of this size.
 
-    A width that is already set is only ever raised.
+    A width that is already set is only ever raised. Adaptive execution merges the partitions of
+    small shuffles again.
     """
-    set_defaults(spark, JOIN_SETTINGS)
     needed = min(math.ceil(input_bytes / _INPUT_BYTES_PER_PARTITION), _WIDEST_SHUFFLE)
-    current = shuffle_width(spark)
-    if needed > current or spark.conf.get(_OWNERS_WIDTH_SETTING, None) is None:
-        spark.conf.set(SHUFFLE_WIDTH_SETTING, max(needed, current))
+    width = max(needed, spark.sparkContext.defaultParallelism)
+    for name, value in {**JOIN_SETTINGS, SHUFFLE_WIDTH: width}.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    if needed > int(spark.conf.get(INITIAL_SHUFFLE_WIDTH, None) or spark.conf.get(SHUFFLE_WIDTH)):
+        spark.conf.set(INITIAL_SHUFFLE_WIDTH, needed)

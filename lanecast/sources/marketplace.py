@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,8 +39,11 @@ class Export:
 
     def typed(self, text: DataFrame, *carried: str) -> DataFrame:
         """Parse the used columns by name, keeping every row, followed by the `carried` columns."""
-        parsed = [parse(F.col(column)).alias(column) for column, parse in self.parsers.items()]
-        return text.select(*parsed, *carried)
+        return text.select(*self._parsed, *carried)
+
+    @cached_property
+    def _parsed(self) -> list[Column]:
+        return [parse(F.col(column)).alias(column) for column, parse in self.parsers.items()]
 
 
 ORDERS = Export(

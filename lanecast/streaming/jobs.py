@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +21,9 @@ from lanecast.models.delivery import LateDeliveryClassifier
 from lanecast.operators import lines
 from lanecast.operators.changes import current_statuses
 from lanecast.sources import filesystem
-from lanecast.sources.feeds import UPDATE_SCHEMA, open_feed, typed_updates
+from lanecast.sources.feeds import UPDATE_SCHEMA, Feed, land, typed_updates
 from lanecast.sources.marketplace import ITEMS, Marketplace
-from lanecast.sources.store import TableFiles, TableStore, partitions_of
+from lanecast.sources.store import TableFiles, TableStore
 from lanecast.streaming.lookups import around_items, around_orders
 from lanecast.streaming.totals import DAILY_DEMAND, STATE_LATE_RATES, CorrectedTotals
 from lanecast.workspace import in_parallel, staged_briefly
@@ -59,8 +59,8 @@ class StreamJob(ABC):
         self.store = TableStore(spark, filesystem.join(folder, "tables"))
 
     @abstractmethod
-    def read_stream(self, feed: str) -> DataFrame:
-        """The streaming rows that `write_batch` receives, from the files under `feed`."""
+    def read_stream(self, feed: Feed) -> DataFrame:
+        """The streaming rows that `write_batch` receives, from the files of `feed`."""
 
     @abstractmethod
     def write_batch(self, batch: DataFrame) -> dict[str, TableFiles]:
@@ -70,27 +70,20 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as of the last commit."""
 
-    def start(self, feed: str, **trigger: str | bool) -> StreamingQuery:
+    def start(self, feed: Feed, **trigger: str | bool) -> StreamingQuery:
         """Run on `feed` with one of Spark's triggers, such as `processingTime='5 minutes'`."""
         writer = self.read_stream(feed).writeStream.foreachBatch(self._commit_once)
         writer = writer.option("checkpointLocation", filesystem.join(self.folder, "checkpoint"))
         writer = writer.trigger(**trigger) if trigger else writer
         return writer.outputMode(self.output_mode).start()
 
-    def drain(self, feed: str) -> None:
+    def drain(self, feed: Feed) -> None:
         """Process everything that has arrived in `feed` since the last run, then stop."""
         self.start(feed, availableNow=True).awaitTermination()
 
-    def replay(self, deliveries: Iterable[DataFrame]) -> DataFrame:
-        """Backfill from stored rows: land each delivery in the job's own feed, and drain it."""
-        feed = filesystem.join(self.folder, "feed")
-        folders = {filesystem.join(feed, f"{n:05d}"): rows for n, rows in enumerate(deliveries)}
-        pending = [folder for folder in folders if not filesystem.is_complete(self.spark, folder)]
-        for folder in pending:
-            folders[folder].write.mode("overwrite").parquet(folder)
-            self.drain(feed)
-        if not pending:
-            self.drain(feed)
+    def replay(self, deliveries: Sequence[DataFrame]) -> DataFrame:
+        """Backfill from stored rows: land the deliveries in the job's own feed, and drain it."""
+        self.drain(land(self.spark, deliveries, filesystem.join(self.folder, "feed")))
         return self.result()
 
     def _commit_once(self, batch: DataFrame, batch_id: int) -> None:
@@ -109,24 +102,26 @@ class _ItemJob(StreamJob):
         super().__init__(market.spark, folder)
         self.market = market
 
-    def read_stream(self, feed: str) -> DataFrame:
-        return ITEMS.typed(open_feed(self.spark, feed, ITEMS.text_schema))
+    def read_stream(self, feed: Feed) -> DataFrame:
+        return ITEMS.typed(feed.open(self.spark, ITEMS.text_schema))
 
 
 class OrderLineStream(_ItemJob):
     """Appends delivered lines to one table, and all others with their reason to a second."""
 
     def write_batch(self, batch: DataFrame) -> dict[str, TableFiles]:
-        with (
-            around_items(self.market, batch) as market,
-            staged_briefly(self.spark, lines.screen_lines(market), "screened-lines") as screened,
-        ):
-            tables = {
-                "lines": screened.where(F.col("reason").isNull()).select(*STREAMED_LINE_COLUMNS),
-                "rejected": lines.rejections(screened),
-            }
-            writes = (partial(self.store.write, name, rows) for name, rows in tables.items())
-            return dict(zip(tables, in_parallel(self.spark, *writes)))
+        with around_items(self.market, batch) as market:
+            screened = lines.screen_lines(market).select(*STREAMED_LINE_COLUMNS, "reason")
+            with staged_briefly(self.spark, screened, "screened-lines") as staged:
+                return self._write_both(staged)
+
+    def _write_both(self, screened: DataFrame) -> dict[str, TableFiles]:
+        tables = {
+            "lines": screened.where(F.col("reason").isNull()).drop("reason"),
+            "rejected": lines.rejections(screened),
+        }
+        writes = (partial(self.store.write, name, rows) for name, rows in tables.items())
+        return dict(zip(tables, in_parallel(self.spark, *writes)))
 
     def result(self) -> DataFrame:
         return self.store.read("lines")
@@ -152,8 +147,8 @@ class OrderStatusStream(StreamJob):
 
     output_mode = "update"
 
-    def read_stream(self, feed: str) -> DataFrame:
-        return current_statuses(typed_updates(open_feed(self.spark, feed, UPDATE_SCHEMA)))
+    def read_stream(self, feed: Feed) -> DataFrame:
+        return current_statuses(typed_updates(feed.open(self.spark, UPDATE_SCHEMA)))
 
     def write_batch(self, batch: DataFrame) -> dict[str, TableFiles]:
         month = month_label(F.col("changed_at"))
@@ -171,8 +166,8 @@ class StateLateRateStream(StreamJob):
         super().__init__(market.spark, folder)
         self.totals = CorrectedTotals(self.store, market, STATE_LATE_RATES)
 
-    def read_stream(self, feed: str) -> DataFrame:
-        return typed_updates(open_feed(self.spark, feed, UPDATE_SCHEMA))
+    def read_stream(self, feed: Feed) -> DataFrame:
+        return typed_updates(feed.open(self.spark, UPDATE_SCHEMA))
 
     def write_batch(self, batch: DataFrame) -> dict[str, TableFiles]:
         return self.totals.write(batch)
@@ -189,8 +184,8 @@ class ApprovalScoringStream(StreamJob):
         self.market = market
         self.model = model
 
-    def read_stream(self, feed: str) -> DataFrame:
-        updates = typed_updates(open_feed(self.spark, feed, UPDATE_SCHEMA))
+    def read_stream(self, feed: Feed) -> DataFrame:
+        updates = typed_updates(feed.open(self.spark, UPDATE_SCHEMA))
         return updates.where(F.col("order_status") == "approved").dropDuplicates(["update_id"])
 
     def write_batch(self, batch: DataFrame) -> dict[str, TableFiles]:

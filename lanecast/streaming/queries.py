@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanecast.plans.analysis import Training, saved_classifier
 from lanecast.session import prepare_for_joins
-from lanecast.sources import filesystem
-from lanecast.sources.feeds import item_deliveries, typed_updates, update_deliveries
+from lanecast.sources import feeds, filesystem
 from lanecast.sources.marketplace import ORDERS, read_marketplace
 from lanecast.sources.store import TableStore
 from lanecast.streaming.jobs import (
@@ -35,8 +34,8 @@ def upsert_orders(spark: SparkSession, folder: str, work_dir: str | None = None)
     exported = ORDERS.read(spark, folder)
     prepare_for_joins(spark, estimated_bytes(exported))
     book = OrderBook(TableStore(spark, result_folder(spark, work_dir, "order-book")), exported)
-    for delivery in update_deliveries(spark, folder):
-        book.merge(typed_updates(delivery))
+    for delivery in feeds.update_deliveries(spark, folder):
+        book.merge(feeds.typed_updates(delivery))
     return book.orders()
 
 
@@ -50,8 +49,8 @@ def refresh_daily_demand(
     """
     store = TableStore(spark, result_folder(spark, work_dir, "daily-demand"))
     totals = CorrectedTotals(store, read_marketplace(spark, folder), DAILY_DEMAND)
-    for delivery in update_deliveries(spark, folder):
-        totals.apply(typed_updates(delivery))
+    for delivery in feeds.update_deliveries(spark, folder):
+        totals.apply(feeds.typed_updates(delivery))
     return totals.read()
 
 
@@ -62,7 +61,7 @@ def stream_order_lines(spark: SparkSession, folder: str, work_dir: str | None =
     """
     home = result_folder(spark, work_dir, "order-line-stream")
     job = OrderLineStream(read_marketplace(spark, folder), home)
-    return job.replay(item_deliveries(spark, folder))
+    return job.replay(feeds.item_deliveries(spark, folder))
 
 
 def stream_daily_demand(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
@@ -72,7 +71,7 @@ def stream_daily_demand(spark: SparkSession, folder: str, work_dir: str | None =
     """
     home = result_folder(spark, work_dir, "daily-demand-stream")
     job = DailyDemandStream(read_marketplace(spark, folder), home)
-    return job.replay(item_deliveries(spark, folder))
+    return job.replay(feeds.item_deliveries(spark, folder))
 
 
 def stream_order_status(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
@@ -80,8 +79,9 @@ def stream_order_status(spark: SparkSession, folder: str, work_dir: str | None =
 
     The feed repeats updates and delivers them out of order. Neither can set an order back.
     """
+    prepare_for_joins(spark, estimated_bytes(feeds.read_update_text(spark, folder)))
     job = OrderStatusStream(spark, result_folder(spark, work_dir, "order-status-stream"))
-    return job.replay(update_deliveries(spark, folder))
+    return job.replay(feeds.update_deliveries(spark, folder))
 
 
 def stream_state_late_rates(
@@ -93,7 +93,7 @@ def stream_state_late_rates(
     """
     home = result_folder(spark, work_dir, "late-rate-stream")
     job = StateLateRateStream(read_marketplace(spark, folder), home)
-    return job.replay(update_deliveries(spark, folder))
+    return job.replay(feeds.update_deliveries(spark, folder))
 
 
 def stream_order_scoring(
@@ -106,4 +106,4 @@ def stream_order_scoring(
     home = result_folder(spark, work_dir, "scoring-stream")
     model = saved_classifier(spark, folder, filesystem.join(home, "model"), training)
     job = ApprovalScoringStream(read_marketplace(spark, folder), home, model)
-    return job.replay(update_deliveries(spark, folder))
+    return job.replay(feeds.update_deliveries(spark, folder))

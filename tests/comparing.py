@@ -62,7 +62,7 @@ def lookup(table: DataFrame, key: str, value: str) -> dict:
 
 
 def published_rows(folder: Path, product: str) -> list[dict[str, str]]:
-    """A product as a consumer without Spark reads it: its part files in the order of their names."""
+    """A product as a consumer without Spark reads it: its part files, taken by name."""
     rows = []
     for part in sorted(folder.glob(f"{product}/part-*")):
         with part.open(newline="", encoding="utf-8") as file:

@@ -98,7 +98,9 @@ class Shop:
     def order(self, order_id, *times, **values) -> Shop:
         return self._add("market_orders", *order_row(order_id, *times, **values).values())
 
-    def item(self, order_id, number="1", price="10", freight="2", product="p1", seller="s1") -> Shop:
+    def item(
+        self, order_id, number="1", price="10", freight="2", product="p1", seller="s1"
+    ) -> Shop:
         return self._add("order_items", order_id, number, product, seller, price, freight)
 
     def sale(self, order_id, bought=0, price="10", product="p1", **values) -> Shop:
@@ -140,7 +142,8 @@ class Shop:
         return read_marketplace(spark, self.write(folder))
 
     def _add(self, name: str, *values) -> Shop:
-        self.rows[name].append({column: value for (column, _), value in zip(_SCHEMAS[name], values)})
+        columns = [column for column, _ in _SCHEMAS[name]]
+        self.rows[name].append(dict(zip(columns, values)))
         return self
 
 
@@ -157,7 +160,8 @@ def awkward_shop(seed: int = 0, orders: int = 600, days: int = 130) -> Shop:
         return draw.choice(bad) if draw.random() < rate else good
 
     def key(prefix, count):
-        return mostly(f"{prefix}{draw.randrange(count)}", [None, "", "nowhere", f"{prefix.upper()}1"])
+        unmatched = [None, "", "nowhere", f"{prefix.upper()}1"]
+        return mostly(f"{prefix}{draw.randrange(count)}", unmatched)
 
     def amount(typical):
         forms = ["0", "-3.5", " 7.25 ", "1.2E1", "5.", ".5", "0.125", *BAD_NUMBERS]

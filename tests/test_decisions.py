@@ -18,7 +18,8 @@ def states(spark):
 
 def lanes(spark, states, *rows):
     """Lane context from (name, state, forecast units, forecast revenue, recent mean, deviation)."""
-    given = table(spark, "n string, s string, units double, money double, mean double, sd double", rows)
+    schema = "n string, s string, units double, money double, mean double, sd double"
+    given = table(spark, schema, rows)
     totals = given.selectExpr(
         *("n series_id", "n category", "s store_id", "s state_id"),
         *("units forecast_units_28d", "money forecast_revenue_28d", "0d forecast_freight_28d"),
@@ -76,7 +77,8 @@ def test_scenarios_of_a_worked_lane(scored, states):
 @pytest.mark.parametrize("count", [0, 5_000])
 def test_a_scenario_table_of_any_size_reaches_every_lane(spark, scored, states, count):
     rows = [(f"plan {n}", 1.0, 1.0, 1.0) for n in range(count)]
-    grid = scenarios.apply_scenario_table(scored, states, table(spark, scenarios.SCENARIO_FIELDS, rows))
+    planned = table(spark, scenarios.SCENARIO_FIELDS, rows)
+    grid = scenarios.apply_scenario_table(scored, states, planned)
     assert grid.select("scenario", "series_id").distinct().count() == grid.count() == 2 * count
 
 
@@ -84,7 +86,8 @@ def test_zero_units_never_make_a_multiplier_undefined(spark):
     schema = "scenario string, scenario_forecast_units_28d double, scenario_service_risk double"
     rows = [("Base Case", 0.0, 0.34), ("Growth", 3.0, 0.58), ("Halt", 0.0, 0.66)]
     summary = table(spark, schema, rows).selectExpr("*", "0d scenario_revenue_at_risk")
-    assert rows_of(scenarios.with_outlook(summary), "scenario", "multiplier", "outlook", "tone") == [
+    outlook = scenarios.with_outlook(summary)
+    assert rows_of(outlook, "scenario", "multiplier", "outlook", "tone") == [
         ("Base Case", 1, "within_limits", "Low"),
         ("Growth", 3, "watch", "Medium"),
         ("Halt", 1, "protect", "High"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import statistics
 from datetime import date, timedelta
 
@@ -40,7 +41,8 @@ def test_the_lookback_includes_the_180th_day_before_the_last(spark):
 
 def test_quiet_days_sell_nothing_and_carry_their_own_series_price(spark):
     sales = [("a", 1, 1, 10.0), ("a", 3, 1, 20.0), ("b", 0, 1, -5.0), ("b", 4, 1, 7.0)]
-    rows = rows_of(Panel.spanning(daily(spark, *sales)).rows(), "category", "date", "units_sold", "avg_price")
+    panel = Panel.spanning(daily(spark, *sales))
+    rows = rows_of(panel.rows(), "category", "date", "units_sold", "avg_price")
     assert [row[2] for row in rows] == [0, 1, 0, 1, 0] + [1, 0, 0, 0, 1]
     assert [row[3] for row in rows] == [10, 10, 10, 20, 20] + [0, 0, 0, 0, 7]
 
@@ -74,6 +76,34 @@ def test_a_forecast_needs_four_weeks_of_history_after_the_warm_up(spark, days, s
     assert forecast.backtest(panel, TrailingAverageBaseline().forecast).count() == 28 * seeded
 
 
+@pytest.mark.parametrize("days", [56, 70, 118, 200])
+def test_series_summaries_equal_those_over_the_dense_panel(spark, days):
+    draw = random.Random(days)
+    sales = [
+        (name, day, draw.randrange(4), draw.choice([0.0, -2.0, draw.uniform(1, 9)]))
+        for name, count in {"busy": 50, "rare": 3, "once": 1}.items()
+        for day in draw.sample(range(days), count)
+    ]
+    panel = Panel.spanning(daily(spark, *sales, ("gone", 0, 1, 5.0), ("new", days - 1, 1, 5.0)))
+    dense = demand_features.history(panel).orderBy("date").toPandas().groupby("category")
+
+    summaries = series.summarise_series(panel).collect()
+
+    assert len(summaries) == 5
+    for found in summaries:
+        rows = dense.get_group(found.category)
+        bridged = rows.avg_price.where(rows.avg_price != 0).ffill().bfill().fillna(1)
+        expected = {
+            "avg_recent_units": rows.units_sold.tail(56).mean(),
+            "demand_volatility": rows.units_sold.tail(56).std(),
+            "avg_price": rows.avg_price.mean(),
+            "price": bridged.median(),
+            "freight_ratio": rows.freight_ratio_28.tail(90).mean(),
+        }
+        assert {name: found[name] for name in expected} == pytest.approx(expected)
+        assert found.revenues == list(rows.revenue.tail(28))
+
+
 def test_a_constant_history_forecasts_that_constant(spark):
     seeds = series.seeds(Panel.spanning(daily(spark, *(("a", day, 4, 10.0) for day in range(60)))))
     priced = forecast.price_forecast(TrailingAverageBaseline().forecast(seeds))
@@ -83,13 +113,16 @@ def test_a_constant_history_forecasts_that_constant(spark):
 
 
 def test_the_baseline_forecasts_the_same_in_one_fold_and_day_by_day(spark):
-    sales = [(name, day, day * step % 11, 3.0) for name, step in zip("ab", (3, 7)) for day in range(70)]
+    steps = {"a": 3, "b": 7}
+    sales = [(name, day, day * steps[name] % 11, 3.0) for name in steps for day in range(70)]
     seeds = with_zero_codes(series.seeds(Panel.spanning(daily(spark, *sales))))
     model = TrailingAverageBaseline()
     assert_same_rows(forecast.forecast_day_by_day(seeds, model.predict), model.forecast(seeds))
 
 
-def test_every_feature_is_fed_back_from_the_days_already_forecast(spark):
+@pytest.mark.parametrize("consistent", [False, True])
+def test_every_feature_is_fed_back_from_the_days_already_forecast(spark, consistent):
+    deviation, first_day = (statistics.stdev, 0) if consistent else (statistics.pstdev, 28)
     units = [float(day * 5 % 9) for day in range(70)]
     panel = Panel.spanning(daily(spark, *(("a", day, int(n), 3.0) for day, n in enumerate(units))))
     names = demand_features.DEMAND_FEATURES[:-3]
@@ -99,15 +132,17 @@ def test_every_feature_is_fed_back_from_the_days_already_forecast(spark):
         today, month = DAY_ZERO + timedelta(day), units[-28:]
         features = [
             *(3.0, today.weekday(), today.month, today.timetuple().tm_yday, today.weekday() > 4),
-            *(day - 28, units[-7], units[-14], units[-28]),
-            *(statistics.mean(units[-7:]), statistics.mean(month), statistics.pstdev(month)),
+            *(day - first_day, units[-7], units[-14], units[-28]),
+            *(statistics.mean(units[-7:]), statistics.mean(month), deviation(month)),
             *(3 * sum(month), 0.3 * sum(month), 0.1),
         ]
         units.append(max(0.0, sum(w * value for w, value in zip(weights, features, strict=True))))
 
     def predict(rows):
-        return rows.withColumn("prediction", sum(w * F.col(name) for w, name in zip(weights, names)))
+        weighted = (weight * F.col(name) for weight, name in zip(weights, names))
+        return rows.withColumn("prediction", sum(weighted))
 
-    found = forecast.forecast_day_by_day(with_zero_codes(series.seeds(panel)), predict).first()
+    seeds = with_zero_codes(series.seeds(panel))
+    found = forecast.forecast_day_by_day(seeds, predict, consistent_features=consistent).first()
     assert 0 in units[70:]
     assert found.future_units == pytest.approx(units[70:])

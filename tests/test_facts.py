@@ -103,7 +103,8 @@ def test_seven_of_ten_orders_train_even_when_the_boundary_cuts_a_tie(spark, tmp_
     shop = Shop()
     for number, day in reversed(list(enumerate(days))):
         shop.sale(f"o{number}", day)
-    splits = lookup(delivery.baseline_order_scores(spark, shop.write(tmp_path)), "order_id", "split")
+    scored = delivery.baseline_order_scores(spark, shop.write(tmp_path))
+    splits = lookup(scored, "order_id", "split")
     assert list(splits.values()) == ["train"] * 7 + ["validation"] * 3
 
 

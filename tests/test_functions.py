@@ -22,7 +22,8 @@ def evaluate(spark, function, values, kind="double"):
 
 
 def test_only_empty_text_is_missing(spark):
-    assert evaluate(spark, parsing.parse_text, ["", None, " ", "a "], "string") == [None, None, " ", "a "]
+    found = evaluate(spark, parsing.parse_text, ["", None, " ", "a "], "string")
+    assert found == [None, None, " ", "a "]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -57,7 +58,8 @@ def test_numbers_follow_the_grammar_for_every_short_text(spark, ansi):
 def test_integers_are_whole_and_fit_32_bits(spark):
     expected = {
         **{"2.0": 2, "02": 2, " 2e1 ": 20, "-0": 0, "2.5": None, "x": None, "1e999": None},
-        **{"2147483647": 2**31 - 1, "2147483648": None, "-2147483648": -(2**31), "-2147483649": None},
+        **{"2147483647": 2**31 - 1, "2147483648": None},
+        **{"-2147483648": -(2**31), "-2147483649": None},
     }
     assert evaluate(spark, parsing.parse_integer, list(expected), "string") == [*expected.values()]
 

@@ -7,18 +7,20 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from lanecast import definitions
 from lanecast.cli import main
-from lanecast.columns import LATE, PROBABILITY
+from lanecast.columns import DELIVERED, LATE, PROBABILITY
+from lanecast.models.boosting import fit_trees
 from lanecast.models.delivery import DELIVERY_BOOSTING, LateDeliveryClassifier
-from lanecast.models.demand import DEMAND_BOOSTING
+from lanecast.models.demand import DEMAND_BOOSTING, DEMAND_TASK
 from lanecast.operators.lines import open_lines
 from lanecast.operators.splits import validation_rows
 from lanecast.plans import fitted
 from lanecast.plans.analysis import Decisions, Training
-from lanecast.publishing.products import PRODUCT_NAMES
+from lanecast.publishing.products import PRODUCT_NAMES, read_products
 from lanecast.sources import feeds
 from lanecast.sources.marketplace import read_marketplace
 from lanecast.streaming.queries import stream_order_scoring
@@ -35,6 +37,7 @@ from tests.made_up import Shop
 
 # For tests of what a job reads and writes, where the quality of the models plays no part.
 FEW_TREES = Training(replace(DELIVERY_BOOSTING, max_trees=3), replace(DEMAND_BOOSTING, max_trees=3))
+WEEKS = {"c1": [6, 6, 6, 6, 6, 1, 1], "c2": [1, 1, 1, 1, 1, 3, 3]}
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +55,8 @@ def job_with_model(trained, tmp_path_factory):
 
 def test_the_classifier_ranks_later_orders_well(trained, sample):
     found = lookup(trained.delivery.metrics(), "metric", "value")
-    baseline = {row["metric"]: row["value"] for row in defined_result(sample, "classifier_report").to_pylist()}
+    report = defined_result(sample, "classifier_report").to_pylist()
+    baseline = {row["metric"]: row["value"] for row in report}
     late_rate = validation_rows(trained.delivery.scored).agg(F.avg(LATE)).first()[0]
     assert found["ROC AUC"] >= 0.65 and found["Average Precision"] > late_rate
     for size in ("Training Rows", "Validation Rows", "Late Delivery Rate"):
@@ -78,7 +82,8 @@ def test_neither_validation_labels_nor_partitioning_change_the_classifier(traine
 def test_the_forecast_of_the_leading_series_stays_near_their_recent_sales(trained, sample):
     forecast = trained.demand.forecast.toPandas()
     recent = trained.demand.held_out.agg(F.sum("units_sold")).first()[0]
-    assert set(forecast.series_id) == set(defined_result(sample, "top_series")["series_id"].to_pylist())
+    leading = defined_result(sample, "top_series")["series_id"].to_pylist()
+    assert set(forecast.series_id) == set(leading)
     assert len(forecast) == 72 * 28 and forecast.notna().all(axis=None)
     assert forecast.forecast_units.min() >= 0
     assert recent / 1.5 < forecast.forecast_units.sum() < recent * 1.5
@@ -92,19 +97,63 @@ def test_the_demand_model_keeps_up_with_the_trailing_mean_on_every_series(spark,
     assert np.linalg.norm(days.absolute_error) <= 1.15 * naive_error
 
 
-def test_the_fitted_forecast_continues_a_weekly_pattern(spark, tmp_path):
+@pytest.fixture(scope="module")
+def weekly(tmp_path_factory) -> str:
+    """Forty weeks in which each of two states buys exactly its `WEEKS` units."""
     shop = Shop().customer("c2", "BB")
-    weeks = {"c1": [6, 6, 6, 6, 6, 1, 1], "c2": [1, 1, 1, 1, 1, 3, 3]}
-    for customer, week in weeks.items():
+    for customer, week in WEEKS.items():
         for day in range(280):
             for unit in range(week[day % 7]):
                 shop.sale(f"{customer}-{day}-{unit}", day, customer=customer)
-    forecast = fitted.fitted_all_series_forecast(spark, shop.write(tmp_path))
+    return shop.write(tmp_path_factory.mktemp("weekly"))
+
+
+def test_the_fitted_forecast_continues_a_weekly_pattern(spark, weekly):
+    forecast = fitted.fitted_all_series_forecast(spark, weekly)
     found = rows_of(forecast, "state_id", "date", "forecast_units", "forecast_revenue")
-    assert [row[2] for row in found] == pytest.approx(weeks["c1"] * 4 + weeks["c2"] * 4, abs=0.1)
+    assert [row[2] for row in found] == pytest.approx(WEEKS["c1"] * 4 + WEEKS["c2"] * 4, abs=0.1)
     assert [row[3] for row in found] == pytest.approx([10 * row[2] for row in found], abs=0.06)
 
 
+def test_the_fitted_backtest_beats_the_baseline_on_a_weekly_pattern(spark, weekly):
+    found = fitted.fitted_forecast_backtest(spark, weekly, FEW_TREES).toArrow()
+    shared = ["horizon_day", "date", "series_count", "actual_units"]
+    assert_same_rows(
+        found.select([*shared, "baseline_mae"]).rename_columns([*shared, "mae"]),
+        defined_result(weekly, "forecast_backtest").select([*shared, "mae"]),
+    )
+    assert np.mean(found["mae"]) < 0.5 * np.mean(found["baseline_mae"])
+
+
+def test_the_fitted_backtest_knows_nothing_of_the_withheld_days(spark, tmp_path):
+    shop = Shop().customer("newcomer", "BB").sale("first", 70, customer="newcomer")
+    for day in range(84):
+        for unit in range(1 if day < 56 else 9):
+            shop.sale(f"{day}-{unit}", day)
+    days = fitted.fitted_forecast_backtest(spark, shop.write(tmp_path), FEW_TREES).toPandas()
+    assert list(days.series_count) == [2] * 28 and days.actual_units.sum() == 28 * 9 + 1
+    assert days.forecast_units.between(0.1, 1).all()
+
+
+def test_83_days_are_too_few_for_the_fitted_backtest(spark, tmp_path):
+    with pytest.raises(ValueError, match="needs 84 days .* there are 83"):
+        fitted.fitted_forecast_backtest(spark, Shop().sale("o1").sale("o2", 82).write(tmp_path))
+
+
+def test_a_stop_after_the_first_trees_is_overruled(trained):
+    impatient = replace(DEMAND_BOOSTING, min_gain=0.9, min_trees=3)
+    trees = fit_trees(GBTRegressor(), trained.demand.held_out, DEMAND_TASK, impatient)
+    assert trees.getNumTrees == 3
+
+
+def test_a_save_that_was_stopped_leaves_the_earlier_model_in_use(spark, trained, tmp_path):
+    (tmp_path / "99990101T000000000000Z" / "trees").mkdir(parents=True)
+    assert not LateDeliveryClassifier.is_saved(spark, str(tmp_path))
+    trained.delivery.model.save(str(tmp_path))
+    loaded = LateDeliveryClassifier.load(spark, str(tmp_path))
+    assert loaded.trees.getNumTrees == trained.delivery.model.trees.getNumTrees
+
+
 @pytest.mark.parametrize("job", [fitted.demand_forecast_job, fitted.fitted_demand_holdout])
 def test_56_days_are_too_few_to_train_on(spark, tmp_path, job):
     with pytest.raises(ValueError, match="at least 57 days .* there are 56"):
@@ -120,16 +169,20 @@ def test_57_days_and_two_orders_are_enough_for_both_models(spark, tmp_path):
     assert queue.dropna().count() == 1 + 2 + 6
 
 
-def test_the_saved_model_scores_an_open_order_like_a_delivered_one(spark, trained, sample, job_with_model):
+def test_the_saved_model_scores_an_open_order_like_a_delivered_one(
+    spark, trained, sample, job_with_model
+):
     market = read_marketplace(spark, sample)
-    arrived = market.orders.where("order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL")
-    undone = {"order_status": F.lit("shipped"), "order_delivered_customer_date": F.lit(None).cast("timestamp_ntz")}
+    arrived = market.orders.where("order_status = 'delivered'").dropna(subset=[DELIVERED])
+    undone = {"order_status": F.lit("shipped"), DELIVERED: F.lit(None).cast("timestamp_ntz")}
     model = LateDeliveryClassifier.load(spark, str(job_with_model / "model"))
     scores = model.score_open(open_lines(replace(market, orders=arrived.withColumns(undone))))
     assert_same_rows(scores, trained.delivery.scored.select(*scores.columns))
 
 
-def test_every_open_order_is_scored_even_with_values_the_model_never_saw(spark, awkward, job_with_model):
+def test_every_open_order_is_scored_even_with_values_the_model_never_saw(
+    spark, awkward, job_with_model
+):
     statement = """-- uses: joined_lines
         SELECT order_id, min(customer_state) AS customer_state, sum(price) AS total_price
         FROM joined_lines
@@ -138,7 +191,8 @@ def test_every_open_order_is_scored_even_with_values_the_model_never_saw(spark,
         GROUP BY 1"""
     expected = run_sql(awkward, definitions.complete(statement))
     scores = fitted.score_open_orders(spark, awkward, str(job_with_model / "model"))
-    assert_same_rows(scores.where(F.col(PROBABILITY).between(0, 1)).select(expected.column_names), expected)
+    in_range = scores.where(F.col(PROBABILITY).between(0, 1))
+    assert_same_rows(in_range.select(expected.column_names), expected)
 
 
 def test_the_stream_scores_approvals_like_the_saved_model(spark, trained, sample, job_with_model):
@@ -146,8 +200,9 @@ def test_the_stream_scores_approvals_like_the_saved_model(spark, trained, sample
     streamed = stream_order_scoring(spark, sample, str(job_with_model))
 
     updates = feeds.typed_updates(feeds.read_update_text(spark, sample)).distinct()
-    market = replace(read_marketplace(spark, sample), orders=updates.where("order_status = 'approved'"))
-    expected = trained.delivery.model.score_open(open_lines(market, ["update_id"]), ["update_id", "order_id"])
+    approvals = updates.where("order_status = 'approved'")
+    lines = open_lines(replace(read_marketplace(spark, sample), orders=approvals), ["update_id"])
+    expected = trained.delivery.model.score_open(lines, ["update_id", "order_id"])
     assert_same_rows(streamed, expected)
     ranks = streamed.select(PROBABILITY, "promised_lead_days").toPandas().rank()
     assert len(ranks) >= 200 and ranks.corr().iloc[0, 1] < 0
@@ -170,7 +225,8 @@ def test_a_branch_job_publishes_its_result_and_its_evidence(spark, awkward, tmp_
 def test_the_whole_job_leaves_the_same_products_when_run_again(spark, awkward, tmp_path):
     def run():
         sizes = fitted.build_all_products(spark, awkward, str(tmp_path), FEW_TREES)
-        products = {name: spark.read.csv(str(tmp_path / name), header=True, multiLine=True, escape='"', inferSchema=True).toArrow() for name in PRODUCT_NAMES}
+        published = vars(read_products(spark, str(tmp_path)))
+        products = {name: rows.toArrow() for name, rows in published.items()}
         return lookup(sizes, "product", "row_count"), products
 
     sizes, first = run()
@@ -188,7 +244,8 @@ def test_the_whole_job_leaves_the_same_products_when_run_again(spark, awkward, t
 
 
 def test_the_build_command_writes_nothing_when_exports_are_missing(spark, tmp_path, capsys):
-    assert main(["build", str(tmp_path), str(tmp_path / "out"), "--file", "sellers=shops.csv"], spark) == 2
+    command = ["build", str(tmp_path), str(tmp_path / "out"), "--file", "sellers=shops.csv"]
+    assert main(command, spark) == 2
     message = capsys.readouterr().err
     assert "shops.csv" in message and "order_items.csv" in message
     assert not list(tmp_path.iterdir())

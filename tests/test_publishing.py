@@ -1,4 +1,4 @@
-"""The products, the dashboard document and the release rules. The damage is made up for the tests."""
+"""The products, the dashboard document and the release rules. The damage is made up for tests."""
 
 from __future__ import annotations
 
@@ -14,15 +14,25 @@ import pytest
 from lanecast.cli import main
 from lanecast.operators.json_records import json_records
 from lanecast.operators.kpis import Labels
+from lanecast.operators.slicing import Slice
 from lanecast.plans import delivery
 from lanecast.plans.analysis import Decisions
+from lanecast.plans.dashboard import STRESS_CASE
 from lanecast.plans.publication import publish_build
 from lanecast.publishing.payload import SECTIONS
 from lanecast.publishing.privacy import export_if_allowed
-from lanecast.publishing.products import PRODUCT_NAMES, publish
+from lanecast.publishing.products import PRODUCT_NAMES, publish, read_products
 from lanecast.publishing.release import Floors, check_release
+from lanecast.publishing.views import view
 from lanecast.sources.marketplace import read_marketplace
-from tests.comparing import defined_result, published_rows, rows_of, settings
+from tests.comparing import (
+    assert_same_rows,
+    defined_result,
+    lookup,
+    published_rows,
+    rows_of,
+    settings,
+)
 from tests.made_up import table
 
 LABELS = Labels(owner="Planning Team", data_sources="Made-up exports", title="Outlook é")
@@ -39,7 +49,8 @@ def published(spark, awkward, tmp_path_factory) -> Path:
 
 
 def copy_of(published: Path, target: Path, *without: str) -> Path:
-    return shutil.copytree(published, target / "copy", ignore=shutil.ignore_patterns(".*", *without))
+    left_out = shutil.ignore_patterns(".*", *without)
+    return shutil.copytree(published, target / "copy", ignore=left_out)
 
 
 def failed_rules(spark, folder: Path, floors: Floors = LOW_FLOORS) -> dict:
@@ -168,6 +179,64 @@ def test_damaged_files_fail_the_rules_that_cover_the_damage(spark, published, tm
     }
 
 
+@pytest.mark.parametrize(
+    ("name", "choice", "query"),
+    [
+        ("leaderboards", Slice(), None),
+        ("category_forecast", Slice(), None),
+        ("scenario_summary", Slice(), None),
+        ("scenario_outlook", Slice(), None),
+        ("scenario_category_forecast", Slice(), None),
+        ("scenario_category_matrix", Slice(), None),
+        ("scenario_state_risk", Slice(), None),
+        ("seller_geo_risk", Slice(), None),
+        ("state_order_drill_through", Slice(), None),
+        ("lane_drill_through", Slice(risk_level=["High"]), None),
+        ("measures", STRESS_CASE, "filtered_measures"),
+        ("demand_forecast", Slice(), "recursive_forecast"),
+    ],
+)
+def test_a_view_of_the_files_equals_its_query(spark, published, awkward, name, choice, query):
+    shown = view(read_products(spark, str(published)), name, choice)
+    assert_same_rows(shown, defined_result(awkward, query or name))
+
+
+def test_a_chosen_scenario_is_still_compared_with_the_base_case(spark, published):
+    choice = Slice(category=["toys", "books"], state=["TQ"], scenario=["Demand Spike +15%"])
+    (outlook,) = view(read_products(spark, str(published)), "scenario_outlook", choice).collect()
+    assert outlook.multiplier == pytest.approx(1.15, abs=0.001)
+
+
+def test_a_slice_that_keeps_nothing_leaves_only_the_queue_it_does_not_apply_to(spark, published):
+    found = view(read_products(spark, str(published)), "measures", Slice(state=["ZZ"])).first()
+    levels = [row["risk_level"] for row in published_rows(published, "decision_action_queue")]
+    assert list(found) == [None, None, None, levels.count("High"), None, None]
+
+
+def test_the_evidence_views_show_the_headlines_and_the_leading_features(spark, published):
+    products = read_products(spark, str(published))
+    assert view(products, "headline_metrics").count() == 8
+    bars = list(lookup(view(products, "leading_features"), "position", "relative_pct").values())
+    assert (len(bars), bars[0], bars[-1]) == (10, pytest.approx(100), 2)
+
+
+def test_the_view_command_saves_what_a_search_finds(spark, published, tmp_path):
+    options = ["--lane", "Delivery Risk", "--search", "TO tq", "--risk-level", "High"]
+    command = ["view", "decision_action_queue", str(published), "--save", str(tmp_path / "found")]
+    assert main([*command, *options], spark) == 0
+    expected = [
+        (row["title"],)
+        for row in published_rows(published, "decision_action_queue")
+        if " to tq" in row["title"].lower() and row["risk_level"] == "High"
+    ]
+    assert rows_of(spark.read.parquet(str(tmp_path / "found")), "title") == sorted(expected) != []
+
+
+def test_a_half_written_build_cannot_be_viewed(spark, published, tmp_path):
+    with pytest.raises(FileNotFoundError, match="demand_forecast, .* feature_importance$"):
+        read_products(spark, str(copy_of(published, tmp_path, "_SUCCESS")))
+
+
 def test_prediction_records_parse_back_to_their_rows(spark, awkward):
     expected = defined_result(awkward, "ranked_predictions").sort_by("position").to_pylist()
     found = delivery.prediction_json_records(spark, awkward).orderBy("position").collect()

@@ -95,7 +95,8 @@ def test_quantiles_stay_exact_when_they_need_several_sketch_passes(spark, fracti
     values = [tuple(None if math.isnan(x) else x for x in row) for row in zip(*columns.values())]
     rows = table(spark, ", ".join(f"{name} double" for name in columns), values)
 
-    found = exact_quantiles(rows, {name: F.col(name) for name in columns}, fraction, exact_values=10)
+    wanted = {name: F.col(name) for name in columns}
+    found = exact_quantiles(rows, wanted, fraction, exact_values=10)
 
     expected = {name: np.nanquantile(column, fraction) for name, column in columns.items()}
     assert found == pytest.approx(expected, rel=1e-12)

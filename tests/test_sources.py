@@ -13,12 +13,13 @@ from lanecast import workspace
 from lanecast.sources import feeds
 from lanecast.sources.csv_files import read_csv, write_csv
 from lanecast.sources.marketplace import (
+    EXPORTS,
     export_marketplace_csv,
     read_marketplace,
     read_marketplace_csv,
 )
 from lanecast.sources.store import TableStore
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, rows_of, settings
 from tests.made_up import AWKWARD_TEXT, Shop, table
 
 
@@ -77,6 +78,34 @@ def test_one_error_names_every_missing_export(spark, tmp_path):
         read_marketplace_csv(spark, str(tmp_path))
 
 
+def test_one_error_names_every_missing_column(spark, tmp_path):
+    for export in EXPORTS:
+        columns = [name for name in export.parsers if name not in ("price", "seller_city")]
+        write_plain_csv(tmp_path / f"{export.name}.csv", [], columns)
+    with pytest.raises(ValueError, match=r"order_items\.price, sellers\.seller_city$"):
+        read_marketplace_csv(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("record_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("line_break", [None, "\n", "\r", "\r\n"])
+def test_a_large_file_is_split_unless_a_field_holds_a_line_break(
+    spark, tmp_path, line_break, record_end
+):
+    texts = [text for text in AWKWARD_TEXT if len(text.splitlines()) == 1] * 50
+    texts += [f'one "quote"{line_break}"two" more'] if line_break else []
+    rows = [{"id": f"{number:04}", "text": text} for number, text in enumerate(texts)]
+    dialect = {"encoding": "utf-8-sig", "lineterminator": record_end}
+    write_plain_csv(tmp_path / "texts.csv", rows, ["id", "text"], **dialect)
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        loaded = read_csv(spark, str(tmp_path / "texts.csv"), whole_file_bytes=2_000)
+        found = rows_of(loaded.withColumn("task", F.spark_partition_id()), "id", "text", "task")
+
+    # Spark reads the file's own record ending as a line feed, also inside a field.
+    assert [text for _, text, _ in found] == [text.replace(record_end, "\n") for text in texts]
+    assert (len({task for *_, task in found}) > 1) == (line_break is None)
+
+
 def test_deliveries_hold_every_update_once_in_the_order_of_receipt(spark, small_sample):
     parts = feeds.update_deliveries(spark, small_sample)
     spans = [tuple(part.agg(F.min("received_at"), F.max("received_at")).first()) for part in parts]

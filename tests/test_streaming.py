@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from datetime import date
 
 import pytest
@@ -121,8 +123,11 @@ def test_the_stream_command_takes_up_files_that_arrived_since_its_last_run(spark
     newest = Shop().update(7, 5, order_row("o1", delivered=12)).update(6, 5, order_row("o1"))
     stale = Shop().update(9, 1, order_row("o1", status="created")).update(6, 5, order_row("o1"))
     folders = [Shop().write(tmp_path / "static"), str(tmp_path / "feed"), str(tmp_path / "job")]
-    for name, delivery in {"first": newest, "second": stale}.items():
-        delivery.write_table("order_updates", tmp_path / "feed" / f"{name}.parquet")
+    # The file that arrives second is dated a month before the first, as a copied one can be.
+    for days_old, delivery in {0: newest, 30: stale}.items():
+        path = tmp_path / "feed" / f"{days_old}.parquet"
+        delivery.write_table("order_updates", path)
+        os.utime(path, (time.time() - days_old * 86_400,) * 2)
         assert main(["stream", "order-status", *folders], spark) == 0
     states = jobs.OrderStatusStream(spark, folders[2]).result().drop("changed_at")
     assert rows_of(states) == [("o1", 7, "delivered", 3, 1, 2)]
