@@ -17,20 +17,22 @@ from lanecast.operators.demand import LEADING_SERIES
 from lanecast.operators.kpis import Labels
 from lanecast.operators.slicing import Slice
 from lanecast.plans.analysis import Training, saved_classifier
-from lanecast.plans.fitted import build_from_csv
+from lanecast.plans.fitted import build_products
 from lanecast.publishing.products import read_products
 from lanecast.publishing.release import Floors, check_release
 from lanecast.publishing.views import VIEW_NAMES, view
 from lanecast.session import build_session
 from lanecast.sources import filesystem
 from lanecast.sources.feeds import Feed
-from lanecast.sources.marketplace import EXPORTS, read_marketplace
+from lanecast.sources.marketplace import EXPORTS, read_marketplace, read_marketplace_csv
 from lanecast.streaming import jobs
 
 # The streams that need nothing but the static tables and a folder of their own.
 _PLAIN_STREAMS = {
     "order-lines": jobs.OrderLineStream,
     "daily-demand": jobs.DailyDemandStream,
+    "order-book": jobs.OrderBookStream,
+    "corrected-demand": jobs.CorrectedDemandStream,
     "state-late-rates": jobs.StateLateRateStream,
 }
 
@@ -70,9 +72,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _build_arguments(command: argparse.ArgumentParser) -> None:
-    command.add_argument("input_dir", help="folder with the six CSV exports")
+    command.add_argument("input_dir", help="folder with the six exports")
     command.add_argument("output_dir", help="folder for the products")
-    command.add_argument(
+    command.add_argument("--model-dir", help="save the late-delivery classifier here")
+    source = command.add_mutually_exclusive_group()
+    source.add_argument("--parquet", action="store_true", help="read <table>.parquet, not CSV")
+    source.add_argument(
         "--file",
         action="append",
         default=[],
@@ -93,13 +98,16 @@ def _build_arguments(command: argparse.ArgumentParser) -> None:
 
 
 def _build(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    """Train both models on CSV exports and publish the products and the dashboard document."""
+    """Train both models on the exports, and publish the products and the dashboard document."""
     training = Training(
         series=arguments.series or None, consistent_features=arguments.consistent_features
     )
-    labels, file_names = _gather(Labels, arguments), dict(arguments.file)
-    folders = (arguments.input_dir, arguments.output_dir)
-    _show(build_from_csv(spark, *folders, training, labels, file_names))
+    if arguments.parquet:
+        market = read_marketplace(spark, arguments.input_dir)
+    else:
+        market = read_marketplace_csv(spark, arguments.input_dir, dict(arguments.file))
+    labels = _gather(Labels, arguments)
+    _show(build_products(market, arguments.output_dir, training, labels, arguments.model_dir))
     return 0
 
 

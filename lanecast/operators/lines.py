@@ -46,23 +46,15 @@ _GAPS = {
 
 def describe_products(products: DataFrame, translations: DataFrame) -> DataFrame:
     """Each product's English category, weight and volume. A missing side makes the volume 0."""
-    length, height, width = (
-        F.coalesce(f"product_{side}_cm", F.lit(0.0)) for side in ("length", "height", "width")
-    )
-    return products.join(translations, "product_category_name", "left").select(
-        "product_id",
-        _category_or_unknown(),
-        "product_weight_g",
-        (length * height * width).alias("volume_cm3"),
-    )
+    translated = _measured(products).join(translations, "product_category_name", "left")
+    return translated.select("product_id", _category_or_unknown(), *MEASURES)
 
 
 def join_lines(market: Marketplace) -> DataFrame:
     """Every unit that has an order, whatever its status and whatever it lacks."""
     orders = market.orders.join(market.customers, "customer_id", "left")
     items = market.items.join(market.sellers, "seller_id", "left")
-    described = items.join(_products(market), "product_id", "left")
-    return _line_columns(described.join(orders, "order_id"))
+    return _line_columns(_with_product(items, market).join(orders, "order_id"))
 
 
 def complete_items(market: Marketplace) -> DataFrame:
@@ -83,7 +75,7 @@ def delivered_lines(market: Marketplace, carried: Sequence[str] = ()) -> DataFra
     """
     # The order join comes last, so that item rows are narrow in the earlier shuffles and a rollup
     # by order needs no further one.
-    described = complete_items(market).join(_products(market), "product_id", "left")
+    described = _with_product(complete_items(market), market)
     return _timed_lines(described.join(_delivered_orders(market), "order_id"), carried)
 
 
@@ -92,7 +84,7 @@ def open_lines(market: Marketplace, carried: Sequence[str] = ()) -> DataFrame:
     # Few orders are open, so here the order join goes before the product's and leaves it little.
     orders = _complete_orders(market, OPEN_STATUSES, [PURCHASED, PROMISED])
     lines = complete_items(market).join(orders, "order_id")
-    return _timed_lines(lines.join(_products(market), "product_id", "left"), carried)
+    return _timed_lines(_with_product(lines, market), carried)
 
 
 def screen_lines(market: Marketplace) -> DataFrame:
@@ -101,9 +93,10 @@ def screen_lines(market: Marketplace) -> DataFrame:
     lines = market.items.join(orders.withColumn("_has_order", F.lit(True)), "order_id", "left")
     # An item without an order is listed once, so a repeated seller or product must not match it.
     has_order = F.col("_has_order").isNotNull()
-    for key, table in (("seller_id", market.sellers), ("product_id", _products(market))):
+    for key, table in (("seller_id", market.sellers), ("product_id", _measured(market.products))):
         matches = (F.col(key) == F.col("_key")) & has_order
         lines = lines.join(table.withColumnRenamed(key, "_key"), matches, "left").drop("_key")
+    lines = lines.join(market.translations, "product_category_name", "left")
 
     reason = F.when(~has_order, "no_order")
     reason = reason.when(~F.col("order_status").eqNullSafe(DELIVERED_STATUS), "not_delivered")
@@ -129,8 +122,19 @@ def fill_measures(lines: DataFrame, medians: Mapping[str, float | None]) -> Data
     )
 
 
-def _products(market: Marketplace) -> DataFrame:
-    return describe_products(market.products, market.translations)
+def _measured(products: DataFrame) -> DataFrame:
+    length, height, width = (
+        F.coalesce(f"product_{side}_cm", F.lit(0.0)) for side in ("length", "height", "width")
+    )
+    volume = (length * height * width).alias("volume_cm3")
+    return products.select("product_id", "product_category_name", "product_weight_g", volume)
+
+
+def _with_product(lines: DataFrame, market: Marketplace) -> DataFrame:
+    # Spark knows the size of each table but not of their join, so joining them one at a time lets
+    # it broadcast a small catalogue before it has shuffled the lines.
+    measured = lines.join(_measured(market.products), "product_id", "left")
+    return measured.join(market.translations, "product_category_name", "left")
 
 
 def _delivered_orders(market: Marketplace) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +29,7 @@ from lanecast.plans.publication import publish_build
 from lanecast.plans.staging import read_delivered, stage_daily_demand, stage_orders_and_demand
 from lanecast.publishing.products import publish, reconcile
 from lanecast.sources.marketplace import (
+    Marketplace,
     export_marketplace_csv,
     read_marketplace,
     read_marketplace_csv,
@@ -37,36 +37,38 @@ from lanecast.sources.marketplace import (
 from lanecast.workspace import in_parallel, result_folder, scratch_folder, stage
 
 
-def build_from_csv(
-    spark: SparkSession,
-    input_dir: str,
+def build_products(
+    market: Marketplace,
     output_dir: str,
     training: Training = Training(),
     labels: Labels = Labels(),
-    file_names: Mapping[str, str] | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """The whole job: six CSV exports in, ten products and the dashboard document out.
+    """The whole job: the six tables in, ten products and the dashboard document out.
 
-    Each model is fitted once, so all products agree with each other. Returns each product's size
-    and control total, read back. Nothing is written if an export is missing, and a rerun replaces
-    whatever an earlier or stopped run left.
+    Each model is fitted once, so all products agree with each other. With a `model_dir`, the
+    classifier is saved there, so that open orders can be scored by the same one. Returns each
+    product's size and control total, read back. A rerun replaces whatever a stopped run left.
     """
-    market = read_marketplace_csv(spark, input_dir, file_names)
-    publish_build(Decisions.fitted(market, training).products(labels), output_dir, labels)
-    return reconcile(spark, output_dir)
+    decisions = Decisions.fitted(market, training)
+    publish_build(decisions.products(labels), output_dir, labels)
+    if model_dir:
+        decisions.delivery.model.save(model_dir)
+    return reconcile(market.spark, output_dir)
 
 
 def build_all_products(
     spark: SparkSession, folder: str, output_dir: str | None = None, training: Training = Training()
 ) -> DataFrame:
-    """The whole job for tables kept as Parquet, with the size of each product that it published.
+    """The whole job from CSV exports to published products, with the size of each product.
 
-    The tables are first saved as CSV exports, so the run takes the same path as `build_from_csv`.
+    The Parquet tables are first saved as exports, so the run covers every step of `lanecast build`.
     """
     target = result_folder(spark, output_dir, "products")
     with scratch_folder(spark, "exports") as exports:
         export_marketplace_csv(spark, folder, exports)
-        return build_from_csv(spark, exports, target, training).drop("control_total")
+        market = read_marketplace_csv(spark, exports)
+        return build_products(market, target, training).drop("control_total")
 
 
 def delivery_risk_job(

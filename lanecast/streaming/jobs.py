@@ -21,11 +21,12 @@ from lanecast.models.delivery import LateDeliveryClassifier
 from lanecast.operators import lines
 from lanecast.operators.changes import current_statuses
 from lanecast.sources import filesystem
-from lanecast.sources.feeds import UPDATE_SCHEMA, Feed, land, typed_updates
-from lanecast.sources.marketplace import ITEMS, Marketplace
+from lanecast.sources.feeds import Feed, land
+from lanecast.sources.marketplace import Marketplace
 from lanecast.sources.store import TableFiles, TableStore
 from lanecast.streaming.lookups import around_items, around_orders
-from lanecast.streaming.totals import DAILY_DEMAND, STATE_LATE_RATES, CorrectedTotals
+from lanecast.streaming.order_book import OrderBook
+from lanecast.streaming.totals import DAILY_DEMAND, STATE_LATE_RATES, CorrectedTotals, Totals
 from lanecast.workspace import in_parallel, staged_briefly
 
 logger = logging.getLogger(__name__)
@@ -103,7 +104,7 @@ class _ItemJob(StreamJob):
         self.market = market
 
     def read_stream(self, feed: Feed) -> DataFrame:
-        return ITEMS.typed(feed.open(self.spark, ITEMS.text_schema))
+        return feed.items(self.spark)
 
 
 class OrderLineStream(_ItemJob):
@@ -148,7 +149,7 @@ class OrderStatusStream(StreamJob):
     output_mode = "update"
 
     def read_stream(self, feed: Feed) -> DataFrame:
-        return current_statuses(typed_updates(feed.open(self.spark, UPDATE_SCHEMA)))
+        return current_statuses(feed.updates(self.spark))
 
     def write_batch(self, batch: DataFrame) -> dict[str, TableFiles]:
         month = month_label(F.col("changed_at"))
@@ -159,21 +160,52 @@ class OrderStatusStream(StreamJob):
         return self.store.read("statuses")
 
 
-class StateLateRateStream(StreamJob):
-    """Keeps each state's late rate and revenue current, counting only an order's newest version."""
+class OrderBookStream(StreamJob):
+    """Merges updates into a stored copy of the exported orders, for rebuilds to start from."""
 
     def __init__(self, market: Marketplace, folder: str):
         super().__init__(market.spark, folder)
-        self.totals = CorrectedTotals(self.store, market, STATE_LATE_RATES)
+        self.book = OrderBook(self.store, market.orders)
 
     def read_stream(self, feed: Feed) -> DataFrame:
-        return typed_updates(feed.open(self.spark, UPDATE_SCHEMA))
+        return feed.updates(self.spark)
 
     def write_batch(self, batch: DataFrame) -> dict[str, TableFiles]:
-        return self.totals.write(batch)
+        return self.book.write(batch)
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        return self.book.orders()
+
+
+class _CorrectionJob(StreamJob):
+    """A job that keeps `totals` current under updates, counting only an order's newest version."""
+
+    totals: Totals
+
+    def __init__(self, market: Marketplace, folder: str):
+        super().__init__(market.spark, folder)
+        self.corrected = CorrectedTotals(self.store, market, self.totals)
+
+    def read_stream(self, feed: Feed) -> DataFrame:
+        return feed.updates(self.spark)
+
+    def write_batch(self, batch: DataFrame) -> dict[str, TableFiles]:
+        return self.corrected.write(batch)
+
+    def result(self) -> DataFrame:
+        return self.corrected.read()
+
+
+class CorrectedDemandStream(_CorrectionJob):
+    """Corrects daily demand as orders are delivered, moved or canceled."""
+
+    totals = DAILY_DEMAND
+
+
+class StateLateRateStream(_CorrectionJob):
+    """Corrects each customer state's late rate and revenue as orders change."""
+
+    totals = STATE_LATE_RATES
 
 
 class ApprovalScoringStream(StreamJob):
@@ -185,8 +217,8 @@ class ApprovalScoringStream(StreamJob):
         self.model = model
 
     def read_stream(self, feed: Feed) -> DataFrame:
-        updates = typed_updates(feed.open(self.spark, UPDATE_SCHEMA))
-        return updates.where(F.col("order_status") == "approved").dropDuplicates(["update_id"])
+        approvals = feed.updates(self.spark).where(F.col("order_status") == "approved")
+        return approvals.dropDuplicates(["update_id"])
 
     def write_batch(self, batch: DataFrame) -> dict[str, TableFiles]:
         with around_orders(self.market, batch) as market:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lanecast.columns import PURCHASED
 from lanecast.functions.times import month_label
 from lanecast.operators.changes import superseding, unversioned
-from lanecast.sources.store import TableStore
+from lanecast.sources.store import TableFiles, TableStore
 from lanecast.workspace import staged_briefly
 
 ORDERS_TABLE = "orders"
@@ -34,10 +34,14 @@ class OrderBook:
 
     def merge(self, updates: DataFrame) -> None:
         """Merge a batch of typed updates. A stop at any point leaves the book as it was."""
+        self.store.commit(self.write(updates))
+
+    def write(self, updates: DataFrame) -> dict[str, TableFiles]:
+        """Write what a batch of typed updates changes, for the caller to commit."""
         newer = superseding(updates, self.orders())
         with staged_briefly(self.store.spark, newer, "new-versions") as new:
             merged = self.store.upsert(ORDERS_TABLE, new, "order_id", _purchase_month())
-        self.store.commit({ORDERS_TABLE: merged})
+        return {ORDERS_TABLE: merged}
 
 
 def _purchase_month() -> Column:

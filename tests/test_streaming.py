@@ -17,7 +17,7 @@ from lanecast.streaming import jobs, lookups, queries
 from lanecast.streaming.order_book import OrderBook
 from lanecast.streaming.totals import DAILY_DEMAND, STATE_LATE_RATES, CorrectedTotals
 from tests.comparing import assert_same_rows, defined_result, rows_of
-from tests.made_up import Shop, order_row
+from tests.made_up import Shop, awkward_shop, order_row
 
 
 def stop_at_second_batch(patch: pytest.MonkeyPatch, after_commit: bool) -> None:
@@ -119,6 +119,21 @@ def test_cutting_the_static_tables_down_to_a_batch_loses_nothing(spark, awkward,
     assert_same_rows(getattr(queries, name)(spark, awkward), defined_result(awkward, name))
 
 
+@pytest.mark.parametrize(
+    ("command", "job", "query"),
+    [
+        ("order-book", jobs.OrderBookStream, "upsert_orders"),
+        ("corrected-demand", jobs.CorrectedDemandStream, "refresh_daily_demand"),
+    ],
+)
+def test_a_merge_gives_the_same_from_a_live_feed(spark, awkward, tmp_path, command, job, query):
+    feed, home = tmp_path / "feed", str(tmp_path / "job")
+    awkward_shop().write_table("order_updates", feed / "updates.parquet")
+    assert main(["stream", command, awkward, str(feed), home], spark) == 0
+    stored = job(read_marketplace(spark, awkward), home).result()
+    assert_same_rows(stored, defined_result(awkward, query))
+
+
 def test_the_stream_command_takes_up_files_that_arrived_since_its_last_run(spark, tmp_path):
     newest = Shop().update(7, 5, order_row("o1", delivered=12)).update(6, 5, order_row("o1"))
     stale = Shop().update(9, 1, order_row("o1", status="created")).update(6, 5, order_row("o1"))
