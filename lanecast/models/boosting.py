@@ -56,7 +56,11 @@ def feature_vector(features: Sequence[str]) -> Column:
 
 
 def fit_trees(
-    estimator: GBTClassifier | GBTRegressor, rows: DataFrame, task: Task, settings: Boosting
+    estimator: GBTClassifier | GBTRegressor,
+    rows: DataFrame,
+    task: Task,
+    settings: Boosting,
+    weight: Column | float = 1.0,
 ) -> Trees:
     """Train on `rows`. The result depends on their content, not on their order or partitioning."""
     lot = F.xxhash64(F.lit(settings.seed), *task.keys)
@@ -64,6 +68,7 @@ def fit_trees(
         lot.alias("lot"),
         feature_vector(task.features),
         F.col(task.target).cast("double").alias("label"),
+        F.lit(weight).alias("weight"),
         (lot / 2.0**64 + 0.5 < settings.stopping_share).alias("decides_stop"),
     )
     total, stopping = examples.agg(F.count("*"), F.count_if("decides_stop")).first()
@@ -71,6 +76,7 @@ def fit_trees(
         raise ValueError(f"There are no rows to train the {task.name} model on")
 
     estimator.setParams(
+        weightCol="weight",
         stepSize=settings.learning_rate,
         maxIter=settings.max_trees,
         minInstancesPerNode=settings.min_rows_per_leaf,

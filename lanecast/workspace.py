@@ -13,7 +13,8 @@ import threading
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -30,6 +31,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _STAGING_OPTIONS = {"parquet.enable.dictionary": "false"}
 
 _choosing_folder = threading.Lock()
+_scope: ContextVar[ExitStack | None] = ContextVar("staging_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,13 +50,27 @@ def result_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` now, as a table that lasts until the application ends."""
-    folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), label)
-    staged = _write_and_reopen(rows.sparkSession, rows, folder.path)
+    """Compute `rows` now, as a table that lasts until the `staging_scope` or application ends."""
+    spark = rows.sparkSession
+    if scope := _scope.get():
+        return scope.enter_context(staged_briefly(spark, rows, label))
+    folder = OwnFolder(spark, shared_folder(spark), label)
+    staged = _write_and_reopen(spark, rows, folder.path)
     folder.remove_at_exit()
     return staged
 
 
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Remove the tables staged in a block after it, so that a long session piles nothing up.
+
+    The results of queries in the block read those tables, and so must be used up within it.
+    """
+    with ExitStack() as tables:
+        tables.callback(_scope.reset, _scope.set(tables))
+        yield
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A new folder in the shared one, which is removed again after the block."""
@@ -84,7 +100,8 @@ def estimated_bytes(rows: DataFrame) -> int:
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that one's tasks fill the cores another leaves idle."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        targets = [inheritable_thread_target(spark)(step) for step in steps]
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [step.result() for step in running]
 
 

@@ -17,7 +17,7 @@ from lanecast.models.boosting import fit_trees
 from lanecast.models.delivery import DELIVERY_BOOSTING, LateDeliveryClassifier
 from lanecast.models.demand import DEMAND_BOOSTING, DEMAND_TASK
 from lanecast.operators.lines import open_lines
-from lanecast.operators.splits import validation_rows
+from lanecast.operators.splits import training_rows, validation_rows
 from lanecast.plans import fitted
 from lanecast.plans.analysis import Decisions, Training
 from lanecast.publishing.products import PRODUCT_NAMES, read_products
@@ -63,6 +63,13 @@ def test_the_classifier_ranks_later_orders_well(trained, sample):
         assert found[size] == baseline[size]
 
 
+def test_the_training_weights_do_not_show_in_the_probabilities(trained):
+    means = training_rows(trained.delivery.scored).agg(F.avg(PROBABILITY), F.avg(LATE))
+    predicted, observed = means.first()
+    assert trained.delivery.model.late_weight > 3
+    assert predicted == pytest.approx(observed, abs=0.02)
+
+
 def test_the_promise_and_the_recent_level_are_the_leading_features(trained):
     features = lookup(trained.importance(), "position", "feature")
     assert list(features) == list(range(1, 38))

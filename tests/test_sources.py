@@ -126,6 +126,19 @@ def test_a_briefly_staged_table_is_removed_after_its_block(spark):
     assert not folder.exists() and folder.parent.exists()
 
 
+def test_a_staging_scope_removes_its_own_tables_and_no_others(spark):
+    def staged_file() -> Path:
+        files = workspace.stage(spark.range(3), "numbers").inputFiles()
+        return Path(files[0].removeprefix("file://"))
+
+    before = staged_file()
+    with workspace.staging_scope():
+        inside = workspace.in_parallel(spark, staged_file, staged_file)
+        assert all(file.exists() for file in inside)
+    assert not any(file.exists() for file in inside)
+    assert before.exists() and staged_file().exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=None)
