@@ -152,8 +152,8 @@ def _view(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _list() -> int:
     """Name and describe every query."""
-    for name, query in all_queries().items():
-        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+    described = {name: inspect.getdoc(query) for name, query in all_queries().items()}
+    sys.stdout.write("".join(f"{name}: {doc.splitlines()[0]}\n" for name, doc in described.items()))
     return 0
 
 

@@ -21,6 +21,14 @@ QUEUE_LANES = (DEMAND_LANE, DELIVERY_LANE, SCENARIO_LANE)
 EVERY_LANE = "All"
 
 _QUEUE_COLUMNS = ("lane", "title", "score", "risk_level", "impact", "action")
+_ORDER_INPUTS = (
+    "order_id",
+    "seller_state",
+    "customer_state",
+    "delivery_risk_score",
+    "risk_level",
+    "total_price",
+)
 _WORST_CASES = ("-scenario_service_risk", "-scenario_revenue_at_risk", "scenario", "series_id")
 
 
@@ -62,7 +70,7 @@ def queue_actions(
         "revenue_at_risk",
         "recommended_action",
     )
-    orders = top(predictions, PREDICTION_ORDER, quotas.orders).select(
+    orders = top(predictions.select(*_ORDER_INPUTS), PREDICTION_ORDER, quotas.orders).select(
         F.lit(DELIVERY_LANE),
         F.concat_ws(" To ", "seller_state", "customer_state"),
         "delivery_risk_score",

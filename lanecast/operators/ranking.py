@@ -26,10 +26,25 @@ def sort_keys(ordering: Ordering) -> list[Column]:
 
 
 def top(rows: DataFrame, ordering: Ordering, count: int) -> DataFrame:
-    """The first `count` rows with their `position`. Each task passes on only its own best."""
-    keys = sort_keys(ordering)
-    position = F.row_number().over(Window.orderBy(*keys)).cast("long")
-    return rows.orderBy(*keys).limit(count).withColumn("position", position)
+    """The first `count` rows with their `position`, for a `count` that suits a report."""
+    numbered = top_as_array(rows, ordering, count).select(F.posexplode("top").alias("index", "row"))
+    return numbered.select("row.*", (F.col("index") + 1).cast("long").alias("position"))
+
+
+def top_as_array(rows: DataFrame, ordering: Ordering, count: int) -> DataFrame:
+    """One row with the first `count` rows as the array `top`. A task passes on only its best."""
+
+    def compare(one: Column, other: Column) -> Column:
+        # Swapping the two rows' values of a descending key lets one comparison cover all keys.
+        pairs = [
+            (other[key[1:]], one[key[1:]]) if key.startswith("-") else (one[key], other[key])
+            for key in ordering
+        ]
+        left, right = (F.struct(*values) for values in zip(*pairs))
+        return F.when(left < right, -1).when(left > right, 1).otherwise(0)
+
+    best = rows.orderBy(*sort_keys(ordering)).limit(count)
+    return best.agg(F.array_sort(F.collect_list(F.struct(*rows.columns)), compare).alias("top"))
 
 
 def with_position(rows: DataFrame, ordering: Ordering) -> DataFrame:

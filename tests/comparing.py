@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -25,7 +26,9 @@ def run_sql(folder: str | Path, statement: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
+@cache
 def defined_result(folder: str | Path, name: str) -> pa.Table:
+    """What the named query's SQL returns. No test changes a marketplace once it is written."""
     return run_sql(folder, definitions.sql_for(name))
 
 

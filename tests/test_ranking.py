@@ -71,6 +71,15 @@ def test_top_never_adds_tied_rows(scored, scores):
     assert rows_of(best, "id", "position") == list(zip(first_ids, [1, 2, 3]))
 
 
+@pytest.mark.parametrize("ordering", [["-score", "name"], ["name", "-score"], ["-name", "score"]])
+def test_top_orders_nulls_and_nan_as_a_sort_does(spark, ordering):
+    values = [(s, n) for s in (0.5, None, math.nan, -math.inf) for n in ("é", None, "Z")]
+    numbered = [(number, *pair) for number, pair in enumerate(values)]
+    rows = table(spark, "id int, score double, name string", numbered)
+    expected = [row.id for row in rows.orderBy(*ranking.sort_keys(ordering)).take(11)]
+    assert list(lookup(ranking.top(rows, ordering, 11), "position", "id").values()) == expected
+
+
 def test_text_is_ordered_by_code_point(spark):
     names = ["Z", "a", "a ", "é", "～", "\U0001f4e6"]
     rows = table(spark, "name string", [(name,) for name in reversed(names)])

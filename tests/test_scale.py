@@ -26,6 +26,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0",
 }
+WINDOW_WITHOUT_PARTITIONS = r"windowspecdefinition\((?:[^,]* (?:ASC|DESC) |specifiedwindowframe)"
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -56,7 +57,7 @@ def test_scoring_orders_by_the_baseline_reads_no_product(spark, small_sample):
     assert "order_items.parquet" in plan and "products.parquet" not in plan
 
 
-def test_no_step_of_a_build_pairs_all_rows_or_runs_python(spark, small_sample, monkeypatch):
+def test_no_step_of_a_build_crosses_tables_or_windows_them_whole(spark, small_sample, monkeypatch):
     staged, write = [], workspace._write_and_reopen
 
     def recording(session, rows, path):
@@ -68,7 +69,9 @@ def test_no_step_of_a_build_pairs_all_rows_or_runs_python(spark, small_sample, m
 
     assert len(staged) > 10
     for rows in (*staged, *vars(products).values()):
-        assert not re.findall("Cartesian|NestedLoop|Python|InPandas", plan_of(rows))
+        plan = plan_of(rows)
+        assert not re.findall("Cartesian|NestedLoop|Python|InPandas", plan)
+        assert not re.findall(WINDOW_WITHOUT_PARTITIONS, plan)
 
 
 def test_a_hot_join_key_is_split_over_several_tasks(spark, awkward):
