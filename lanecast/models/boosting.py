@@ -22,6 +22,8 @@ Trees = GBTClassificationModel | GBTRegressionModel
 
 VECTOR = "features"
 
+_LARGEST_FLOAT = 3.4e38
+
 # Every level of every tree is a Spark job, and each of its tasks ships a full set of histograms.
 # Tasks therefore grow with the input: about ten thousand rows each at first, two million at most.
 _FEWEST_ROWS_PER_TASK = 10_000
@@ -51,8 +53,13 @@ class Boosting:
 
 
 def feature_vector(features: Sequence[str]) -> Column:
-    # Single precision hides the last bits of sums, which vary with the partitioning.
-    return array_to_vector(F.array(*features).cast("array<float>")).alias(VECTOR)
+    """The features in single precision, with larger values held at its limit.
+
+    That precision hides the last bits of sums, which vary with the partitioning.
+    """
+    held = (f"greatest(least({name}, {_LARGEST_FLOAT}), -{_LARGEST_FLOAT})" for name in features)
+    values = F.expr(f"array({', '.join(held)})")
+    return array_to_vector(values.cast("array<float>")).alias(VECTOR)
 
 
 def fit_trees(

@@ -17,7 +17,11 @@ SELECT 'sellerRisk', position, seller_id, avg_delivery_risk_score
 FROM seller_scorecard
 WHERE position <= 30
 UNION ALL
-SELECT 'scenarioSummary', row_number() OVER (ORDER BY scenario), scenario, scenario_revenue_at_risk
+SELECT
+    'scenarioSummary',
+    row_number() OVER (ORDER BY scenario),
+    scenario,
+    if(isfinite(scenario_revenue_at_risk), scenario_revenue_at_risk, NULL)
 FROM scenario_summary
 UNION ALL
 SELECT 'featureImportance', n, if(n <= 18, 'Demand Forecast', 'Late Delivery Risk'), NULL

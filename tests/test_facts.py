@@ -42,6 +42,22 @@ def test_empty_keys_never_match(spark, tmp_path):
     assert rows_of(lines, "order_id", "customer_state") == [("o1", None)]
 
 
+@pytest.mark.parametrize(
+    ("report", "rows"),
+    [
+        (facts.coercion_report, 12),
+        (facts.key_integrity_report, 5),
+        (facts.load_marketplace_files, 28),
+    ],
+)
+def test_a_report_on_empty_exports_keeps_its_rows_and_counts_zero(spark, tmp_path, report, rows):
+    shop = Shop()
+    for exported in shop.rows.values():
+        exported.clear()
+    found = report(spark, shop.write(tmp_path)).drop("text_length").collect()
+    assert len(found) == rows and {count for row in found for count in row[2:]} == {0}
+
+
 def test_only_an_unknown_product_takes_the_median_volume(spark, tmp_path):
     shop = Shop().product("flat", "untranslated", "-40", ("2", None, "4"))
     shop.product("heavy", "spiele", None, ("10", "10", "10"))

@@ -176,6 +176,13 @@ def test_57_days_and_two_orders_are_enough_for_both_models(spark, tmp_path):
     assert queue.dropna().count() == 1 + 2 + 6
 
 
+def test_amounts_that_overflow_do_not_stop_either_model(spark, tmp_path):
+    shop = Shop().sale("o1", 0, price="1e39").sale("o2", 56, price="1e308").item("o2", "2", "1e308")
+    decisions = Decisions.fitted(shop.open(spark, tmp_path), FEW_TREES)
+    assert decisions.delivery.scored.where(F.col(PROBABILITY).between(0, 1)).count() == 2
+    assert decisions.forecast.where(F.col("forecast_units").between(0, 2)).count() == 28
+
+
 def test_the_saved_model_scores_an_open_order_like_a_delivered_one(
     spark, trained, sample, job_with_model
 ):
