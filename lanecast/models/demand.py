@@ -44,7 +44,10 @@ class TrailingAverageBaseline:
 
         days = F.sequence(F.lit(1), F.lit(horizon))
         extended = F.aggregate(days, F.col("units").cast("array<double>"), with_next_day)
-        return seeds.withColumn("future_units", F.slice(extended, -horizon, horizon))
+        # At a fine grain many series have sold nothing lately, and those need no recursion.
+        quiet = F.when(F.array_max("units") == 0, F.array_repeat(F.lit(0.0), horizon))
+        future = quiet.otherwise(F.slice(extended, -horizon, horizon))
+        return seeds.withColumn("future_units", future)
 
     @staticmethod
     def _blend(month_mean: Column, week_mean: Column, week_ago: Column) -> Column:
