@@ -49,13 +49,16 @@ def result_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     return str(chosen) if chosen else OwnFolder(spark, shared_folder(spark), label).path
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` now, as a table that lasts until the `staging_scope` or application ends."""
+def stage(rows: DataFrame, label: str, **options: str) -> DataFrame:
+    """Compute `rows` now, as a table that lasts until the `staging_scope` or application ends.
+
+    `options` go to the Parquet writer.
+    """
     spark = rows.sparkSession
     if scope := _scope.get():
-        return scope.enter_context(staged_briefly(spark, rows, label))
+        return scope.enter_context(staged_briefly(spark, rows, label, **options))
     folder = OwnFolder(spark, shared_folder(spark), label)
-    staged = _write_and_reopen(spark, rows, folder.path)
+    staged = _write_and_reopen(spark, rows, folder.path, options)
     folder.remove_at_exit()
     return staged
 
@@ -82,14 +85,16 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
 
 
 @contextmanager
-def staged_briefly(spark: SparkSession, rows: DataFrame, label: str) -> Iterator[DataFrame]:
+def staged_briefly(
+    spark: SparkSession, rows: DataFrame, label: str, **options: str
+) -> Iterator[DataFrame]:
     """Like `stage`, for one block only: for tables that are very large or made again and again.
 
     The table is opened in `spark`. A micro-batch comes in a session of its own, which may have
     adaptive execution turned off and would then split no skewed join.
     """
     with scratch_folder(spark, label) as folder:
-        yield _write_and_reopen(spark, rows, folder)
+        yield _write_and_reopen(spark, rows, folder, options)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -105,9 +110,11 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [step.result() for step in running]
 
 
-def _write_and_reopen(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+def _write_and_reopen(
+    spark: SparkSession, rows: DataFrame, path: str, options: dict[str, str]
+) -> DataFrame:
     start = time.monotonic()
-    rows.write.options(**_STAGING_OPTIONS).parquet(path)
+    rows.write.options(**(_STAGING_OPTIONS | options)).parquet(path)
     logger.info("Staged %s in %.1f s", path, time.monotonic() - start)
     return spark.read.schema(rows.schema).parquet(path)
 
