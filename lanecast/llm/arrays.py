@@ -25,6 +25,12 @@ def count_to(last: Column) -> Column:
     return F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
 
 
+def chunked(values: Column, size: int) -> Column:
+    """Consecutive slices of `size` elements, of which the last may be shorter."""
+    numbers = count_to(F.ceil(F.size(values) / size).cast("int"))
+    return F.transform(numbers, lambda number: F.slice(values, (number - 1) * size + 1, size))
+
+
 def total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)
 
@@ -47,15 +53,12 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
             lambda done, item: F.array_append(done, combine(F.element_at(done, -1), item)),
         )
 
-    def chunked(items: Column) -> Column:
-        numbers = count_to(F.ceil(F.size(items) / _SCAN_CHUNK).cast("int"))
-        return F.transform(numbers, lambda n: F.slice(items, (n - 1) * _SCAN_CHUNK + 1, _SCAN_CHUNK))
+    def scan_chunk(chunk: Column, start: Column) -> Column:
+        return F.slice(scan(chunk, start), 2, _SCAN_CHUNK)
 
-    def scan_chunks(chunks: Column) -> Column:
+    def scan_all(chunks: Column) -> Column:
         results = F.transform(chunks, lambda chunk: F.aggregate(chunk, F.lit(0), combine))
         starts = F.slice(scan(results, F.lit(0)), 1, F.size(chunks))
-        return F.flatten(
-            F.zip_with(chunks, starts, lambda chunk, start: F.slice(scan(chunk, start), 2, _SCAN_CHUNK))
-        )
+        return F.flatten(F.zip_with(chunks, starts, scan_chunk))
 
-    return let(let(values, chunked), scan_chunks)
+    return let(let(values, lambda items: chunked(items, _SCAN_CHUNK)), scan_all)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanecast.llm import corpus
-from lanecast.llm.arrays import count_to
+from lanecast.llm.arrays import chunked
 from lanecast.llm.batches import SPACE, Words, text_slices
 from lanecast.llm.suffix_automaton import Lanes, build_edges, count_phrases
 from lanecast.workspace import stage
@@ -66,12 +66,10 @@ def learn_languages(
         F.pmod("draw", F.col("texts")) < sample_docs
     )
 
-    numbers = count_to(F.ceil(F.size("words") / _PASSAGE_WORDS).cast("int"))
-    cut = F.transform(numbers, lambda n: F.slice("words", (n - 1) * _PASSAGE_WORDS + 1, _PASSAGE_WORDS))
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
     passages = (
         sampled.select("lang", corpus.words(F.col("text")).alias("words"))
-        .select("lang", F.explode(cut).alias("words"))
+        .select("lang", F.explode(chunked(F.col("words"), _PASSAGE_WORDS)).alias("words"))
         .select("lang", F.concat_ws(" ", "words").alias("text"))
         .where(F.col("text").rlike(_LETTER))
         .distinct()

@@ -122,7 +122,7 @@ def _water_level(sources: DataFrame, budget: float) -> float:
     level = 0.0
     while True:
         is_full = F.col("weight") * level >= F.col("cap")
-        unshared = budget * F.sum("source_size") - F.zeroifnull(F.sum(F.when(is_full, F.col("cap"))))
+        unshared = budget * F.sum("source_size") - F.sum(is_full.cast("int") * F.col("cap"))
         open_weight = F.sum(F.when(~is_full, F.col("weight")))
         [raised] = sources.agg(F.zeroifnull(F.try_divide(unshared, open_weight))).first()
         if raised <= level:

@@ -15,9 +15,7 @@ from lanecast.llm.arrays import let, previous, running, total
 
 # The usual shapes of the four kinds. An address starts where a run of its characters starts, or
 # where the one before it ended.
-EMAIL = (
-    r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-)
+EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?+[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
@@ -107,7 +105,8 @@ def replace_spans(
 
     def rewritten(characters: Column, ordered: Column) -> Column:
         def kept(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, F.greatest(end - start, F.lit(0))), "")
+            length = F.greatest(end - start, F.lit(0))
+            return F.concat_ws("", F.slice(characters, start + 1, length))
 
         def piece(span: Column, covered: Column) -> Column:
             length = span.end - F.greatest(span.start, covered)
@@ -116,10 +115,11 @@ def replace_spans(
 
         reached = running(ordered.end, lambda so_far, end: F.greatest(so_far, end))
         pieces = F.zip_with(ordered, let(reached, lambda ends: previous(ends, 0)), piece)
-        return F.concat(F.array_join(pieces, ""), kept(F.array_max(ordered.end), F.size(characters)))
+        return F.concat_ws("", pieces, kept(F.array_max(ordered.end), F.size(characters)))
 
     def by_start(one: Column, other: Column) -> Column:
-        return F.when(one.start != other.start, one.start - other.start).otherwise(other.end - one.end)
+        longer_first = other.end - one.end
+        return F.when(one.start == other.start, longer_first).otherwise(one.start - other.start)
 
     changed = let(
         F.split(text, ""),

@@ -128,7 +128,8 @@ def _log_probabilities(grams: DataFrame, model: LanguageModel) -> DataFrame:
     """For each gram, the log10 probability of its last byte after its context."""
     steps, is_shallow = _contexts(grams, model.order), F.col("node") <= _LAST_SHALLOW_NODE
     # Every gram passes the few shallow nodes, so those go to the grams and not the other way.
-    shallow = steps.where(is_shallow).join(F.broadcast(model.trie.where(is_shallow)), "node", "left")
+    top_of_trie = F.broadcast(model.trie.where(is_shallow))
+    shallow = steps.where(is_shallow).join(top_of_trie, "node", "left")
     deep = steps.where(~is_shallow).join(model.trie, "node")
     known = shallow.unionByName(deep).select(
         *("gram", "node", "total", "shadow"),
@@ -143,7 +144,7 @@ def _log_probabilities(grams: DataFrame, model: LanguageModel) -> DataFrame:
     as_new_byte = F.when(is_new, -F.log10(_ALPHABET - F.col("escapes"))).otherwise(0.0)
     is_reached = F.lag("count").over(longest_first).isNull()
     step = F.when(is_reached, F.zeroifnull(F.log10(share)) + as_new_byte)
-    return known.select("gram", step.alias("step")).groupBy("gram").agg(F.sum("step").alias("log_p"))
+    return known.withColumn("step", step).groupBy("gram").agg(F.sum("step").alias("log_p"))
 
 
 def _grams(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -213,11 +214,12 @@ def _score_block(texts: pa.Table, known: pa.Table, order: int, smoothed_total: i
         (at_bytes, byte_offsets), (tokens, token_offsets) = _grams(text, order), _tokens(text)
         byte_scores = log_p[pc.index_in(at_bytes, known_grams).to_numpy()]
         seen = counts[pc.index_in(tokens, known_words).fill_null(-1).to_numpy()]
+        token_scores = np.log10((seen + 1) / smoothed_total)
         columns = {
             "doc_id": batch["doc_id"],
             "n_tokens": np.diff(token_offsets),
             "n_known": np.add.reduceat(seen > 0, token_offsets[:-1], dtype=np.int64),
-            "base_score": np.add.reduceat(np.log10((seen + 1) / smoothed_total), token_offsets[:-1]),
+            "base_score": np.add.reduceat(token_scores, token_offsets[:-1]),
             "n_bytes": np.diff(byte_offsets),
             "score": np.add.reduceat(byte_scores, byte_offsets[:-1]),
         }

@@ -71,7 +71,9 @@ def _marked(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
 
     contexts = carriers.select(_context()).union(clean.select("row.text"))
     revealing = _revealing_spans(carriers, contexts, docs.count(), policy)
-    masks = F.transform("found", lambda s: _span(s.kind, s, F.format_string("[%s]", F.upper(s.kind))))
+    masks = F.transform(
+        "found", lambda span: _span(span.kind, span, F.format_string("[%s]", F.upper(span.kind)))
+    )
     no_spans = F.array().cast(_SPANS)
     spans = F.concat(masks, F.coalesce("revealing", no_spans))
     marked = carriers.join(revealing, "text_id", "left").select("row", spans.alias("spans"))

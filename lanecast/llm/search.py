@@ -94,7 +94,8 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, step: int) ->
         query, alive = asked[:, index], np.flatnonzero(ids != query_id)
         scores, to_beat = np.zeros(len(alive), columns.dtype), -math.inf
         for block, start in enumerate(range(0, len(query), step), 1):
-            scores += query[start : start + step] @ columns[start : start + step].take(alive, axis=1)
+            dimensions = slice(start, start + step)
+            scores += query[dimensions] @ columns[dimensions].take(alive, axis=1)
             if len(alive) > k:
                 leaders = alive[np.argpartition(scores, -k)[-k:]]
                 to_beat = max(to_beat, min((query @ columns[:, leaders]).min(), _LONG.max))
@@ -103,8 +104,8 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, step: int) ->
                 alive, scores = alive[survives], scores[survives]
         scores = np.clip(scores, _LONG.min, _LONG.max)
         best = np.argsort(-scores, kind="stable")[:k]
-        found.append([np.full(len(best), query_id), ids[alive[best]], scores[best].astype(np.int64)])
-    return pa.table([np.concatenate(parts) for parts in zip(*found)], schema=_HITS)
+        found.append([np.full(len(best), query_id), ids[alive[best]], scores[best]])
+    return pa.table([np.concatenate(parts).astype(np.int64) for parts in zip(*found)], schema=_HITS)
 
 
 def _vertical_layout(*sides: pa.ChunkedArray) -> list[np.ndarray]:
@@ -116,8 +117,8 @@ def _vertical_layout(*sides: pa.ChunkedArray) -> list[np.ndarray]:
     for vectors, length in zip(lists, lengths):
         matrix = np.zeros((width, len(vectors)))
         owners = np.repeat(np.arange(len(vectors)), length)
-        matrix[ranges(np.zeros_like(length), length), owners] = np.floor(vectors.flatten().to_numpy())
-        matrices.append(matrix)
+        matrix[ranges(np.zeros_like(length), length), owners] = vectors.flatten().to_numpy()
+        matrices.append(np.floor(matrix, out=matrix))
     mass = np.prod([np.abs(matrix).mean(axis=1) for matrix in matrices], axis=0)
     return [matrix[np.argsort(-mass, kind="stable")] for matrix in matrices]
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from lanecast.llm.batches import offsets_of, ranges
+from lanecast.llm.batches import ranges
 
 _ROOT = 0
 _LANE = 512
@@ -29,9 +29,9 @@ class Lanes:
     def of(cls, data: bytes, offsets: np.ndarray) -> Lanes:
         sizes = np.diff(offsets)
         lanes = -(-sizes // _LANE)
-        used = np.minimum(np.repeat(sizes, lanes) - ranges(np.zeros_like(lanes), lanes) * _LANE, _LANE)
-        symbols = np.full((offsets_of(lanes)[-1], _LANE), _FILLER, np.uint8)
-        symbols[np.arange(_LANE) < used[:, None]] = np.frombuffer(data, np.uint8)
+        remaining = np.repeat(sizes, lanes) - ranges(np.zeros_like(lanes), lanes) * _LANE
+        symbols = np.full((len(remaining), _LANE), _FILLER, np.uint8)
+        symbols[np.arange(_LANE) < remaining[:, None]] = np.frombuffer(data, np.uint8)
         return cls(symbols.T.copy(), np.repeat(np.arange(len(sizes)), lanes), len(sizes))
 
 
@@ -110,7 +110,9 @@ def _transition_table(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return table.ravel(), columns
 
 
-def _walk(table: np.ndarray, codes: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _walk(
+    table: np.ndarray, codes: np.ndarray, states: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     phrases = np.zeros(len(states), np.int32)
     for step in codes:
         entries = table.take(states + step)

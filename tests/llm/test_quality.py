@@ -85,7 +85,8 @@ def test_the_limit_holds_in_every_stratum_where_good_and_bad_overlap(spark):
         for stratum in range(12)
         for is_good in [True, False] * 500
     ]
-    evidence = spark.createDataFrame(rows, "stratum string, is_good boolean, signals map<string,double>")
+    columns = "stratum string, is_good boolean, signals map<string, double>"
+    evidence = spark.createDataFrame(rows, columns)
     limits = RiskLimits(false_rejection=0.05, rejection_cost=0)
     chosen = certified_cutoffs(evidence, 2, limits).collect()
     risks = [math.exp(-cutoff.cutoff) for row in chosen for cutoff in row.cutoffs]

@@ -82,7 +82,7 @@ def test_terms_are_removed_generalised_or_kept_by_their_disclosure(spark, withou
 
 def test_copies_alone_reveal_nothing_and_all_columns_stay(spark):
     overlapping = "call +1 192.168.10.20 or pay 4111-1111-1111-1111@bank.example now"
-    docs = documents(spark, [*odd_rows(), (20, overlapping), (20, overlapping), (None, overlapping)])
+    docs = documents(spark, [*odd_rows(), *((n, overlapping) for n in (20, 20, None))])
     sanitised = sanitise(docs, DisclosurePolicy(generalise_at=0.5))
     masked = docs.replace(overlapping, "call [PHONE] or pay [EMAIL] now")
     assert sanitised.dtypes == docs.dtypes
