@@ -25,30 +25,19 @@ VECTOR = "features"
 _LARGEST_FLOAT = 3.4e38
 
 # Every level of every tree is a Spark job, and each of its tasks ships a full set of histograms.
-# Tasks therefore grow with the input: about ten thousand rows each at first, two million at most.
-_FEWEST_ROWS_PER_TASK = 10_000
-_MOST_ROWS_PER_TASK = 2_000_000
-_TASKS_BEFORE_GROWING = 8
+# With this many rows, a task spends more time filling those than sending them.
+_ROWS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Training settings.
-
-    Boosting ends before `max_trees` once another tree lowers the loss by less than the fraction
-    `min_gain`, measured on a random `stopping_share` of the training rows. With a share of 0, all
-    trees are grown on all rows. A stop before `min_trees` is put down to chance, and that many are
-    grown regardless.
-    """
+    """Training settings. All `max_trees` trees are grown, each on all training rows."""
 
     learning_rate: float
     max_trees: int
     min_rows_per_leaf: int
     max_depth: int = 5
-    max_bins: int = 128
-    stopping_share: float = 0.1
-    min_gain: float = 1e-4
-    min_trees: int = 10
+    max_bins: int = 255
     seed: int = 42
 
 
@@ -63,43 +52,30 @@ def feature_vector(features: Sequence[str]) -> Column:
 
 
 def fit_trees(
-    estimator: GBTClassifier | GBTRegressor,
-    rows: DataFrame,
-    task: Task,
-    settings: Boosting,
-    weight: Column | float = 1.0,
+    estimator: GBTClassifier | GBTRegressor, rows: DataFrame, task: Task, settings: Boosting
 ) -> Trees:
     """Train on `rows`. The result depends on their content, not on their order or partitioning."""
-    lot = F.xxhash64(F.lit(settings.seed), *task.keys)
     examples = rows.select(
-        lot.alias("lot"),
+        F.xxhash64(F.lit(settings.seed), *task.keys).alias("lot"),
         feature_vector(task.features),
         F.col(task.target).cast("double").alias("label"),
-        F.lit(weight).alias("weight"),
-        (lot / 2.0**64 + 0.5 < settings.stopping_share).alias("decides_stop"),
     )
-    total, stopping = examples.agg(F.count("*"), F.count_if("decides_stop")).first()
+    total = examples.count()
     if total == 0:
         raise ValueError(f"There are no rows to train the {task.name} model on")
 
     estimator.setParams(
-        weightCol="weight",
         stepSize=settings.learning_rate,
         maxIter=settings.max_trees,
         minInstancesPerNode=settings.min_rows_per_leaf,
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
-        validationTol=settings.min_gain,
         seed=settings.seed,
     )
     # MLlib checkpoints its running predictions there, so a lost executor costs only a few trees.
     shared_folder(rows.sparkSession)
-    arranged = examples.repartition(_tasks_for(total), "lot").sortWithinPartitions("lot")
-    early_stop = {estimator.validationIndicatorCol: "decides_stop"}
-    may_stop = 0 < stopping < total and settings.max_trees > settings.min_trees
-    trees = estimator.fit(arranged, early_stop if may_stop else {})
-    if may_stop and trees.getNumTrees < settings.min_trees:
-        trees = estimator.fit(arranged, {estimator.maxIter: settings.min_trees})
+    tasks = training_tasks(total)
+    trees = estimator.fit(examples.repartition(tasks, "lot").sortWithinPartitions("lot"))
     logger.info("Fitted %d trees for the %s model on %d rows", trees.getNumTrees, task.name, total)
     return trees
 
@@ -110,6 +86,6 @@ def features_in_use(trees: Trees, features: Sequence[str]) -> dict[str, str]:
     return {feature: feature for feature, gain in zip(features, gains) if gain > 0}
 
 
-def _tasks_for(rows: int) -> int:
-    small = min(math.ceil(rows / _FEWEST_ROWS_PER_TASK), _TASKS_BEFORE_GROWING)
-    return max(small, math.ceil(rows / _MOST_ROWS_PER_TASK))
+def training_tasks(rows: int) -> int:
+    """Tasks grow in step with the rows, whatever the cluster, so that a model can be reproduced."""
+    return math.ceil(rows / _ROWS_PER_TASK)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -17,7 +16,6 @@ from lanecast.columns import DELIVERY_MODEL, LATE, PROBABILITY
 from lanecast.functions.numeric import at_least
 from lanecast.models.boosting import Boosting, feature_vector, features_in_use, fit_trees
 from lanecast.operators.delivery_features import DELIVERY_FEATURES, OrderEncoder
-from lanecast.operators.evaluation import class_counts
 from lanecast.operators.importance import Task, roc_auc_by_variant
 from lanecast.operators.lines import fill_measures
 from lanecast.operators.orders import roll_up_orders
@@ -73,17 +71,11 @@ class PromiseBaseline:
 
 @dataclass(frozen=True)
 class LateDeliveryClassifier:
-    """Boosted trees, with everything needed to build their features for orders they never saw.
-
-    MLlib starts from even odds and moves slowly where a class is rare. So a late order counts
-    `late_weight` times in training, and the predicted odds are divided by that again (King and
-    Zeng, 2001). This takes about half the trees, and gives probabilities nearer the true rates.
-    """
+    """Boosted trees, with everything needed to build their features for orders they never saw."""
 
     line_medians: Mapping[str, float | None]
     encoder: OrderEncoder
     trees: GBTClassificationModel
-    late_weight: float
 
     @classmethod
     def fit(
@@ -93,15 +85,11 @@ class LateDeliveryClassifier:
         settings: Boosting = DELIVERY_BOOSTING,
     ) -> LateDeliveryClassifier:
         """Learn from the training split of staged orders, whose lines took `line_medians`."""
-        training = training_rows(orders)
-        encoder, late_weight = in_parallel(
-            orders.sparkSession, lambda: OrderEncoder.fit(orders), lambda: _late_weight(training)
-        )
-        weight = F.when(F.col(LATE) == 1, late_weight).otherwise(1.0)
-        examples = encoder.encode(training, LATE)
-        trees = fit_trees(GBTClassifier(), examples, DELIVERY_TASK, settings, weight)
+        encoder = OrderEncoder.fit(orders)
+        examples = encoder.encode(training_rows(orders), LATE)
+        trees = fit_trees(GBTClassifier(), examples, DELIVERY_TASK, settings)
         trees.setRawPredictionCol("").setPredictionCol("")
-        return cls(line_medians, encoder, trees, late_weight)
+        return cls(line_medians, encoder, trees)
 
     @property
     def inputs(self) -> dict[str, str]:
@@ -113,9 +101,8 @@ class LateDeliveryClassifier:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         classified = self.trees.transform(rows.select("*", feature_vector(DELIVERY_FEATURES)))
-        shares = classified.select(*rows.columns, vector_to_array("probability").alias("shares"))
-        punctual, late = F.col("shares")[0], F.col("shares")[1] / self.late_weight
-        return shares.select(*rows.columns, (late / (late + punctual)).alias("prediction"))
+        late = vector_to_array("probability")[1]
+        return classified.select(*rows.columns, late.alias("prediction"))
 
     def score(self, orders: DataFrame) -> DataFrame:
         """The orders, with their own values rather than the filled ones, and the `RISK_COLUMNS`."""
@@ -142,7 +129,6 @@ class LateDeliveryClassifier:
             "features": DELIVERY_FEATURES,
             "line_medians": self.line_medians,
             "feature_medians": self.encoder.medians,
-            "late_weight": self.late_weight,
         }
         path = filesystem.join(version, _DESCRIPTION)
         filesystem.create_text(spark, path, json.dumps(description))
@@ -160,16 +146,12 @@ class LateDeliveryClassifier:
         saved = json.loads(filesystem.read_text(spark, filesystem.join(version, _DESCRIPTION)))
         if tuple(saved["features"]) != DELIVERY_FEATURES:
             raise ValueError(f"The model in {version} was trained on other features")
+        if "late_weight" in saved:
+            raise ValueError(f"The model in {version} was trained with class weights; train anew")
         trees = GBTClassificationModel.load(filesystem.join(version, "trees"))
         dictionary = spark.read.parquet(filesystem.join(version, "codes"))
         encoder = OrderEncoder(dictionary, saved["feature_medians"])
-        return cls(saved["line_medians"], encoder, trees, saved["late_weight"])
-
-
-def _late_weight(orders: DataFrame) -> float:
-    """Halfway to balanced classes. Going all the way would understate the riskiest orders."""
-    late, punctual = orders.agg(*class_counts(LATE)).first()
-    return math.sqrt(punctual / late) if late and punctual else 1.0
+        return cls(saved["line_medians"], encoder, trees)
 
 
 def _newest_version(spark: SparkSession, folder: str) -> str | None:

@@ -4,22 +4,23 @@ from __future__ import annotations
 
 import json
 from dataclasses import replace
+from functools import cache
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import GBTRegressor
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lanecast import definitions
 from lanecast.cli import main
 from lanecast.columns import DELIVERED, LATE, PROBABILITY
-from lanecast.models.boosting import fit_trees
+from lanecast.models.boosting import training_tasks
 from lanecast.models.delivery import DELIVERY_BOOSTING, LateDeliveryClassifier
-from lanecast.models.demand import DEMAND_BOOSTING, DEMAND_TASK
+from lanecast.models.demand import DEMAND_BOOSTING
 from lanecast.operators.lines import open_lines
 from lanecast.operators.splits import training_rows, validation_rows
 from lanecast.plans import fitted
-from lanecast.plans.analysis import Decisions, Training
+from lanecast.plans.analysis import Decisions, Training, fitted_demand
 from lanecast.publishing.products import PRODUCT_NAMES, read_products
 from lanecast.sources import feeds
 from lanecast.sources.marketplace import read_marketplace
@@ -34,6 +35,7 @@ from tests.comparing import (
     settings,
 )
 from tests.made_up import Shop
+from tests.test_streaming import stop_at_second_batch
 
 # For tests of what a job reads and writes, where the quality of the models plays no part.
 FEW_TREES = Training(replace(DELIVERY_BOOSTING, max_trees=3), replace(DEMAND_BOOSTING, max_trees=3))
@@ -63,11 +65,24 @@ def test_the_classifier_ranks_later_orders_well(trained, sample):
         assert found[size] == baseline[size]
 
 
-def test_the_training_weights_do_not_show_in_the_probabilities(trained):
-    means = training_rows(trained.delivery.scored).agg(F.avg(PROBABILITY), F.avg(LATE))
-    predicted, observed = means.first()
-    assert trained.delivery.model.late_weight > 3
-    assert predicted == pytest.approx(observed, abs=0.02)
+def test_both_models_grow_all_their_trees(trained):
+    assert trained.delivery.model.trees.getNumTrees == 220
+    assert trained.demand.model.trees.getNumTrees == 130
+
+
+def test_the_probabilities_are_calibrated_and_reach_the_high_band(trained):
+    def mean_error(orders) -> float:
+        return abs(orders.agg(F.avg(F.col(PROBABILITY) - F.col(LATE))).first()[0])
+
+    scored = trained.delivery.scored
+    assert mean_error(training_rows(scored)) < 0.01
+    # In this sample 8.2% of the earlier orders are late, but only 5.4% of the 1,158 later ones.
+    assert mean_error(validation_rows(scored)) < 0.03
+    assert not validation_rows(scored).where("risk_level = 'High'").isEmpty()
+
+
+def test_training_tasks_grow_with_the_rows():
+    assert [training_tasks(rows) for rows in (1, 410_000, 4_100_000, 41_000_000)] == [1, 9, 82, 820]
 
 
 def test_the_promise_and_the_recent_level_are_the_leading_features(trained):
@@ -96,6 +111,15 @@ def test_the_forecast_of_the_leading_series_stays_near_their_recent_sales(traine
     assert recent / 1.5 < forecast.forecast_units.sum() < recent * 1.5
 
 
+@pytest.fixture(scope="module")
+def fitted_once():
+    """Queries with the same tables and settings share one demand model."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(fitted, "fitted_demand", cache(fitted_demand))
+        yield
+
+
+@pytest.mark.usefixtures("fitted_once")
 def test_the_demand_model_keeps_up_with_the_trailing_mean_on_every_series(spark, sample):
     days = fitted.fitted_demand_holdout(spark, sample).toPandas()
     assert len(days) == 28 * defined_result(sample, "forecast_seed").num_rows
@@ -104,6 +128,16 @@ def test_the_demand_model_keeps_up_with_the_trailing_mean_on_every_series(spark,
     assert np.linalg.norm(days.absolute_error) <= 1.15 * naive_error
 
 
+@pytest.mark.usefixtures("fitted_once")
+def test_the_forecast_of_all_series_follows_their_recent_sales(spark, sample):
+    forecast = fitted.fitted_all_series_forecast(spark, sample).toPandas()
+    totals = forecast.groupby("series_id").forecast_units.sum()
+    panel = defined_result(sample, "demand_panel").to_pandas().sort_values("date")
+    recent = panel.groupby("series_id").tail(28).groupby("series_id").units_sold.sum()
+    assert list(totals.index) == list(recent.index) and totals.corr(recent) >= 0.7
+    assert recent.sum() / 1.5 < totals.sum() < recent.sum() * 1.5
+
+
 @pytest.fixture(scope="module")
 def weekly(tmp_path_factory) -> str:
     """Forty weeks in which each of two states buys exactly its `WEEKS` units."""
@@ -147,10 +181,42 @@ def test_83_days_are_too_few_for_the_fitted_backtest(spark, tmp_path):
         fitted.fitted_forecast_backtest(spark, Shop().sale("o1").sale("o2", 82).write(tmp_path))
 
 
-def test_a_stop_after_the_first_trees_is_overruled(trained):
-    impatient = replace(DEMAND_BOOSTING, min_gain=0.9, min_trees=3)
-    trees = fit_trees(GBTRegressor(), trained.demand.held_out, DEMAND_TASK, impatient)
-    assert trees.getNumTrees == 3
+def test_the_classifier_report_has_eight_figures_in_range(spark, awkward):
+    found = lookup(fitted.fitted_classifier_report(spark, awkward, FEW_TREES), "metric", "value")
+    report = defined_result(awkward, "classifier_report").to_pylist()
+    baseline = {row["metric"]: row["value"] for row in report}
+    assert found.keys() == baseline.keys()
+    for size in ("Training Rows", "Validation Rows", "Late Delivery Rate"):
+        assert found.pop(size) == baseline[size]
+    assert all(0 <= value <= 1 for value in found.values())
+    assert found["F1 Threshold"] in [hundredths / 100 for hundredths in range(5, 56)]
+
+
+def test_the_fitted_importances_are_ordered_and_scaled(spark, awkward):
+    importances = fitted.fitted_feature_importance(spark, awkward, FEW_TREES)
+    found = importances.orderBy("position").collect()
+    assert [row.position for row in found] == list(range(1, 38))
+    assert [row.model for row in found] == ["Demand Forecast"] * 18 + ["Late Delivery Risk"] * 19
+    assert found == sorted(found, key=lambda row: (row.model, -row.importance, row.feature))
+    largest = max(0.001, *(abs(row.importance) for row in found))
+    bars = [max(2, 100 * abs(row.importance) / largest) for row in found]
+    assert [row.relative_pct for row in found] == pytest.approx(bars)
+
+
+def test_the_exposure_job_publishes_lanes_whose_figures_agree(spark, awkward, tmp_path):
+    lanes = fitted.inventory_exposure_job(spark, awkward, str(tmp_path), FEW_TREES).toPandas()
+    lanes = lanes.sort_values("position")
+    written = published_rows(tmp_path, "inventory_exposure_recommendations")
+    assert [row["series_id"] for row in written] == list(lanes.series_id)
+    assert set(lanes.series_id) == set(defined_result(awkward, "top_series").to_pandas().series_id)
+    assert lanes.inventory_exposure_score.is_monotonic_decreasing
+    assert lanes.groupby("state_id").avg_delivery_risk_score.nunique().max() == 1
+
+    change = lanes.forecast_units_28d / np.maximum(28 * lanes.avg_recent_units, 1) - 1
+    share = 0.07 + 0.08 * lanes.volatility_index.clip(0, 2) + 0.22 * change.clip(0, 1.5) / 1.5
+    share += 0.0024 * lanes.avg_delivery_risk_score
+    assert np.allclose(lanes.demand_change_pct, change)
+    assert np.allclose(lanes.revenue_at_risk, lanes.forecast_revenue_28d * share, atol=0.006)
 
 
 def test_a_save_that_was_stopped_leaves_the_earlier_model_in_use(spark, trained, tmp_path):
@@ -209,8 +275,12 @@ def test_every_open_order_is_scored_even_with_values_the_model_never_saw(
     assert_same_rows(in_range.select(expected.column_names), expected)
 
 
-def test_the_stream_scores_approvals_like_the_saved_model(spark, trained, sample, job_with_model):
+def test_a_resumed_stream_scores_like_the_saved_model(spark, trained, sample, job_with_model):
     versions = list((job_with_model / "model").iterdir())
+    with pytest.MonkeyPatch.context() as patch:
+        stop_at_second_batch(patch, after_commit=True)
+        with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+            stream_order_scoring(spark, sample, str(job_with_model))
     streamed = stream_order_scoring(spark, sample, str(job_with_model))
 
     updates = feeds.typed_updates(feeds.read_update_text(spark, sample)).distinct()
