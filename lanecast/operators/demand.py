@@ -6,10 +6,12 @@ bounded by the calendar, however much of the marketplace one category or state h
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lanecast.columns import CATEGORY, SERIES
@@ -20,6 +22,8 @@ LEADING_SERIES = 72
 LOOKBACK_DAYS = 180
 CATEGORY_HISTORY_ROWS = 1_095
 
+_PANEL_ROWS_PER_TASK = 2_000_000
+
 DEMAND_INPUTS = (
     "purchase_date",
     CATEGORY,
@@ -32,8 +36,10 @@ DAILY_KEY = ("series_id", "date", "category", "state_id")
 DAILY_AMOUNTS = ("units_sold", "revenue", "freight_value")
 
 
-def tally_demand(lines: DataFrame, *also_by: str) -> DataFrame:
-    """Units, money and line count per series and day. Tallies of separate lines add up."""
+def tally_by_day(
+    lines: DataFrame, money: Sequence[Column], also_by: Sequence[Column | str] = ()
+) -> DataFrame:
+    """Units, line count and the aggregates `money` per series and day."""
     by_day = lines.groupBy(
         F.col("purchase_date").alias("date"),
         F.col(CATEGORY).alias("category"),
@@ -41,10 +47,7 @@ def tally_demand(lines: DataFrame, *also_by: str) -> DataFrame:
         *also_by,
     )
     tallies = by_day.agg(
-        F.count("order_item_id").alias("units_sold"),
-        F.sum("price").alias("revenue"),
-        F.sum("freight_value").alias("freight_value"),
-        F.count("*").alias("line_count"),
+        F.count("order_item_id").alias("units_sold"), F.count("*").alias("line_count"), *money
     )
     series_id = F.concat("category", F.lit("::"), "state_id")
     return tallies.select(series_id.alias("series_id"), "*")
@@ -58,7 +61,8 @@ def with_mean_price(tallies: DataFrame) -> DataFrame:
 
 def sum_daily_demand(lines: DataFrame) -> DataFrame:
     """One row per series and day with lines. A line without an item number is not a unit."""
-    return with_mean_price(tally_demand(lines))
+    money = F.sum("price").alias("revenue"), F.sum("freight_value").alias("freight_value")
+    return with_mean_price(tally_by_day(lines, money))
 
 
 def sum_seller_demand(lines: DataFrame) -> DataFrame:
@@ -97,14 +101,16 @@ class Panel:
     daily: DataFrame
     first_day: date
     days: int
+    series_estimate: int = 0
 
     @classmethod
-    def spanning(cls, daily: DataFrame) -> Panel:
+    def spanning(cls, daily: DataFrame, key: str = "series_id") -> Panel:
         """The panel from the earliest to the latest date of the staged `daily` rows."""
-        first, last = daily.agg(F.min("date"), F.max("date")).first()
+        extent = F.min("date"), F.max("date"), F.approx_count_distinct(key)
+        first, last, series = daily.agg(*extent).first()
         if first is None:
             return cls(daily, date(1970, 1, 1), 0)
-        return cls(daily, first, (last - first).days + 1)
+        return cls(daily, first, (last - first).days + 1, series)
 
     @property
     def last_day(self) -> date:
@@ -121,7 +127,7 @@ class Panel:
     def without_last(self, days: int) -> Panel:
         """The panel as it was known `days` days before its end."""
         known = self.daily.where(F.col("date") < self.start_of_last(days))
-        return Panel(known, self.first_day, max(self.days - days, 0))
+        return replace(self, daily=known, days=max(self.days - days, 0))
 
     def spans(self) -> DataFrame:
         """The days with sales, each with the range `span_start` to `span_end` that takes its price.
@@ -134,7 +140,8 @@ class Panel:
         start = F.when(is_first, self.first_day).otherwise(F.col("date"))
         end = F.coalesce(F.date_sub(F.lead("date").over(by_date), 1), F.lit(self.last_day))
         # A fixed partition count keeps the sparse rows spread out for the many they will become.
-        tasks = self.daily.sparkSession.sparkContext.defaultParallelism
+        cores = self.daily.sparkSession.sparkContext.defaultParallelism
+        tasks = max(math.ceil(self.series_estimate * self.days / _PANEL_ROWS_PER_TASK), cores)
         spread = self.daily.repartition(tasks, "series_id")
         return spread.withColumns({"span_start": start, "span_end": end})
 
@@ -159,7 +166,12 @@ class Panel:
         )
 
 
-def latest_category_totals(history: DataFrame, rows: int = CATEGORY_HISTORY_ROWS) -> DataFrame:
-    """The last `rows` totals by date and category. The limit counts rows, not days."""
+def latest_category_totals(
+    panel: Panel, since: date, rows: int = CATEGORY_HISTORY_ROWS
+) -> DataFrame:
+    """The last `rows` totals by date and category. Only the days that they reach are filled in."""
+    categories = panel.daily.select("category").distinct().count()
+    days = math.ceil(rows / max(categories, 1))
+    history = panel.rows(since=max(since, panel.start_of_last(days)))
     totals = history.groupBy("date", "category").agg(F.sum("units_sold").alias("units_sold"))
     return totals.orderBy(*sort_keys(["-date", "-category"])).limit(rows)

@@ -78,9 +78,9 @@ def score_seller_places(sellers: DataFrame) -> DataFrame:
     )
 
 
-def tally_states(orders: DataFrame, *also_by: str) -> DataFrame:
-    """Orders, late orders and revenue per customer state. Tallies of separate orders add up."""
-    return orders.groupBy("customer_state", *also_by).agg(
+def tally_states(orders: DataFrame) -> DataFrame:
+    """Orders, late orders and revenue per customer state."""
+    return orders.groupBy("customer_state").agg(
         F.count("*").alias("orders"),
         F.sum(LATE).alias("late_orders"),
         F.sum("total_price").alias("revenue"),

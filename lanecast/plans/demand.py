@@ -85,7 +85,7 @@ def category_history(spark: SparkSession, folder: str) -> DataFrame:
     The limit counts rows, not days.
     """
     panel = _panel(spark, folder)
-    return demand.latest_category_totals(panel.rows(since=panel.day_after_first(WARM_UP_DAYS)))
+    return demand.latest_category_totals(panel, since=panel.day_after_first(WARM_UP_DAYS))
 
 
 def forecast_seed(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +112,7 @@ def seller_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """
     lines = delivered_lines(read_delivered(spark, folder))
     daily = stage(demand.sum_seller_demand(lines), "seller-demand")
-    last_day = Panel.spanning(daily).last_day
+    last_day = Panel.spanning(daily, "seller_id").last_day
     seeds = series.trailing_units(daily, ["seller_id"], last_day, WARM_UP_DAYS)
     days = forecast_days(TrailingAverageBaseline().forecast(seeds), "seller_id")
     return days.select("seller_id", "date", rounded(F.col("prediction"), 2).alias("forecast_units"))

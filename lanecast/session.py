@@ -57,12 +57,13 @@ def build_session(
 def prepare_for_joins(spark: SparkSession, input_bytes: int) -> None:
     """Have hot keys split, and make shuffles wide enough for an input of this size.
 
-    A width that is already set is only ever raised. Adaptive execution merges the partitions of
-    small shuffles again.
+    Only the width from which adaptive execution starts follows the input, and it is only ever
+    raised. The plain width, which a stream keeps for life as its number of state stores, follows
+    the cores.
     """
     needed = min(math.ceil(input_bytes / _INPUT_BYTES_PER_PARTITION), _WIDEST_SHUFFLE)
-    width = max(needed, spark.sparkContext.defaultParallelism)
-    for name, value in {**JOIN_SETTINGS, SHUFFLE_WIDTH: width}.items():
+    cores = spark.sparkContext.defaultParallelism
+    for name, value in {**JOIN_SETTINGS, SHUFFLE_WIDTH: cores}.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     if needed > int(spark.conf.get(INITIAL_SHUFFLE_WIDTH, None) or spark.conf.get(SHUFFLE_WIDTH)):

@@ -30,11 +30,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in storage.listStatus(location))
 
 
-def mean_file_bytes(spark: SparkSession, path: str) -> float:
-    """The size of a file, or the mean size of the files in a folder."""
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
     storage, location = _resolve(spark, path)
-    summary = storage.getContentSummary(location)
-    return summary.getLength() / max(summary.getFileCount(), 1)
+    return storage.getContentSummary(location).getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -16,15 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lanecast.columns import CATEGORY, LATE
-from lanecast.functions.times import month_label
 from lanecast.models.delivery import LateDeliveryClassifier
 from lanecast.operators import lines
-from lanecast.operators.changes import current_statuses
+from lanecast.operators.changes import current_statuses, latest_statuses
 from lanecast.sources import filesystem
 from lanecast.sources.feeds import Feed, land
 from lanecast.sources.marketplace import Marketplace
 from lanecast.sources.store import TableFiles, TableStore
-from lanecast.streaming.lookups import around_items, around_orders
+from lanecast.streaming.lookups import Lookups
 from lanecast.streaming.order_book import OrderBook
 from lanecast.streaming.totals import DAILY_DEMAND, STATE_LATE_RATES, CorrectedTotals, Totals
 from lanecast.workspace import in_parallel, staged_briefly
@@ -101,7 +100,7 @@ class _ItemJob(StreamJob):
 
     def __init__(self, market: Marketplace, folder: str):
         super().__init__(market.spark, folder)
-        self.market = market
+        self.lookups = Lookups(market)
 
     def read_stream(self, feed: Feed) -> DataFrame:
         return feed.items(self.spark)
@@ -111,7 +110,7 @@ class OrderLineStream(_ItemJob):
     """Appends delivered lines to one table, and all others with their reason to a second."""
 
     def write_batch(self, batch: DataFrame) -> dict[str, TableFiles]:
-        with around_items(self.market, batch) as market:
+        with self.lookups.around_items(batch) as market:
             screened = lines.screen_lines(market).select(*STREAMED_LINE_COLUMNS, "reason")
             with staged_briefly(self.spark, screened, "screened-lines") as staged:
                 return self._write_both(staged)
@@ -121,7 +120,7 @@ class OrderLineStream(_ItemJob):
             "lines": screened.where(F.col("reason").isNull()).drop("reason"),
             "rejected": lines.rejections(screened),
         }
-        writes = (partial(self.store.write, name, rows) for name, rows in tables.items())
+        writes = (partial(self.store.append, name, rows) for name, rows in tables.items())
         return dict(zip(tables, in_parallel(self.spark, *writes)))
 
     def result(self) -> DataFrame:
@@ -135,7 +134,7 @@ class DailyDemandStream(_ItemJob):
     """Adds each item to the totals of its order's purchase day, however old that is."""
 
     def write_batch(self, batch: DataFrame) -> dict[str, TableFiles]:
-        with around_items(self.market, batch) as market:
+        with self.lookups.around_items(batch) as market:
             tallies = DAILY_DEMAND.tally(lines.delivered_lines(market))
             return {DAILY_DEMAND.table: DAILY_DEMAND.add(self.store, tallies)}
 
@@ -144,7 +143,7 @@ class DailyDemandStream(_ItemJob):
 
 
 class OrderStatusStream(StreamJob):
-    """Keeps each updated order's current status in Spark's state, and mirrors it to a table."""
+    """Keeps each updated order's current status in Spark's state, and appends what changes."""
 
     output_mode = "update"
 
@@ -152,12 +151,10 @@ class OrderStatusStream(StreamJob):
         return current_statuses(feed.updates(self.spark))
 
     def write_batch(self, batch: DataFrame) -> dict[str, TableFiles]:
-        month = month_label(F.col("changed_at"))
-        with staged_briefly(self.spark, batch, "statuses") as changed:
-            return {"statuses": self.store.upsert("statuses", changed, "order_id", month)}
+        return {"statuses": self.store.append("statuses", batch, latest_statuses)}
 
     def result(self) -> DataFrame:
-        return self.store.read("statuses")
+        return latest_statuses(self.store.read("statuses"))
 
 
 class OrderBookStream(StreamJob):
@@ -213,7 +210,7 @@ class ApprovalScoringStream(StreamJob):
 
     def __init__(self, market: Marketplace, folder: str, model: LateDeliveryClassifier):
         super().__init__(market.spark, folder)
-        self.market = market
+        self.lookups = Lookups(market)
         self.model = model
 
     def read_stream(self, feed: Feed) -> DataFrame:
@@ -221,10 +218,10 @@ class ApprovalScoringStream(StreamJob):
         return approvals.dropDuplicates(["update_id"])
 
     def write_batch(self, batch: DataFrame) -> dict[str, TableFiles]:
-        with around_orders(self.market, batch) as market:
+        with self.lookups.around_orders(batch) as market:
             approved = lines.open_lines(market, ["update_id"])
             scores = self.model.score_open(approved, keys=["update_id", "order_id"])
-            return {"scores": self.store.write("scores", scores)}
+            return {"scores": self.store.append("scores", scores)}
 
     def result(self) -> DataFrame:
         return self.store.read("scores")

@@ -1,61 +1,111 @@
-"""Joining a small batch to the large static tables without shuffling them.
+"""Joining a small batch to the large static tables without reading or shuffling all of them.
 
-Spark does not know beforehand that the result of a join is small, so a chain of joins that starts
-from a small batch would still have every later table shuffled. Instead, each table is first cut
-down by the keys of something staged, whose size Spark knows. A table is then only scanned.
+When a job first needs a static table, it parses it once and stores it in buckets of the key by
+which batches ask for it. A batch then reads only the buckets of its own keys. Spark does not know
+beforehand that the result of a join is small, so each table is also cut down by the keys of
+something staged, whose size it does know.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lanecast.operators.changes import rows_matching
 from lanecast.sources.marketplace import Marketplace
-from lanecast.workspace import estimated_bytes, staged_briefly
+from lanecast.sources.store import partitions_of
+from lanecast.workspace import estimated_bytes, in_parallel, stage, staged_briefly
 
-# Cutting down takes extra steps. They pay for a table of this size, and this many times the batch.
-_LARGE_TABLE_BYTES = 16 * 2**20
+_KEYS = {
+    "orders": "order_id",
+    "items": "order_id",
+    "customers": "customer_id",
+    "sellers": "seller_id",
+    "products": "product_id",
+}
+# Each dimension, and the table that refers to it.
+_DIMENSIONS = {"customers": "orders", "sellers": "items", "products": "items"}
+
+_BUCKET = "bucket"
+_BUCKET_BYTES = 16 * 2**20
+_MOST_BUCKETS = 10_000
+# Cutting down takes extra steps. They pay for a table that is this many times the batch.
 _TIMES_THE_BATCH = 4
 
 
-@contextmanager
-def around_items(market: Marketplace, items: DataFrame) -> Iterator[Marketplace]:
-    """The marketplace with a batch as its `items`."""
-    market = replace(market, items=items)
-    with ExitStack() as staged:
-        if _dwarfs(market.orders, items):
-            needed = rows_matching(market.orders, items, "order_id")
-            orders = staged.enter_context(staged_briefly(market.spark, needed, "batch-orders"))
-            market = _with_matching_dimensions(replace(market, orders=orders))
-        yield market
+class Lookups:
+    """The static tables of one run of a job."""
 
+    def __init__(self, market: Marketplace):
+        self._market = market
+        self._tables: dict[str, _Bucketed] = {}
 
-@contextmanager
-def around_orders(market: Marketplace, orders: DataFrame) -> Iterator[Marketplace]:
-    """The marketplace with a batch as its `orders`. The batch is computed once."""
-    with ExitStack() as staged:
-        orders = staged.enter_context(staged_briefly(market.spark, orders, "batch-orders"))
-        market = replace(market, orders=orders)
-        if _dwarfs(market.items, orders):
-            needed = rows_matching(market.items, orders, "order_id")
-            items = staged.enter_context(staged_briefly(market.spark, needed, "batch-items"))
-            market = _with_matching_dimensions(replace(market, items=items))
-        yield market
+    @contextmanager
+    def around_items(self, items: DataFrame) -> Iterator[Marketplace]:
+        """The marketplace with a batch as its `items`."""
+        with ExitStack() as staged:
+            yield self._around(staged, "items", items, "orders")
 
+    @contextmanager
+    def around_orders(self, orders: DataFrame) -> Iterator[Marketplace]:
+        """The marketplace with a batch as its `orders`. The batch is computed once."""
+        with ExitStack() as staged:
+            batch = staged.enter_context(staged_briefly(self._market.spark, orders, "batch-orders"))
+            yield self._around(staged, "orders", batch, "items")
 
-def _dwarfs(table: DataFrame, batch: DataFrame) -> bool:
-    limit = max(_LARGE_TABLE_BYTES, _TIMES_THE_BATCH * estimated_bytes(batch))
-    return estimated_bytes(table) > limit
+    def orders_near(self, batch: DataFrame) -> DataFrame:
+        """The exported orders in the buckets of a staged batch's order ids."""
+        return self._prepared("orders")["orders"].near(batch)
+
+    def _around(self, staged: ExitStack, name: str, batch: DataFrame, partner: str) -> Marketplace:
+        static = self._prepared(partner, *_DIMENSIONS)
+        tables = {other: table.rows.drop(_BUCKET) for other, table in static.items()}
+        tables[name] = batch
+        if _dwarfs(tables[partner], batch):
+            needed = staged_briefly(self._market.spark, static[partner].matching(batch), partner)
+            tables[partner] = staged.enter_context(needed)
+            for dimension, referrer in _DIMENSIONS.items():
+                tables[dimension] = static[dimension].matching(tables[referrer])
+        return replace(self._market, **tables)
+
+    def _prepared(self, *names: str) -> dict[str, _Bucketed]:
+        missing = [name for name in names if name not in self._tables]
+        steps = (partial(_Bucketed.of, getattr(self._market, n), _KEYS[n]) for n in missing)
+        self._tables.update(zip(missing, in_parallel(self._market.spark, *steps)))
+        return {name: self._tables[name] for name in names}
+
+
+@dataclass(frozen=True)
+class _Bucketed:
+    rows: DataFrame
+    key: str
+    buckets: int
 
+    @classmethod
+    def of(cls, table: DataFrame, key: str) -> _Bucketed:
+        buckets = min(max(math.ceil(estimated_bytes(table) / _BUCKET_BYTES), 1), _MOST_BUCKETS)
+        rows = table.withColumn(_BUCKET, _bucket(key, buckets))
+        # Rebalancing gives a small bucket one file, and spreads a hot one over many tasks.
+        arranged = rows.hint("rebalance", _BUCKET) if buckets > 1 else rows
+        return cls(stage(arranged, f"by-{key}", partition_by=_BUCKET), key, buckets)
 
-def _with_matching_dimensions(market: Marketplace) -> Marketplace:
-    return replace(
-        market,
-        customers=rows_matching(market.customers, market.orders, "customer_id"),
-        sellers=rows_matching(market.sellers, market.items, "seller_id"),
-        products=rows_matching(market.products, market.items, "product_id"),
-    )
+    def near(self, batch: DataFrame) -> DataFrame:
+        asked = partitions_of(batch, _bucket(self.key, self.buckets)) if self.buckets > 1 else [0]
+        return self.rows.where(F.col(_BUCKET).isin(asked)).drop(_BUCKET)
+
+    def matching(self, batch: DataFrame) -> DataFrame:
+        return rows_matching(self.near(batch), batch, self.key)
+
+
+def _bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), buckets).cast("int")
+
+
+def _dwarfs(table: DataFrame, batch: DataFrame) -> bool:
+    return estimated_bytes(table) > max(_BUCKET_BYTES, _TIMES_THE_BATCH * estimated_bytes(batch))

@@ -1,36 +1,37 @@
-"""A stored order table that always holds the current version of every order."""
+"""A stored order table that always gives the current version of every order."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from lanecast.columns import PURCHASED
-from lanecast.functions.times import month_label
-from lanecast.operators.changes import superseding, unversioned
+from lanecast.operators.changes import newest_versions, unversioned
 from lanecast.sources.store import TableFiles, TableStore
-from lanecast.workspace import staged_briefly
 
 ORDERS_TABLE = "orders"
+VERSIONS_TABLE = "order_versions"
 
 
 class OrderBook:
     """Merges updates into the orders, in any order and any number of times.
 
-    An update replaces all rows of its order, but only if it is newer than what is stored. The
-    table is kept by purchase month, and a merge rewrites only the months that it touches.
+    An order's newest update replaces all its exported rows. A merge appends the newest version of
+    each order in the batch and looks at nothing stored, so it costs what the batch holds. Reading
+    picks the winners.
     """
 
     def __init__(self, store: TableStore, exported_orders: DataFrame):
         """Open the book in `store`; a new one starts from the typed `exported_orders`."""
         self.store = store
         if ORDERS_TABLE not in store:
-            first = store.write(ORDERS_TABLE, unversioned(exported_orders), _purchase_month())
-            store.commit({ORDERS_TABLE: first})
+            store.commit({ORDERS_TABLE: store.write(ORDERS_TABLE, unversioned(exported_orders))})
 
     def orders(self) -> DataFrame:
         """The typed orders; `update_id` and `changed_at` are null where none has been updated."""
-        return self.store.read(ORDERS_TABLE)
+        exported = self.store.read(ORDERS_TABLE)
+        if VERSIONS_TABLE not in self.store:
+            return exported
+        newest = newest_versions(self.store.read(VERSIONS_TABLE))
+        return exported.join(newest, "order_id", "left_anti").unionByName(newest)
 
     def merge(self, updates: DataFrame) -> None:
         """Merge a batch of typed updates. A stop at any point leaves the book as it was."""
@@ -38,11 +39,5 @@ class OrderBook:
 
     def write(self, updates: DataFrame) -> dict[str, TableFiles]:
         """Write what a batch of typed updates changes, for the caller to commit."""
-        newer = superseding(updates, self.orders())
-        with staged_briefly(self.store.spark, newer, "new-versions") as new:
-            merged = self.store.upsert(ORDERS_TABLE, new, "order_id", _purchase_month())
-        return {ORDERS_TABLE: merged}
-
-
-def _purchase_month() -> Column:
-    return month_label(F.col(PURCHASED))
+        winners = newest_versions(updates)
+        return {VERSIONS_TABLE: self.store.append(VERSIONS_TABLE, winners, newest_versions)}

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lanecast.plans.analysis import Training, saved_classifier
+from lanecast.plans.staging import read_delivered
 from lanecast.session import prepare_for_joins
 from lanecast.sources import feeds, filesystem
 from lanecast.sources.marketplace import ORDERS, read_marketplace
@@ -48,7 +49,7 @@ def refresh_daily_demand(
     Only the months in which some did are rewritten.
     """
     store = TableStore(spark, result_folder(spark, work_dir, "daily-demand"))
-    totals = CorrectedTotals(store, read_marketplace(spark, folder), DAILY_DEMAND)
+    totals = CorrectedTotals(store, read_delivered(spark, folder), DAILY_DEMAND)
     for delivery in feeds.update_deliveries(spark, folder):
         totals.apply(feeds.typed_updates(delivery))
     return totals.read()
@@ -70,7 +71,7 @@ def stream_daily_demand(spark: SparkSession, folder: str, work_dir: str | None =
     A forecast can start from this table without reading the whole history of items again.
     """
     home = result_folder(spark, work_dir, "daily-demand-stream")
-    job = DailyDemandStream(read_marketplace(spark, folder), home)
+    job = DailyDemandStream(read_delivered(spark, folder), home)
     return job.replay(feeds.item_deliveries(spark, folder))
 
 
@@ -92,7 +93,7 @@ def stream_state_late_rates(
     Only an order's current version counts, so a cancellation takes its earlier part out again.
     """
     home = result_folder(spark, work_dir, "late-rate-stream")
-    job = StateLateRateStream(read_marketplace(spark, folder), home)
+    job = StateLateRateStream(read_delivered(spark, folder), home)
     return job.replay(feeds.update_deliveries(spark, folder))
 
 

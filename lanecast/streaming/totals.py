@@ -1,4 +1,7 @@
-"""Stored totals that are corrected by what a batch adds and withdraws, instead of being rebuilt."""
+"""Stored totals that are corrected by what a batch adds and withdraws, instead of being rebuilt.
+
+Money is stored as exact integers, so a withdrawal undoes its amount fully, however large that was.
+"""
 
 from __future__ import annotations
 
@@ -8,16 +11,24 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanecast.columns import LATE
+from lanecast.functions import exact
 from lanecast.functions.times import month_label
-from lanecast.operators.changes import add_up, replaced_versions, superseding, unversioned
-from lanecast.operators.demand import DAILY_KEY, tally_demand, with_mean_price
+from lanecast.operators.changes import (
+    add_up,
+    newest_versions,
+    replaced_versions,
+    superseding,
+    unversioned,
+)
+from lanecast.operators.demand import DAILY_KEY, tally_by_day, with_mean_price
 from lanecast.operators.lines import DELIVERED_STATUS, delivered_lines
 from lanecast.operators.orders import roll_up_orders
 from lanecast.operators.reshaping import stacked
-from lanecast.operators.scorecards import STATE_TALLY_INPUTS, late_rates, tally_states
+from lanecast.operators.scorecards import late_rates
 from lanecast.sources.marketplace import Marketplace
 from lanecast.sources.store import WHOLE_TABLE, TableFiles, TableStore, partitions_of
-from lanecast.streaming.lookups import around_orders
+from lanecast.streaming.lookups import Lookups
 from lanecast.workspace import in_parallel, staged_briefly
 
 APPLIED_TABLE = "applied_updates"
@@ -27,14 +38,13 @@ APPLIED_TABLE = "applied_updates"
 class Totals:
     """A table of sums over delivered lines.
 
-    `tally` takes lines and any extra grouping columns. A row whose `counter` falls to 0 is removed.
-    `report` derives means and rates. With a `date_column`, the table is stored by month.
+    `tally` takes lines and any extra grouping columns, and gives whole numbers by `keys`.
+    `report` derives amounts, means and rates. With a `date_column`, the table is stored by month.
     """
 
     table: str
     tally: Callable[..., DataFrame]
     keys: Sequence[str]
-    counter: str
     report: Callable[[DataFrame], DataFrame]
     date_column: str | None = None
 
@@ -60,7 +70,7 @@ class Totals:
     ) -> TableFiles:
         if self.table in store:
             tallies = stacked([store.read(self.table, touched), tallies])
-        totals = add_up(tallies, self.keys, self.counter)
+        totals = add_up(tallies, self.keys)
         return store.write(self.table, totals, partition, replacing=touched)
 
 
@@ -75,7 +85,7 @@ class CorrectedTotals:
     def __init__(self, store: TableStore, market: Marketplace, totals: Totals):
         """Open the totals in `store`; new ones start from the exported orders of `market`."""
         self.store = store
-        self._market = market
+        self._lookups = Lookups(market)
         self._totals = totals
         if APPLIED_TABLE not in store:
             none_yet = store.write(APPLIED_TABLE, unversioned(market.orders).limit(0))
@@ -97,37 +107,76 @@ class CorrectedTotals:
         with staged_briefly(self.store.spark, superseding(updates, applied), "new-versions") as new:
             if new.isEmpty():
                 return {}
+            old = replaced_versions(new, applied, self._lookups.orders_near(new))
             log, totals = in_parallel(
                 self.store.spark,
-                lambda: self.store.write(APPLIED_TABLE, new),
-                lambda: self._corrected(replaced_versions(new, applied, self._market.orders), new),
+                lambda: self.store.append(APPLIED_TABLE, new, newest_versions),
+                lambda: self._corrected(old, new),
             )
         return {APPLIED_TABLE: log, self._totals.table: totals}
 
     def _corrected(self, old: DataFrame, new: DataFrame) -> TableFiles:
         versions = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
         delivered = versions.where(F.col("order_status") == DELIVERED_STATUS)
-        with around_orders(self._market, delivered) as market:
+        with self._lookups.around_orders(delivered) as market:
             tallies = self._totals.tally(delivered_lines(market, ["sign"]), "sign")
             return self._totals.add(self.store, tallies)
 
 
-def _tally_lines_by_state(lines: DataFrame, *also_by: str) -> DataFrame:
-    return tally_states(roll_up_orders(lines, STATE_TALLY_INPUTS, ["order_id", *also_by]), *also_by)
+def _band(column: str) -> Column:
+    return exact.band(F.col(column)).alias(f"{column}_band")
+
+
+def _units(column: str) -> Column:
+    return F.sum(exact.units(F.col(column))).alias(f"{column}_units")
+
+
+def _amount(column: str) -> Column:
+    return F.sum(exact.amount_of(F.col(f"{column}_units"), F.col(f"{column}_band")))
+
+
+def _sums(*columns: str) -> list[Column]:
+    return [F.sum(column).alias(column) for column in columns]
+
+
+def _tally_demand(lines: DataFrame, *also_by: str) -> DataFrame:
+    money = ("price", "freight_value")
+    return tally_by_day(lines, list(map(_units, money)), [*map(_band, money), *also_by])
+
+
+def _report_demand(tallies: DataFrame) -> DataFrame:
+    money = _amount("price").alias("revenue"), _amount("freight_value").alias("freight_value")
+    days = tallies.groupBy(*DAILY_KEY).agg(*_sums("units_sold", "line_count"), *money)
+    return with_mean_price(days)
+
+
+def _tally_states(lines: DataFrame, *also_by: str) -> DataFrame:
+    """An order's revenue counts for the one state that its rollup names."""
+    keys = ["order_id", *also_by]
+    orders = roll_up_orders(lines, ["customer_state", LATE], keys)
+    prices = lines.groupBy(*keys, _band("price")).agg(_units("price"))
+    revenue = prices.join(orders, keys).groupBy("customer_state", "price_band", *also_by)
+    counts = orders.groupBy("customer_state", *also_by).agg(
+        F.count("*").alias("orders"), F.sum(LATE).alias("late_orders")
+    )
+    return stacked([counts, revenue.agg(*_sums("price_units"))])
+
+
+def _report_states(tallies: DataFrame) -> DataFrame:
+    figures = *_sums("orders", "late_orders"), _amount("price").alias("revenue")
+    return late_rates(tallies.groupBy("customer_state").agg(*figures))
 
 
 DAILY_DEMAND = Totals(
     table="daily_demand",
-    tally=tally_demand,
-    keys=DAILY_KEY,
-    counter="line_count",
-    report=with_mean_price,
+    tally=_tally_demand,
+    keys=[*DAILY_KEY, "price_band", "freight_value_band"],
+    report=_report_demand,
     date_column="date",
 )
 STATE_LATE_RATES = Totals(
     table="states",
-    tally=_tally_lines_by_state,
-    keys=["customer_state"],
-    counter="orders",
-    report=late_rates,
+    tally=_tally_states,
+    keys=["customer_state", "price_band"],
+    report=_report_states,
 )

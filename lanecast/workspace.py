@@ -49,16 +49,16 @@ def result_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     return str(chosen) if chosen else OwnFolder(spark, shared_folder(spark), label).path
 
 
-def stage(rows: DataFrame, label: str, **options: str) -> DataFrame:
+def stage(rows: DataFrame, label: str, **layout: str) -> DataFrame:
     """Compute `rows` now, as a table that lasts until the `staging_scope` or application ends.
 
-    `options` go to the Parquet writer.
+    `layout` may name a last column to `partition_by`, and options of the Parquet writer.
     """
     spark = rows.sparkSession
     if scope := _scope.get():
-        return scope.enter_context(staged_briefly(spark, rows, label, **options))
+        return scope.enter_context(staged_briefly(spark, rows, label, **layout))
     folder = OwnFolder(spark, shared_folder(spark), label)
-    staged = _write_and_reopen(spark, rows, folder.path, options)
+    staged = _write_and_reopen(spark, rows, folder.path, **layout)
     folder.remove_at_exit()
     return staged
 
@@ -86,7 +86,7 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
 
 @contextmanager
 def staged_briefly(
-    spark: SparkSession, rows: DataFrame, label: str, **options: str
+    spark: SparkSession, rows: DataFrame, label: str, **layout: str
 ) -> Iterator[DataFrame]:
     """Like `stage`, for one block only: for tables that are very large or made again and again.
 
@@ -94,7 +94,7 @@ def staged_briefly(
     adaptive execution turned off and would then split no skewed join.
     """
     with scratch_folder(spark, label) as folder:
-        yield _write_and_reopen(spark, rows, folder, options)
+        yield _write_and_reopen(spark, rows, folder, **layout)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -102,6 +102,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark finds `rows` small enough to send to every task of a join."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that one's tasks fill the cores another leaves idle."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
@@ -111,10 +117,10 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 
 def _write_and_reopen(
-    spark: SparkSession, rows: DataFrame, path: str, options: dict[str, str]
+    spark: SparkSession, rows: DataFrame, path: str, partition_by: str | None = None, **options: str
 ) -> DataFrame:
     start = time.monotonic()
-    rows.write.options(**(_STAGING_OPTIONS | options)).parquet(path)
+    rows.write.options(**(_STAGING_OPTIONS | options)).parquet(path, partitionBy=partition_by)
     logger.info("Staged %s in %.1f s", path, time.monotonic() - start)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lanecast.cli import main
+from lanecast.plans.staging import read_delivered
 from lanecast.sources import feeds
 from lanecast.sources.marketplace import read_marketplace
 from lanecast.sources.store import TableStore
@@ -71,12 +72,13 @@ def test_batches_may_be_merged_in_any_order_and_more_than_once(spark, awkward, t
         book, totals = book_and_totals(market, tmp_path)
         book.merge(batch)
         totals.apply(batch)
-    files = {*book.orders().inputFiles(), *totals.read().inputFiles()}
+    book_files, total_files = set(book.orders().inputFiles()), set(totals.read().inputFiles())
 
     book.merge(earlier.union(later))
     totals.apply(earlier.union(later))
 
-    assert {*book.orders().inputFiles(), *totals.read().inputFiles()} == files
+    assert set(book.orders().inputFiles()) >= book_files
+    assert set(totals.read().inputFiles()) == total_files
     assert_same_rows(book.orders(), defined_result(awkward, "upsert_orders"))
     assert_same_rows(totals.read(), defined_result(awkward, "refresh_daily_demand"))
 
@@ -91,8 +93,8 @@ def test_a_correction_moves_demand_and_rewrites_only_the_months_it_touches(spark
     updates = feeds.typed_updates(feeds.read_update_text(spark, str(tmp_path / "tables")))
 
     def february_files():
-        tables = {"orders": book.store, "daily_demand": totals.store}
-        return [store.read(name, ["2024-02"]).inputFiles() for name, store in tables.items()]
+        tables = book.store.read("orders"), totals.store.read("daily_demand", ["2024-02"])
+        return [rows.inputFiles() for rows in tables]
 
     before = february_files()
     book.merge(updates)
@@ -106,6 +108,44 @@ def test_a_correction_moves_demand_and_rewrites_only_the_months_it_touches(spark
     assert february_files() == before and all(before)
 
 
+@pytest.mark.parametrize(
+    ("kept", "column"), [(DAILY_DEMAND, "revenue"), (STATE_LATE_RATES, "total_revenue")]
+)
+def test_withdrawing_huge_amounts_leaves_the_small_one_exact(spark, tmp_path, kept, column):
+    shop = Shop().sale("small", price="59.90").sale("large", price="1e14")
+    shop.sale("huge", price="1e308").item("huge", "2", "1e308").item("huge", "3", "5e-324")
+    shop.update(1, 20, order_row("huge", status="canceled"))
+    shop.update(2, 21, order_row("large", status="canceled"))
+    market = shop.open(spark, tmp_path / "tables")
+    totals = CorrectedTotals(TableStore(spark, str(tmp_path / "job")), market, kept)
+    updates = feeds.typed_updates(feeds.read_update_text(spark, str(tmp_path / "tables")))
+
+    totals.apply(updates.where("update_id = 1"))
+    assert rows_of(totals.read(), column) == [(pytest.approx(1e14 + 59.9, abs=0.05),)]
+    totals.apply(updates)
+    assert rows_of(totals.read(), column) == [(59.9,)]
+
+
+def test_a_merge_writes_no_more_rows_than_its_batch_has_orders(spark, sample, tmp_path):
+    book = OrderBook(TableStore(spark, str(tmp_path)), read_marketplace(spark, sample).orders)
+    for delivery in map(feeds.typed_updates, feeds.update_deliveries(spark, sample)):
+        before = set(book.orders().inputFiles())
+        book.merge(delivery)
+        written = spark.read.parquet(*set(book.orders().inputFiles()) - before)
+        assert written.count() == delivery.select("order_id").distinct().count()
+
+
+def test_batches_read_only_their_buckets_of_lookups_that_are_prepared_once(
+    spark, sample, monkeypatch
+):
+    monkeypatch.setattr(lookups, "_BUCKET_BYTES", 20_000)
+    market = read_delivered(spark, sample)
+    static, batch = lookups.Lookups(market), market.orders.orderBy("order_id").limit(1)
+    near = static.orders_near(batch)
+    assert batch.exceptAll(near).isEmpty() and near.count() < market.orders.count() / 10
+    assert near.inputFiles() == static.orders_near(batch).inputFiles()
+
+
 def test_totals_cannot_be_added_to_a_job_that_never_kept_them(spark, tmp_path):
     market = Shop().sale("o1").open(spark, tmp_path / "tables")
     store = CorrectedTotals(TableStore(spark, str(tmp_path / "job")), market, DAILY_DEMAND).store
@@ -116,6 +156,7 @@ def test_totals_cannot_be_added_to_a_job_that_never_kept_them(spark, tmp_path):
 @pytest.mark.parametrize("name", ["stream_order_lines", "stream_state_late_rates"])
 def test_cutting_the_static_tables_down_to_a_batch_loses_nothing(spark, awkward, monkeypatch, name):
     monkeypatch.setattr(lookups, "_dwarfs", lambda table, batch: True)
+    monkeypatch.setattr(lookups, "_BUCKET_BYTES", 2_000)
     assert_same_rows(getattr(queries, name)(spark, awkward), defined_result(awkward, name))
 
 
