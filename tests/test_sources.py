@@ -18,7 +18,7 @@ from lanecast.sources.marketplace import (
     read_marketplace,
     read_marketplace_csv,
 )
-from lanecast.sources.store import TableStore
+from lanecast.sources.store import MOST_APPENDED_FOLDERS, TableStore
 from tests.comparing import assert_same_rows, rows_of, settings
 from tests.made_up import AWKWARD_TEXT, Shop, table
 
@@ -67,7 +67,7 @@ def test_foreign_files_are_read_by_header_name(spark, tmp_path):
 def test_parts_with_different_headers_are_not_read_by_position(spark, tmp_path):
     write_plain_csv(tmp_path / "a.csv", [{"x": "1", "y": "2"}], ["x", "y"])
     write_plain_csv(tmp_path / "b.csv", [{"x": "1", "y": "2"}], ["y", "x"])
-    with pytest.raises(Exception, match="CSV header does not conform"):
+    with pytest.raises(ValueError, match="different headers"):
         read_csv(spark, str(tmp_path)).collect()
 
 
@@ -88,7 +88,7 @@ def test_one_error_names_every_missing_column(spark, tmp_path):
 
 @pytest.mark.parametrize("record_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("line_break", [None, "\n", "\r", "\r\n"])
-def test_a_large_file_is_split_unless_a_field_holds_a_line_break(
+def test_a_large_file_is_split_unless_a_field_holds_a_line_feed(
     spark, tmp_path, line_break, record_end
 ):
     texts = [text for text in AWKWARD_TEXT if len(text.splitlines()) == 1] * 50
@@ -98,12 +98,46 @@ def test_a_large_file_is_split_unless_a_field_holds_a_line_break(
     write_plain_csv(tmp_path / "texts.csv", rows, ["id", "text"], **dialect)
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        loaded = read_csv(spark, str(tmp_path / "texts.csv"), whole_file_bytes=2_000)
+        loaded = read_csv(spark, str(tmp_path / "texts.csv"))
         found = rows_of(loaded.withColumn("task", F.spark_partition_id()), "id", "text", "task")
 
-    # Spark reads the file's own record ending as a line feed, also inside a field.
-    assert [text for _, text, _ in found] == [text.replace(record_end, "\n") for text in texts]
-    assert (len({task for *_, task in found}) > 1) == (line_break is None)
+    assert [text for _, text, _ in found] == texts
+    assert (len({task for *_, task in found}) > 1) == (line_break in (None, "\r"))
+
+
+@pytest.mark.parametrize("split_bytes", ["7", "128m"])
+@pytest.mark.parametrize("field", ["plain", "x\r\ny", "x\ny"])
+def test_mixed_record_endings_give_the_same_rows_at_any_size(spark, tmp_path, split_bytes, field):
+    records = f'1,x\r\n2,y\n3,"{field}"\r\n\r\n4,\r\n5,"q"\n6,w\r\n'
+    (tmp_path / "crlf.csv").write_bytes(f"a,b\r\n{records}".encode())
+    (tmp_path / "lf [2].csv").write_bytes(f'"a",b\n{records}'.encode())
+    expected = [("1", "x"), ("2", "y"), ("3", field), ("4", None), ("5", "q"), ("6", "w")]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert rows_of(read_csv(spark, str(tmp_path)), "a", "b") == sorted(expected * 2)
+
+
+def test_one_large_part_is_split_beside_small_ones_with_line_breaks(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("a,b\n" + 'large,a 5" disk\n' * 999)
+    for number in range(5):
+        (tmp_path / f"small-{number}.csv").write_text('a,b\nsmall,"two\nlines"\n')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        found = rows_of(read_csv(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()))
+    assert [text for _, text, _ in found] == ['a 5" disk'] * 999 + ["two\nlines"] * 5
+    assert len({task for part, _, task in found if part == "large"}) > 5
+
+
+@pytest.mark.parametrize(
+    ("content", "complaint"),
+    [
+        (b'a,b\n1,"open\n2,y\n', "never closed"),
+        (b"a,b\r1,x\r2,y\r", "bare carriage return"),
+        (b'a,b\r\n1,x\r\n2,"y\r"\r\n', "last fields that end in CR"),
+    ],
+)
+def test_a_file_that_cannot_be_read_faithfully_is_an_error(spark, tmp_path, content, complaint):
+    (tmp_path / "rows.csv").write_bytes(content)
+    with pytest.raises(ValueError, match=complaint):
+        read_csv(spark, str(tmp_path))
 
 
 def test_deliveries_hold_every_update_once_in_the_order_of_receipt(spark, small_sample):
@@ -183,3 +217,15 @@ def test_only_folders_that_no_table_reads_are_unused(store):
     store.commit({"counts": emptied})
     assert store.read("counts").count() == 0
     assert any(folder in first_write for folder in store.unused_folders())
+
+
+def test_an_appended_table_keeps_few_folders_and_leaves_a_large_one_alone(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.commit({"log": store.append("log", spark.range(100, 100_000, 1, 1))})
+    large = set(store.read("log").inputFiles())
+    for number in range(MOST_APPENDED_FOLDERS + 2):
+        rows = spark.range(0, number + 1, 1, 1)
+        store.commit({"log": store.append("log", rows, lambda merged: merged.distinct())})
+    files = set(store.read("log").inputFiles())
+    assert large < files and len({Path(file).parent for file in files}) == 4
+    assert store.read("log").distinct().count() == 99_900 + MOST_APPENDED_FOLDERS + 2
