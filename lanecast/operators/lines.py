@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lanecast.columns import APPROVED, CATEGORY, DELIVERED, LATE, PROMISED, PURCHASED
 from lanecast.functions.numeric import at_least, ratio
 from lanecast.functions.times import days_between, hours_between
+from lanecast.operators.joins import left_join
 from lanecast.operators.quantiles import exact_medians
 from lanecast.sources.marketplace import ITEMS, Marketplace
 
@@ -52,8 +53,8 @@ def describe_products(products: DataFrame, translations: DataFrame) -> DataFrame
 
 def join_lines(market: Marketplace) -> DataFrame:
     """Every unit that has an order, whatever its status and whatever it lacks."""
-    orders = market.orders.join(market.customers, "customer_id", "left")
-    items = market.items.join(market.sellers, "seller_id", "left")
+    orders = left_join(market.orders, market.customers, "customer_id")
+    items = left_join(market.items, market.sellers, "seller_id")
     return _line_columns(_with_product(items, market).join(orders, "order_id"))
 
 
@@ -89,13 +90,13 @@ def open_lines(market: Marketplace, carried: Sequence[str] = ()) -> DataFrame:
 
 def screen_lines(market: Marketplace) -> DataFrame:
     """All lines, and all items without an order. `reason` is null only for the delivered lines."""
-    orders = market.orders.join(market.customers, "customer_id", "left")
-    lines = market.items.join(orders.withColumn("_has_order", F.lit(True)), "order_id", "left")
+    lines = left_join(market.items, market.orders.withColumn("_has_order", F.lit(True)), "order_id")
+    lines = left_join(lines, market.customers, "customer_id")
     # An item without an order is listed once, so a repeated seller or product must not match it.
     has_order = F.col("_has_order").isNotNull()
     for key, table in (("seller_id", market.sellers), ("product_id", _measured(market.products))):
         matches = (F.col(key) == F.col("_key")) & has_order
-        lines = lines.join(table.withColumnRenamed(key, "_key"), matches, "left").drop("_key")
+        lines = left_join(lines, table.withColumnRenamed(key, "_key"), matches).drop("_key")
     lines = lines.join(market.translations, "product_category_name", "left")
 
     reason = F.when(~has_order, "no_order")
@@ -133,7 +134,7 @@ def _measured(products: DataFrame) -> DataFrame:
 def _with_product(lines: DataFrame, market: Marketplace) -> DataFrame:
     # Spark knows the size of each table but not of their join, so joining them one at a time lets
     # it broadcast a small catalogue before it has shuffled the lines.
-    measured = lines.join(_measured(market.products), "product_id", "left")
+    measured = left_join(lines, _measured(market.products), "product_id")
     return measured.join(market.translations, "product_category_name", "left")
 
 

@@ -13,6 +13,7 @@ from lanecast.functions.numeric import at_least, at_most, exceeds, is_finite, re
 from lanecast.operators.exposure import network_mean
 from lanecast.operators.ranking import with_position
 from lanecast.operators.reshaping import literal_records
+from lanecast.workspace import fits_broadcast
 
 
 @dataclass(frozen=True)
@@ -57,10 +58,13 @@ def apply_scenarios(
 def apply_scenario_table(exposure: DataFrame, states: DataFrame, table: DataFrame) -> DataFrame:
     """One row per lane and row of a scenario table of any size, unless a multiplier is not finite.
 
-    Scenarios are numbered and each lane asks for every number. That is an ordinary lookup, which
-    Spark broadcasts while the table is small and spreads evenly once it is not.
+    A table within the broadcast limit goes to every lane as one value. In a larger one, scenarios
+    are numbered and each lane asks for every number, which spreads the work evenly.
     """
     usable = table.where(F.forall(F.array(*MULTIPLIERS), is_finite))
+    if fits_broadcast(table):
+        cases = usable.agg(F.collect_list(F.struct("scenario", *MULTIPLIERS))).scalar()
+        return _outcomes(exposure.withColumn("_all", cases).select("*", F.inline("_all")), states)
     numbered = with_position(usable, ["scenario"]).withColumnRenamed("position", "_case")
     numbers = F.sequence(F.lit(1).cast("long"), F.lit(max(numbered.count(), 1)).cast("long"))
     asking = exposure.withColumn("_case", F.explode(numbers))

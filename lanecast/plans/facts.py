@@ -16,7 +16,7 @@ from lanecast.sources.marketplace import (
     read_marketplace,
     read_marketplace_csv,
 )
-from lanecast.workspace import result_folder, stage
+from lanecast.workspace import result_folder, staged_briefly
 
 
 def typed_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,8 +60,9 @@ def order_lines(spark: SparkSession, folder: str) -> DataFrame:
     Both models start from these rows. A line is late if it arrived after its promised time. A
     missing weight or volume takes the median over the lines.
     """
-    delivered = stage(lines.delivered_lines(read_delivered(spark, folder)), "lines")
-    return lines.fill_measures(delivered, lines.measure_medians(delivered))
+    delivered = lines.delivered_lines(read_delivered(spark, folder))
+    with staged_briefly(spark, delivered.select(*lines.MEASURES), "measures") as measures:
+        return lines.fill_measures(delivered, lines.measure_medians(measures))
 
 
 def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:

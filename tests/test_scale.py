@@ -7,8 +7,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lanecast import session, workspace
+from lanecast.operators.joins import left_join
 from lanecast.operators.orders import delivered_orders
 from lanecast.plans import decisions, delivery, demand, facts
 from lanecast.plans.analysis import BASELINE_COLUMNS, CLASSIFIER_COLUMNS, Decisions
@@ -81,7 +83,41 @@ def test_a_hot_join_key_is_split_over_several_tasks(spark, awkward):
         assert re.search(r"Join\(skew=true\) \[order_id", plan_of(lines))
 
 
-@pytest.mark.parametrize("query", [delivery.delivery_feature_matrix, decisions.executive_kpis])
+def shuffled_rows(plan) -> int:
+    """The rows that all exchanges of an executed plan have written."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    own = written.get().value() if written.isDefined() else 0
+    return own + sum(shuffled_rows(children.apply(at)) for at in range(children.size()))
+
+
+def test_copies_on_the_optional_side_of_a_join_are_not_shuffled(spark):
+    keys = spark.range(-5, 1_000).withColumnRenamed("id", "key")
+    optional = spark.range(0, 100_000, 1, 4).select(F.least("id", F.lit(999)).alias("key"))
+    optional = optional.withColumn("value", F.col("key") * 2)
+    with settings(spark, AS_IF_LARGE):
+        joined = left_join(keys, optional, "key")
+        assert_same_rows(joined, keys.join(optional, "key", "left"))
+    assert shuffled_rows(joined._jdf.queryExecution().executedPlan()) < 4_000
+
+
+def test_the_order_lines_are_not_staged_to_find_their_medians(spark, small_sample):
+    files = facts.order_lines(spark, small_sample).inputFiles()
+    assert files and not any(workspace.shared_folder(spark) in file for file in files)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        delivery.delivery_feature_matrix,
+        decisions.executive_kpis,
+        decisions.planning_scenario_sweep,
+        facts.rejected_lines,
+    ],
+)
 def test_results_stay_the_same_when_nothing_is_small_enough_to_broadcast(spark, awkward, query):
     with settings(spark, AS_IF_LARGE):
         assert_same_rows(query(spark, awkward), defined_result(awkward, query.__name__))
@@ -103,6 +139,19 @@ def test_a_stray_date_centuries_ago_leaves_the_forecast_as_it_is(spark, tmp_path
     assert rows_of(forecast, "forecast_units", "forecast_revenue") == [(1, 10)] * 28
 
 
+def test_a_stray_date_adds_no_days_to_the_category_history(spark, tmp_path, monkeypatch):
+    filled, rows = [], demand.Panel.rows
+
+    def recording(panel, since):
+        filled.append(rows(panel, since))
+        return filled[-1]
+
+    monkeypatch.setattr(demand.Panel, "rows", recording)
+    history = demand.category_history(spark, Shop().sale("o1").sale("o2", -120_000).write(tmp_path))
+    assert [units for *_, units in rows_of(history)] == [0] * 1_094 + [1]
+    assert [days.count() for days in filled] == [1_095]
+
+
 def test_a_setting_that_the_sessions_owner_chose_is_kept(spark):
     own, (chosen, *others) = spark.newSession(), session.JOIN_SETTINGS
     own.conf.set(chosen, "false")
