@@ -18,6 +18,8 @@ from lanecast.operators.kpis import Labels
 from lanecast.operators.slicing import Slice
 from lanecast.plans.analysis import Training, saved_classifier
 from lanecast.plans.fitted import build_products
+from lanecast.plans.staging import read_delivered
+from lanecast.publishing.advice import with_advice
 from lanecast.publishing.products import read_products
 from lanecast.publishing.release import Floors, check_release
 from lanecast.publishing.views import VIEW_NAMES, view
@@ -27,13 +29,13 @@ from lanecast.sources.feeds import Feed
 from lanecast.sources.marketplace import EXPORTS, read_marketplace, read_marketplace_csv
 from lanecast.streaming import jobs
 
-# The streams that need nothing but the static tables and a folder of their own.
+# The streams that need nothing but a folder of their own and the static tables, with their reader.
 _PLAIN_STREAMS = {
-    "order-lines": jobs.OrderLineStream,
-    "daily-demand": jobs.DailyDemandStream,
-    "order-book": jobs.OrderBookStream,
-    "corrected-demand": jobs.CorrectedDemandStream,
-    "state-late-rates": jobs.StateLateRateStream,
+    "order-lines": (jobs.OrderLineStream, read_marketplace),
+    "daily-demand": (jobs.DailyDemandStream, read_delivered),
+    "order-book": (jobs.OrderBookStream, read_marketplace),
+    "corrected-demand": (jobs.CorrectedDemandStream, read_delivered),
+    "state-late-rates": (jobs.StateLateRateStream, read_delivered),
 }
 
 
@@ -137,6 +139,9 @@ def _view_arguments(command: argparse.ArgumentParser) -> None:
         command.add_argument(
             _option(slicer.name), action="append", default=[], help="keep this; may be repeated"
         )
+    command.add_argument(
+        "--store", dest="state", action="append", help="the same as --state: each state is a store"
+    )
     command.add_argument("--search", default="", help="text to find in the action queue")
     command.add_argument("--lane", choices=QUEUE_LANES, default=EVERY_LANE, help="of the queue")
     _result_arguments(command)
@@ -146,7 +151,8 @@ def _view(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Show a published product or a dashboard panel, under any choice of slicers."""
     products = read_products(spark, arguments.output_dir)
     search = Search(arguments.search, arguments.lane)
-    _deliver(view(products, arguments.name, _gather(Slice, arguments), search), arguments)
+    shown = view(products, arguments.name, _gather(Slice, arguments), search)
+    _deliver(with_advice(shown), arguments)
     return 0
 
 
@@ -195,11 +201,11 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> int:
 def _stream_job(spark: SparkSession, name: str, folder: str, work_dir: str) -> jobs.StreamJob:
     if name == "order-status":
         return jobs.OrderStatusStream(spark, work_dir)
-    market = read_marketplace(spark, folder)
     if name == "order-scoring":
         model = saved_classifier(spark, folder, filesystem.join(work_dir, "model"))
-        return jobs.ApprovalScoringStream(market, work_dir, model)
-    return _PLAIN_STREAMS[name](market, work_dir)
+        return jobs.ApprovalScoringStream(read_marketplace(spark, folder), work_dir, model)
+    job, read = _PLAIN_STREAMS[name]
+    return job(read(spark, folder), work_dir)
 
 
 def _result_arguments(command: argparse.ArgumentParser) -> None:

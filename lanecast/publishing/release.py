@@ -22,6 +22,7 @@ from lanecast.publishing.payload import PAYLOAD_FILE, read_payload
 from lanecast.publishing.privacy import forbidden_columns
 from lanecast.publishing.products import PRODUCT_NAMES, read_product_text
 from lanecast.workspace import in_parallel
+from lanecast.sources import filesystem
 
 logger = logging.getLogger(__name__)
 
@@ -101,7 +102,7 @@ def release_rules(floors: Floors) -> dict[str, list[Rule]]:
 def check_release(spark: SparkSession, folder: str, floors: Floors = Floors()) -> DataFrame:
     """One row per rule: what was observed and whether it passed.
 
-    Each file is read once. A missing or unreadable file fails its rules and stops nothing.
+    A missing, half-written or unreadable product fails its rules and stops nothing.
     """
     rules = release_rules(floors)
     files = (*PRODUCT_NAMES, PAYLOAD_FILE)
@@ -119,12 +120,14 @@ def _observe(spark: SparkSession, folder: str, name: str, rules: Sequence[Rule])
     try:
         if name == PAYLOAD_FILE:
             rows = read_payload(spark, folder)
-        else:
+        elif filesystem.is_complete(spark, filesystem.join(folder, name)):
             rows = read_product_text(spark, folder, name)
+        else:
+            raise ValueError("It is missing or was not written to its end")
         figures = {rule.name: rule.observe(rows.columns) for rule in rules}
         observable = [value.alias(rule) for rule, value in figures.items() if value is not None]
         return rows.agg(F.count("*"), *observable).first().asDict() if rows.columns else None
-    except (PySparkException, Py4JJavaError) as error:
+    except (PySparkException, Py4JJavaError, ValueError) as error:
         logger.warning("Cannot read %s in %s: %s", name, folder, str(error).splitlines()[0])
         return None
 

@@ -117,10 +117,12 @@ def test_a_refused_export_leaves_no_file_and_does_not_stop_the_others(spark, tmp
     good = table(spark, "ORDER_ID string, customer_state string", [("o\n1", "AA"), ("o2", None)])
     offered = {"leaking": good.toDF("CUSTOMER_UNIQUE_ID", "customer_id"), "good": good}
     assert rows_of(export_if_allowed(spark, offered, str(tmp_path))) == [
-        ("good", "", "", True, 2),
-        ("leaking", "customer_state,order_id", "customer_id,customer_unique_id", False, 0),
+        ("good", "", "", True, 2, False),
+        ("leaking", "customer_state,order_id", "customer_id,customer_unique_id", False, 0, False),
     ]
     assert [path.name for path in tmp_path.iterdir()] == ["good"]
+    [refused_later] = export_if_allowed(spark, {"good": good.drop("ORDER_ID")}, tmp_path).collect()
+    assert refused_later.stale_export
 
 
 def test_an_undamaged_release_fails_only_floors_that_are_too_high(spark, published):
@@ -140,6 +142,14 @@ def test_missing_files_fail_their_rules_and_no_others(spark, published, tmp_path
     assert failed_rules(spark, damaged) == {"products": 8, **dict.fromkeys(unobserved)}
 
 
+def test_a_half_written_product_is_not_present(spark, published, tmp_path):
+    def marker_of_one(folder: str, names: list[str]) -> list[str]:
+        return ["_SUCCESS"] if folder.endswith("feature_importance") else []
+
+    damaged = shutil.copytree(published, tmp_path / "copy", ignore=marker_of_one)
+    assert failed_rules(spark, damaged) == {"products": 9}
+
+
 def test_damaged_files_fail_the_rules_that_cover_the_damage(spark, published, tmp_path):
     tables = {name: published_rows(published, name) for name in PRODUCT_NAMES}
     tables["executive_kpis"] *= 2
@@ -154,6 +164,7 @@ def test_damaged_files_fail_the_rules_that_cover_the_damage(spark, published, tm
     tables["model_metrics"] = tables["model_metrics"][1:]
     for name, rows in tables.items():
         (tmp_path / name).mkdir()
+        (tmp_path / name / "_SUCCESS").touch()
         with (tmp_path / name / "part-0.csv").open("w", newline="", encoding="utf-8") as file:
             writer = csv.DictWriter(file, list(rows[0]))
             writer.writeheader()
@@ -232,6 +243,13 @@ def test_the_view_command_saves_what_a_search_finds(spark, published, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "found")), "title") == sorted(expected) != []
 
 
+def test_the_view_command_slices_by_store_and_spells_out_the_actions(spark, published, tmp_path):
+    command = ["view", "what_if_scenarios", str(published), "--save", str(tmp_path / "found")]
+    assert main([*command, "--store", "TQ"], spark) == 0
+    found = rows_of(spark.read.parquet(str(tmp_path / "found")), "store_id", "advice")
+    assert found and all(store == "TQ" and advice.endswith("case.") for store, advice in found)
+
+
 def test_a_half_written_build_cannot_be_viewed(spark, published, tmp_path):
     with pytest.raises(FileNotFoundError, match="demand_forecast, .* feature_importance$"):
         read_products(spark, str(copy_of(published, tmp_path, "_SUCCESS")))
