@@ -34,9 +34,9 @@ def scan_licenses(
 
     Case, punctuation, line breaks and the spelling "licence" make no difference. A passage may skip
     up to `max_gap` foreign bigrams at a time, such as a holder's name. Each passage that reaches
-    `min_dice` is a match of license, dice, and first_word and end_word in the normalised text. Of
-    overlapping matches the one with most shared bigrams stays, and it is also the best of a
-    document; ties go to the higher coefficient and then to the smaller name.
+    `min_dice` is a match of license, dice, and first_word and end_word in the normalised text. The
+    best match is the one with most shared bigrams; ties go to the higher coefficient and then to
+    the smaller name. A passage with gaps gives way to its unbroken parts if one of them is better.
 
     Without a match, as for a null or empty text, `license` and `dice` are null and the lists are
     empty. Ids may be null or repeat. Other columns are ignored, and no rows give no rows.
@@ -47,12 +47,19 @@ def scan_licenses(
     smallest = min((len(template["bigrams"]) for template in known), default=1)
     shortest_passage = smallest * min_dice / (2 - min_dice)
 
+    def promising(passages: Column) -> Column:
+        return F.filter(passages, lambda hits: F.size(hits) >= shortest_passage)
+
     def scan(bigrams: Column) -> Column:
+        def matches_within(passage: Column) -> Column:
+            whole_and_parts = F.array_prepend(promising(_passages(passage, 0)), passage)
+            best = F.transform(whole_and_parts, lambda p: _match(bigrams, p, catalogue, min_dice))
+            return let(best, _whole_or_parts)
+
         marked = F.transform(bigrams, lambda bigram, at: F.when(bigram.isin(vocabulary), at))
         passages = let(F.array_compact(marked), lambda hits: _passages(hits, max_gap))
-        promising = F.filter(passages, lambda passage: passage.hits >= shortest_passage)
-        best = F.transform(promising, lambda p: _best_match(bigrams, p, catalogue, min_dice))
-        return let(F.sort_array(F.array_compact(best)), _without_overlaps)
+        ranked = F.sort_array(F.flatten(F.transform(promising(passages), matches_within)))
+        return F.transform(ranked, _published)
 
     found = let(_bigrams(corpus.text()), scan)
     best = F.get("matches", 0)
@@ -87,29 +94,28 @@ def _normalised(spark: SparkSession, templates: Sequence[Template]) -> list[dict
 
 
 def _passages(hits: Column, max_gap: int) -> Column:
-    """The runs of these bigram positions, both unbroken and with gaps of up to `max_gap`."""
+    """Cut ascending bigram positions wherever more than `max_gap` are missing."""
+    steps = F.zip_with(hits, previous(hits, -max_gap - 2), lambda at, before: at - before)
+    openers = F.array_compact(F.transform(steps, lambda step, at: F.when(step > max_gap + 1, at)))
 
-    def runs(gap: int) -> Column:
-        steps = F.zip_with(hits, previous(hits, -gap - 2), lambda at, before: at - before)
-        openers = F.array_compact(F.transform(steps, lambda step, i: F.when(step > gap + 1, i)))
-        return let(openers, lambda starts: F.transform(starts, lambda i, n: run(starts, i, n)))
+    def cut(starts: Column) -> Column:
+        def passage(start: Column, number: Column) -> Column:
+            end = F.coalesce(F.get(starts, number + 1), F.size(hits))
+            return F.slice(hits, start + 1, end - start)
 
-    def run(starts: Column, first: Column, number: Column) -> Column:
-        end = F.coalesce(F.get(starts, number + 1), F.size(hits))
-        return F.struct(
-            hits[first].alias("first"), hits[end - 1].alias("last"), (end - first).alias("hits")
-        )
+        return F.transform(starts, passage)
 
-    return F.concat(runs(0), runs(max_gap))
+    return let(openers, cut)
 
 
-def _best_match(bigrams: Column, passage: Column, catalogue: Column, min_dice: float) -> Column:
-    """The passage's nearest template as a struct that sorts the best first, or null."""
+def _match(bigrams: Column, hits: Column, catalogue: Column, min_dice: float) -> Column:
+    """The nearest template to the passage around `hits`, as a struct that sorts the best first."""
+    first, last = hits[0], F.element_at(hits, -1)
 
     def against(own: Column) -> Column:
         def within_size_bounds(template: Column) -> Column:
             sizes = F.size(own), F.size(template.bigrams)
-            return 2 * F.least(*sizes, passage.hits) / (sizes[0] + sizes[1]) >= min_dice
+            return 2 * F.least(*sizes, F.size(hits)) / (sizes[0] + sizes[1]) >= min_dice
 
         def scored(template: Column) -> Column:
             return let(
@@ -122,30 +128,25 @@ def _best_match(bigrams: Column, passage: Column, catalogue: Column, min_dice: f
             )
 
         # No template can share more bigrams than the passage has in common with all of them.
-        is_dense = 2 * passage.hits / (passage.hits + F.size(own)) >= min_dice
+        is_dense = 2 * F.size(hits) / (F.size(hits) + F.size(own)) >= min_dice
         candidates = F.filter(catalogue, within_size_bounds)
         return F.when(is_dense, F.array_min(F.transform(candidates, scored)))
 
     def located(nearest: Column) -> Column:
         fields = [nearest[name].alias(name) for name in ("minus_shared", "minus_dice", "license")]
-        place = passage.first.alias("first_word"), (passage.last + 2).alias("end_word")
+        place = first.alias("first_word"), (last + 2).alias("end_word")
         return F.when(-nearest.minus_dice >= min_dice, F.struct(*fields, *place))
 
-    own = F.array_distinct(F.slice(bigrams, passage.first + 1, passage.last - passage.first + 1))
+    own = F.array_distinct(F.slice(bigrams, first + 1, last - first + 1))
     return let(let(own, against), located)
 
 
-def _without_overlaps(ranked: Column) -> Column:
-    """The matches that overlap no better one, in their published form."""
-
-    def is_clear(match: Column, rank: Column) -> Column:
-        return ~F.exists(
-            F.slice(ranked, 1, rank),
-            lambda other: (other.first_word < match.end_word) & (match.first_word < other.end_word),
-        )
+def _whole_or_parts(matches: Column) -> Column:
+    """The first match if it is the best, and else all others."""
+    parts = F.array_compact(F.slice(matches, 2, F.size(matches)))
+    return F.when(matches[0] == F.array_min(matches), F.slice(matches, 1, 1)).otherwise(parts)
 
-    def published(match: Column) -> Column:
-        place = (match[name].alias(name) for name in ("first_word", "end_word"))
-        return F.struct(match.license.alias("license"), (-match.minus_dice).alias("dice"), *place)
 
-    return F.transform(F.filter(ranked, is_clear), published)
+def _published(match: Column) -> Column:
+    place = (match[name].alias(name) for name in ("first_word", "end_word"))
+    return F.struct(match.license.alias("license"), (-match.minus_dice).alias("dice"), *place)

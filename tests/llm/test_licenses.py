@@ -38,6 +38,7 @@ def test_layout_spelling_and_filled_in_names_do_not_matter(spark):
         (4, "A driving license is not a right, and the Apache lived under the stars."),
         (5, f"{prose(1, 50_000)}\n{FULL_TEXTS['MIT']}\n{prose(2, 50)}\n{FULL_TEXTS['GPL-2.0']}"),
         (6, "it is to be in\nAll rights reserved.\nof the"),
+        (7, "All rights reserved.\n" * 10_000),
     ]
     assert lookup(scan_licenses(documents(spark, rows)), "doc_id", "licenses") == {
         1: ["BSD-3-Clause"],
@@ -46,6 +47,7 @@ def test_layout_spelling_and_filled_in_names_do_not_matter(spark):
         4: [],
         5: ["MIT", "GPL-2.0"],
         6: [ALL_RIGHTS_RESERVED],
+        7: [ALL_RIGHTS_RESERVED],
     }
 
 
