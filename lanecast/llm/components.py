@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanecast.llm.corpus import join_lookup
 from lanecast.workspace import stage
 
 LINKS = "node long, root long"
@@ -64,8 +65,11 @@ def _contract(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 def _hook(links: DataFrame) -> DataFrame:
     """Move both ends of each link to their smallest neighbours. Nothing moves in a set of stars."""
-    parents = links.groupBy("node").agg(F.min("root").alias("parent"))
-    joined = links.join(parents, "node").join(parents.toDF("root", "above"), "root", "left")
+    parents = stage(links.groupBy("node").agg(F.min("root").alias("parent")), "parents")
+    # A node has one link from each contraction at most, but a root may have its whole component.
+    joined = join_lookup(
+        links.join(parents, "node"), parents.toDF("root", "above"), ["root"], F.hash("node"), "left"
+    )
     holds_node = F.col("root") == F.col("parent")
     one = F.when(holds_node, F.col("node")).otherwise(F.col("parent"))
     other = F.coalesce("above", "root")
