@@ -46,6 +46,11 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def row_hash() -> Column:
+    """A hash of the `whole_row`. It goes by way of text, as Spark does not hash maps."""
+    return F.xxhash64(F.col("row").cast("string"))
+
+
 def words(of: Column) -> Column:
     return F.regexp_extract_all(of, F.lit(WORD), 0)
 

@@ -34,12 +34,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     agree. Repeated rows each get a place. Other columns are kept, and any with the two new names
     are replaced. No rows give no rows. A length outside 1 to `capacity` is a ValueError.
     """
-    content = F.xxhash64(F.struct("*")).alias("content")
-    length = F.col("length").cast("long").alias("length")
-    numbered = pieces.select(
-        corpus.whole_row(), length, "doc_id", "start", content
-    ).withColumn("piece", F.monotonically_increasing_id())
-    numbered = corpus.stage_texts(numbered, "pieces")
+    rows = pieces.select(corpus.whole_row(), F.col("length").cast("long"), "doc_id", "start")
+    marks = {"content": corpus.row_hash(), "piece": F.monotonically_increasing_id()}
+    numbered = corpus.stage_texts(rows.withColumns(marks), "pieces")
 
     in_range = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(numbered.groupBy(in_range).count().collect())
@@ -63,7 +60,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     placed = F.col("row")
     for name in ("sequence_id", "offset"):
         placed = placed.withField(name, F.col(name))
-    joined = numbered.select("piece", "row").join(places.hint("shuffle_hash"), "piece")
+    joined = numbered.select("piece", "row").join(places, "piece")
     return joined.select(placed.alias("row")).select("row.*")
 
 

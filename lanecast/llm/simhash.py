@@ -68,7 +68,7 @@ def drop_near_duplicates(
     rooted = _rooted(_fingerprinted(docs, shingle_words), max_distance, segment_bits)
     firsts = rooted.groupBy("root").agg(F.min("first").alias("identity"))
     rows = docs.select(corpus.whole_row(), corpus.doc_id(), corpus.text_key())
-    by_content = Window.partitionBy("identity").orderBy(F.xxhash64(F.col("row").cast("string")))
+    by_content = Window.partitionBy("identity").orderBy(corpus.row_hash())
     return (
         rows.select("row", _identity().alias("identity"))
         .withColumn("repeat", F.row_number().over(by_content))
