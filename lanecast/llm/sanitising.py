@@ -18,12 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanecast.llm import corpus
-from lanecast.llm.arrays import once
+from lanecast.llm.arrays import let, once
 from lanecast.llm.personal_data import entity, matches, personal_spans, replace_spans
 from lanecast.workspace import stage
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
-TERM_KIND = "term"
+# The kinds of span beside those of `personal_data`.
+ADJOINING = "adjoining"
+REVEALING = "term"
 _SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>"
 
 
@@ -40,7 +42,9 @@ class DisclosurePolicy:
 def find_disclosures(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
     """Per input row doc_id, the sanitised `text`, and `spans` of kind, start, end and replacement.
 
-    The spans are those of personal data by kind and start, then those of revealing terms by start.
+    The spans are in the order of kind and start. First come those of `personal_spans`; then data
+    that shows only once those are masked, such as a card number that ran into an IP address; and
+    then the revealing terms.
     A term is a run of letters or digits, in any case. It is hidden only in the documents that hold
     the entity it reveals, so a document without personal data never changes.
 
@@ -66,24 +70,31 @@ def _marked(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """Each input row as the struct `row`, with all its `spans`."""
     found = docs.select(corpus.whole_row(), once(personal_spans(corpus.text())).alias("found"))
     clean = found.where(F.size("found") == 0)
-    carriers = found.where(F.size("found") > 0).withColumn("text_id", F.unhex(F.md5("row.text")))
+    keys = {"text_id": F.unhex(F.md5("row.text")), "spread": corpus.row_hash()}
+    carriers = found.where(F.size("found") > 0).withColumns(keys)
     carriers = corpus.stage_texts(carriers, "personal-data")
 
     contexts = carriers.select(_context()).union(clean.select("row.text"))
-    revealing = _revealing_spans(carriers, contexts, docs.count(), policy)
-    masks = F.transform(
-        "found", lambda span: _span(span.kind, span, F.format_string("[%s]", F.upper(span.kind)))
-    )
+    revealing = stage(_revealing_spans(carriers, contexts, docs.count(), policy), "revealing-terms")
+    uncovered = let(_context(), personal_spans)
     no_spans = F.array().cast(_SPANS)
-    spans = F.concat(masks, F.coalesce("revealing", no_spans))
-    marked = carriers.join(revealing, "text_id", "left").select("row", spans.alias("spans"))
-    return marked.union(clean.select("row", no_spans))
+    spans = F.concat(
+        F.transform("found", lambda span: _masked(span.kind, span)),
+        F.sort_array(F.transform(uncovered, lambda span: _masked(F.lit(ADJOINING), span))),
+        F.coalesce("revealing", no_spans),
+    )
+    marked = corpus.join_lookup(carriers, revealing, ["text_id"], F.col("spread"), "left")
+    return marked.select("row", spans.alias("spans")).union(clean.select("row", no_spans))
 
 
 def _context() -> Column:
-    """The text with blanks over its personal data, so that all positions stay as they are."""
-    blanked = replace_spans(F.col("row.text"), F.col("found"), lambda _, n: F.repeat(F.lit(" "), n))
-    return blanked.alias("context")
+    """The text with tabs over its personal data, so that all positions stay as they are."""
+    text, spans = F.col("row.text"), F.col("found")
+    return replace_spans(text, spans, lambda _, size: F.repeat(F.lit("\t"), size)).alias("context")
+
+
+def _masked(kind: Column, found: Column) -> Column:
+    return _span(kind, found, F.format_string("[%s]", F.upper(found.kind)))
 
 
 def _span(kind: Column, place: Column, replacement: Column) -> Column:
@@ -123,7 +134,7 @@ def _revealing_spans(
         .when(F.col("place.value").rlike(r"^\p{Lu}"), "[NAME]")
         .otherwise("[WORD]")
     )
-    spans = F.sort_array(F.collect_list(_span(F.lit(TERM_KIND), F.col("place"), replacement)))
+    spans = F.sort_array(F.collect_list(_span(F.lit(REVEALING), F.col("place"), replacement)))
     return places.join(worst, ["text_id", "term"]).groupBy("text_id").agg(spans.alias("revealing"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from lanecast.llm.personal_data import KINDS
 from lanecast.llm.sanitising import DisclosurePolicy, find_disclosures, sanitise
 from tests.comparing import lookup, rows_of
 from tests.llm.samples import documents, in_order, odd_rows
@@ -45,7 +46,7 @@ def test_detected_spans_match_the_plain_patterns(spark):
     jumbles = [(100 + n, "".join(draw.choices(parts, k=draw.randrange(14)))) for n in range(1500)]
     rows = [*odd_rows(), *jumbles]
     found = find_disclosures(documents(spark, rows)).collect()
-    detected = [(row.doc_id, [s[:3] for s in row.spans if s.kind != "term"]) for row in found]
+    detected = [(row.doc_id, [s[:3] for s in row.spans if s.kind in KINDS]) for row in found]
     assert in_order(detected) == in_order((row[0], plain_spans(row[1])) for row in rows)
 
 
@@ -89,5 +90,11 @@ def test_copies_alone_reveal_nothing_and_all_columns_stay(spark):
     assert rows_of(sanitised) == rows_of(masked)
 
 
+def test_a_card_number_that_runs_into_an_address_is_masked_too(spark):
+    [found] = find_disclosures(documents(spark, [(1, "4111111111111111 10.0.0.1")])).collect()
+    assert found.text == "[CARD] [IP]"
+    assert [span.kind for span in found.spans] == ["ip", "adjoining"]
+
+
 def test_no_documents_give_no_rows(spark):
     assert find_disclosures(documents(spark, [])).count() == 0
