@@ -29,14 +29,14 @@ def top_k_inner_products(
     candidates: DataFrame,
     k: int = 10,
     scale: float = 1024.0,
-    tile_rows: int = 32_768,
+    tile_values: int = 2**21,
     block_dimensions: int = 8,
 ) -> DataFrame:
     """Each query's `k` best candidates, as query_id, rank (from 1), vec_id and score.
 
     Both tables have `vec_id` and `embedding`; other columns are ignored. A component x counts as
     the integer floor(`scale` * x), so scores are exact, and ties go to the smaller id. A candidate
-    with the query's own id is skipped. A tile has about `tile_rows` rows of each side.
+    with the query's own id is skipped. A tile holds about `tile_values` components of each side.
 
     Rows with a null id or vector, or a null or non-finite component, take no part. Shorter and
     empty vectors are filled up with zeros. A repeated candidate row is found as often as it occurs,
@@ -44,10 +44,16 @@ def top_k_inner_products(
     reported as the nearest long. If either table is empty, so is the result.
     """
     asked = _quantised(queries, scale).groupBy("vec_id").agg(F.max("vector").alias("vector"))
-    offered = _quantised(candidates, scale)
-    shards = max(math.ceil(candidates.count() / tile_rows), 1)
+    # No query can find more than k copies of a row, and a shard would get them all.
+    copies = _quantised(candidates, scale).groupBy("vec_id", "vector").count()
+    findable = F.array_repeat("vector", F.least("count", F.lit(k)).cast("int"))
+    offered = copies.select("vec_id", F.explode(findable).alias("vector"))
+
+    extent = F.count("*"), F.greatest(F.max(F.size("embedding")), F.lit(1))
+    counts, widths = zip(*(side.agg(*extent).first() for side in (queries, candidates)))
+    blocks, shards = (max(math.ceil(count * max(widths) / tile_values), 1) for count in counts)
     cores = candidates.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(queries.count() / tile_rows), math.ceil(cores / shards))
+    blocks = max(blocks, math.ceil(cores / shards))
 
     def search(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
         return _search_tile(query_rows, candidate_rows, k, block_dimensions)

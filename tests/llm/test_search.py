@@ -37,13 +37,13 @@ def search(spark, rows, k=10, **options) -> list[tuple]:
     return rows_of(top_k_inner_products(table.where("vec_id % 100 = 0"), table, k, **options))
 
 
-@pytest.mark.parametrize(("tile_rows", "block_dimensions"), [(32_768, 8), (150, 3)])
-def test_pruning_and_tiling_lose_no_neighbour(spark, tile_rows, block_dimensions):
+@pytest.mark.parametrize(("tile_values", "block_dimensions"), [(2**21, 8), (3000, 3)])
+def test_pruning_and_tiling_lose_no_neighbour(spark, tile_values, block_dimensions):
     draw = np.random.default_rng(1)
     matrix = draw.normal(size=(900, 20)) * draw.lognormal(size=(900, 1)) / np.arange(1, 21)
     matrix[1::3] = matrix[100]
     rows = list(enumerate(matrix.tolist()))
-    found = search(spark, rows, tile_rows=tile_rows, block_dimensions=block_dimensions)
+    found = search(spark, rows, tile_values=tile_values, block_dimensions=block_dimensions)
     assert found == brute_force(rows, 10)
 
 
