@@ -7,6 +7,8 @@ the documents. What a stage does with nulls, empty texts and repeated rows is wh
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from lanecast.llm.quality import keep_good_documents
 from lanecast.llm.queries import SEQUENCE_LENGTH, SOURCE_WEIGHTS, training_pieces
 from lanecast.llm.sanitising import sanitise
 from lanecast.llm.simhash import drop_near_duplicates
+from lanecast.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, step in STAGES:
         docs = stage_texts(step(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("folder", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.folder).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
