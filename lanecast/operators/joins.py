@@ -20,9 +20,14 @@ def left_join(rows: DataFrame, optional: DataFrame, on: str | Column) -> DataFra
     if fits_broadcast(optional):
         return rows.join(optional, on, "left")
     counted = optional.groupBy(*optional.columns).agg(F.count("*").alias("_copies"))
-    last = F.coalesce("_copies", F.lit(1)) - 1
+    return repeated(rows.join(counted, on, "left").fillna({"_copies": 1}), "_copies")
+
+
+def repeated(rows: DataFrame, count: str) -> DataFrame:
+    """Each row as often as its positive column `count` says, without that column."""
+    last = F.col(count).cast("long") - 1
     # Two steps keep the arrays short, however many copies there are.
     firsts = F.sequence(F.lit(0).cast("long"), last, F.lit(_COPIES_AT_ONCE))
     copies = F.sequence("_first", F.least(F.col("_first") + _COPIES_AT_ONCE - 1, last))
-    joined = rows.join(counted, on, "left").withColumn("_first", F.explode(firsts))
-    return joined.withColumn("_copy", F.explode(copies)).drop("_copies", "_first", "_copy")
+    expanded = rows.withColumn("_first", F.explode(firsts)).withColumn("_copy", F.explode(copies))
+    return expanded.drop(count, "_first", "_copy")

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lanecast.columns import CATEGORY, LATE
 from lanecast.models.delivery import LateDeliveryClassifier
 from lanecast.operators import lines
-from lanecast.operators.changes import current_statuses, latest_statuses
+from lanecast.operators.changes import current_statuses, distinct_updates, latest_statuses
 from lanecast.sources import filesystem
 from lanecast.sources.feeds import Feed, land
 from lanecast.sources.marketplace import Marketplace
@@ -215,7 +215,7 @@ class ApprovalScoringStream(StreamJob):
 
     def read_stream(self, feed: Feed) -> DataFrame:
         approvals = feed.updates(self.spark).where(F.col("order_status") == "approved")
-        return approvals.dropDuplicates(["update_id"])
+        return distinct_updates(approvals)
 
     def write_batch(self, batch: DataFrame) -> dict[str, TableFiles]:
         with self.lookups.around_orders(batch) as market:
