@@ -16,8 +16,9 @@ WHITE_SPACE = b" \t\n\v\f\r"
 KEEP_CASE = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE))
 LOWER_CASE = KEEP_CASE.lower()
 
+# What a row weighs beside its text, so that empty texts add up too.
+BYTES_PER_ROW = 16
 _SLICE_BYTES = 2 * 2**20
-_BYTES_PER_ROW = 16
 
 
 def text_slices(
@@ -25,7 +26,7 @@ def text_slices(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, to about `limit` bytes of `text`. A longer text stays whole."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _BYTES_PER_ROW
+        sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + BYTES_PER_ROW
         numbers = offsets_of(sizes)[:-1] // limit
         for start, end in zip(*runs(numbers)):
             yield batch.slice(start, end - start)

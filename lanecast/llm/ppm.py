@@ -20,11 +20,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanecast.llm import corpus
-from lanecast.llm.batches import LOWER_CASE, Words, flat_bytes, ranges, text_slices
+from lanecast.llm.batches import BYTES_PER_ROW, LOWER_CASE, Words, flat_bytes, ranges, text_slices
+from lanecast.operators.joins import repeated
 from lanecast.workspace import stage
 
 # UTF-8 never holds this byte. It ends a text, and fills the context before a text's first byte.
@@ -95,10 +96,9 @@ def score_documents(
     A null text is scored as an empty one. Ids may be null or repeat, and repeated rows get the same
     scores. Other columns are ignored, and no rows give no rows.
     """
-    rows = docs.select(corpus.doc_id(), corpus.text())
-    [size] = rows.agg(F.zeroifnull(F.sum(F.octet_length("text") + 16))).first()
+    rows, size = _with_copies(docs, block_bytes)
     count = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), count).cast("int"))
+    dealt = rows.withColumn("block", F.pmod(_row_key(), count).cast("int"))
     blocks = dealt.repartitionById(count, "block").groupBy("block")
     order, smoothed_total = model.order, model.tokens + model.distinct_tokens + 1
 
@@ -112,9 +112,29 @@ def score_documents(
     answers = answers.unionByName(words.join(model.vocabulary, "word"), allowMissingColumns=True)
     scored = blocks.cogroup(answers.repartitionById(count, "block").groupBy("block")).applyInArrow(
         lambda texts, known: _score_block(texts, known, order, smoothed_total),
-        "doc_id long, n_tokens long, n_known long, base_score double, n_bytes long, score double",
+        "doc_id long, copies long, n_tokens long, n_known long, base_score double, "
+        "n_bytes long, score double",
     )
-    return scored.withColumn("bits_per_byte", -F.col("score") * math.log2(10) / F.col("n_bytes"))
+    bits_per_byte = -F.col("score") * math.log2(10) / F.col("n_bytes")
+    return repeated(scored, "copies").withColumn("bits_per_byte", bits_per_byte)
+
+
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def _with_copies(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The rows and their bytes. A row whose repeats would fill a block is there once, counted."""
+    rows = docs.select(corpus.doc_id(), corpus.text(), F.lit(1).cast("long").alias("copies"))
+    loads = rows.groupBy(_row_key().alias("key")).agg(
+        F.sum(F.octet_length("text") + BYTES_PER_ROW).alias("bytes")
+    )
+    # There cannot be more such rows than blocks.
+    filling = F.collect_list(F.when(F.col("bytes") > block_bytes, F.col("key")))
+    size, heavy = loads.agg(F.zeroifnull(F.sum("bytes")), filling).first()
+    is_heavy = _row_key().isin(heavy)
+    counted = rows.where(is_heavy).groupBy("doc_id", "text").count()
+    return rows.where(~is_heavy).union(counted), size
 
 
 def _contexts(grams: DataFrame, order: int) -> DataFrame:
@@ -217,6 +237,7 @@ def _score_block(texts: pa.Table, known: pa.Table, order: int, smoothed_total: i
         token_scores = np.log10((seen + 1) / smoothed_total)
         columns = {
             "doc_id": batch["doc_id"],
+            "copies": batch["copies"],
             "n_tokens": np.diff(token_offsets),
             "n_known": np.add.reduceat(seen > 0, token_offsets[:-1], dtype=np.int64),
             "base_score": np.add.reduceat(token_scores, token_offsets[:-1]),

@@ -69,7 +69,7 @@ def test_odd_rows_are_scored_as_by_hand(spark, order):
 
 def test_small_blocks_and_tallies_change_nothing(spark, monkeypatch, without_broadcasts):
     monkeypatch.setattr(ppm, "_TALLY_ROWS", 10)
-    rows = [(n, prose(n, n % 40)) for n in range(150)]
+    rows = [(n, prose(n, n % 40)) for n in range(150)] + [(None, "the same row")] * 100
     assert_scored_as_by_hand(spark, rows[:100], rows, 6, block_bytes=2000)
 
 
