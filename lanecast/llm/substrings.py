@@ -6,9 +6,10 @@ bucket. Neighbouring windows mostly share theirs, and such a run, a super-k-mer,
 string: about three times the text, where single windows would make it twenty times. Each bucket
 sorts its windows and compares the words themselves, so no hash collision can remove anything.
 
-Two things keep buckets even. Copies of a super-k-mer within a slice of the input are settled there,
-and only the earliest travels. And a minimiser that is crowded all the same, such as one from
-boilerplate with ever different words beside it, has its windows dealt out by their own hash.
+Two things keep buckets small. Copies of a super-k-mer are settled wherever they meet, in a slice of
+the input or on arrival, and only the earliest goes on. And a minimiser that is crowded all the
+same, such as one from boilerplate with ever different words beside it, has its windows dealt out by
+their own hash.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanecast.llm import corpus
-from lanecast.llm.batches import KEEP_CASE, SPACE, Words, offsets_of, runs, text_slices
+from lanecast.llm.batches import KEEP_CASE, SPACE, Words, flat_bytes, offsets_of, runs, text_slices
 from lanecast.workspace import stage
 
 # The rows of an array of stretches of words. Their order is also that of "earlier".
@@ -60,14 +61,15 @@ def remove_repeated_passages(
     rows = docs.select(corpus.doc_id(), order, corpus.text_key(), corpus.text())
     plan = _plan_buckets(rows, _Partitioning(window, min(minimiser, window)), bucket_bytes)
 
+    def search(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in _repeats_in_bucket(bucket, window, bucket_bytes):
+            yield pa.record_batch(list(_merged(found)), names=_STRETCH_COLUMNS)
+
     packets = rows.drop("doc_id").mapInArrow(plan.packets, "bucket int, heads binary, words binary")
     repeats = (
         packets.repartitionById(plan.buckets, "bucket")
         .groupBy("bucket")
-        .applyInArrow(
-            lambda bucket: _later_windows(bucket, window),
-            ", ".join(f"{name} long" for name in _STRETCH_COLUMNS),
-        )
+        .applyInArrow(search, ", ".join(f"{name} long" for name in _STRETCH_COLUMNS))
     )
     stretches = repeats.groupBy("order", "text_key").agg(
         F.collect_set(F.array("start", "length")).alias("stretches")
@@ -141,12 +143,12 @@ class _Partitioning:
         bounds = zip(words.offsets[firsts].tolist(), words.offsets[firsts + lengths].tolist())
         strings = np.array([words.data[start:end] for start, end in bounds], object)
 
-        contents = pa.array(strings, pa.large_binary()).dictionary_encode().indices.to_numpy()
-        settled = _is_later(contents, heads)
+        is_first, settled = _earliest(_codes(pa.array(strings, pa.large_binary())), heads)
         heads[_LENGTH, settled] *= -1
         strings[settled] = b""
         routes[settled] = ids[settled] ^ keys[settled]
-        return routes, heads, strings
+        needed = is_first | settled
+        return routes[needed], heads[:, needed], strings[needed]
 
     def _routes(self, words: Words, starts: np.ndarray) -> np.ndarray:
         """For each window its minimiser or, where that is crowded, a hash of all its words."""
@@ -177,28 +179,53 @@ def _plan_buckets(rows: DataFrame, plan: _Partitioning, bucket_bytes: int) -> _P
     )
 
 
-def _later_windows(packets: pa.Table, window: int) -> pa.Table:
-    """The stretches of words that a bucket finds to be covered by repeated windows."""
+def _repeats_in_bucket(
+    batches: Iterator[pa.RecordBatch], window: int, bucket_bytes: int
+) -> Iterator[np.ndarray]:
+    """The stretches of words that a bucket's packets show to be covered by repeated windows."""
     decompress = zstandard.ZstdDecompressor().decompress
-    unpacked = (np.frombuffer(decompress(part.as_py()), np.int64) for part in packets["heads"])
-    heads = np.hstack([part.reshape(len(_STRETCH_COLUMNS), -1) for part in unpacked])
-    settled, heads = heads[:, heads[_LENGTH] < 0], heads[:, heads[_LENGTH] > 0]
-    settled[_LENGTH] *= -1
-
-    data = b"".join(decompress(part.as_py()) for part in packets["words"])
+    held, settled, data, room = [], [], bytearray(), 2 * bucket_bytes
+    for batch in batches:
+        for packet in batch.to_pylist():
+            heads = np.frombuffer(decompress(packet["heads"]), np.int64)
+            heads = heads.reshape(len(_STRETCH_COLUMNS), -1)
+            settled.append(heads[:, heads[_LENGTH] < 0])
+            held.append(heads[:, heads[_LENGTH] > 0])
+            data += decompress(packet["words"])
+            if len(data) > room:
+                copies, heads, data = _without_copies(np.hstack(held), data)
+                held, room = [heads], max(room, 2 * len(data))
+                yield copies
+        stretches = np.hstack(settled)
+        stretches[_LENGTH] *= -1
+        yield stretches
+        settled.clear()
+    yield _later_windows(np.hstack(held), data, window)
+
+
+def _without_copies(heads: np.ndarray, data: bytearray) -> tuple[np.ndarray, np.ndarray, bytearray]:
+    """The later copies among these super-k-mers, and the heads and words of the earliest ones."""
+    strings = Words.already_spaced(data, offsets_of(heads[_LENGTH])).as_texts()
+    is_first, is_later = _earliest(_codes(strings), heads)
+    kept, _ = flat_bytes(strings.filter(is_first), b"")
+    return heads[:, is_later], heads[:, is_first], bytearray(kept)
+
+
+def _later_windows(heads: np.ndarray, data: bytearray, window: int) -> np.ndarray:
+    """The windows of these super-k-mers whose words also start earlier."""
     words = Words.already_spaced(data, offsets_of(heads[_LENGTH]))
     starts, contents = _shared_windows(words, window)
     owners = np.searchsorted(words.firsts, starts, side="right") - 1
     windows = heads[:, owners]
     windows[_START] += starts - words.firsts[owners]
     windows[_LENGTH] = window
-    later = windows[:, _is_later(contents, windows)]
-    return pa.table(list(_merged(np.hstack([settled, later]))), names=_STRETCH_COLUMNS)
+    _, is_later = _earliest(contents, windows)
+    return windows[:, is_later]
 
 
 def _shared_windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The windows that may occur twice, each with a number that only equal windows share."""
-    codes = words.as_array().dictionary_encode().indices.to_numpy()
+    codes = _codes(words.as_array())
     starts = words.window_starts(window)
     hashes = _sliding(codes.astype(np.uint64), window, _mix)[starts]
     by_hash = np.argsort(hashes)
@@ -211,13 +238,21 @@ def _shared_windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.unique(as_bytes, return_inverse=True)[1]
 
 
-def _is_later(contents: np.ndarray, stretches: np.ndarray) -> np.ndarray:
-    """Whether the same content also occurs at a strictly earlier place."""
+def _earliest(contents: np.ndarray, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which one stretch stands for each content, and which lie strictly later than it.
+
+    The stretches that are neither come from repeats of the same row.
+    """
     order = np.lexsort([stretches[_START], stretches[_TEXT_KEY], stretches[_DOC_ID], contents])
     starts, ends = runs(contents[order])
     earliest = np.empty_like(order)
     earliest[order] = np.repeat(order[starts], ends - starts)
-    return (stretches != stretches[:, earliest]).any(axis=0)
+    return earliest == np.arange(len(order)), (stretches != stretches[:, earliest]).any(axis=0)
+
+
+def _codes(strings: pa.Array) -> np.ndarray:
+    """A number for each string that only equal strings share."""
+    return strings.dictionary_encode().indices.to_numpy()
 
 
 def _merged(stretches: np.ndarray) -> np.ndarray:

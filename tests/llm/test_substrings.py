@@ -52,6 +52,12 @@ def test_boilerplate_in_every_document_matches_brute_force(spark, without_broadc
     assert deduplicated(spark, rows, bucket_bytes=40_000) == brute_force(rows, 20)
 
 
+def test_copies_from_many_slices_are_settled_in_their_bucket(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "_SLICE_BYTES", 100)
+    rows = [(-n % 250, prose(1, 21)) for n in range(300)]
+    assert deduplicated(spark, rows, bucket_bytes=4000) == brute_force(rows, 20)
+
+
 def test_crowded_minimisers_are_spread_over_the_buckets():
     ids, texts = zip(*boilerplate_rows())
     batch = pa.record_batch({"order": ids, "text_key": ids, "text": texts})
