@@ -26,6 +26,9 @@ TERM = r"[\p{L}\p{M}\p{N}]+"
 # The kinds of span beside those of `personal_data`.
 ADJOINING = "adjoining"
 REVEALING = "term"
+
+_BLANK = "\N{OBJECT REPLACEMENT CHARACTER}"
+_SENTENCE_END = r"[.!?]\s|\n"
 _SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>"
 
 
@@ -36,7 +39,8 @@ class DisclosurePolicy:
     remove_at: float = 1.0
     """From this disclosure, it becomes [REMOVED]."""
     min_texts: int = 2
-    """How many different texts must hold both term and entity. One text alone shows no link."""
+    """A term that meets its entity in fewer different texts may do so by chance. It is hidden only
+    if it also shares a sentence with personal data, as a rare name beside an address does."""
 
 
 def find_disclosures(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
@@ -88,9 +92,9 @@ def _marked(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
 
 
 def _context() -> Column:
-    """The text with tabs over its personal data, so that all positions stay as they are."""
+    """The text with blanks over its personal data, so that all positions stay as they are."""
     text, spans = F.col("row.text"), F.col("found")
-    return replace_spans(text, spans, lambda _, size: F.repeat(F.lit("\t"), size)).alias("context")
+    return replace_spans(text, spans, lambda _, n: F.repeat(F.lit(_BLANK), n)).alias("context")
 
 
 def _masked(kind: Column, found: Column) -> Column:
@@ -115,19 +119,20 @@ def _revealing_spans(
         F.first(F.array_distinct(F.transform("found", entity))).alias("entities"),
         F.first(_context()).alias("context"),
     )
-    circles = _circles(texts, policy)
-    places = texts.join(circles, "text_id", "semi").select(
-        "text_id", F.explode(matches(F.col("context"), TERM)).alias("place")
-    )
-    places = stage(places.withColumn("term", F.lower("place.value")), "term-places")
-
-    meetings = places.select("text_id", "term").distinct().join(circles, "text_id")
+    texts = corpus.stage_texts(texts, "personal-texts")
+    meetings = stage(_meetings(texts, policy), "meetings")
     risks = stage(_disclosures(meetings, contexts, n_docs, policy), "disclosures")
     worst = (
         corpus.join_lookup(meetings, risks, ["circle", "term"], F.xxhash64("text_id"))
+        .where(F.col("is_established") | F.col("is_beside"))
         .groupBy("text_id", "term")
         .agg(F.max("disclosure").alias("disclosure"))
     )
+    places = (
+        texts.join(worst, "text_id", "semi")
+        .select("text_id", F.explode(matches(F.col("context"), TERM)).alias("place"))
+        .withColumn("term", F.lower("place.value"))
+    )
     replacement = (
         F.when(F.col("disclosure") >= policy.remove_at, "[REMOVED]")
         .when(F.col("place.value").rlike(r"^\p{N}+$"), "[NUMBER]")
@@ -138,27 +143,42 @@ def _revealing_spans(
     return places.join(worst, ["text_id", "term"]).groupBy("text_id").agg(spans.alias("revealing"))
 
 
-def _circles(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """Which texts belong to which circle: the set of texts that hold a recurring entity.
+def _terms(text: str) -> Column:
+    spellings = F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), 0))
+    return F.explode(F.array_distinct(F.transform(spellings, lambda term: F.lower(term))))
+
+
+def _meetings(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """The terms that could be hidden, by text and circle, and whether they stand beside a mask."""
+    is_beside = F.col("sentence").contains(_BLANK)
+    return (
+        texts.join(_circles(texts), "text_id")
+        .withColumn("sentence", F.explode(F.split("context", _SENTENCE_END)))
+        .where(is_beside | (F.col("circle_texts") >= min(policy.min_texts, 2)))
+        .withColumn("is_beside", is_beside)
+        .withColumn("term", _terms("sentence"))
+        .groupBy("text_id", "copies", "circle", "n_entity", "term")
+        .agg(F.bool_or("is_beside").alias("is_beside"))
+    )
+
+
+def _circles(texts: DataFrame) -> DataFrame:
+    """Which texts belong to which circle: the set of texts that hold an entity.
 
     Entities with the same circle have the same statistics. Taking them as one keeps a list of
     thousands of addresses from being paired with each of its words.
     """
     mentions = texts.select("text_id", "copies", F.explode("entities").alias("entity"))
     mentions = stage(mentions, "mentions")
-    recurring = (
-        mentions.groupBy("entity")
-        .agg(
-            F.bit_xor(F.xxhash64("text_id")).alias("circle"),
-            F.sum("copies").alias("n_entity"),
-            F.count("*").alias("n_texts"),
-        )
-        .where(F.col("n_texts") >= policy.min_texts)
+    entities = mentions.groupBy("entity").agg(
+        F.bit_xor(F.xxhash64("text_id")).alias("circle"),
+        F.sum("copies").alias("n_entity"),
+        F.count("*").alias("circle_texts"),
     )
     members = corpus.join_lookup(
-        mentions, stage(recurring, "entities"), ["entity"], F.xxhash64("text_id")
+        mentions, stage(entities, "entities"), ["entity"], F.xxhash64("text_id")
     )
-    return stage(members.select("text_id", "copies", "circle", "n_entity").distinct(), "circles")
+    return members.select("text_id", "circle", "n_entity", "circle_texts").distinct()
 
 
 def _disclosures(
@@ -167,18 +187,18 @@ def _disclosures(
     """The pairs of circle and term whose disclosure reaches one of the policy's thresholds."""
     together = (
         meetings.groupBy("circle", "n_entity", "term")
-        .agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
-        .where(F.col("n_texts") >= policy.min_texts)
-    )
-    spellings = F.array_distinct(F.regexp_extract_all("context", F.lit(TERM), 0))
-    terms = F.array_distinct(F.transform(spellings, lambda spelling: F.lower(spelling)))
-    frequencies = (
-        contexts.select(F.explode(terms).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
+        .agg(
+            F.sum("copies").alias("n_both"),
+            (F.count("*") >= policy.min_texts).alias("is_established"),
+            F.bool_or("is_beside").alias("is_ever_beside"),
+        )
+        .where(F.col("is_established") | F.col("is_ever_beside"))
     )
+    frequencies = contexts.select(_terms("context").alias("term")).groupBy("term").count()
     information = F.log(n_docs / F.col("n_entity"))
-    disclosure = 1 - F.try_divide(F.log(F.col("n") / F.col("n_both")), information)
+    disclosure = 1 - F.try_divide(F.log(F.col("count") / F.col("n_both")), information)
     return (
         together.join(frequencies, "term")
-        .select("circle", "term", disclosure.alias("disclosure"))
+        .select("circle", "term", "is_established", disclosure.alias("disclosure"))
         .where(F.col("disclosure") >= min(policy.generalise_at, policy.remove_at))
     )

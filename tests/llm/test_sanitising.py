@@ -55,36 +55,37 @@ def test_long_runs_and_long_lists_neither_overflow_nor_stall(spark):
     rows = [
         (1, "a" * 400_000 + " @ " + "1 " * 100_000 + "x" + "7" * 200_000 + ".1"),
         (2, "x@y" + ".z" * 100_000),
-        (3, f"first list {addresses}"),
-        (4, f"second list {addresses}"),
+        (3, f"first\nlist {addresses}"),
+        (4, f"second\nlist {addresses}"),
     ]
     texts = lookup(sanitise(documents(spark, rows)), "doc_id", "text")
     assert texts[1] == rows[0][1] and texts[2] == "[EMAIL]"
-    assert texts[3] == "first [REMOVED]" + " [EMAIL]" * 3000
+    assert texts[3] == "first\n[REMOVED]" + " [EMAIL]" * 3000
 
 
 def test_terms_are_removed_generalised_or_kept_by_their_disclosure(spark, without_broadcasts):
     # Of 200 documents, 2 hold the address. A term in both of them and in n documents altogether
     # discloses 1 - log(n / 2) / log(100): 1 for n = 2, 0.91 for n = 3 and 0.85 for n = 4.
     rows = [
-        (1, "🙂 Ann of Oakham, the 42 luthier, sings: ann@example.com alone"),
+        (1, "🙂 Ann of Oakham, the 42 luthier. sings: ann@example.com\nalone"),
         (2, "ANN@example.com ann sings, the luthier 42 from Oakham"),
         (3, "Oakham luthier 42 sings"),
-        (4, "sings 10.0.0.1"),
-        *((n, f"the text {chr(0x4E00 + n)}") for n in range(5, 201)),
+        (4, "Quillon sings 10.0.0.1. Elsewhere, quillon"),
+        *((n, f"from the text {chr(0x4E00 + n)}") for n in range(5, 201)),
     ]
     found = {row.doc_id: row for row in find_disclosures(documents(spark, rows)).collect()}
-    assert found[1].text == "🙂 [REMOVED] of [NAME], the [NUMBER] [WORD], sings: [EMAIL] alone"
+    assert found[1].text == "🙂 [REMOVED] of [NAME], the [NUMBER] [WORD]. sings: [EMAIL]\nalone"
     assert found[2].text == "[EMAIL] [REMOVED] sings, the [WORD] [NUMBER] from [NAME]"
     assert [span[:3] for span in found[1].spans[:2]] == [("email", 40, 55), ("term", 2, 5)]
-    assert found[4].text == "sings [IP]"
+    assert found[4].text == "[REMOVED] sings [IP]. Elsewhere, [REMOVED]"
     assert all(found[n].text == text and not found[n].spans for n, text in [rows[2], *rows[4:]])
 
 
-def test_copies_alone_reveal_nothing_and_all_columns_stay(spark):
+def test_overlapping_spans_are_masked_in_every_copy_and_all_columns_stay(spark):
     overlapping = "call +1 192.168.10.20 or pay 4111-1111-1111-1111@bank.example now"
-    docs = documents(spark, [*odd_rows(), *((n, overlapping) for n in (20, 20, None))])
-    sanitised = sanitise(docs, DisclosurePolicy(generalise_at=0.5))
+    copies = [(doc_id, overlapping) for doc_id in (20, 20, None)]
+    docs = documents(spark, [*odd_rows(), *copies, (21, "call or pay now")])
+    sanitised = sanitise(docs, DisclosurePolicy(generalise_at=0.95))
     masked = docs.replace(overlapping, "call [PHONE] or pay [EMAIL] now")
     assert sanitised.dtypes == docs.dtypes
     assert rows_of(sanitised) == rows_of(masked)
