@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept. All but the last return the columns of
-the documents. What a stage does with nulls, empty texts and repeated rows is what its operator in
-`lanecast.llm` does, and an empty table passes through every stage as an empty table.
+the documents, extra ones included, whatever their names. Texts of any length are read whole, ids
+may be null or repeat, and an empty table passes through every stage as an empty table.
 """
 
 from __future__ import annotations
@@ -23,17 +23,27 @@ from lanecast.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, with cutoffs certified on the folder's labels."""
+    """Drop what the quality rules reject, with cutoffs certified on the folder's labels.
+
+    Null and empty texts go. A null language is judged with the small ones, and repeated rows stay
+    or go together.
+    """
     return keep_good_documents(docs, read_table(spark, sf_dir, "labels"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose SimHash fingerprints link."""
+    """Keep one document of each group whose SimHash fingerprints link.
+
+    The smallest id stays, null last. Repeated rows are copies, and so are all texts without words.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and the terms that reveal it. A column `n_chars` follows the new text."""
+    """Mask personal data and the terms that reveal it. A column `n_chars` follows the new text.
+
+    Every row stays. Null and empty texts are unchanged, and repeated rows are masked alike.
+    """
     sanitised = sanitise(docs)
     if "n_chars" not in docs.columns:
         return sanitised
@@ -41,12 +51,19 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document that is taken twice is there twice."""
+    """Bring the sources to their weights. A document that is taken twice is there twice.
+
+    Null is a source of its own. Texts without words go, and repeated rows are taken equally often.
+    """
     return take_mix(docs, SOURCE_WEIGHTS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    Every row is packed, so a repeated one has its pieces repeated. A null or empty text is just the
+    end-of-document id. Other columns of the documents are left behind.
+    """
     return pack_pieces(training_pieces(docs), SEQUENCE_LENGTH)
 
 
