@@ -66,14 +66,17 @@ def drop_near_duplicates(
     It is the row with the smallest id, null last. A hash of the row breaks ties.
     """
     rooted = _rooted(_fingerprinted(docs, shingle_words), max_distance, segment_bits)
-    firsts = rooted.groupBy("root").agg(F.min("first").alias("identity"))
+    firsts = rooted.groupBy("root").agg(F.min("first").alias("first")).select("first.*")
     rows = docs.select(corpus.whole_row(), corpus.doc_id(), corpus.text_key())
-    by_content = Window.partitionBy("identity").orderBy(corpus.row_hash())
+    # With plain keys that are never null, the window and the join share one shuffle of the texts.
+    key = ["no_id", "doc_id", "text_key"]
+    by_content = Window.partitionBy(*key).orderBy(corpus.row_hash())
     return (
-        rows.select("row", _identity().alias("identity"))
+        rows.withColumn("no_id", F.isnull("doc_id"))
+        .fillna({"doc_id": 0})
         .withColumn("repeat", F.row_number().over(by_content))
         .where(F.col("repeat") == 1)
-        .join(firsts, "identity", "semi")
+        .join(firsts.fillna({"doc_id": 0}), key, "semi")
         .select("row.*")
     )
 
