@@ -195,10 +195,11 @@ def _disclosures(
         .where(F.col("is_established") | F.col("is_ever_beside"))
     )
     frequencies = contexts.select(_terms("context").alias("term")).groupBy("term").count()
+    needed = stage(frequencies.join(meetings.select("term").distinct(), "term"), "term-frequencies")
     information = F.log(n_docs / F.col("n_entity"))
     disclosure = 1 - F.try_divide(F.log(F.col("count") / F.col("n_both")), information)
     return (
-        together.join(frequencies, "term")
+        corpus.join_lookup(together, needed, ["term"], F.col("circle"))
         .select("circle", "term", "is_established", disclosure.alias("disclosure"))
         .where(F.col("disclosure") >= min(policy.generalise_at, policy.remove_at))
     )
