@@ -86,7 +86,7 @@ class _TextEncoder:
 class _WordEncoder(_TextEncoder):
     """Remembers the ids of the words it met first, which are mostly the common ones."""
 
-    slice_bytes = 6 * 2**20
+    slice_bytes = 3 * 2**20
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__(tokenizer)
