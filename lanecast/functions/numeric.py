@@ -22,6 +22,13 @@ def rounded(value: Column, decimals: int) -> Column:
     return F.when(halfway, F.rint(scaled / 2) * 2).otherwise(nearest) / scale + 0.0
 
 
+def sum_of_cents(amount: Column) -> Column:
+    """The exact total of two-decimal amounts, or 0. Any beyond a decimal's range add as doubles."""
+    exact = amount.try_cast("decimal(38,2)")
+    total = F.when(F.count(exact) == F.count(amount), F.try_sum(exact).cast("double"))
+    return F.coalesce(total, F.sum(amount), F.lit(0.0))
+
+
 def at_least(value: Column, lowest: float) -> Column:
     """Raise `value` to `lowest`. Unlike `greatest`, this keeps a null."""
     return F.when(value < lowest, float(lowest)).otherwise(value)

@@ -8,6 +8,7 @@ from lanecast.operators import exposure, scenarios
 from lanecast.operators.kpis import Labels
 from lanecast.operators.ranking import with_position
 from lanecast.plans.analysis import baseline_decisions
+from lanecast.publishing.advice import guide_to_actions
 from lanecast.sources import filesystem
 from lanecast.workspace import in_parallel, stage
 
@@ -83,6 +84,16 @@ def action_queue(spark: SparkSession, folder: str) -> DataFrame:
     return baseline_decisions(spark, folder, "seller_state").queue()
 
 
+def recommendation_guide(spark: SparkSession, folder: str) -> DataFrame:
+    """Every action code in use as a sentence, with the number of cases and the money behind it.
+
+    It is the legend of the exposure, the scenario grid and the queue, and joins back to each by
+    `action`. The three describe the same lanes, so their money must not be added up.
+    """
+    decisions = baseline_decisions(spark, folder, "seller_state")
+    return guide_to_actions(decisions.exposure, decisions.grid, decisions.queue())
+
+
 def executive_kpis(spark: SparkSession, folder: str, labels: Labels = Labels()) -> DataFrame:
     """One row on the forecast, exposure, delivery risk, scenarios and model quality.
 

@@ -2,27 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanecast.functions.numeric import sum_of_cents
+from lanecast.operators.reshaping import stacked
+
 # A scenario's action is one of the last three words, followed by the scenario's name.
 _ADVICE = {
-    "reserve_capacity": "Book stock and transport for this lane now.",
-    "delivery_guardrails": "Pad delivery promises here until lateness falls.",
+    "reserve_capacity": "Book stock and transport capacity for this lane now.",
+    "delivery_guardrails": "Allow more delivery time here until lateness falls.",
     "watch_acceleration": "Demand is climbing; recheck the forecast weekly.",
-    "monitor_volatility": "Sales swing widely; hold some safety stock.",
-    "maintain_baseline": "Nothing needs to change.",
+    "monitor_volatility": "Hold some safety stock against the volatility of sales.",
+    "maintain_baseline": "Keep to the baseline plan for this lane.",
     "review_promise_window": "This order may miss its date; check route and promise.",
-    "Escalate": "Have a fallback ready for this case.",
-    "Monitor": "Look out for early signs of this case.",
-    "Maintain": "The current plan copes with this case.",
+    "Escalate": "Escalate this lane under {scenario}, and have a fallback ready for that case.",
+    "Monitor": "Monitor this lane under {scenario}, and look out for early signs of that case.",
+    "Maintain": "Maintain the current plan under {scenario}, as it copes with that case.",
 }
 _ACTION_COLUMNS = ("recommended_action", "action")
 
 
+def advice_for(action: Column) -> Column:
+    """The sentence that tells a planner what to do; null for an unknown action."""
+    sentences = F.map_from_arrays(F.lit(list(_ADVICE)), F.lit(list(_ADVICE.values())))
+    scenario = F.regexp_extract(action, "(?s) (.*)", 1)
+    return F.replace(sentences[F.substring_index(action, " ", 1)], F.lit("{scenario}"), scenario)
+
+
 def with_advice(rows: DataFrame) -> DataFrame:
     """Add the sentence `advice` to a table that has an action code; leave any other as it is."""
-    sentences = F.map_from_arrays(F.lit(list(_ADVICE)), F.lit(list(_ADVICE.values())))
     for column in set(_ACTION_COLUMNS).intersection(rows.columns):
-        rows = rows.withColumn("advice", sentences[F.substring_index(column, " ", 1)])
+        rows = rows.withColumn("advice", advice_for(F.col(column)))
     return rows
+
+
+def guide_to_actions(exposure: DataFrame, grid: DataFrame, queue: DataFrame) -> DataFrame:
+    """Per source and action in it: the advice, the number of cases, and their money to the cent."""
+    sources = {
+        "inventory_exposure": exposure.select("recommended_action", "revenue_at_risk"),
+        "scenario_grid": grid.select("recommended_action", "scenario_revenue_at_risk"),
+        "action_queue": queue.select("action", "impact"),
+    }
+    cases = stacked(
+        rows.toDF("action", "money").withColumn("source", F.lit(name))
+        for name, rows in sources.items()
+    )
+    return cases.groupBy("source", "action").agg(
+        advice_for(F.col("action")).alias("advice"),
+        F.count("*").alias("cases"),
+        sum_of_cents(F.col("money")).alias("impact"),
+    )

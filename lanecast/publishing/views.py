@@ -12,6 +12,7 @@ from lanecast.operators.actions import Search
 from lanecast.operators.importance import with_relative_importance
 from lanecast.operators.ranking import top
 from lanecast.operators.slicing import Slice
+from lanecast.publishing.advice import guide_to_actions
 from lanecast.publishing.products import PRODUCT_NAMES, Products
 
 LEADING_FEATURES = 10
@@ -40,6 +41,11 @@ _PANELS: dict[str, Callable[[Products], DataFrame]] = {
     "state_order_drill_through": lambda build: dashboard.drill_into_states(
         build.state_delivery_summary, build.delivery_risk_predictions
     ),
+    "recommendation_guide": lambda build: guide_to_actions(
+        build.inventory_exposure_recommendations,
+        build.what_if_scenarios,
+        build.decision_action_queue,
+    ),
     "headline_metrics": lambda build: build.model_metrics.where(evaluation.is_headline()),
     "leading_features": lambda build: top(
         with_relative_importance(build.feature_importance),
