@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
@@ -14,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lanecast.columns import DELIVERY_MODEL, LATE, PROBABILITY
 from lanecast.functions.numeric import at_least
+from lanecast.models import versions
 from lanecast.models.boosting import Boosting, feature_vector, features_in_use, fit_trees
 from lanecast.operators.delivery_features import DELIVERY_FEATURES, OrderEncoder
 from lanecast.operators.importance import Task, roc_auc_by_variant
@@ -21,14 +20,11 @@ from lanecast.operators.lines import fill_measures
 from lanecast.operators.orders import roll_up_orders
 from lanecast.operators.scorecards import RISK_COLUMNS, with_risk
 from lanecast.operators.splits import training_rows
-from lanecast.sources import filesystem
 from lanecast.workspace import in_parallel, stage
 
 DELIVERY_TASK = Task(DELIVERY_MODEL, ["order_id"], DELIVERY_FEATURES, LATE, roc_auc_by_variant)
 DELIVERY_BOOSTING = Boosting(learning_rate=0.07, max_trees=220, min_rows_per_leaf=45)
 
-_DESCRIPTION = "model.json"
-
 
 @dataclass(frozen=True)
 class PromiseBaseline:
@@ -118,45 +114,35 @@ class LateDeliveryClassifier:
 
     def save(self, folder: str) -> None:
         """Write a new version under `folder`. An earlier one stays in use until this is whole."""
-        spark = self.encoder.dictionary.sparkSession
-        version = filesystem.join(folder, f"{datetime.now(UTC):%Y%m%dT%H%M%S%fZ}")
-        in_parallel(
-            spark,
-            lambda: self.trees.save(filesystem.join(version, "trees")),
-            lambda: self.encoder.dictionary.write.parquet(filesystem.join(version, "codes")),
+        self.write(versions.new_version(folder))
+
+    def write(self, version: str) -> None:
+        versions.write_model(
+            version,
+            self.trees,
+            self.encoder.dictionary,
+            features=DELIVERY_FEATURES,
+            line_medians=self.line_medians,
+            feature_medians=self.encoder.medians,
         )
-        description = {
-            "features": DELIVERY_FEATURES,
-            "line_medians": self.line_medians,
-            "feature_medians": self.encoder.medians,
-        }
-        path = filesystem.join(version, _DESCRIPTION)
-        filesystem.create_text(spark, path, json.dumps(description))
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
-        return _newest_version(spark, folder) is not None
+        return versions.newest_version(spark, folder) is not None
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LateDeliveryClassifier:
         """The version last saved under `folder`."""
-        version = _newest_version(spark, folder)
+        version = versions.newest_version(spark, folder)
         if version is None:
             raise FileNotFoundError(f"No model has been saved in {folder}")
-        saved = json.loads(filesystem.read_text(spark, filesystem.join(version, _DESCRIPTION)))
-        if tuple(saved["features"]) != DELIVERY_FEATURES:
-            raise ValueError(f"The model in {version} was trained on other features")
+        return cls.read(spark, version)
+
+    @classmethod
+    def read(cls, spark: SparkSession, version: str) -> LateDeliveryClassifier:
+        trees, dictionary, saved = versions.read_model(
+            spark, version, GBTClassificationModel, DELIVERY_FEATURES
+        )
         if "late_weight" in saved:
             raise ValueError(f"The model in {version} was trained with class weights; train anew")
-        trees = GBTClassificationModel.load(filesystem.join(version, "trees"))
-        dictionary = spark.read.parquet(filesystem.join(version, "codes"))
-        encoder = OrderEncoder(dictionary, saved["feature_medians"])
-        return cls(saved["line_medians"], encoder, trees)
-
-
-def _newest_version(spark: SparkSession, folder: str) -> str | None:
-    """The description is written last, so a version without one is what a stopped save left."""
-    for name in reversed(filesystem.list_names(spark, folder)):
-        if filesystem.exists(spark, filesystem.join(folder, name, _DESCRIPTION)):
-            return filesystem.join(folder, name)
-    return None
+        return cls(saved["line_medians"], OrderEncoder(dictionary, saved["feature_medians"]), trees)

@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecast.columns import DEMAND_MODEL, SERIES
 from lanecast.functions.numeric import tail_mean
+from lanecast.models import versions
 from lanecast.models.boosting import VECTOR, Boosting, feature_vector, features_in_use, fit_trees
 from lanecast.operators.demand import Panel
 from lanecast.operators.demand_features import DEMAND_FEATURES, HOLDOUT_DAYS, WARM_UP_DAYS
@@ -87,6 +88,20 @@ class DemandRegressor:
         coded = with_codes(seeds, self.dictionary, SERIES)
         return forecast_day_by_day(coded, self.predict, horizon, self.consistent_features)
 
+    def write(self, path: str) -> None:
+        versions.write_model(
+            path,
+            self.trees,
+            self.dictionary,
+            features=DEMAND_FEATURES,
+            consistent_features=self.consistent_features,
+        )
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> DemandRegressor:
+        trees, codes, saved = versions.read_model(spark, path, GBTRegressionModel, DEMAND_FEATURES)
+        return cls(codes, trees, saved["consistent_features"])
+
     @cached_property
     def _vector(self) -> Column:
         return feature_vector(DEMAND_FEATURES)

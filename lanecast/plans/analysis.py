@@ -11,7 +11,7 @@ Results are built on first use, and staged where several later steps read them.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +31,7 @@ from lanecast.models.demand import (
     TrailingAverageBaseline,
     require_trainable,
 )
+from lanecast.models.saved_build import SavedBuild
 from lanecast.operators import evaluation, scenarios, scorecards
 from lanecast.operators.actions import queue_actions
 from lanecast.operators.demand import LEADING_SERIES, Panel, keep_leading_series
@@ -144,14 +145,17 @@ class DemandOutlook:
     def fitted(cls, daily: DataFrame, training: Training = Training()) -> DemandOutlook:
         """With boosted trees, for the series that `training` selects."""
         panel = leading_panel(daily, training.series)
-        require_trainable(panel)
-        dictionary = build_dictionary(panel.daily, SERIES)
-        matrix = stage(demand_matrix(panel, dictionary), "demand-features")
-        model = DemandRegressor.fit(
-            matrix, dictionary, training.demand, training.consistent_features
-        )
+        model, matrix = train_demand(panel, training)
         return cls(panel, validation_rows(matrix), model)
 
+    @classmethod
+    def refreshed(cls, daily: DataFrame, saved: SavedBuild) -> DemandOutlook:
+        """With the trees and codes of an earlier build, for the series that lead now."""
+        panel = leading_panel(daily, saved.series)
+        require_trainable(panel)
+        matrix = demand_matrix(panel, saved.demand.dictionary)
+        return cls(panel, validation_rows(matrix), saved.demand)
+
     @cached_property
     def series(self) -> DataFrame:
         """One row per series: its recent demand, its seed and its `future_units`."""
@@ -181,6 +185,7 @@ class Decisions:
     states: DataFrame
     demand: DemandOutlook
     forecast: DataFrame
+    saved: SavedBuild | None = None
 
     @classmethod
     def baseline(cls, market: Marketplace, columns: Sequence[str] = PRODUCT_COLUMNS) -> Decisions:
@@ -203,6 +208,18 @@ class Decisions:
             partial(DemandOutlook.fitted, daily, training),
         )
 
+    @classmethod
+    def refreshed(cls, market: Marketplace, saved: SavedBuild) -> Decisions:
+        """With an earlier build's models, codes and medians. Its metrics and importances stay."""
+        medians = saved.delivery.line_medians
+        orders, daily = stage_orders_and_demand(market, CLASSIFIER_COLUMNS, medians)
+        decisions = cls._from_branches(
+            market.spark,
+            partial(DeliveryRisk, orders.rows, saved.delivery),
+            partial(DemandOutlook.refreshed, daily, saved),
+        )
+        return replace(decisions, saved=saved)
+
     @classmethod
     def _from_branches(
         cls,
@@ -242,9 +259,13 @@ class Decisions:
         return queue_actions(self.exposure, self.delivery.scored, self.grid)
 
     def metrics(self) -> DataFrame:
+        if self.saved:
+            return self.saved.metrics
         return evaluation.stack_metrics(self.demand.metrics(), self.delivery.metrics())
 
     def importance(self) -> DataFrame:
+        if self.saved:
+            return self.saved.importance
         both = in_parallel(self.spark, self.demand.importance, self.delivery.importance)
         return stack_importances(*both)
 
@@ -286,6 +307,15 @@ def leading_panel(daily: DataFrame, series: int | None = LEADING_SERIES) -> Pane
     return Panel.spanning(daily)
 
 
+def train_demand(panel: Panel, training: Training) -> tuple[DemandRegressor, DataFrame]:
+    """The demand trees for a panel, and its staged feature matrix with both splits."""
+    require_trainable(panel)
+    dictionary = build_dictionary(panel.daily, SERIES)
+    matrix = stage(demand_matrix(panel, dictionary), "demand-features")
+    model = DemandRegressor.fit(matrix, dictionary, training.demand, training.consistent_features)
+    return model, matrix
+
+
 def saved_classifier(
     spark: SparkSession, folder: str, model_dir: str, training: Training = Training()
 ) -> LateDeliveryClassifier:

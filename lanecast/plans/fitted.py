@@ -7,6 +7,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanecast.columns import LATE
+from lanecast.models.delivery import DELIVERY_TASK
+from lanecast.models.demand import DEMAND_TASK
+from lanecast.models.losses import LogLoss, SquaredError, loss_curve
+from lanecast.models.saved_build import SavedBuild
 from lanecast.operators import forecast
 from lanecast.operators.demand import Panel
 from lanecast.operators.exposure import EXPOSURE_ORDER
@@ -23,7 +28,9 @@ from lanecast.plans.analysis import (
     Training,
     fitted_delivery,
     fitted_demand,
+    leading_panel,
     saved_classifier,
+    train_demand,
 )
 from lanecast.plans.publication import publish_build
 from lanecast.plans.staging import read_delivered, stage_daily_demand, stage_orders_and_demand
@@ -46,14 +53,23 @@ def build_products(
 ) -> DataFrame:
     """The whole job: the six tables in, ten products and the dashboard document out.
 
-    Each model is fitted once, so all products agree with each other. With a `model_dir`, the
-    classifier is saved there, so that open orders can be scored by the same one. Returns each
-    product's size and control total, read back. A rerun replaces whatever a stopped run left.
+    Each model is fitted once, so all products agree with each other. With a `model_dir`, both
+    are saved there, to score open orders and to refresh the products later. Returns each product's
+    size and control total, read back. A rerun replaces whatever a stopped run left.
     """
     decisions = Decisions.fitted(market, training)
-    publish_build(decisions.products(labels), output_dir, labels)
+    products = decisions.products(labels)
+    publish_build(products, output_dir, labels)
     if model_dir:
-        decisions.delivery.model.save(model_dir)
+        SavedBuild(
+            decisions.delivery.model,
+            decisions.demand.model,
+            products.model_metrics,
+            products.feature_importance,
+            products.inventory_exposure_recommendations,
+            training.series,
+            labels,
+        ).save(model_dir)
     return reconcile(market.spark, output_dir)
 
 
@@ -149,6 +165,30 @@ def decision_queue_job(
     return queue
 
 
+def full_training_job(
+    spark: SparkSession, folder: str, training: Training = Training()
+) -> DataFrame:
+    """Train both models through all their rounds, and give both splits' loss after each round.
+
+    The curves show where further trees stop helping on later data, and whether a model beats the
+    training mean at all. Delivery is judged by log loss and demand by squared error. Held-out rows
+    are only scored. A model without rows to train on is a ValueError.
+    """
+    orders, daily = stage_orders_and_demand(read_delivered(spark, folder), CLASSIFIER_COLUMNS)
+
+    def delivery_curve() -> DataFrame:
+        risk = DeliveryRisk.fitted(orders, training)
+        matrix = risk.model.encoder.encode(risk.orders, LATE, "split")
+        return loss_curve(risk.model.trees, matrix, DELIVERY_TASK, LogLoss())
+
+    def demand_curve() -> DataFrame:
+        model, matrix = train_demand(leading_panel(daily, training.series), training)
+        return loss_curve(model.trees, matrix, DEMAND_TASK, SquaredError())
+
+    delivery, demand = in_parallel(spark, delivery_curve, demand_curve)
+    return stage(delivery.unionByName(demand), "loss-curves")
+
+
 def fitted_classifier_report(
     spark: SparkSession, folder: str, training: Training = Training()
 ) -> DataFrame:

@@ -25,13 +25,15 @@ from lanecast.operators.orders import delivered_orders, roll_up_orders, rollup_i
 from lanecast.sources.marketplace import Marketplace, read_marketplace
 from lanecast.workspace import in_parallel, stage, staged_briefly
 
+Medians = Mapping[str, float | None]
+
 
 @dataclass(frozen=True)
 class StagedOrders:
     """One row per delivered order, and the medians that filled its lines' measures, if any."""
 
     rows: DataFrame
-    line_medians: Mapping[str, float | None] = field(default_factory=dict)
+    line_medians: Medians = field(default_factory=dict)
 
 
 def read_delivered(spark: SparkSession, folder: str) -> Marketplace:
@@ -53,12 +55,12 @@ def stage_daily_demand(market: Marketplace) -> DataFrame:
 
 
 def stage_orders_and_demand(
-    market: Marketplace, columns: Collection[str]
+    market: Marketplace, columns: Collection[str], medians: Medians | None = None
 ) -> tuple[StagedOrders, DataFrame]:
-    """Both tables, from one run of the joins."""
+    """Both tables, from one run of the joins. Any `medians` given stand in for the lines' own."""
     with _shared_lines(market, [*rollup_inputs(columns), *DEMAND_INPUTS]) as lines:
         orders, daily = in_parallel(
-            market.spark, lambda: _orders_from(lines, columns), lambda: _demand_from(lines)
+            market.spark, lambda: _orders_from(lines, columns, medians), lambda: _demand_from(lines)
         )
     return orders, daily
 
@@ -72,8 +74,11 @@ def _needs_medians(columns: Iterable[str]) -> bool:
     return not set(MEASURES).isdisjoint(columns)
 
 
-def _orders_from(lines: DataFrame, columns: Collection[str]) -> StagedOrders:
-    medians = measure_medians(lines) if _needs_medians(columns) else {}
+def _orders_from(
+    lines: DataFrame, columns: Collection[str], medians: Medians | None = None
+) -> StagedOrders:
+    if medians is None:
+        medians = measure_medians(lines) if _needs_medians(columns) else {}
     orders = roll_up_orders(fill_measures(lines, medians), columns)
     return StagedOrders(stage(orders, "orders"), medians)
 

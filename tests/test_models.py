@@ -15,8 +15,10 @@ from lanecast import definitions
 from lanecast.cli import main
 from lanecast.columns import DELIVERED, LATE, PROBABILITY
 from lanecast.models.boosting import training_tasks
-from lanecast.models.delivery import DELIVERY_BOOSTING, LateDeliveryClassifier
-from lanecast.models.demand import DEMAND_BOOSTING
+from lanecast.models.delivery import DELIVERY_BOOSTING, DELIVERY_TASK, LateDeliveryClassifier
+from lanecast.models.demand import DEMAND_BOOSTING, DEMAND_TASK
+from lanecast.models.losses import LogLoss, SquaredError, loss_curve
+from lanecast.operators.demand_features import demand_matrix
 from lanecast.operators.lines import open_lines
 from lanecast.operators.splits import training_rows, validation_rows
 from lanecast.plans import fitted
@@ -70,6 +72,19 @@ def test_both_models_grow_all_their_trees(trained):
     assert trained.demand.model.trees.getNumTrees == 130
 
 
+def test_the_losses_keep_falling_and_both_models_beat_the_training_mean(trained):
+    classifier, regressor = trained.delivery.model, trained.demand.model
+    orders = classifier.encoder.encode(trained.delivery.orders, LATE, "split")
+    days = demand_matrix(trained.demand.panel, regressor.dictionary)
+    for rounds in (
+        loss_curve(classifier.trees, orders, DELIVERY_TASK, LogLoss()),
+        loss_curve(regressor.trees, days, DEMAND_TASK, SquaredError()),
+    ):
+        curve = rounds.toPandas().set_index("round").sort_index()
+        assert curve.train_loss[10] > curve.train_loss[60] > curve.train_loss.iloc[-1]
+        assert curve.validation_loss.min() < curve.constant_loss.min()
+
+
 def test_the_probabilities_are_calibrated_and_reach_the_high_band(trained):
     def mean_error(orders) -> float:
         return abs(orders.agg(F.avg(F.col(PROBABILITY) - F.col(LATE))).first()[0])
