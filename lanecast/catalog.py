@@ -16,6 +16,7 @@ from lanecast.plans import (
     evidence,
     facts,
     fitted,
+    follow_up,
     publication,
 )
 from lanecast.streaming import queries as incremental
@@ -30,6 +31,7 @@ QUERY_MODULES = (
     estimates,
     publication,
     fitted,
+    follow_up,
     incremental,
 )
 

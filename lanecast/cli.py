@@ -1,4 +1,4 @@
-"""The command line: build, check and explore the products, run a query, or run a stream."""
+"""The command line: build, refresh, check and explore the products, or run a query or a stream."""
 
 from __future__ import annotations
 
@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from lanecast.catalog import all_queries
 from lanecast.operators.actions import EVERY_LANE, QUEUE_LANES, Search
 from lanecast.operators.demand import LEADING_SERIES
+from lanecast.operators.exposure import EXPOSURE_ORDER
 from lanecast.operators.kpis import Labels
+from lanecast.operators.ranking import sort_keys
 from lanecast.operators.slicing import Slice
 from lanecast.plans.analysis import Training, saved_classifier
 from lanecast.plans.fitted import build_products
+from lanecast.plans.follow_up import refresh_products
 from lanecast.plans.staging import read_delivered
 from lanecast.publishing.advice import with_advice
 from lanecast.publishing.products import read_products
@@ -25,8 +28,13 @@ from lanecast.publishing.release import Floors, check_release
 from lanecast.publishing.views import VIEW_NAMES, view
 from lanecast.session import build_session
 from lanecast.sources import filesystem
-from lanecast.sources.feeds import Feed
-from lanecast.sources.marketplace import EXPORTS, read_marketplace, read_marketplace_csv
+from lanecast.sources.feeds import Feed, read_updates
+from lanecast.sources.marketplace import (
+    EXPORTS,
+    Marketplace,
+    read_marketplace,
+    read_marketplace_csv,
+)
 from lanecast.streaming import jobs
 
 # The streams that need nothing but a folder of their own and the static tables, with their reader.
@@ -65,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     _build_arguments(command("build", _build))
+    _refresh_arguments(command("refresh", _refresh))
     _check_arguments(command("check", _check))
     _view_arguments(command("view", _view))
     command("list", _list)
@@ -73,10 +82,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _build_arguments(command: argparse.ArgumentParser) -> None:
+def _export_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("input_dir", help="folder with the six exports")
     command.add_argument("output_dir", help="folder for the products")
-    command.add_argument("--model-dir", help="save the late-delivery classifier here")
     source = command.add_mutually_exclusive_group()
     source.add_argument("--parquet", action="store_true", help="read <table>.parquet, not CSV")
     source.add_argument(
@@ -87,6 +95,17 @@ def _build_arguments(command: argparse.ArgumentParser) -> None:
         metavar="TABLE=NAME",
         help="an export that is not called <table>.csv; may be repeated",
     )
+
+
+def _read_exports(spark: SparkSession, arguments: argparse.Namespace) -> Marketplace:
+    if arguments.parquet:
+        return read_marketplace(spark, arguments.input_dir)
+    return read_marketplace_csv(spark, arguments.input_dir, dict(arguments.file))
+
+
+def _build_arguments(command: argparse.ArgumentParser) -> None:
+    _export_arguments(command)
+    command.add_argument("--model-dir", help="save both models here, for scoring and `refresh`")
     command.add_argument(
         "--series", type=int, default=LEADING_SERIES, help="series to forecast; 0 for all"
     )
@@ -104,15 +123,28 @@ def _build(spark: SparkSession, arguments: argparse.Namespace) -> int:
     training = Training(
         series=arguments.series or None, consistent_features=arguments.consistent_features
     )
-    if arguments.parquet:
-        market = read_marketplace(spark, arguments.input_dir)
-    else:
-        market = read_marketplace_csv(spark, arguments.input_dir, dict(arguments.file))
-    labels = _gather(Labels, arguments)
+    market, labels = _read_exports(spark, arguments), _gather(Labels, arguments)
     _show(build_products(market, arguments.output_dir, training, labels, arguments.model_dir))
     return 0
 
 
+def _refresh_arguments(command: argparse.ArgumentParser) -> None:
+    _export_arguments(command)
+    command.add_argument("--model-dir", required=True, help="where `build` saved both models")
+    command.add_argument("--updates", help="folder with an order_updates.parquet to apply first")
+
+
+def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Republish everything with a build's saved models, and show how each lane has moved."""
+    market = _read_exports(spark, arguments)
+    updates = read_updates(spark, arguments.updates) if arguments.updates else None
+    moves = refresh_products(market, arguments.output_dir, arguments.model_dir, updates)
+    compared = ("previous_score", "inventory_exposure_score", "previous_action")
+    ranked = moves.orderBy(*sort_keys(EXPOSURE_ORDER))
+    _show(ranked.select("series_id", "presence", *compared, "recommended_action"))
+    return 0
+
+
 def _check_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("output_dir", help="folder with published products")
     for floor in fields(Floors):

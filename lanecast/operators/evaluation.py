@@ -154,7 +154,7 @@ def report_classifier(scored: DataFrame) -> DataFrame:
         "Validation Rows": F.col(VALIDATION),
         "Late Delivery Rate": rounded(F.col("late_rate"), 4),
     }
-    return _metric_rows(figures, DELIVERY_MODEL, metrics)
+    return metric_rows(figures, DELIVERY_MODEL, metrics)
 
 
 def absolute_error(actual: Column, predicted: Column) -> Column:
@@ -197,7 +197,7 @@ def report_forecast(holdout_errors: DataFrame, training_days: int) -> DataFrame:
         F.col("held_out"),
         F.col("series"),
     )
-    return _metric_rows(figures, DEMAND_MODEL, dict(zip(DEMAND_METRICS, values)))
+    return metric_rows(figures, DEMAND_MODEL, dict(zip(DEMAND_METRICS, values)))
 
 
 def stack_metrics(demand: DataFrame, delivery: DataFrame) -> DataFrame:
@@ -210,7 +210,8 @@ def is_headline() -> Column:
     return F.col("metric").isin(*HEADLINE_METRICS)
 
 
-def _metric_rows(figures: DataFrame, model: str, metrics: Mapping[str, Column]) -> DataFrame:
+def metric_rows(figures: DataFrame, model: str, metrics: Mapping[str, Column]) -> DataFrame:
+    """One numbered row per metric, each computed from the single row of `figures`."""
     rows = (
         {
             "model": F.lit(model),

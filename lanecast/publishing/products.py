@@ -139,7 +139,12 @@ def read_products(spark: SparkSession, folder: str) -> Products:
     paths = {name: filesystem.join(folder, name) for name in PRODUCT_NAMES}
     if missing := [name for name, path in paths.items() if not filesystem.is_complete(spark, path)]:
         raise FileNotFoundError(f"Products not published in {folder}: {', '.join(missing)}")
-    return Products(**{name: read_csv(spark, paths[name], LAYOUTS[name].schema) for name in paths})
+    return Products(**{name: read_product(spark, folder, name) for name in paths})
+
+
+def read_product(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One published product, typed."""
+    return read_csv(spark, filesystem.join(folder, name), LAYOUTS[name].schema)
 
 
 def read_product_text(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from lanecast.operators.changes import newest_versions, unversioned
+from lanecast.operators.changes import apply_updates, newest_versions, unversioned
 from lanecast.sources.store import TableFiles, TableStore
 
 ORDERS_TABLE = "orders"
@@ -30,8 +30,7 @@ class OrderBook:
         exported = self.store.read(ORDERS_TABLE)
         if VERSIONS_TABLE not in self.store:
             return exported
-        newest = newest_versions(self.store.read(VERSIONS_TABLE))
-        return exported.join(newest, "order_id", "left_anti").unionByName(newest)
+        return apply_updates(exported, self.store.read(VERSIONS_TABLE))
 
     def merge(self, updates: DataFrame) -> None:
         """Merge a batch of typed updates. A stop at any point leaves the book as it was."""
