@@ -9,6 +9,7 @@ cannot reach the k-th best score known so far leaves the list before the next di
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,11 @@ _LONG = np.iinfo(np.int64)
 # Bounds are widened by this share of the largest possible score, to cover their rounding.
 _BOUND_SLACK = 1e-12
 
+# The scores of this many pairs stay in a core's cache from one block of dimensions to the next.
+_QUERIES_AT_ONCE, _CANDIDATES_AT_ONCE = 16, 4096
+# A pair picked out of a list costs about as much as sixteen in a matrix product.
+_SHARE_TO_COMPACT = 1 / 16
+
 
 def top_k_inner_products(
     queries: DataFrame,
@@ -84,34 +90,87 @@ def _tiled(rows: DataFrame, dealt: tuple[str, int], repeated: tuple[str, int]):
     )
 
 
+@dataclass(frozen=True)
+class _Vectors:
+    """Vectors side by side, as blocks of dimensions and the norm that remains after each block."""
+
+    blocks: list[np.ndarray]
+    remaining: np.ndarray
+
+    @classmethod
+    def of(cls, columns: np.ndarray, step: int, beyond_doubles: bool) -> _Vectors:
+        starts = np.arange(0, len(columns), step)
+        masses = np.add.reduceat(np.square(columns), starts)
+        later = np.cumsum(masses[:0:-1], axis=0)[::-1]
+        remaining = np.sqrt(np.vstack([later, np.zeros(columns.shape[1])]))
+        exact = np.frompyfunc(int, 1, 1)(columns) if beyond_doubles else columns
+        return cls(np.split(exact, starts[1:]), remaining)
+
+    def __getitem__(self, chosen: slice) -> _Vectors:
+        return _Vectors([block[:, chosen] for block in self.blocks], self.remaining[:, chosen])
+
+
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, step: int) -> pa.Table:
     if not len(queries) or not len(candidates):
         return _HITS.empty_table()
     candidates = candidates.sort_by("vec_id")
-    ids = candidates["vec_id"].to_numpy()
-    asked, columns = _vertical_layout(queries["vector"], candidates["vector"])
-    asked_rest, rest = _remaining_norms(asked, step), _remaining_norms(columns, step)
-    largest = asked_rest[0].max() * rest[0].max()
-    if largest >= _LARGEST_EXACT_DOUBLE:
-        asked, columns = (np.frompyfunc(int, 1, 1)(side) for side in (asked, columns))
-
-    found = []
-    for index, query_id in enumerate(queries["vec_id"].to_numpy()):
-        query, alive = asked[:, index], np.flatnonzero(ids != query_id)
-        scores, to_beat = np.zeros(len(alive), columns.dtype), -math.inf
-        for block, start in enumerate(range(0, len(query), step), 1):
-            dimensions = slice(start, start + step)
-            scores += query[dimensions] @ columns[dimensions].take(alive, axis=1)
-            if len(alive) > k:
-                leaders = alive[np.argpartition(scores, -k)[-k:]]
-                to_beat = max(to_beat, min((query @ columns[:, leaders]).min(), _LONG.max))
-                reach = scores + asked_rest[block, index] * rest[block].take(alive)
-                survives = reach >= to_beat - _BOUND_SLACK * largest
-                alive, scores = alive[survives], scores[survives]
-        scores = np.clip(scores, _LONG.min, _LONG.max)
-        best = np.argsort(-scores, kind="stable")[:k]
-        found.append([np.full(len(best), query_id), ids[alive[best]], scores[best]])
-    return pa.table([np.concatenate(parts).astype(np.int64) for parts in zip(*found)], schema=_HITS)
+    query_ids, ids = (side["vec_id"].to_numpy() for side in (queries, candidates))
+    sides = _vertical_layout(queries["vector"], candidates["vector"])
+    largest = math.prod(np.linalg.norm(side, axis=0).max() for side in sides)
+    asked, offered = (_Vectors.of(side, step, largest >= _LARGEST_EXACT_DOUBLE) for side in sides)
+    groups = (slice(at, at + _QUERIES_AT_ONCE) for at in range(0, len(queries), _QUERIES_AT_ONCE))
+    slack = _BOUND_SLACK * largest
+    found = [_best_hits(asked[group], query_ids[group], offered, ids, k, slack) for group in groups]
+    return pa.table(list(np.hstack(found)), schema=_HITS)
+
+
+def _best_hits(
+    asked: _Vectors, query_ids: np.ndarray, offered: _Vectors, ids: np.ndarray, k: int, slack: float
+) -> np.ndarray:
+    """The query id, candidate id and score of each query's `k` best, given ascending `ids`.
+
+    Candidates are met in chunks that start small, so that the later ones have a score to beat.
+    """
+    best = np.empty((3, 0), np.int64)
+    to_beat = np.full(len(query_ids), -math.inf)
+    start = 0
+    while start < len(ids):
+        end = start + min(max(start, 4 * k), _CANDIDATES_AT_ONCE)
+        queries, places, scores = _pairs_above(asked, offered[start:end], to_beat - slack)
+        saturated = np.clip(scores, _LONG.min, _LONG.max).astype(np.int64)
+        hits = np.stack([queries, ids[start + places], saturated])
+        best = np.hstack([best, hits[:, hits[1] != query_ids[queries]]])
+        best = best[:, np.lexsort([best[1], ~best[2], best[0]])]
+        ranks = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0])
+        full, _, lowest = best[:, ranks == k - 1]
+        # Scores are whole numbers and a later candidate loses a tie, so it needs one more.
+        to_beat[full] = lowest + 0.5
+        best, start = best[:, ranks < k], end
+    return np.vstack([query_ids[best[0]], best[1:]])
+
+
+def _pairs_above(
+    asked: _Vectors, offered: _Vectors, to_beat: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The query's and the candidate's place, and the score, of each pair that exceeds `to_beat`.
+
+    While many pairs are alive, a block of dimensions is one matrix product. Then the survivors are
+    compacted to a list, which each further block shortens.
+    """
+    steps = zip(asked.blocks, offered.blocks, asked.remaining, offered.remaining)
+    scores = 0
+    for left, right, left_rest, right_rest in steps:
+        scores += left.T @ right
+        alive = scores > to_beat[:, None] - np.outer(left_rest, right_rest)
+        if np.count_nonzero(alive) <= _SHARE_TO_COMPACT * alive.size:
+            break
+    queries, places = np.divmod(np.flatnonzero(alive), alive.shape[1])
+    scores = scores[queries, places]
+    for left, right, left_rest, right_rest in steps:
+        scores += (left[:, queries] * right[:, places]).sum(axis=0)
+        alive = scores > to_beat[queries] - left_rest[queries] * right_rest[places]
+        queries, places, scores = queries[alive], places[alive], scores[alive]
+    return queries, places, scores
 
 
 def _vertical_layout(*sides: pa.ChunkedArray) -> list[np.ndarray]:
@@ -127,10 +186,3 @@ def _vertical_layout(*sides: pa.ChunkedArray) -> list[np.ndarray]:
         matrices.append(np.floor(matrix, out=matrix))
     mass = np.prod([np.abs(matrix).mean(axis=1) for matrix in matrices], axis=0)
     return [matrix[np.argsort(-mass, kind="stable")] for matrix in matrices]
-
-
-def _remaining_norms(columns: np.ndarray, step: int) -> np.ndarray:
-    """Row b holds each vector's norm without its first b blocks of dimensions."""
-    masses = np.add.reduceat(np.square(columns), np.arange(0, len(columns), step))
-    remaining = np.cumsum(masses[::-1], axis=0)[::-1]
-    return np.sqrt(np.vstack([remaining, np.zeros(columns.shape[1])]))

@@ -3,9 +3,10 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from lanecast.llm.search import top_k_inner_products
+from lanecast.llm.search import _search_tile, top_k_inner_products
 from tests.comparing import rows_of
 
 
@@ -47,6 +48,21 @@ def test_pruning_and_tiling_lose_no_neighbour(spark, tile_values, block_dimensio
     assert found == brute_force(rows, 10)
 
 
+@pytest.mark.parametrize("decay", [0, 1])
+def test_a_large_tile_full_of_ties_matches_all_scores_sorted(decay):
+    draw = np.random.default_rng(decay)
+    matrix = np.floor(3 * draw.normal(size=(12_000, 12)) / np.arange(1, 13) ** decay)
+    matrix[::3] = matrix[0]
+    ids = draw.permutation(len(matrix))
+    tile = pa.table({"vec_id": ids, "vector": matrix.tolist()})
+    expected = []
+    for query_id, scores in zip(ids, matrix[:70] @ matrix.T):
+        order = np.lexsort([ids, -scores])
+        expected += [(query_id, ids[at], scores[at]) for at in order[ids[order] != query_id][:10]]
+    found = _search_tile(tile.slice(0, 70), tile, k=10, step=2)
+    assert sorted(zip(*found.to_pydict().values())) == sorted(expected)
+
+
 def test_odd_vectors_ties_and_repeats(spark):
     rows = [
         *[(0, [1.0, -0.3]), (0, [1.0, -0.3]), (-100, [0.0, 0.0]), (100, []), (200, None)],
