@@ -10,6 +10,9 @@ Two things keep buckets small. Copies of a super-k-mer are settled wherever they
 the input or on arrival, and only the earliest goes on. And a minimiser that is crowded all the
 same, such as one from boilerplate with ever different words beside it, has its windows dealt out by
 their own hash.
+
+The more buckets there are, the less each slice sends to one, until a packet is too short to compress
+by itself. All packets therefore share one compression dictionary, which changes only their size.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +43,8 @@ _SLICE_BYTES = 8 * 2**20
 _CROWDED_IN_SLICE = 8
 _CROWDED_SHARE_OF_BUCKET = 1 / 32
 _MOST_CROWDED = 100_000
+_DICTIONARY_BYTES = 2**17
+_DICTIONARY_EXAMPLES = 20_000
 
 
 def remove_repeated_passages(
@@ -62,7 +68,7 @@ def remove_repeated_passages(
     plan = _plan_buckets(rows, _Partitioning(window, min(minimiser, window)), bucket_bytes)
 
     def search(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in _repeats_in_bucket(bucket, window, bucket_bytes):
+        for found in _repeats_in_bucket(bucket, plan, bucket_bytes):
             yield pa.record_batch(list(_merged(found)), names=_STRETCH_COLUMNS)
 
     packets = rows.drop("doc_id").mapInArrow(plan.packets, "bucket int, heads binary, words binary")
@@ -90,6 +96,16 @@ class _Partitioning:
     minimiser: int
     buckets: int = 1
     crowded: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
+    dictionary: bytes = b""
+
+    def dictionaries(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A compression dictionary from a task's first slice, if that has enough different text."""
+        for batch in islice(text_slices(batches, _SLICE_BYTES), 1):
+            strings = list(filter(None, self._super_kmers(batch)[2]))
+            examples = strings[:: len(strings) // _DICTIONARY_EXAMPLES + 1]
+            if len(examples) >= 1000 and sum(map(len, examples)) >= 4 * _DICTIONARY_BYTES:
+                trained = zstandard.train_dictionary(_DICTIONARY_BYTES, examples, k=64, d=6)
+                yield pa.record_batch({"dictionary": [trained.as_bytes()]})
 
     def loads(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The bytes that would travel for each locally common minimiser and, under null, in all."""
@@ -105,7 +121,9 @@ class _Partitioning:
 
     def packets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One compressed row for each slice of the input and each bucket."""
-        compress = zstandard.ZstdCompressor(level=3).compress
+        shared = zstandard.ZstdCompressionDict(self.dictionary)
+        compress_heads = zstandard.ZstdCompressor(level=3).compress
+        compress_words = zstandard.ZstdCompressor(5, shared, write_dict_id=False).compress
         for batch in text_slices(batches, _SLICE_BYTES):
             routes, heads, strings = self._super_kmers(batch)
             # Minimisers are small by choice, but their low bits are as even as any.
@@ -113,8 +131,8 @@ class _Partitioning:
             by_bucket = np.argsort(buckets, kind="stable")
             starts, ends = runs(buckets[by_bucket])
             members = [by_bucket[start:end] for start, end in zip(starts, ends)]
-            packed_heads = [compress(heads[:, own].tobytes()) for own in members]
-            packed_words = [compress(b"".join(strings[own])) for own in members]
+            packed_heads = [compress_heads(heads[:, own].tobytes()) for own in members]
+            packed_words = [compress_words(b"".join(strings[own])) for own in members]
             yield pa.record_batch(
                 {
                     "bucket": buckets[by_bucket[starts]],
@@ -166,7 +184,9 @@ class _Partitioning:
 
 def _plan_buckets(rows: DataFrame, plan: _Partitioning, bucket_bytes: int) -> _Partitioning:
     """Measure what would travel, to choose the number of buckets and the crowded minimisers."""
-    measured = rows.drop("doc_id").mapInArrow(plan.loads, "minimiser long, bytes long")
+    texts = rows.drop("doc_id")
+    learnt = texts.mapInArrow(plan.dictionaries, "dictionary binary").first()
+    measured = texts.mapInArrow(plan.loads, "minimiser long, bytes long")
     loads = stage(measured.groupBy("minimiser").agg(F.sum("bytes").alias("bytes")), "bucket-loads")
     [total] = loads.agg(F.zeroifnull(F.max("bytes"))).first()
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -176,22 +196,25 @@ def _plan_buckets(rows: DataFrame, plan: _Partitioning, bucket_bytes: int) -> _P
         plan,
         buckets=max(math.ceil(total / bucket_bytes), cores),
         crowded=np.array([row.minimiser for row in crowded], np.int64),
+        dictionary=bytes(learnt.dictionary) if learnt else b"",
     )
 
 
 def _repeats_in_bucket(
-    batches: Iterator[pa.RecordBatch], window: int, bucket_bytes: int
+    batches: Iterator[pa.RecordBatch], plan: _Partitioning, bucket_bytes: int
 ) -> Iterator[np.ndarray]:
     """The stretches of words that a bucket's packets show to be covered by repeated windows."""
-    decompress = zstandard.ZstdDecompressor().decompress
+    shared = zstandard.ZstdCompressionDict(plan.dictionary)
+    decompress_heads = zstandard.ZstdDecompressor().decompress
+    decompress_words = zstandard.ZstdDecompressor(shared).decompress
     held, settled, data, room = [], [], bytearray(), 2 * bucket_bytes
     for batch in batches:
         for packet in batch.to_pylist():
-            heads = np.frombuffer(decompress(packet["heads"]), np.int64)
+            heads = np.frombuffer(decompress_heads(packet["heads"]), np.int64)
             heads = heads.reshape(len(_STRETCH_COLUMNS), -1)
             settled.append(heads[:, heads[_LENGTH] < 0])
             held.append(heads[:, heads[_LENGTH] > 0])
-            data += decompress(packet["words"])
+            data += decompress_words(packet["words"])
             if len(data) > room:
                 copies, heads, data = _without_copies(np.hstack(held), data)
                 held, room = [heads], max(room, 2 * len(data))
@@ -200,7 +223,7 @@ def _repeats_in_bucket(
         stretches[_LENGTH] *= -1
         yield stretches
         settled.clear()
-    yield _later_windows(np.hstack(held), data, window)
+    yield _later_windows(np.hstack(held), data, plan.window)
 
 
 def _without_copies(heads: np.ndarray, data: bytearray) -> tuple[np.ndarray, np.ndarray, bytearray]:

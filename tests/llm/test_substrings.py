@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +73,20 @@ def test_crowded_minimisers_are_spread_over_the_buckets():
     assert largest_share(loads["minimiser"].drop_null().to_numpy()) < 0.04
 
 
+def test_a_shared_dictionary_shrinks_tiny_packets_and_loses_nothing():
+    texts = [prose(n % 199, 300) for n in range(200)]
+    batch = pa.record_batch({"order": range(200), "text_key": range(200), "text": texts})
+    plain = substrings._Partitioning(20, 4, buckets=10**6)
+    [learnt] = plain.dictionaries([batch])
+    sizes = []
+    for plan in (plain, replace(plain, dictionary=learnt["dictionary"][0].as_py())):
+        [packets] = plan.packets([batch])
+        sizes.append(packets["words"].nbytes)
+        found = np.hstack(list(substrings._repeats_in_bucket([packets], plan, 2**24)))
+        assert substrings._merged(found).T.tolist() == [[199, 199, 0, 300]]
+    assert sizes[1] < 0.9 * sizes[0]
+
+
 def test_colliding_hashes_remove_nothing(spark, monkeypatch):
     monkeypatch.setattr(substrings, "_mix", lambda left, right: (left + right) % np.uint64(2))
     rows = odd_rows()[:10]
