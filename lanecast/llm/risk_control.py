@@ -17,10 +17,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanecast.llm import corpus
-from lanecast.llm.arrays import count_to
+from lanecast.llm.arrays import count_to, let
 from lanecast.workspace import stage
 
 _STEPS_PER_DOUBLING = 8
+# By Bernstein's inequality, a binomial has under 1e-30 of its mass further from its mean than this
+# many standard deviations and terms, which is far below what a sum of doubles can show.
+_TAIL_DEVIATIONS, _TAIL_TERMS = 12, 50
 
 
 @dataclass(frozen=True)
@@ -77,22 +80,26 @@ def certified_cutoffs(labelled: DataFrame, n_rules: int, limits: RiskLimits) ->
 def allowed_failures(trials: Column, risk: Column, error_probability: Column) -> Column:
     """The largest k with P(Binomial(trials, risk) <= k) <= `error_probability`, or else -1.
 
-    That probability must be below a half. The terms are kept as logarithms, as the first ones are
-    too small for a double once there are many trials.
+    Only the terms around the mean are summed, each as a multiple of the first of them, so the work
+    grows with the square root of the trials.
     """
+    mean = trials * risk
+    reach = _TAIL_DEVIATIONS * F.sqrt(mean * (1 - risk)) + _TAIL_TERMS
+    first, last = F.greatest(F.floor(mean - reach), F.lit(0)), F.least(F.ceil(mean + reach), trials)
 
-    def state(log_term: Column, tail: Column, allowed: Column) -> Column:
-        return F.struct(log_term.alias("log_term"), tail.alias("tail"), allowed.alias("allowed"))
+    def state(term: Column, tail: Column, allowed: Column) -> Column:
+        return F.struct(term.alias("term"), tail.alias("tail"), allowed.alias("allowed"))
 
-    def add_term(so_far: Column, next_k: Column) -> Column:
-        tail = so_far.tail + F.exp(so_far.log_term)
-        ratio = (trials - next_k + 1) / next_k * risk / (1 - risk)
-        passes = (tail <= error_probability).cast("int")
-        return state(so_far.log_term + F.log(ratio), tail, so_far.allowed + passes)
+    def summed(limit: Column) -> Column:
+        def add_term(so_far: Column, k: Column) -> Column:
+            tail = so_far.tail + so_far.term
+            ratio = (trials - k) / (k + 1) * risk / (1 - risk)
+            return state(so_far.term * ratio, tail, so_far.allowed + (tail <= limit).cast("int"))
 
-    up_to_the_mean = count_to(F.ceil(trials * risk).cast("int"))
-    first = state(trials * F.log1p(-risk), F.lit(0.0), F.lit(-1))
-    return F.aggregate(up_to_the_mean, first, add_term).allowed
+        start = state(F.lit(1.0), F.lit(0.0), first - 1)
+        return F.aggregate(F.sequence(first, last), start, add_term)
+
+    return let(summed(F.lit(0.0)).tail, lambda whole: summed(whole * error_probability).allowed)
 
 
 def _allowances(groups: DataFrame, n_rules: int, limits: RiskLimits) -> DataFrame:

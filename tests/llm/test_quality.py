@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 from fractions import Fraction
+from statistics import NormalDist
 
 from pyspark.sql import functions as F
 
@@ -77,6 +78,13 @@ def test_allowed_failures_follow_the_exact_binomial_tail(spark):
     }
 
 
+def test_allowed_failures_among_a_billion_labels_follow_the_normal_curve(spark):
+    trials, risk = 10**9, 0.05
+    allowed = allowed_failures(F.lit(trials), F.lit(risk), F.lit(0.001))
+    normal = NormalDist(trials * risk, math.sqrt(trials * risk * (1 - risk)))
+    assert abs(spark.range(1).select(allowed).first()[0] - normal.inv_cdf(0.001)) < 3
+
+
 def test_the_limit_holds_in_every_stratum_where_good_and_bad_overlap(spark):
     # A good document's signal is exponential, so the cutoff c truly rejects exp(-c) of them.
     draw = random.Random(2)
