@@ -21,6 +21,10 @@ BROADCAST_SETTING = "spark.lanecast.lookup.broadcastBytes"
 _BROADCAST_BYTES = 2 * 2**20
 _SALTS = 256
 
+# Spark makes no smaller splits of a file, and none within a row group.
+_SMALLEST_SPLIT = 4 * 2**20
+_BYTES_WORTH_A_TASK = 2**20
+
 # Small row groups keep a reader's batch of long texts within an executor's memory.
 _TEXT_TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(8 * 2**20)}
 
@@ -29,6 +33,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(join(folder, f"{name}.parquet"))
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's documents, dealt out over the cores if their scan would leave cores idle."""
+    docs, cores = read_table(spark, folder, "documents"), spark.sparkContext.defaultParallelism
+    size = estimated_bytes(docs)
+    tasks = min(size // _BYTES_WORTH_A_TASK, cores)
+    if size >= cores * _SMALLEST_SPLIT or len(docs.inputFiles()) >= tasks:
+        return docs
+    return docs.repartition(tasks)
+
+
 def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecast.llm import corpus
-from lanecast.llm.corpus import read_table
+from lanecast.llm.corpus import read_documents, read_table
 from lanecast.llm.language import identify_languages, learn_languages
 from lanecast.llm.licenses import scan_licenses
 from lanecast.llm.mixing import mix_sources
@@ -35,7 +35,7 @@ END_OF_DOCUMENT = 2
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words taken of each document when sources weigh 1, 2, 3 in turn and share all words."""
-    return mix_sources(read_table(spark, folder, "documents"), SOURCE_WEIGHTS).drop("budget")
+    return mix_sources(read_documents(spark, folder), SOURCE_WEIGHTS).drop("budget")
 
 
 def top_k_search(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,14 +46,14 @@ def top_k_search(spark: SparkSession, folder: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to repeated 20-word windows, and a digest of the rest."""
-    deduplicated = remove_repeated_passages(read_table(spark, folder, "documents"))
+    deduplicated = remove_repeated_passages(read_documents(spark, folder))
     digest = F.sha2(F.concat_ws(" ", corpus.words(F.col("text"))), 256)
     return deduplicated.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
 def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id of its near duplicates."""
-    groups = near_duplicate_groups(read_table(spark, folder, "documents"))
+    groups = near_duplicate_groups(read_documents(spark, folder))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -67,7 +67,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(each, ",")
 
-    return find_disclosures(read_table(spark, folder, "documents")).select(
+    return find_disclosures(read_documents(spark, folder)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
         F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256"),
@@ -77,7 +77,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability under models learnt from six sevenths of the corpus."""
-    docs, held_out = read_table(spark, folder, "documents"), corpus.in_fold(2, 7)
+    docs, held_out = read_documents(spark, folder), corpus.in_fold(2, 7)
     model = train_language_model(docs.where(~held_out))
     return score_documents(docs, model).select(
         "doc_id",
@@ -90,7 +90,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The licences and licence notices that each document holds."""
-    return scan_licenses(read_table(spark, folder, "documents"))
+    return scan_licenses(read_documents(spark, folder))
 
 
 def training_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
@@ -105,19 +105,19 @@ def sequence_packing(
     spark: SparkSession, folder: str, tokenizer_folder: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 4,096 tokens."""
-    pieces = training_pieces(read_table(spark, folder, "documents"), tokenizer_folder)
+    pieces = training_pieces(read_documents(spark, folder), tokenizer_folder)
     return pack_pieces(pieces.drop("ids"), SEQUENCE_LENGTH)
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures and verdict, with cutoffs certified per language."""
-    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    docs, labels = read_documents(spark, folder), read_table(spark, folder, "labels")
     return judge_quality(docs, labels).drop("n_distinct_words")
 
 
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's predicted language, learnt from three quarters of the corpus."""
-    docs, held_out = read_table(spark, folder, "documents"), corpus.in_fold(2, 4)
+    docs, held_out = read_documents(spark, folder), corpus.in_fold(2, 4)
     predicted = identify_languages(docs, learn_languages(docs.where(~held_out)))
     return predicted.select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte"
