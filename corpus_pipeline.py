@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanecast.llm.corpus import read_table, stage_texts
+from lanecast.llm.corpus import read_documents, read_table, stage_texts
 from lanecast.llm.mixing import take_mix
 from lanecast.llm.packing import pack_pieces
 from lanecast.llm.quality import keep_good_documents
@@ -78,7 +78,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, writing each result to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, step in STAGES:
         docs = stage_texts(step(spark, docs, sf_dir), name)
     return docs
