@@ -8,6 +8,7 @@ Spark knows its true size, so it broadcasts the table in a join only while that
 from __future__ import annotations
 
 import logging
+import os
 import tempfile
 import threading
 import time
@@ -40,7 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _choosing_folder:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(configured or _local_folder(context.master))
+            context.setCheckpointDir(configured or _local_folder(spark))
     return configured or context.getCheckpointDir()
 
 
@@ -125,7 +126,12 @@ def _write_and_reopen(
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _local_folder(master: str) -> str:
+def _local_folder(spark: SparkSession) -> str:
+    """A local session's stand-in for the shared folder, which goes when the application ends."""
+    master = spark.sparkContext.master
     if master != "local" and not master.startswith("local["):
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return tempfile.mkdtemp(prefix="lanecast-")
+    folder = OwnFolder(spark, tempfile.gettempdir(), "lanecast")
+    os.mkdir(folder.path, mode=0o700)
+    folder.remove_at_exit()
+    return folder.path

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import csv
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -180,6 +182,19 @@ def test_a_cluster_must_name_its_shared_folder(master):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_the_folder_that_a_local_session_makes_for_itself_goes_when_it_ends():
+    script = """
+import os
+from lanecast import session, workspace
+folder = workspace._local_folder(session.build_session(master="local[1]"))
+os.mkdir(os.path.join(folder, "result"))
+print(folder)
+"""
+    root = Path(workspace.__file__).parents[1]
+    printed = subprocess.check_output([sys.executable, "-c", script], cwd=root, text=True)
+    assert not Path(printed.splitlines()[-1]).exists()
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
     store = TableStore(spark, str(tmp_path))
