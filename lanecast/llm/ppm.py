@@ -24,7 +24,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanecast.llm import corpus
-from lanecast.llm.batches import BYTES_PER_ROW, LOWER_CASE, Words, flat_bytes, ranges, text_slices
+from lanecast.llm.batches import (
+    BYTES_PER_ROW,
+    LOWER_CASE,
+    KeyIndex,
+    Words,
+    flat_bytes,
+    offsets_of,
+    ranges,
+    text_slices,
+)
 from lanecast.operators.joins import repeated
 from lanecast.workspace import stage
 
@@ -187,8 +196,12 @@ def _tokens(words: Words) -> tuple[pa.Array, np.ndarray]:
     return Words(words.data, with_ends, firsts).as_array(), firsts
 
 
-def _keys(words: Words, key: str, order: int) -> pa.Array:
-    return pa.array(_grams(words, order)[0]) if key == "gram" else _tokens(words)[0]
+def _counted(words: Words, key: str, order: int) -> pa.Table:
+    """The distinct grams or words of some texts as `values`, with their `counts`."""
+    if key == "word":
+        return pa.Table.from_struct_array(pc.value_counts(_tokens(words)[0]))
+    values, counts = np.unique_counts(_grams(words, order)[0])
+    return pa.table({"values": values, "counts": counts})
 
 
 def _tallies(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,7 +219,7 @@ def _tallies(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Recor
     for batch in text_slices(batches):
         words = Words.of(batch["text"], LOWER_CASE)
         for key in held:
-            held[key].append(pa.Table.from_struct_array(pc.value_counts(_keys(words, key, order))))
+            held[key].append(_counted(words, key, order))
             if sum(map(len, held[key])) >= _TALLY_ROWS:
                 yield from summed(key)
     for key in held:
@@ -214,35 +227,47 @@ def _tallies(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Recor
             yield from summed(key)
 
 
+def _word_slices(texts: pa.Table) -> Iterator[Words]:
+    return (Words.of(batch["text"], LOWER_CASE) for batch in text_slices(texts.to_batches()))
+
+
 def _distinct_keys(texts: pa.Table, key: str, order: int) -> pa.Table:
     """The distinct grams or words of a block."""
-    slices = (Words.of(batch["text"], LOWER_CASE) for batch in text_slices(texts.to_batches()))
-    found = [pc.unique(_keys(words, key, order)) for words in slices]
+    if key == "word":
+        found = [_tokens(words)[0] for words in _word_slices(texts)]
+    else:
+        found = [np.unique_counts(_grams(words, order)[0]).values for words in _word_slices(texts)]
     keys = pc.unique(pa.chunked_array(found)).cast(_TALLY.field(key).type)
     return pa.table({"block": pa.repeat(texts["block"][0], len(keys)), key: keys})
 
 
 def _score_block(texts: pa.Table, known: pa.Table, order: int, smoothed_total: int) -> pa.Table:
-    grams, words = (known.filter(pc.is_valid(known[key])) for key in ("gram", "word"))
-    log_p = grams["log_p"].to_numpy()
-    counts = np.append(words["count"].to_numpy(), 0)
-    known_grams, known_words = grams["gram"], words["word"].cast(pa.large_binary())
-
-    scored = []
-    for batch in text_slices(texts.to_batches(), 4 * 2**20):
-        text = Words.of(batch["text"], LOWER_CASE)
-        (at_bytes, byte_offsets), (tokens, token_offsets) = _grams(text, order), _tokens(text)
-        byte_scores = log_p[pc.index_in(at_bytes, known_grams).to_numpy()]
-        seen = counts[pc.index_in(tokens, known_words).fill_null(-1).to_numpy()]
-        token_scores = np.log10((seen + 1) / smoothed_total)
-        columns = {
-            "doc_id": batch["doc_id"],
-            "copies": batch["copies"],
-            "n_tokens": np.diff(token_offsets),
-            "n_known": np.add.reduceat(seen > 0, token_offsets[:-1], dtype=np.int64),
-            "base_score": np.add.reduceat(token_scores, token_offsets[:-1]),
-            "n_bytes": np.diff(byte_offsets),
-            "score": np.add.reduceat(byte_scores, byte_offsets[:-1]),
-        }
-        scored.append(pa.record_batch(columns))
-    return pa.Table.from_batches(scored)
+    by_words = _word_scores(texts, known.select(["word", "count"]).drop_null(), smoothed_total)
+    by_bytes = _byte_scores(texts, known.select(["gram", "log_p"]).drop_null(), order)
+    return pa.table({"doc_id": texts["doc_id"], "copies": texts["copies"]} | by_words | by_bytes)
+
+
+def _word_scores(texts: pa.Table, known: pa.Table, smoothed_total: int) -> dict[str, np.ndarray]:
+    """All tokens of a block are looked up at once, so that its vocabulary is hashed only once."""
+    tokens, offsets = zip(*map(_tokens, _word_slices(texts)))
+    places = pc.index_in(pa.chunked_array(tokens), known["word"].cast(pa.large_binary()))
+    places = places.fill_null(-1).to_numpy()
+    log_p = np.log10((np.append(known["count"].to_numpy(), 0) + 1) / smoothed_total)
+    sizes = np.concatenate([np.diff(own) for own in offsets])
+    starts = offsets_of(sizes)[:-1]
+    return {
+        "n_tokens": sizes,
+        "n_known": np.add.reduceat(places >= 0, starts, dtype=np.int64),
+        "base_score": np.add.reduceat(log_p[places], starts),
+    }
+
+
+def _byte_scores(texts: pa.Table, known: pa.Table, order: int) -> dict[str, np.ndarray]:
+    known = known.sort_by("gram")
+    index, log_p = KeyIndex(known["gram"].to_numpy()), known["log_p"].to_numpy()
+    sizes, scores = [], []
+    for words in _word_slices(texts):
+        grams, offsets = _grams(words, order)
+        sizes.append(np.diff(offsets))
+        scores.append(np.add.reduceat(log_p[index.places(grams)], offsets[:-1]))
+    return {"n_bytes": np.concatenate(sizes), "score": np.concatenate(scores)}

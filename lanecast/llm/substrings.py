@@ -30,7 +30,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanecast.llm import corpus
-from lanecast.llm.batches import KEEP_CASE, SPACE, Words, flat_bytes, offsets_of, runs, text_slices
+from lanecast.llm.batches import (
+    KEEP_CASE,
+    MIXER,
+    SPACE,
+    Words,
+    flat_bytes,
+    offsets_of,
+    runs,
+    text_slices,
+)
 from lanecast.workspace import stage
 
 # The rows of an array of stretches of words. Their order is also that of "earlier".
@@ -38,7 +47,6 @@ _DOC_ID, _TEXT_KEY, _START, _LENGTH = range(4)
 _STRETCH_COLUMNS = ["order", "text_key", "start", "length"]
 
 _LAST_ID = 2**63 - 1
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 _SLICE_BYTES = 8 * 2**20
 _CROWDED_IN_SLICE = 8
 _CROWDED_SHARE_OF_BUCKET = 1 / 32
@@ -300,7 +308,7 @@ def _sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
 
 
 def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    mixed = left * _MIXER
+    mixed = left * MIXER
     mixed += right
     mixed ^= mixed >> np.uint64(29)
     return mixed

@@ -1,0 +1,12 @@
+from __future__ import annotations
+
+import numpy as np
+
+from lanecast.llm.batches import KeyIndex
+
+
+def test_the_key_index_finds_every_key_also_where_slots_collide():
+    draw, longs = np.random.default_rng(3), np.iinfo(np.int64)
+    known = np.union1d(draw.integers(longs.min, longs.max, 50_000), [longs.min, 0, longs.max])
+    asked = draw.permutation(np.tile(np.arange(len(known)), 2))
+    assert np.array_equal(KeyIndex(known).places(known[asked]), asked)
