@@ -20,9 +20,6 @@ LOWER_CASE = KEEP_CASE.lower()
 BYTES_PER_ROW = 16
 _SLICE_BYTES = 2 * 2**20
 
-# 2**64 over the golden ratio, the usual multiplier for hashing.
-MIXER = np.uint64(0x9E3779B97F4A7C15)
-
 
 def text_slices(
     batches: Iterable[pa.RecordBatch], limit: int = _SLICE_BYTES
@@ -68,26 +65,6 @@ def binary_array(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-class KeyIndex:
-    """Finds longs among sorted ones: nearly all by one probe of a table, the rest by bisection."""
-
-    def __init__(self, known: np.ndarray):
-        bits = len(known).bit_length() + 3
-        self._known, self._shift = known, np.uint64(64 - bits)
-        self._table = np.zeros(2**bits, np.int32)
-        self._table[self._slots(known)] = np.arange(len(known))
-
-    def places(self, keys: np.ndarray) -> np.ndarray:
-        """Where each of `keys` is. All of them must be known."""
-        places = self._table[self._slots(keys)]
-        missed = np.flatnonzero(self._known[places] != keys)
-        places[missed] = np.searchsorted(self._known, keys[missed])
-        return places
-
-    def _slots(self, keys: np.ndarray) -> np.ndarray:
-        return (keys.view(np.uint64) * MIXER >> self._shift).view(np.int64)
-
-
 @dataclass(frozen=True)
 class Words:
     """The words of several texts in a row, each followed by exactly one space."""
