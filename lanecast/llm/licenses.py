@@ -1,9 +1,10 @@
 """Recognising licences and licence notices by the Dice coefficient over word bigrams.
 
-A licence is usually a small part of a document, so it is passages that are compared: the stretches
-in which bigrams of the templates follow each other closely, wherever lines happen to break. A
-passage of a distinct bigrams can reach the coefficient t only with a template of between
-a * t / (2 - t) and a * (2 - t) / t bigrams, and no other template is compared with it.
+A licence is usually a small part of a document, so the text is first cut into passages: the
+stretches in which bigrams of the templates follow each other closely, wherever lines happen to
+break. A passage may hold more than a licence, or several, so every window within it is compared.
+If a passage shares s of a template's b bigrams, none of its windows can exceed the coefficient
+2 * s / (s + b), and only that bound rules a template out.
 
 The scan is one expression of built-in functions per row, and shuffles nothing.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecast.llm import corpus
-from lanecast.llm.arrays import let, once, previous
+from lanecast.llm.arrays import count_to, let, once, previous
 from lanecast.llm.license_templates import COMMON_LICENSES, Template
 
 _TOKEN = r"[\p{L}\p{N}]+"
@@ -33,10 +34,11 @@ def scan_licenses(
     """Per input row doc_id, the best `license` with its `dice`, all `licenses`, and `matches`.
 
     Case, punctuation, line breaks and the spelling "licence" make no difference. A passage may skip
-    up to `max_gap` foreign bigrams at a time, such as a holder's name. Each passage that reaches
+    up to `max_gap` foreign bigrams at a time, such as a holder's name. A window of it that reaches
     `min_dice` is a match of license, dice, and first_word and end_word in the normalised text. The
     best match is the one with most shared bigrams; ties go to the higher coefficient and then to
-    the smaller name. A passage with gaps gives way to its unbroken parts if one of them is better.
+    the smaller name. Of windows that overlap, the one stays whose shared bigrams outnumber the
+    differing ones by most, so an edited licence goes before a notice that it contains.
 
     Without a match, as for a null or empty text, `license` and `dice` are null and the lists are
     empty. Ids may be null or repeat. Other columns are ignored, and no rows give no rows.
@@ -45,16 +47,13 @@ def scan_licenses(
     vocabulary = sorted({bigram for template in known for bigram in template["bigrams"]})
     catalogue = F.from_json(F.lit(json.dumps(known)), _TEMPLATES)
     smallest = min((len(template["bigrams"]) for template in known), default=1)
-    shortest_passage = smallest * min_dice / (2 - min_dice)
 
     def promising(passages: Column) -> Column:
-        return F.filter(passages, lambda hits: F.size(hits) >= shortest_passage)
+        return F.filter(passages, lambda hits: _can_reach(F.size(hits), smallest, min_dice))
 
     def scan(bigrams: Column) -> Column:
         def matches_within(passage: Column) -> Column:
-            whole_and_parts = F.array_prepend(promising(_passages(passage, 0)), passage)
-            best = F.transform(whole_and_parts, lambda p: _match(bigrams, p, catalogue, min_dice))
-            return let(best, _whole_or_parts)
+            return _matches(bigrams, passage, catalogue, min_dice)
 
         marked = F.transform(bigrams, lambda bigram, at: F.when(bigram.isin(vocabulary), at))
         passages = let(F.array_compact(marked), lambda hits: _passages(hits, max_gap))
@@ -108,43 +107,125 @@ def _passages(hits: Column, max_gap: int) -> Column:
     return let(openers, cut)
 
 
-def _match(bigrams: Column, hits: Column, catalogue: Column, min_dice: float) -> Column:
-    """The nearest template to the passage around `hits`, as a struct that sorts the best first."""
-    first, last = hits[0], F.element_at(hits, -1)
+def _can_reach(shared: Column, template_size: Column | int, min_dice: float) -> Column:
+    """Whether so many shared bigrams would be enough in a window that holds no others."""
+    return 2 * shared / (shared + template_size) >= min_dice
 
-    def against(own: Column) -> Column:
-        def within_size_bounds(template: Column) -> Column:
-            sizes = F.size(own), F.size(template.bigrams)
-            return 2 * F.least(*sizes, F.size(hits)) / (sizes[0] + sizes[1]) >= min_dice
 
-        def scored(template: Column) -> Column:
-            return let(
-                F.size(F.array_intersect(own, template.bigrams)),
-                lambda shared: F.struct(
-                    (-2 * shared / (F.size(own) + F.size(template.bigrams))).alias("minus_dice"),
-                    (-shared).alias("minus_shared"),
-                    template.license.alias("license"),
-                ),
+def _matches(bigrams: Column, hits: Column, catalogue: Column, min_dice: float) -> Column:
+    """The matches in the passage around `hits`, as structs that sort the best first."""
+    first = hits[0]
+    length = F.element_at(hits, -1) - first + 1
+
+    def possible(own: Column) -> Column:
+        def is_possible(template: Column) -> Column:
+            size = F.size(template.bigrams)
+            shared = F.size(F.array_intersect(own, template.bigrams))
+            return _can_reach(F.size(own), size, min_dice) & _can_reach(shared, size, min_dice)
+
+        return F.filter(catalogue, is_possible)
+
+    def among(templates: Column) -> Column:
+        def compared(passage: Column) -> Column:
+            return F.flatten(F.transform(templates, lambda t: _windows(passage, t, min_dice)))
+
+        windows = F.sort_array(let(_with_repeats(F.slice(bigrams, first + 1, length)), compared))
+        return F.when(F.size(templates) > 0, let(windows, lambda ranked: _disjoint(ranked, length)))
+
+    def located(window: Column) -> Column:
+        fields = [window[name].alias(name) for name in ("minus_shared", "minus_dice", "license")]
+        start = first + window.start
+        place = start.alias("first_word"), (start + window.length + 1).alias("end_word")
+        return F.struct(*fields, *place)
+
+    own = F.array_distinct(F.transform(hits, lambda at: bigrams[at]))
+    return F.coalesce(F.transform(let(let(own, possible), among), located), F.array())
+
+
+def _with_repeats(bigrams: Column) -> Column:
+    """Each `bigram` with its place `at`, and the `earlier` and `later` place at which it repeats.
+
+    Where it does not, those are the places just outside the array.
+    """
+
+    def linked(ordered: Column) -> Column:
+        def link(item: Column, rank: Column) -> Column:
+            def repeat(step: int, outside: Column | int) -> Column:
+                other = F.get(ordered, rank + step)
+                return F.when(other.bigram == item.bigram, other.at).otherwise(outside)
+
+            places = repeat(-1, -1).alias("earlier"), repeat(1, F.size(ordered)).alias("later")
+            return F.struct(item.at.alias("at"), item.bigram.alias("bigram"), *places)
+
+        return F.sort_array(F.transform(ordered, link))
+
+    placed = F.transform(bigrams, lambda one, at: F.struct(one.alias("bigram"), at.alias("at")))
+    return let(F.sort_array(placed), linked)
+
+
+def _windows(passage: Column, template: Column, min_dice: float) -> Column:
+    """The windows that reach `min_dice` with the template, as structs that sort the closest first.
+
+    A window loses nothing by shedding an outer bigram that is foreign, or that it holds twice. So
+    it opens on a shared one and ends before that repeats, which keeps the work linear in a long,
+    repetitive passage.
+    """
+    size = F.size(template.bigrams)
+
+    def opening_at(start: Column, is_shared: Column) -> Column:
+        def ending(item: Column, before: Column) -> Column:
+            end = F.struct((item.at - start + 1).alias("length"), (before + 1).alias("own"))
+            return F.when(is_shared[item.at], end)
+
+        def scored(end: Column, before: Column) -> Column:
+            shared = before + 1
+            dice, differing = 2 * shared / (end.own + size), end.own + size - 2 * shared
+            window = F.struct(
+                (differing - shared).alias("distance"),
+                (-shared).alias("minus_shared"),
+                (-dice).alias("minus_dice"),
+                template.license.alias("license"),
+                start.alias("start"),
+                end.length.alias("length"),
             )
+            return F.when(dice >= min_dice, window)
+
+        ahead = F.slice(passage, start + 1, passage[start].later - start)
+        distinct = F.filter(ahead, lambda item: item.earlier < start)
+        return F.array_compact(F.transform(F.array_compact(F.transform(distinct, ending)), scored))
+
+    def all_windows(is_shared: Column) -> Column:
+        starts = F.filter(passage.at, lambda at: is_shared[at])
+        return F.flatten(F.transform(starts, lambda start: opening_at(start, is_shared)))
+
+    marks = F.transform(passage, lambda item: F.array_contains(template.bigrams, item.bigram))
+    return let(marks, all_windows)
+
+
+def _disjoint(ranked: Column, length: Column) -> Column:
+    """Each window in turn, unless it overlaps one that was kept before it.
+
+    The flags are bytes, because `aggregate` would copy an array element by element at every step.
+    """
 
-        # No template can share more bigrams than the passage has in common with all of them.
-        is_dense = 2 * F.size(hits) / (F.size(hits) + F.size(own)) >= min_dice
-        candidates = F.filter(catalogue, within_size_bounds)
-        return F.when(is_dense, F.array_min(F.transform(candidates, scored)))
+    def flags(flag: str, count: Column | int) -> Column:
+        return F.repeat(F.lit(flag), count).cast("binary")
 
-    def located(nearest: Column) -> Column:
-        fields = [nearest[name].alias(name) for name in ("minus_shared", "minus_dice", "license")]
-        place = first.alias("first_word"), (last + 2).alias("end_word")
-        return F.when(-nearest.minus_dice >= min_dice, F.struct(*fields, *place))
+    def state(covered: Column, kept: Column) -> Column:
+        return F.struct(covered.alias("covered"), kept.alias("kept"))
 
-    own = F.array_distinct(F.slice(bigrams, first + 1, last - first + 1))
-    return let(let(own, against), located)
+    def offer(so_far: Column, number: Column) -> Column:
+        window = F.element_at(ranked, number)
+        beneath = F.substring(so_far.covered, window.start + 1, window.length)
+        covered = F.overlay(so_far.covered, flags("1", window.length), window.start + 1)
+        taken = state(covered, F.overlay(so_far.kept, flags("1", 1), number))
+        return F.when(beneath == flags("0", window.length), taken).otherwise(so_far)
 
+    def chosen(done: Column) -> Column:
+        return F.filter(ranked, lambda _, at: F.substring(done.kept, at + 1, 1) == flags("1", 1))
 
-def _whole_or_parts(matches: Column) -> Column:
-    """The first match if it is the best, and else all others."""
-    parts = F.array_compact(F.slice(matches, 2, F.size(matches)))
-    return F.when(matches[0] == F.array_min(matches), F.slice(matches, 1, 1)).otherwise(parts)
+    nothing = state(flags("0", length), flags("0", F.size(ranked)))
+    return F.aggregate(count_to(F.size(ranked)), nothing, offer, chosen)
 
 
 def _published(match: Column) -> Column:

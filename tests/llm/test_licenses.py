@@ -3,7 +3,7 @@ from __future__ import annotations
 import random
 import re
 import textwrap
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -23,6 +23,24 @@ def dice(one: str, other: str) -> float:
     return 2 * len(bigrams(one) & bigrams(other)) / (len(bigrams(one)) + len(bigrams(other)))
 
 
+def plain_matches(text: str, templates: list[Template]) -> list[tuple]:
+    """The matches from comparing every window with every template, with nothing pruned."""
+    pairs, windows, kept = list(pairwise(text.split())), [], []
+    known = [(template.license, bigrams(template.text)) for template in templates]
+    for first, end in combinations(range(len(pairs) + 1), 2):
+        own = set(pairs[first:end])
+        if own in (set(pairs[first + 1 : end]), set(pairs[first : end - 1])):
+            continue
+        for name, theirs in known:
+            shared = len(own & theirs)
+            if (score := 2 * shared / (len(own) + len(theirs))) >= 0.8:
+                windows.append((len(own ^ theirs) - shared, -shared, -score, name, first, end))
+    for _, *rank, first, end in sorted(windows):
+        if all(end <= other[-2] or other[-1] <= first for other in kept):
+            kept.append((*rank, first, end))
+    return [(name, -score, first, end + 1) for _, score, name, first, end in sorted(kept)]
+
+
 def test_every_template_is_found_within_other_text(spark):
     rows = [(n, f"{prose(n, 30)} {t.text} {prose(-n, 30)}") for n, t in enumerate(COMMON_LICENSES)]
     found = rows_of(scan_licenses(documents(spark, rows)), "doc_id", "licenses", "dice")
@@ -60,12 +78,57 @@ def test_size_bounds_prune_no_template_that_would_match(spark):
     templates = [Template(f"t{n:02}", excerpt()) for n in range(4)]
     templates.append(Template("whole", " ".join(source)))
     rows = [(n, excerpt()) for n in range(200)]
+    rows += [(200 + n, " ".join(source[20 : 20 + n])) for n in range(2, 40)]
     expected = []
     for doc_id, text in rows:
-        score = max(dice(text, template.text) for template in templates)
-        expected.append((doc_id, pytest.approx(score) if score >= 0.8 else None))
-    assert rows_of(scan_licenses(documents(spark, rows), templates), "doc_id", "dice") == expected
-    assert 10 < sum(score is None for _, score in expected) < 190
+        matches = plain_matches(text, templates)
+        assert matches or max(dice(text, template.text) for template in templates) < 0.8
+        expected.append((doc_id, matches[0][1] if matches else None, matches))
+    found = scan_licenses(documents(spark, rows), templates)
+    assert rows_of(found, "doc_id", "dice", "matches") == expected
+    assert 10 < sum(score is None for _, score, _ in expected) < 190
+
+
+def test_a_notice_is_found_within_other_licence_wording(spark):
+    rows = [
+        (1, "This program is distributed under the MIT License."),
+        (2, FULL_TEXTS["Apache-2.0"].partition(" You may obtain")[0]),
+        (3, f"{prose(1, 20)} or in\nAll rights reserved."),
+        (4, f"{prose(2, 20)} to in\nAll rights reserved."),
+        (5, "This work is licensed under the MIT License. Released under the GNU GPL v3."),
+    ]
+    assert lookup(scan_licenses(documents(spark, rows)), "doc_id", "matches") == {
+        1: [("MIT", 1.0, 3, 8)],
+        2: [("Apache-2.0", 1.0, 0, 8)],
+        3: [(ALL_RIGHTS_RESERVED, 1.0, 22, 25)],
+        4: [(ALL_RIGHTS_RESERVED, 1.0, 22, 25)],
+        5: [("MIT", 1.0, 0, 8), ("GPL-3.0", 1.0, 8, 14)],
+    }
+
+
+def test_two_adjacent_edited_licences_are_both_found(spark):
+    # The holders are made up for the test.
+    mit = FULL_TEXTS["MIT"].replace("THE AUTHORS OR COPYRIGHT HOLDERS", "BRISK HERON LTD")
+    bsd = FULL_TEXTS["BSD-3-Clause"].replace("the copyright holder", "Quiet Otter Software")
+    mit = mit.replace("sublicense", "lend")
+    [found] = scan_licenses(documents(spark, [(1, f"{mit}\n{bsd}")])).collect()
+    assert [match[:2] for match in found.matches] == [
+        ("BSD-3-Clause", pytest.approx(dice(bsd, FULL_TEXTS["BSD-3-Clause"]))),
+        ("MIT", pytest.approx(dice(mit, FULL_TEXTS["MIT"]))),
+    ]
+
+
+def test_no_window_is_missed_where_bigrams_repeat(spark):
+    draw = random.Random(4)
+
+    def jumble(longest: int) -> str:
+        return " ".join(draw.choices("abcd", k=draw.randint(3, longest)))
+
+    templates = [Template(f"t{n}", jumble(14)) for n in range(6)]
+    rows = [(n, jumble(40)) for n in range(200)]
+    found = lookup(scan_licenses(documents(spark, rows), templates), "doc_id", "matches")
+    assert found == {doc_id: plain_matches(text, templates) for doc_id, text in rows}
+    assert sum(len(matches) > 1 for matches in found.values()) > 10
 
 
 def test_a_tie_goes_to_the_smaller_name(spark):
