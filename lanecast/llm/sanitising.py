@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanecast.llm import corpus
-from lanecast.llm.arrays import let, once
+from lanecast.llm.arrays import count_to, let, once
 from lanecast.llm.personal_data import entity, matches, personal_spans, replace_spans
 from lanecast.workspace import stage
 
@@ -40,7 +40,10 @@ class DisclosurePolicy:
     """From this disclosure, it becomes [REMOVED]."""
     min_texts: int = 2
     """A term that meets its entity in fewer different texts may do so by chance. It is hidden only
-    if it also shares a sentence with personal data, as a rare name beside an address does."""
+    if it also stands beside personal data, as a rare name in a signature does."""
+    reach: int = 12
+    """Beside means in the same sentence, or within so many terms on either side of the data,
+    whatever line breaks or full stops lie between."""
 
 
 def find_disclosures(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
@@ -148,12 +151,31 @@ def _terms(text: str) -> Column:
     return F.explode(F.array_distinct(F.transform(spellings, lambda term: F.lower(term))))
 
 
+def _surroundings(context: Column, reach: int) -> Column:
+    """The masks with the `reach` terms before and after each, as one sentence."""
+
+    def words(stretch: Column) -> Column:
+        return F.regexp_extract_all(stretch, F.lit(TERM), 0)
+
+    def around_masks(stretches: Column) -> Column:
+        def around(number: Column) -> Column:
+            before, after = stretches[number - 1], stretches[number]
+            leading = F.slice(before, F.greatest(F.size(before) - reach, F.lit(0)) + 1, reach)
+            return F.concat_ws(" ", leading, F.lit(_BLANK), F.slice(after, 1, reach))
+
+        return F.concat_ws(" ", F.transform(count_to(F.size(stretches) - 1), around))
+
+    return let(F.transform(F.split(context, f"{_BLANK}+"), words), around_masks)
+
+
 def _meetings(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """The terms that could be hidden, by text and circle, and whether they stand beside a mask."""
+    surroundings = _surroundings(F.col("context"), policy.reach)
+    sentences = F.array_append(F.split("context", _SENTENCE_END), surroundings)
     is_beside = F.col("sentence").contains(_BLANK)
     return (
         texts.join(_circles(texts), "text_id")
-        .withColumn("sentence", F.explode(F.split("context", _SENTENCE_END)))
+        .withColumn("sentence", F.explode(sentences))
         .where(is_beside | (F.col("circle_texts") >= min(policy.min_texts, 2)))
         .withColumn("is_beside", is_beside)
         .withColumn("term", _terms("sentence"))

@@ -60,7 +60,7 @@ def test_long_runs_and_long_lists_neither_overflow_nor_stall(spark):
     ]
     texts = lookup(sanitise(documents(spark, rows)), "doc_id", "text")
     assert texts[1] == rows[0][1] and texts[2] == "[EMAIL]"
-    assert texts[3] == "first\n[REMOVED]" + " [EMAIL]" * 3000
+    assert texts[3] == "[REMOVED]\n[REMOVED]" + " [EMAIL]" * 3000
 
 
 def test_terms_are_removed_generalised_or_kept_by_their_disclosure(spark, without_broadcasts):
@@ -74,13 +74,49 @@ def test_terms_are_removed_generalised_or_kept_by_their_disclosure(spark, withou
         *((n, f"from the text {chr(0x4E00 + n)}") for n in range(5, 201)),
     ]
     found = {row.doc_id: row for row in find_disclosures(documents(spark, rows)).collect()}
-    assert found[1].text == "🙂 [REMOVED] of [NAME], the [NUMBER] [WORD]. sings: [EMAIL]\nalone"
+    assert found[1].text == (
+        "🙂 [REMOVED] [REMOVED] [NAME], the [NUMBER] [WORD]. sings: [EMAIL]\n[REMOVED]"
+    )
     assert found[2].text == "[EMAIL] [REMOVED] sings, the [WORD] [NUMBER] from [NAME]"
     assert [span[:3] for span in found[1].spans[:2]] == [("email", 40, 55), ("term", 2, 5)]
-    assert found[4].text == "[REMOVED] sings [IP]. Elsewhere, [REMOVED]"
+    assert found[4].text == "[REMOVED] sings [IP]. [REMOVED], [REMOVED]"
     assert all(found[n].text == text and not found[n].spans for n, text in [rows[2], *rows[4:]])
 
 
+def test_a_name_in_a_signature_is_hidden_across_lines_and_abbreviations(spark):
+    # The signatures are made up for the test.
+    rows = [
+        (1, "Regards\nAnn Quillon\nann@example.com"),
+        (2, "bo@example.com\r\n\r\nBo Tarnwick"),
+        (3, "Velmora, Ph.D. at Dept. of Music: cy@example.com"),
+        (4, "Regards\nDi Ostrane\ndi@example.com"),
+        (5, "Music at di@example.com"),
+        *((n, "Regards, Ph.D. at Dept. of Music") for n in range(6, 40)),
+    ]
+    assert lookup(sanitise(documents(spark, rows)), "doc_id", "text") == dict(rows) | {
+        1: "Regards\n[REMOVED] [REMOVED]\n[EMAIL]",
+        2: "[EMAIL]\r\n\r\n[REMOVED] [REMOVED]",
+        3: "[REMOVED], Ph.D. at Dept. of Music: [EMAIL]",
+        4: "Regards\n[REMOVED] [REMOVED]\n[EMAIL]",
+        5: "Music at [EMAIL]",
+    }
+
+
+def test_a_rare_word_stays_only_beyond_both_the_reach_and_the_sentence(spark):
+    gap = "\n" + "so " * 11 + "\n"
+    rows = [
+        (1, f"far near{gap}ann@example.com{gap}close distant near"),
+        (2, f"early {'so ' * 30}ann@example.com"),
+        (3, f"10.0.0.1{gap}after between before{gap}10.0.0.2"),
+        *((n, "so") for n in range(4, 40)),
+    ]
+    assert lookup(sanitise(documents(spark, rows)), "doc_id", "text") == dict(rows) | {
+        1: f"far [REMOVED]{gap}[EMAIL]{gap}[REMOVED] distant [REMOVED]",
+        2: f"[REMOVED] {'so ' * 30}[EMAIL]",
+        3: f"[IP]{gap}[REMOVED] between [REMOVED]{gap}[IP]",
+    }
+
+
 def test_overlapping_spans_are_masked_in_every_copy_and_all_columns_stay(spark):
     overlapping = "call +1 192.168.10.20 or pay 4111-1111-1111-1111@bank.example now"
     copies = [(doc_id, overlapping) for doc_id in (20, 20, None)]
