@@ -15,6 +15,7 @@ WHITE_SPACE = b" \t\n\v\f\r"
 # Byte translations. Whatever becomes a space separates words.
 KEEP_CASE = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE))
 LOWER_CASE = KEEP_CASE.lower()
+LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else SPACE for byte in range(256))
 
 # What a row weighs beside its text, so that empty texts add up too.
 BYTES_PER_ROW = 16
@@ -45,6 +46,13 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return bounds[:-1], bounds[1:]
 
 
+def members(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct label, in ascending order, with the places at which it stands."""
+    order = np.argsort(labels, kind="stable")
+    for start, end in zip(*runs(labels[order])):
+        yield int(labels[order[start]]), order[start:end]
+
+
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """All of `range(start, start + size)`, one range after the other."""
     offsets = offsets_of(sizes)
