@@ -51,6 +51,11 @@ def text() -> Column:
     return F.coalesce(F.col("text"), F.lit("")).alias("text")
 
 
+def valid_text() -> Column:
+    """The text with any bytes that are not UTF-8 replaced, for tasks that decode it."""
+    return F.make_valid_utf8(text()).alias("text")
+
+
 def text_key() -> Column:
     """Tells apart rows that share an id but not their text."""
     return F.xxhash64(text()).alias("text_key")
