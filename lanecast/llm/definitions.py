@@ -42,3 +42,47 @@ SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_remo
     sha256(coalesce(kept.text, '')) AS kept_sha256
 FROM texts LEFT JOIN kept USING (doc_id)
 """
+
+SOURCE_DIVERGENCE_SQL = r"""
+WITH texts AS (
+    SELECT coalesce(lang, '') AS lang, coalesce(source, '') AS source, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents
+), kept AS (
+    SELECT lang, term FROM (SELECT lang, unnest(list_distinct(terms)) AS term FROM texts)
+    GROUP BY ALL HAVING count(*) >= 10
+), sources AS (
+    SELECT DISTINCT lang, source FROM texts
+), counts AS (
+    SELECT lang, source, term, coalesce(n, 0)::HUGEINT AS n
+    FROM sources JOIN kept USING (lang) LEFT JOIN (
+        SELECT lang, source, term, count(*) AS n
+        FROM (SELECT lang, source, unnest(terms) AS term FROM texts) GROUP BY ALL
+    ) USING (lang, source, term)
+), source_shares AS (
+    SELECT *, 1 + 1000000000 * (n + 2) // sum(n + 2) OVER (PARTITION BY lang, source) AS p
+    FROM counts
+), language_shares AS (
+    SELECT lang, term, 1 + 1000000000 * (sum(n) + 2) // sum(sum(n) + 2) OVER (PARTITION BY lang) AS q
+    FROM counts GROUP BY lang, term
+), pair_sums AS (
+    SELECT lang, own.source, other.source AS item,
+        sum((own.p - other.p) * (own.p - other.p) // (own.p + other.p)) AS value
+    FROM source_shares AS own JOIN source_shares AS other USING (lang, term)
+    GROUP BY ALL
+), parts AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang)
+        LEFT JOIN pair_sums USING (lang, source, item)
+    WHERE item <> source
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q)
+    FROM source_shares JOIN language_shares USING (lang, term)
+    WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INTEGER AS rank
+FROM parts
+QUALIFY part = 'pair' OR rank <= 10
+"""

@@ -1,12 +1,13 @@
 """Each operator with its production parameters, over the tables of a corpus folder.
 
 The folder holds `documents.parquet` (doc_id, text, lang, source), `labels.parquet` (doc_id,
-quality) and `embeddings.parquet` (vec_id, embedding). The results are audit tables: where an
+quality, toxic) and `embeddings.parquet` (vec_id, embedding). The results are audit tables: where an
 operator yields texts or token ids, its query reports their digest.
 """
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lanecast.llm import corpus
 from lanecast.llm.corpus import read_documents, read_table
+from lanecast.llm.divergence import audit_sources
 from lanecast.llm.language import identify_languages, learn_languages
 from lanecast.llm.licenses import scan_licenses
 from lanecast.llm.mixing import mix_sources
@@ -26,6 +28,9 @@ from lanecast.llm.search import top_k_inner_products
 from lanecast.llm.simhash import near_duplicate_groups
 from lanecast.llm.substrings import remove_repeated_passages
 from lanecast.llm.tokens import tokenize_into_pieces
+from lanecast.llm.toxicity import score_toxicity, train_toxicity
+from lanecast.llm.whitening import fit_whitening, identity_error, is_usable, whiten
+from lanecast.workspace import stage
 
 SOURCE_WEIGHTS = (1, 2, 3)
 SEQUENCE_LENGTH = 4096
@@ -122,3 +127,52 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     return predicted.select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte"
     )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being toxic, learnt from four fifths of the labels."""
+    docs, held_out = read_documents(spark, folder), corpus.in_fold(0, 5)
+    model = train_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    scores = score_toxicity(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source is from every other of its language, and its ten most telling terms."""
+    return audit_sources(read_documents(spark, folder))
+
+
+def embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's 32 leading whitened components, with figures that show the fit to be sound.
+
+    An entry c is first made the whole number x = floor(64 * c) + 1,000,000, held within 63 bits.
+    `deviation` is the exact sum of (n * x - S)^2 over the dimensions, where S sums a dimension over
+    all n vectors; it is null if that exceeds a long. `identity_error` is measured on the result.
+    """
+
+    def whole_number(entry: Column) -> Column:
+        held = F.least(F.greatest(64 * entry.cast("double"), F.lit(-(2.0**62))), F.lit(2.0**62))
+        return F.floor(held) + 1_000_000
+
+    def constant(values: list, element: str) -> Column:
+        return F.from_json(F.lit(json.dumps(values)), f"array<{element}>")
+
+    vectors = read_table(spark, folder, "embeddings").where(is_usable(F.col("embedding")))
+    vectors = vectors.select("vec_id", F.transform("embedding", whole_number).alias("embedding"))
+    whitening = fit_whitening(vectors, components=32)
+    n, sums = F.lit(whitening.moments.count).cast("long"), constant(whitening.moments.sums, "long")
+
+    gaps = F.transform("embedding", lambda x, at: F.try_subtract(F.try_multiply(n, x), sums[at]))
+    deviation = F.aggregate(
+        gaps, F.lit(0).cast("long"), lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap))
+    )
+    whitened = stage(whiten(vectors.withColumn("deviation", deviation), whitening), "whitened")
+    values = whitened.select("*", F.posexplode("embedding").alias("axis", "whitened"))
+    return values.select(
+        "vec_id",
+        (F.col("axis") + 1).alias("component"),
+        *(n.alias("n"), "deviation", "whitened"),
+        constant(whitening.explained.tolist(), "double")[F.col("axis")].alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )
