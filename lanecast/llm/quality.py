@@ -23,21 +23,21 @@ SYMBOLS = r"[#*$%&|<>]"
 def judge_quality(
     docs: DataFrame, labels: DataFrame, stratum: str = "lang", limits: RiskLimits = RiskLimits()
 ) -> DataFrame:
-    """Per input row doc_id, its measures, `base_failed`, `kept` and the `failed_rules`.
+    """Per input row doc_id, its measures, `base_failed`, `kept`, `failed_rules` and `certified`.
 
     The measures are n_words, word_chars, n_symbols, n_dup_lines (lines with a word that equal an
     earlier line), n_repeat_words (words in a window that occurs twice) and n_distinct_words.
     `labels` has doc_id and `quality`, 1 for good and 0 for bad, on a random sample of `docs`. The
     limits hold within each value of the column `stratum`, for documents that pass the base rules.
 
-    A null or empty text fails the base rules. A null stratum belongs to the pool of small strata.
-    Null labels and null ids teach nothing, and an id with both labels is good. Copies of a text
-    are one piece of evidence, and get the same verdict within a stratum. Where labels are too few
-    to certify a cutoff, only the base rules reject. A signal that ties with its cutoff fails.
-    Other columns are ignored, and no rows give no rows.
+    A null or empty text fails the base rules. Null is a stratum like any other. Where a stratum's
+    own labels certify no cutoff, `certified` is false and only the base rules reject. Null labels
+    and null ids teach nothing, and an id with both labels is good. Copies of a text are one piece
+    of evidence, and get the same verdict within a stratum. A signal that ties with its cutoff
+    fails. Other columns are ignored, and no rows give no rows.
     """
     judged = _judged(docs, F.lit(0).alias("row"), labels, stratum, limits)
-    return judged.select("doc_id", "measures.*", "base_failed", "kept", "failed_rules")
+    return judged.select("doc_id", "measures.*", "base_failed", "kept", "failed_rules", "certified")
 
 
 def keep_good_documents(
@@ -100,12 +100,12 @@ def _judged(
     )
 
     cutoffs = certified_cutoffs(_evidence(measured, labels), len(rules), limits)
-    of_the_pool = cutoffs.where(F.isnull("stratum")).select("cutoffs").scalar()
     spread = F.xxhash64("doc_id", "text_key")
     reached = F.filter("cutoffs", lambda c: grid_step(F.col("signals")[c.rule]) >= c.step)
     return (
         corpus.join_lookup(measured, cutoffs, ["stratum"], spread, "left")
-        .withColumn("cutoffs", F.coalesce("cutoffs", of_the_pool, F.array()))
+        .withColumn("cutoffs", F.coalesce("cutoffs", F.array()))
+        .withColumn("certified", F.size("cutoffs") > 0)
         .withColumn("failed_rules", F.sort_array(reached.rule))
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
     )

@@ -7,6 +7,9 @@ grid form a fixed sequence and need no correction. Across strata, rules and ways
 among rules, the error probability is split by Bonferroni's method. All certificates then hold at
 once, and any choice among them keeps the guarantee. The choice made is the most useful one, not the
 strictest, so the loss actually suffered is usually far below the limit.
+
+A stratum is judged on its own labels alone, since what is junk in one language may be ordinary text
+in another. With too few of them, no test can succeed and it gets no cutoff.
 """
 
 from __future__ import annotations
@@ -32,8 +35,6 @@ class RiskLimits:
     """The share of a stratum's good documents that all rules together may reject."""
     error_probability: float = 0.05
     """The chance, over the draw of the labels, that any stratum breaks that limit."""
-    min_good_labels: int = 150
-    """Strata with fewer good labels are pooled, and the limit holds for the pool."""
     rejection_cost: float = 4.0
     """How many bad documents a cutoff must catch to be worth the loss of one good one."""
 
@@ -44,37 +45,30 @@ def grid_step(signal: Column) -> Column:
 
 
 def certified_cutoffs(labelled: DataFrame, n_rules: int, limits: RiskLimits) -> DataFrame:
-    """One row per `stratum` with its `n_good` labels and its `cutoffs`. Null is the pool.
+    """One row per `stratum` with its `n_good` labels and its `cutoffs`. Null is a stratum too.
 
     `labelled` has stratum, is_good, and `signals`, a map from rule to a non-negative number. The
     cutoffs are structs of rule, step, cutoff, its share of the risk, and the labelled good and bad
     documents that it rejects. A stratum in which nothing can be certified has none.
     """
     strata = labelled.groupBy("stratum").agg(F.count_if("is_good").alias("n_good"))
-    own = F.when(F.col("n_good") >= limits.min_good_labels, F.col("stratum"))
-    strata = stage(strata.withColumn("group", own), "strata")
-    groups = strata.groupBy("group").agg(F.sum("n_good").alias("n_good"))
+    strata = stage(strata, "strata")
 
     steps = labelled.select("stratum", "is_good", F.explode("signals").alias("rule", "signal"))
-    histogram = (
+    loosest_first = Window.partitionBy("stratum", "rule").orderBy(F.desc("step"))
+    rejections = (
         steps.groupBy("stratum", "rule", grid_step(F.col("signal")).alias("step"))
         .agg(F.count_if("is_good").alias("good"), F.count_if(~F.col("is_good")).alias("bad"))
         .where(F.isnotnull("step"))
-    )
-    loosest_first = Window.partitionBy("group", "rule").orderBy(F.desc("step"))
-    rejections = (
-        corpus.join_null_safe(histogram, strata.drop("n_good"), ["stratum"])
-        .groupBy("group", "rule", "step")
-        .agg(*(F.sum(F.sum(name)).over(loosest_first).alias(name) for name in ("good", "bad")))
+        .withColumns({name: F.sum(name).over(loosest_first) for name in ("good", "bad")})
         .withColumn("gain", F.col("bad") - limits.rejection_cost * F.col("good"))
     )
     certified = corpus.join_null_safe(
-        rejections.where(F.col("gain") > 0), _allowances(groups, n_rules, limits), ["group"]
+        rejections.where(F.col("gain") > 0), _allowances(strata, n_rules, limits), ["stratum"]
     ).where(F.col("good") <= F.col("allowed"))
 
-    chosen = corpus.join_null_safe(groups, _most_useful(certified), ["group"], "left")
-    cutoffs = F.coalesce("cutoffs", F.array()).alias("cutoffs")
-    return stage(chosen.select(F.col("group").alias("stratum"), "n_good", cutoffs), "cutoffs")
+    chosen = corpus.join_null_safe(strata, _most_useful(certified), ["stratum"], "left")
+    return stage(chosen.withColumn("cutoffs", F.coalesce("cutoffs", F.array())), "cutoffs")
 
 
 def allowed_failures(trials: Column, risk: Column, error_probability: Column) -> Column:
@@ -102,17 +96,20 @@ def allowed_failures(trials: Column, risk: Column, error_probability: Column) ->
     return let(summed(F.lit(0.0)).tail, lambda whole: summed(whole * error_probability).allowed)
 
 
-def _allowances(groups: DataFrame, n_rules: int, limits: RiskLimits) -> DataFrame:
+def _allowances(strata: DataFrame, n_rules: int, limits: RiskLimits) -> DataFrame:
     """How many good labels one rule may reject if `sharers` rules share the risk equally.
 
     Each further sharer halves the error probability given, so that all shares sum to less than 1.
+    Strata that could pass no test even if they were alone take no share of it (Tarone, 1990).
     """
+    per_rule = limits.error_probability / n_rules
+    tested = strata.where(F.pow(1 - limits.false_rejection, "n_good") <= per_rule / 2)
     sharers = F.col("sharers")
     risk = limits.false_rejection / sharers
-    error = limits.error_probability / (max(groups.count(), 1) * n_rules) / F.pow(2, sharers)
-    ways = groups.withColumn("sharers", F.explode(count_to(F.lit(n_rules))))
+    error = per_rule / max(tested.count(), 1) / F.pow(2, sharers)
+    ways = tested.withColumn("sharers", F.explode(count_to(F.lit(n_rules))))
     allowed = allowed_failures(F.col("n_good"), risk, error)
-    allowances = ways.select("group", "sharers", risk.alias("risk"), allowed.alias("allowed"))
+    allowances = ways.select("stratum", "sharers", risk.alias("risk"), allowed.alias("allowed"))
     return stage(allowances, "allowances")
 
 
@@ -120,9 +117,9 @@ def _most_useful(certified: DataFrame) -> DataFrame:
     """Each rule's best cutoff, the best rules for each number of sharers, and the best number."""
     cutoff = F.pow(2, F.col("step") / _STEPS_PER_DOUBLING).alias("cutoff")
     choice = F.struct("gain", "step", "rule", cutoff, "risk", "good", "bad")
-    per_rule = certified.groupBy("group", "sharers", "rule").agg(F.max(choice).alias("best"))
+    per_rule = certified.groupBy("stratum", "sharers", "rule").agg(F.max(choice).alias("best"))
     leading = F.slice(F.sort_array(F.collect_list("best"), asc=False), 1, F.col("sharers"))
-    teams = per_rule.groupBy("group", "sharers").agg(leading.alias("cutoffs"))
+    teams = per_rule.groupBy("stratum", "sharers").agg(leading.alias("cutoffs"))
     gain = F.aggregate("cutoffs.gain", F.lit(0.0), lambda so_far, own: so_far + own)
     merit = F.struct(gain, -F.col("sharers"))
-    return teams.groupBy("group").agg(F.max_by("cutoffs", merit).alias("cutoffs"))
+    return teams.groupBy("stratum").agg(F.max_by("cutoffs", merit).alias("cutoffs"))

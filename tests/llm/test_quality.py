@@ -3,7 +3,7 @@ from __future__ import annotations
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from statistics import NormalDist
 
@@ -28,6 +28,62 @@ def plain_measures(text: str | None) -> tuple:
     return len(own), len("".join(own)), symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
+def plain_steps(text: str) -> dict[str, int]:
+    """The highest cutoff on the grid that each positive signal reaches."""
+    n, chars, symbols, dup_lines, repeat_words, _ = plain_measures(text)
+    signals = {
+        "symbols": symbols / n,
+        "repeated_lines": dup_lines / n,
+        "repeated_passages": repeat_words / n,
+        "long_words": chars / n,
+        "short_words": n / chars,
+        "poor_vocabulary": 1 - math.log(len(set(words(text)))) / math.log(n),
+    }
+    return {rule: math.floor(math.log(s) / math.log(2) * 8) for rule, s in signals.items() if s > 0}
+
+
+def plain_cutoffs(good: list[dict], bad: list[dict], strata: int) -> dict[str, int]:
+    def binomial_tail(failures: int, risk: float) -> float:
+        n = len(good)
+        return sum(math.comb(n, k) * risk**k * (1 - risk) ** (n - k) for k in range(failures + 1))
+
+    teams = []
+    for sharers in range(1, 7):
+        best = {}
+        for rule, step in sorted({pair for steps in good + bad for pair in steps.items()}):
+            lost, caught = (sum(s.get(rule, -math.inf) >= step for s in own) for own in (good, bad))
+            gain = caught - 4 * lost
+            if gain > 0 and binomial_tail(lost, 0.05 / sharers) <= 0.05 / 6 / strata / 2**sharers:
+                best[rule] = max(best.get(rule, ()), (gain, step, rule))
+        teams.append(sorted(best.values(), reverse=True)[:sharers])
+    return {rule: step for _, step, rule in max(teams, key=lambda team: sum(c[0] for c in team))}
+
+
+def plain_verdicts(rows: list[tuple], labels: dict[int, int]) -> list[tuple]:
+    """doc_id, kept, failed_rules and certified of the rows that pass the base rules."""
+    passed = [row[:3] for row in rows if not plain_measures(row[1])[-1]]
+    texts = defaultdict(lambda: (set(), set()))
+    for doc_id, text, stratum in passed:
+        if labels.get(doc_id) is not None:
+            texts[stratum][labels[doc_id]].add(text)
+    tested = sum(0.95 ** len(good) <= 0.05 / 12 for _, good in texts.values())
+    cutoffs = defaultdict(dict)
+    for stratum, (bad, good) in texts.items():
+        evidence = ([plain_steps(text) for text in own] for own in (good, bad - good))
+        cutoffs[stratum] = plain_cutoffs(*evidence, max(tested, 1))
+
+    verdicts = []
+    for doc_id, text, stratum in passed:
+        own = cutoffs[stratum]
+        failed = sorted(r for r, step in plain_steps(text).items() if step >= own.get(r, math.inf))
+        verdicts.append((doc_id, not failed, failed, bool(own)))
+    return in_order(verdicts)
+
+
+def verdicts_of(judged) -> list[tuple]:
+    return rows_of(judged.where("NOT base_failed"), "doc_id", "kept", "failed_rules", "certified")
+
+
 def labelled(spark, pairs):
     return spark.createDataFrame(pairs, "doc_id long, quality int").withColumn("text", F.lit("x"))
 
@@ -49,7 +105,7 @@ def test_each_stratum_gets_its_own_cutoffs(spark, without_broadcasts):
     def text(n: int) -> str:
         return prose(n, 30).replace(" ", " | ") if n % 10 == 0 else prose(n, 30)
 
-    strata = ["prose"] * 400 + ["code"] * 400 + ["rare", None] * 150
+    strata = ["prose"] * 400 + ["code"] * 400 + [None] * 200 + ["rare"] * 100
     rows = [(n, text(n), stratum) for n, stratum in enumerate(strata)]
     labels = [(n, int(n % 10 > 0 or stratum == "code")) for n, stratum in enumerate(strata)]
     rows += [(2000, text(2000), "unlabelled"), (2001, text(2001), "unlabelled"), rows[1], rows[0]]
@@ -58,10 +114,37 @@ def test_each_stratum_gets_its_own_cutoffs(spark, without_broadcasts):
     docs = documents(spark, rows)
     kept = keep_good_documents(docs, labelled(spark, labels))
     assert kept.dtypes == docs.dtypes
-    good = [(doc_id,) for doc_id, _, stratum in rows if doc_id % 10 or stratum == "code"]
+    good = [(n,) for n, _, stratum in rows if n % 10 or stratum in ("code", "rare", "unlabelled")]
     assert rows_of(kept, "doc_id") == sorted(good)
 
 
+def test_no_stratum_is_judged_by_the_labels_of_others(spark):
+    # Made-up languages. Long words are junk in the first three, and ordinary in the other two.
+    def text(n: int, is_long: bool) -> str:
+        return prose(n, 30, "kalomi nuperi satöve zymiko" if is_long else "ka lo mi nu pe ri")
+
+    rows = [(n, text(n, n % 130 >= 100), f"small{n // 130}") for n in range(390)]
+    rows += [(n, text(n, True), None if n < 1200 else "barely") for n in range(1000, 1400)]
+    labels = [(n, int(n % 130 < 100)) for n in range(390)] + [(n, 1) for n in (1200, 1201, 1202)]
+    judged = judge_quality(documents(spark, rows), labelled(spark, labels))
+    assert verdicts_of(judged) == [(row[0], True, [], False) for row in rows]
+
+
+def test_cutoffs_and_verdicts_match_brute_force_where_good_and_bad_overlap(spark):
+    # Made-up junk: bad texts tend to have more symbols, longer words or more repeated lines.
+    draw, rows, labels = random.Random(3), [], {}
+    for n, stratum in enumerate(["large"] * 1500 + [None] * 500 + ["small"] * 60):
+        is_good, own = draw.random() < 0.8, prose(n, 40).split()
+        fault = draw.choice(["#", "long" * 4, "\nagain\n"])
+        faults = int(draw.expovariate(1 if is_good else 0.08))
+        rows.append((n, " ".join(w + fault * (at < faults) for at, w in enumerate(own)), stratum))
+        labels[n] = int(is_good) if n % 10 else None
+    judged = judge_quality(documents(spark, rows), labelled(spark, list(labels.items())))
+    expected = plain_verdicts(rows, labels)
+    assert verdicts_of(judged) == expected
+    assert len({rule for _, _, failed, _ in expected for rule in failed}) >= 3
+
+
 def test_allowed_failures_follow_the_exact_binomial_tail(spark):
     def by_hand(trials: int, risk: Fraction, error: Fraction) -> int:
         tail = 0
