@@ -31,6 +31,20 @@ def chunked(values: Column, size: int) -> Column:
     return F.transform(numbers, lambda number: F.slice(values, (number - 1) * size + 1, size))
 
 
+def cut_before(values: Column, opens: Column) -> Column:
+    """Consecutive slices, which begin at the first element and wherever `opens` is true."""
+
+    def slices(starts: Column) -> Column:
+        def one(start: Column, number: Column) -> Column:
+            end = F.coalesce(F.get(starts, number + 1), F.size(values))
+            return F.slice(values, start + 1, end - start)
+
+        return F.transform(starts, one)
+
+    openers = F.transform(opens, lambda flag, at: F.when((at == 0) | flag, at))
+    return let(F.array_compact(openers), slices)
+
+
 def total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)
 

@@ -9,6 +9,8 @@ class Template(NamedTuple):
     license: str
     """An SPDX identifier. Several templates may share one."""
     text: str
+    marks: tuple[str, ...] = ()
+    """The phrases of the text that tell its licence and version from those worded much alike."""
 
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -16,18 +18,29 @@ ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 # How one-line notices name each licence.
 _NAMES = {
     "AGPL-3.0": ["the GNU Affero General Public License, version 3", "the GNU AGPL v3"],
+    "Apache-1.1": ["the Apache License, Version 1.1", "the Apache Software License, Version 1.1"],
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
+    "BUSL-1.1": ["the Business Source License 1.1"],
     "CC0-1.0": ["CC0 1.0", "the Creative Commons CC0 1.0 Universal Public Domain Dedication"],
     "EPL-2.0": ["the Eclipse Public License 2.0"],
-    "GPL-2.0": ["the GNU General Public License, version 2", "the GNU GPL v2"],
-    "GPL-3.0": ["the GNU General Public License, version 3", "the GNU GPL v3"],
+    "GFDL-1.3": ["the GNU Free Documentation License, Version 1.3"],
+    **{
+        f"GPL-{version}.0": [
+            f"the GNU General Public License, version {version}",
+            f"the GNU GPL, version {version}",
+            f"the GNU GPL v{version}",
+        ]
+        for version in (2, 3)
+    },
     "ISC": ["the ISC License"],
     "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3", "the GNU LGPL v3"],
     "MIT": ["the MIT License"],
+    "MIT-0": ["the MIT No Attribution License"],
     "MPL-2.0": ["the Mozilla Public License 2.0"],
+    "SSPL-1.0": ["the Server Side Public License, version 1"],
 }
 
 # The Creative Commons conditions, abbreviated and in full.
@@ -53,6 +66,7 @@ _NOTICE_OPENINGS = (
     "Released under",
     "Distributed under",
     "This work is licensed under",
+    "Under the terms of",
 )
 
 # The published texts of the short licences, and the standard headers of the long ones.
@@ -114,22 +128,31 @@ _MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozill
 v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/."""
 
+
+def _gnu_header(spdx: str, name: str, version: str) -> Template:
+    text = _GNU_HEADER.format(name=name, version=version)
+    return Template(spdx, text, (f"GNU {name}", f"version {version} of"))
+
+
 COMMON_LICENSES = (
-    Template("AGPL-3.0", _GNU_HEADER.format(name="Affero General Public License", version="3")),
-    Template("Apache-2.0", _APACHE_HEADER),
+    _gnu_header("AGPL-3.0", "Affero General Public License", "3"),
+    Template("Apache-2.0", _APACHE_HEADER, ("Apache License, Version 2.0",)),
     Template("BSD-2-Clause", _BSD.format(third_clause="")),
-    Template("BSD-3-Clause", _BSD.format(third_clause=_BSD_THIRD_CLAUSE)),
-    Template("GPL-2.0", _GNU_HEADER.format(name="General Public License", version="2")),
-    Template("GPL-3.0", _GNU_HEADER.format(name="General Public License", version="3")),
+    Template("BSD-3-Clause", _BSD.format(third_clause=_BSD_THIRD_CLAUSE), ("endorse or promote",)),
+    _gnu_header("GPL-2.0", "General Public License", "2"),
+    _gnu_header("GPL-3.0", "General Public License", "3"),
     Template("ISC", _ISC),
-    Template("LGPL-2.1", _GNU_HEADER.format(name="Lesser General Public License", version="2.1")),
-    Template("LGPL-3.0", _GNU_HEADER.format(name="Lesser General Public License", version="3")),
+    _gnu_header("LGPL-2.1", "Lesser General Public License", "2.1"),
+    _gnu_header("LGPL-3.0", "Lesser General Public License", "3"),
     Template("MIT", _MIT),
-    Template("MPL-2.0", _MOZILLA_HEADER),
+    Template("MPL-2.0", _MOZILLA_HEADER, ("Mozilla Public License, v. 2.0",)),
     Template(ALL_RIGHTS_RESERVED, "All rights reserved."),
-    *(Template(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
     *(
-        Template(spdx, f"{opening} {name}.")
+        Template(spdx, f"SPDX-License-Identifier: {spdx}", (f"Identifier: {spdx}",))
+        for spdx in _NAMES
+    ),
+    *(
+        Template(spdx, f"{opening} {name}.", (name.removeprefix("the ").removeprefix("a "),))
         for spdx, names in _NAMES.items()
         for name in names
         for opening in _NOTICE_OPENINGS

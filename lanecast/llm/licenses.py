@@ -1,10 +1,13 @@
 """Recognising licences and licence notices by the Dice coefficient over word bigrams.
 
-A licence is usually a small part of a document, so the text is first cut into passages: the
-stretches in which bigrams of the templates follow each other closely, wherever lines happen to
-break. A passage may hold more than a licence, or several, so every window within it is compared.
-If a passage shares s of a template's b bigrams, none of its windows can exceed the coefficient
-2 * s / (s + b), and only that bound rules a template out.
+A licence is usually a small part of a document, so templates are compared with windows of the text.
+A window never loses by taking in a neighbouring bigram that the template has. Only those that begin
+and end with a whole run of such bigrams are therefore scored, whatever lies between the runs.
+
+Two size bounds save the rest of the work, and lose nothing. To reach the coefficient d with a
+template of b distinct bigrams, a window must share at least b * d / (2 - d) of them, which rules
+out most templates for a text. And it can hold at most 2 * b * (1 - d) / d others, so a text falls
+into passages wherever more than that many lie between two of the template's.
 
 The scan is one expression of built-in functions per row, and shuffles nothing.
 """
@@ -12,59 +15,62 @@ The scan is one expression of built-in functions per row, and shuffles nothing.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecast.llm import corpus
-from lanecast.llm.arrays import count_to, let, once, previous
+from lanecast.llm.arrays import cut_before, let, once, previous, running
 from lanecast.llm.license_templates import COMMON_LICENSES, Template
 
+AMBIGUOUS = "ambiguous"
+
 _TOKEN = r"[\p{L}\p{N}]+"
-_TEMPLATES = "array<struct<license: string, bigrams: array<string>>>"
+_GIVEN = "array<struct<license: string, text: string, marks: array<string>>>"
+_KNOWN = "array<struct<license: string, bigrams: array<string>, marks: array<string>>>"
 
 
 def scan_licenses(
-    docs: DataFrame,
-    templates: Sequence[Template] = COMMON_LICENSES,
-    min_dice: float = 0.8,
-    max_gap: int = 8,
+    docs: DataFrame, templates: Sequence[Template] = COMMON_LICENSES, min_dice: float = 0.8
 ) -> DataFrame:
     """Per input row doc_id, the best `license` with its `dice`, all `licenses`, and `matches`.
 
-    Case, punctuation, line breaks and the spelling "licence" make no difference. A passage may skip
-    up to `max_gap` foreign bigrams at a time, such as a holder's name. A window of it that reaches
-    `min_dice` is a match of license, dice, and first_word and end_word in the normalised text. The
-    best match is the one with most shared bigrams; ties go to the higher coefficient and then to
-    the smaller name. Of windows that overlap, the one stays whose shared bigrams outnumber the
-    differing ones by most, so an edited licence goes before a notice that it contains.
+    Case, punctuation, line breaks and the spelling "licence" make no difference. A window matches
+    if its distinct bigrams reach `min_dice` with a template's and include those of its marks. A
+    match has license, dice, and first_word and end_word in the normalised text. Of windows that
+    overlap, the one stays whose shared bigrams outnumber the differing ones by most, so an edited
+    licence goes before a notice that it contains; if two licences tie in that, both stay.
+
+    Matches are ordered by most shared bigrams, higher coefficient and name. `license` is that of
+    the first, or `AMBIGUOUS` if it ties with another licence for the same words.
 
     Without a match, as for a null or empty text, `license` and `dice` are null and the lists are
     empty. Ids may be null or repeat. Other columns are ignored, and no rows give no rows.
     """
     known = _normalised(docs.sparkSession, templates)
     vocabulary = sorted({bigram for template in known for bigram in template["bigrams"]})
-    catalogue = F.from_json(F.lit(json.dumps(known)), _TEMPLATES)
-    smallest = min((len(template["bigrams"]) for template in known), default=1)
-
-    def promising(passages: Column) -> Column:
-        return F.filter(passages, lambda hits: _can_reach(F.size(hits), smallest, min_dice))
+    catalogue = F.from_json(F.lit(json.dumps(known)), _KNOWN)
 
     def scan(bigrams: Column) -> Column:
-        def matches_within(passage: Column) -> Column:
-            return _matches(bigrams, passage, catalogue, min_dice)
+        def windows_among(hits: Column) -> Column:
+            own = F.array_distinct(F.transform(hits, lambda at: bigrams[at]))
+            possible = let(own, lambda distinct: _possible(distinct, catalogue, min_dice))
+            return F.flatten(F.transform(possible, lambda t: _windows(bigrams, hits, t, min_dice)))
 
         marked = F.transform(bigrams, lambda bigram, at: F.when(bigram.isin(vocabulary), at))
-        passages = let(F.array_compact(marked), lambda hits: _passages(hits, max_gap))
-        ranked = F.sort_array(F.flatten(F.transform(promising(passages), matches_within)))
-        return F.transform(ranked, _published)
+        clusters = let(F.sort_array(let(F.array_compact(marked), windows_among)), _overlapping)
+        return F.transform(F.sort_array(F.flatten(F.transform(clusters, _winners))), _published)
+
+    def is_rival(match: Column) -> Column:
+        overlaps = (match.first_word + 1 < best.end_word) & (best.first_word + 1 < match.end_word)
+        return overlaps & (match.license != best.license)
 
-    found = let(_bigrams(corpus.text()), scan)
     best = F.get("matches", 0)
-    return docs.select(corpus.doc_id(), once(found).alias("matches")).select(
+    found = once(let(_bigrams(corpus.text()), scan)).alias("matches")
+    return docs.select(corpus.doc_id(), found).select(
         "doc_id",
-        best.license.alias("license"),
+        F.when(F.exists("matches", is_rival), AMBIGUOUS).otherwise(best.license).alias("license"),
         best.dice.alias("dice"),
         F.array_distinct("matches.license").alias("licenses"),
         "matches",
@@ -86,67 +92,87 @@ def _bigrams(text: Column) -> Column:
 def _normalised(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
     """The templates' distinct bigrams, made by the very expression that reads the documents."""
     given = json.dumps([Template(*template)._asdict() for template in templates])
-    rows = F.inline(F.from_json(F.lit(given), "array<struct<license: string, text: string>>"))
+    rows = spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(given), _GIVEN)))
     bigrams = F.array_distinct(_bigrams(F.col("text"))).alias("bigrams")
-    table = spark.range(1, numPartitions=1).select(rows).select("license", bigrams)
-    return [row.asDict() for row in table.collect() if row.bigrams]
+    marks = F.flatten(F.transform("marks", _bigrams)).alias("marks")
+    return [row.asDict() for row in rows.select("license", bigrams, marks).collect() if row.bigrams]
+
+
+def _dice(shared: Column, own: Column, template: Column) -> Column:
+    return 2 * shared / (own + F.size(template.bigrams))
+
+
+def _has_marks(bigrams: Column, template: Column) -> Column:
+    return F.forall(template.marks, lambda mark: F.array_contains(bigrams, mark))
 
 
-def _passages(hits: Column, max_gap: int) -> Column:
-    """Cut ascending bigram positions wherever more than `max_gap` are missing."""
-    steps = F.zip_with(hits, previous(hits, -max_gap - 2), lambda at, before: at - before)
-    openers = F.array_compact(F.transform(steps, lambda step, at: F.when(step > max_gap + 1, at)))
+def _possible(own: Column, catalogue: Column, min_dice: float) -> Column:
+    """The templates of which a text's distinct bigrams hold enough, and all marks."""
 
-    def cut(starts: Column) -> Column:
-        def passage(start: Column, number: Column) -> Column:
-            end = F.coalesce(F.get(starts, number + 1), F.size(hits))
-            return F.slice(hits, start + 1, end - start)
+    def is_possible(template: Column) -> Column:
+        def is_enough(shared: Column) -> Column:
+            return _dice(shared, shared, template) >= min_dice
 
-        return F.transform(starts, passage)
+        shared = F.size(F.array_intersect(template.bigrams, own))
+        return is_enough(F.size(own)) & _has_marks(own, template) & let(shared, is_enough)
 
-    return let(openers, cut)
+    return F.when(F.size(own) > 0, F.filter(catalogue, is_possible)).otherwise(F.array())
 
 
-def _can_reach(shared: Column, template_size: Column | int, min_dice: float) -> Column:
-    """Whether so many shared bigrams would be enough in a window that holds no others."""
-    return 2 * shared / (shared + template_size) >= min_dice
+def _cut(hits: Column, is_break: Callable[[Column, Column], Column]) -> Column:
+    """Cut ascending places where `is_break(start, length)` holds of the gap between two."""
 
+    def follows_break(before: Column, at: Column) -> Column:
+        return (at > before + 1) & is_break(before + 1, at - before - 1)
 
-def _matches(bigrams: Column, hits: Column, catalogue: Column, min_dice: float) -> Column:
-    """The matches in the passage around `hits`, as structs that sort the best first."""
-    first = hits[0]
-    length = F.element_at(hits, -1) - first + 1
+    return cut_before(hits, F.zip_with(previous(hits, hits[0]), hits, follows_break))
 
-    def possible(own: Column) -> Column:
-        def is_possible(template: Column) -> Column:
-            size = F.size(template.bigrams)
-            shared = F.size(F.array_intersect(own, template.bigrams))
-            return _can_reach(F.size(own), size, min_dice) & _can_reach(shared, size, min_dice)
 
-        return F.filter(catalogue, is_possible)
+def _windows(bigrams: Column, hits: Column, template: Column, min_dice: float) -> Column:
+    """The matches of one template, given the places of the bigrams that any template has."""
+    size = F.size(template.bigrams)
+
+    def is_too_wide(start: Column, length: Column) -> Column:
+        foreign = F.size(F.array_distinct(F.slice(bigrams, start + 1, length)))
+        return _dice(size, size + foreign, template) < min_dice
+
+    def is_promising(passage: Column) -> Column:
+        return _dice(F.size(passage), F.size(passage), template) >= min_dice
 
-    def among(templates: Column) -> Column:
-        def compared(passage: Column) -> Column:
-            return F.flatten(F.transform(templates, lambda t: _windows(passage, t, min_dice)))
+    def within(passage: Column) -> Column:
+        def from_runs(runs: Column) -> Column:
+            def from_items(items: Column) -> Column:
+                return F.transform(runs, lambda run: _opening_with(run, items, template, min_dice))
 
-        windows = F.sort_array(let(_with_repeats(F.slice(bigrams, first + 1, length)), compared))
-        return F.when(F.size(templates) > 0, let(windows, lambda ranked: _disjoint(ranked, length)))
+            return F.flatten(let(_items(bigrams, runs), from_items))
 
-    def located(window: Column) -> Column:
-        fields = [window[name].alias(name) for name in ("minus_shared", "minus_dice", "license")]
-        start = first + window.start
-        place = start.alias("first_word"), (start + window.length + 1).alias("end_word")
-        return F.struct(*fields, *place)
+        return let(_cut(passage, lambda start, length: length > 0), from_runs)
 
-    own = F.array_distinct(F.transform(hits, lambda at: bigrams[at]))
-    return F.coalesce(F.transform(let(let(own, possible), among), located), F.array())
+    def is_marked(window: Column) -> Column:
+        own = F.slice(bigrams, window.start + 1, window.end - window.start)
+        return let(own, lambda sliced: _has_marks(sliced, template))
 
+    shared = F.filter(hits, lambda at: F.array_contains(template.bigrams, bigrams[at]))
+    passages = F.filter(let(shared, lambda own: _cut(own, is_too_wide)), is_promising)
+    return F.filter(F.flatten(F.transform(passages, within)), is_marked)
 
-def _with_repeats(bigrams: Column) -> Column:
-    """Each `bigram` with its place `at`, and the `earlier` and `later` place at which it repeats.
 
-    Where it does not, those are the places just outside the array.
+def _items(bigrams: Column, runs: Column) -> Column:
+    """One struct for each place from the first run to the last.
+
+    It has the place `at`, the nearest `earlier` and `later` places of the same bigram, which are
+    just outside the passage if there are none, and within a run the place `run_end` after it.
     """
+    first, end = runs[0][0], F.element_at(F.element_at(runs, -1), -1) + 1
+
+    def run_ends(run: Column, number: Column) -> Column:
+        gap = F.zeroifnull(run[0] - F.element_at(F.get(runs, number - 1), -1) - 1)
+        inside = F.array_repeat(F.element_at(run, -1) + 1, F.size(run))
+        return F.concat(F.array_repeat(F.lit(None).cast("int"), gap), inside)
+
+    def placed(run_end: Column, offset: Column) -> Column:
+        at = first + offset
+        return F.struct(bigrams[at].alias("bigram"), at.alias("at"), run_end.alias("run_end"))
 
     def linked(ordered: Column) -> Column:
         def link(item: Column, rank: Column) -> Column:
@@ -154,80 +180,80 @@ def _with_repeats(bigrams: Column) -> Column:
                 other = F.get(ordered, rank + step)
                 return F.when(other.bigram == item.bigram, other.at).otherwise(outside)
 
-            places = repeat(-1, -1).alias("earlier"), repeat(1, F.size(ordered)).alias("later")
-            return F.struct(item.at.alias("at"), item.bigram.alias("bigram"), *places)
+            places = repeat(-1, -1).alias("earlier"), repeat(1, end).alias("later")
+            return F.struct(item.at.alias("at"), *places, item.run_end.alias("run_end"))
 
         return F.sort_array(F.transform(ordered, link))
 
-    placed = F.transform(bigrams, lambda one, at: F.struct(one.alias("bigram"), at.alias("at")))
-    return let(F.sort_array(placed), linked)
+    return let(F.sort_array(F.transform(F.flatten(F.transform(runs, run_ends)), placed)), linked)
 
 
-def _windows(passage: Column, template: Column, min_dice: float) -> Column:
-    """The windows that reach `min_dice` with the template, as structs that sort the closest first.
+def _opening_with(run: Column, items: Column, template: Column, min_dice: float) -> Column:
+    """The windows that begin with a run and reach `min_dice`.
 
-    A window loses nothing by shedding an outer bigram that is foreign, or that it holds twice. So
-    it opens on a shared one and ends before that repeats, which keeps the work linear in a long,
-    repetitive passage.
+    Once all bigrams of the run have come again, a window does as well without it. So none reaches
+    further, which keeps the work linear in a file of many licences. An element's index in a
+    filtered array counts the distinct, and then the shared, bigrams up to it.
     """
-    size = F.size(template.bigrams)
+    start, first, size = run[0], items[0].at, F.size(template.bigrams)
 
-    def opening_at(start: Column, is_shared: Column) -> Column:
-        def ending(item: Column, before: Column) -> Column:
-            end = F.struct((item.at - start + 1).alias("length"), (before + 1).alias("own"))
-            return F.when(is_shared[item.at], end)
+    def counted(item: Column, before: Column) -> Column:
+        reached = F.struct(item.run_end.alias("end"), (before + 1).alias("own"))
+        return F.when(item.run_end.isNotNull(), reached)
 
-        def scored(end: Column, before: Column) -> Column:
+    def matching(ends: Column) -> Column:
+        def scored(reached: Column, before: Column) -> Column:
             shared = before + 1
-            dice, differing = 2 * shared / (end.own + size), end.own + size - 2 * shared
-            window = F.struct(
-                (differing - shared).alias("distance"),
+            dice = _dice(shared, reached.own, template)
+            rank = F.struct(
+                (reached.own + size - 3 * shared).alias("distance"),
                 (-shared).alias("minus_shared"),
                 (-dice).alias("minus_dice"),
-                template.license.alias("license"),
-                start.alias("start"),
-                end.length.alias("length"),
             )
-            return F.when(dice >= min_dice, window)
+            place = start.alias("start"), reached.end.alias("end")
+            window = F.struct(*place, rank.alias("rank"), template.license.alias("license"))
+            is_last_of_run = ~F.get(ends, shared).end.eqNullSafe(reached.end)
+            return F.when(is_last_of_run & (dice >= min_dice), window)
 
-        ahead = F.slice(passage, start + 1, passage[start].later - start)
-        distinct = F.filter(ahead, lambda item: item.earlier < start)
-        return F.array_compact(F.transform(F.array_compact(F.transform(distinct, ending)), scored))
+        return F.array_compact(F.transform(ends, scored))
 
-    def all_windows(is_shared: Column) -> Column:
-        starts = F.filter(passage.at, lambda at: is_shared[at])
-        return F.flatten(F.transform(starts, lambda start: opening_at(start, is_shared)))
+    reach = F.array_max(F.slice(items, start - first + 1, F.size(run)).later)
+    new = F.filter(F.slice(items, start - first + 1, reach - start), lambda i: i.earlier < start)
+    return let(F.array_compact(F.transform(new, counted)), matching)
 
-    marks = F.transform(passage, lambda item: F.array_contains(template.bigrams, item.bigram))
-    return let(marks, all_windows)
 
+def _overlapping(windows: Column) -> Column:
+    """Cut windows in the order of their start into clusters, of which no two overlap."""
+    furthest = running(windows.end, lambda so_far, end: F.greatest(so_far, end))
+    reached = let(furthest, lambda ends: previous(ends, 0))
+    return cut_before(windows, F.zip_with(windows.start, reached, lambda start, end: start >= end))
 
-def _disjoint(ranked: Column, length: Column) -> Column:
-    """Each window in turn, unless it overlaps one that was kept before it.
 
-    The flags are bytes, because `aggregate` would copy an array element by element at every step.
-    """
+def _winners(cluster: Column) -> Column:
+    """Each window from the closest and shortest on, unless one that stayed before is in its way."""
+
+    def by_rank(window: Column) -> Column:
+        length = (window.end - window.start).alias("length")
+        others = (window[name].alias(name) for name in ("license", "start", "end"))
+        return F.struct(window.rank.alias("rank"), length, *others)
 
-    def flags(flag: str, count: Column | int) -> Column:
-        return F.repeat(F.lit(flag), count).cast("binary")
+    def offer(kept: Column, window: Column) -> Column:
+        def is_in_the_way(other: Column) -> Column:
+            ties = (other.rank == window.rank) & (other.license != window.license)
+            return (other.start < window.end) & (window.start < other.end) & ~ties
 
-    def state(covered: Column, kept: Column) -> Column:
-        return F.struct(covered.alias("covered"), kept.alias("kept"))
+        return F.when(F.exists(kept, is_in_the_way), kept).otherwise(F.array_append(kept, window))
 
-    def offer(so_far: Column, number: Column) -> Column:
-        window = F.element_at(ranked, number)
-        beneath = F.substring(so_far.covered, window.start + 1, window.length)
-        covered = F.overlay(so_far.covered, flags("1", window.length), window.start + 1)
-        taken = state(covered, F.overlay(so_far.kept, flags("1", 1), number))
-        return F.when(beneath == flags("0", window.length), taken).otherwise(so_far)
+    def by_size(window: Column) -> Column:
+        sizes = (window.rank[name].alias(name) for name in ("minus_shared", "minus_dice"))
+        return F.struct(*sizes, *(window[name].alias(name) for name in ("license", "start", "end")))
 
-    def chosen(done: Column) -> Column:
-        return F.filter(ranked, lambda _, at: F.substring(done.kept, at + 1, 1) == flags("1", 1))
+    def chosen(ranked: Column) -> Column:
+        return F.aggregate(ranked, F.array_append(F.slice(ranked, 1, 0), ranked[0]), offer)
 
-    nothing = state(flags("0", length), flags("0", F.size(ranked)))
-    return F.aggregate(count_to(F.size(ranked)), nothing, offer, chosen)
+    return F.transform(let(F.sort_array(F.transform(cluster, by_rank)), chosen), by_size)
 
 
 def _published(match: Column) -> Column:
-    place = (match[name].alias(name) for name in ("first_word", "end_word"))
+    place = match.start.alias("first_word"), (match.end + 1).alias("end_word")
     return F.struct(match.license.alias("license"), (-match.minus_dice).alias("dice"), *place)

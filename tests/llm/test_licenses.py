@@ -3,20 +3,25 @@ from __future__ import annotations
 import random
 import re
 import textwrap
-from itertools import combinations, pairwise
+import time
+from itertools import pairwise
 
 import pytest
 
 from lanecast.llm.license_templates import ALL_RIGHTS_RESERVED, COMMON_LICENSES, Template
-from lanecast.llm.licenses import scan_licenses
+from lanecast.llm.licenses import AMBIGUOUS, scan_licenses
 from tests.comparing import lookup, rows_of
 from tests.llm.samples import documents, in_order, odd_rows, prose
 
-FULL_TEXTS = dict(reversed(COMMON_LICENSES))
+FULL_TEXTS = {template.license: template.text for template in reversed(COMMON_LICENSES)}
+
+
+def bigram_list(text: str) -> list[tuple]:
+    return list(pairwise(re.findall(r"[^\W_]+", text.lower())))
 
 
 def bigrams(text: str) -> set[tuple]:
-    return set(pairwise(re.findall(r"[^\W_]+", text.lower())))
+    return set(bigram_list(text))
 
 
 def dice(one: str, other: str) -> float:
@@ -24,21 +29,25 @@ def dice(one: str, other: str) -> float:
 
 
 def plain_matches(text: str, templates: list[Template]) -> list[tuple]:
-    """The matches from comparing every window with every template, with nothing pruned."""
-    pairs, windows, kept = list(pairwise(text.split())), [], []
-    known = [(template.license, bigrams(template.text)) for template in templates]
-    for first, end in combinations(range(len(pairs) + 1), 2):
-        own = set(pairs[first:end])
-        if own in (set(pairs[first + 1 : end]), set(pairs[first : end - 1])):
-            continue
-        for name, theirs in known:
-            shared = len(own & theirs)
-            if (score := 2 * shared / (len(own) + len(theirs))) >= 0.8:
-                windows.append((len(own ^ theirs) - shared, -shared, -score, name, first, end))
-    for _, *rank, first, end in sorted(windows):
-        if all(end <= other[-2] or other[-1] <= first for other in kept):
-            kept.append((*rank, first, end))
-    return [(name, -score, first, end + 1) for _, score, name, first, end in sorted(kept)]
+    """The matches from comparing every window of whole runs with every template, unpruned."""
+    pairs, windows, kept = bigram_list(text), [], []
+    for name, wording, marks in templates:
+        theirs = bigrams(wording)
+        hits = {at for at, pair in enumerate(pairs) if pair in theirs}
+        for first in (at for at in hits if at - 1 not in hits):
+            for end in (at + 1 for at in hits if at >= first and at + 1 not in hits):
+                own = set(pairs[first:end])
+                shared = len(own & theirs)
+                score = 2 * shared / (len(own) + len(theirs))
+                if score >= 0.8 and all(bigrams(mark) <= own for mark in marks):
+                    rank = (len(own ^ theirs) - shared, -shared, -score)
+                    windows.append((rank, end - first, name, first, end))
+    for rank, _, name, first, end in sorted(windows):
+        rivals = [(r, other) for r, other, start, stop in kept if start < end and first < stop]
+        if all(r == rank and other != name for r, other in rivals):
+            kept.append((rank, name, first, end))
+    ordered = sorted((*rank[1:], *rest) for rank, *rest in kept)
+    return [(name, -score, first, end + 1) for _, score, name, first, end in ordered]
 
 
 def test_every_template_is_found_within_other_text(spark):
@@ -131,9 +140,58 @@ def test_no_window_is_missed_where_bigrams_repeat(spark):
     assert sum(len(matches) > 1 for matches in found.values()) > 10
 
 
-def test_a_tie_goes_to_the_smaller_name(spark):
+def test_a_shared_opening_names_no_licence(spark):
+    # The agreement and the version 9 are made up for the test.
+    notices = {
+        "SPDX-License-Identifier: LicenseRef-Proprietary": None,
+        "SPDX-License-Identifier: BUSL-1.1": "BUSL-1.1",
+        "SPDX-License-Identifier: SSPL-1.0": "SSPL-1.0",
+        "SPDX-License-Identifier: Elastic-2.0": None,
+        "This work is licensed under the Acme proprietary agreement. Do not copy.": None,
+        "This work is licensed under the terms of the GNU GPL, version 2.": "GPL-2.0",
+        "This work is licensed under the GNU Free Documentation License.": None,
+        "Licensed under the Apache License, Version 1.1": "Apache-1.1",
+        FULL_TEXTS["GPL-3.0"].replace("version 3", "version 9"): None,
+    }
+    found = scan_licenses(documents(spark, enumerate(notices)))
+    assert lookup(found, "doc_id", "license") == dict(enumerate(notices.values()))
+
+
+def test_edited_and_interrupted_licences_match_brute_force(spark):
+    draw, mit = random.Random(6), FULL_TEXTS["MIT"].split()
+
+    def edited(text: str) -> str:
+        own = text.split()
+        for _ in range(draw.randrange(4)):
+            at = draw.randrange(len(own) + 1)
+            own[at : at + draw.randrange(4)] = prose(at, draw.choice([0, 1, 9, 40])).split()
+        return " ".join(own)
+
+    inserts = [prose(1, 9), prose(2, 70), "page " * 500, prose(3, 90)]
+    texts = [" ".join([*mit[:80], insert, *mit[80:]]) for insert in inserts]
+    for _ in range(60):
+        chosen = draw.sample(COMMON_LICENSES[:12], 2) + draw.sample(COMMON_LICENSES, 3)
+        texts.append(" ".join(edited(template.text) for template in draw.sample(chosen, 4)))
+    found = lookup(scan_licenses(documents(spark, enumerate(texts))), "doc_id", "matches")
+    assert found == {n: plain_matches(text, COMMON_LICENSES) for n, text in enumerate(texts)}
+    assert [[match.license for match in found[n]] for n in range(4)] == [["MIT"]] * 3 + [[]]
+
+
+def test_a_long_file_of_licences_gives_each_of_them_quickly(spark):
+    notice = "Copyright (c) {}. All rights reserved.\n" + FULL_TEXTS["BSD-3-Clause"]
+    text = "\n\n".join(notice.format(prose(n, 2)) for n in range(450))
+    scan = scan_licenses(documents(spark, [(1, text)]))
+    start = time.monotonic()
+    [found] = scan.collect()
+    assert time.monotonic() - start < 30
+    expected = [("BSD-3-Clause", 1.0)] * 450 + [(ALL_RIGHTS_RESERVED, 1.0)] * 450
+    assert [match[:2] for match in found.matches] == expected
+
+
+def test_a_tie_between_licences_is_ambiguous(spark):
     templates = [Template("b", "free to use"), Template("a", "Free to use!"), Template("c", "")]
-    assert scan_licenses(documents(spark, [(1, "free to use")]), templates).first().license == "a"
+    [found] = scan_licenses(documents(spark, [(1, "free to use")]), templates).collect()
+    assert (found.license, found.licenses) == (AMBIGUOUS, ["a", "b"])
 
 
 def test_odd_rows_have_no_licence(spark):
