@@ -1,9 +1,10 @@
 """Identifying languages by cross-parsing entropy.
 
 Each language is a sample of its labelled text. A document is parsed greedily into the longest
-substrings of each sample, which a suffix automaton finds in one step per byte. Pointing at a phrase
-in a sample of n bytes takes log2(n) bits, so phrases * log2(n) estimates the cross entropy (Ziv and
-Merhav) and makes samples of different sizes comparable. The language with the fewest bits wins.
+substrings of each sample, which a suffix automaton finds in one step per byte. The phrases estimate
+the cross entropy (Ziv and Merhav) once each is weighed by what it takes to write down: log2(n) bits
+for its place in a sample of n bytes, some more for its length, and a whole byte more if the sample
+lacks that byte. A small sample then has no edge on foreign text. The fewest bits win.
 """
 
 from __future__ import annotations
@@ -15,13 +16,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanecast.llm import corpus
 from lanecast.llm.arrays import chunked
-from lanecast.llm.batches import SPACE, Words, text_slices
-from lanecast.llm.suffix_automaton import Lanes, build_edges, count_phrases
+from lanecast.llm.batches import LETTERS_ONLY, Words, text_slices
+from lanecast.llm.suffix_automaton import Lanes, build_edges, count_foreign, count_phrases
 from lanecast.workspace import stage
 
 UNDETERMINED = "und"
@@ -29,8 +30,10 @@ UNDETERMINED = "und"
 _LETTER = r"\p{L}"
 _PASSAGE_WORDS = 24
 _SLICE_BYTES = 8 * 2**20
-# ASCII digits, punctuation and control characters say little about a language and separate words.
-_LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else SPACE for byte in range(256))
+_LENGTH_BITS = 4
+_BYTE_BITS = 8
+# A score weighs the evidence of this many average bytes. That of a whole text is always certain.
+_SCORED_BYTES = 2
 
 
 @dataclass(frozen=True)
@@ -55,7 +58,7 @@ def learn_languages(
     Texts that are null or have no letter teach nothing, and copies count once. No other column is
     read. No rows give no languages.
     """
-    labelled = docs.select(F.col("lang").cast("string"), _readable_text()).where(
+    labelled = docs.select(F.col("lang").cast("string"), corpus.valid_text()).where(
         F.isnotnull("lang") & F.col("text").rlike(_LETTER)
     )
     # Counting distinct texts keeps a language that is mostly copies from drawing nothing else.
@@ -86,7 +89,10 @@ def learn_languages(
 
 
 def identify_languages(docs: DataFrame, languages: Sequence[LanguageSample]) -> DataFrame:
-    """Per input row doc_id, `lang_pred`, its posterior probability `score`, and `bits_per_byte`.
+    """Per input row doc_id, `lang_pred`, its `score` from 0 to 1, and `bits_per_byte`.
+
+    The score is the winner's probability on two average bytes of the text, against the other
+    languages and against raw bytes. It falls on a mixed text and on one in an unknown language.
 
     The whole text is parsed, and nothing else is looked at. Ties go to the language listed first.
     A text that is null or has no letter is `UNDETERMINED` with a score of 0 and null bits, and so
@@ -102,17 +108,14 @@ def identify_languages(docs: DataFrame, languages: Sequence[LanguageSample]) ->
             yield _identify(batch, samples)
 
     is_known = (F.col("text").rlike(_LETTER) & F.lit(bool(languages))).alias("is_known")
-    rows = docs.select(corpus.doc_id(), _readable_text()).select("*", is_known)
+    rows = docs.select(corpus.doc_id(), corpus.valid_text()).select("*", is_known)
     schema = "doc_id long, lang_pred string, score double, bits_per_byte double"
     return rows.mapInArrow(identify, schema)
 
 
-def _readable_text() -> Column:
-    return F.make_valid_utf8(corpus.text()).alias("text")
-
-
 def _normalised(texts: pa.Array) -> Words:
-    return Words.of(pc.utf8_lower(texts), _LETTERS_ONLY)
+    """ASCII digits and punctuation say little about a language, and only separate words."""
+    return Words.of(pc.utf8_lower(texts), LETTERS_ONLY)
 
 
 def _automaton(passages: pa.Table, limit: int) -> pa.Table:
@@ -127,16 +130,19 @@ def _identify(batch: pa.RecordBatch, samples: Sequence[LanguageSample]) -> pa.Re
     lanes = Lanes.of(words.data, offsets)
     bits = np.zeros((max(len(samples), 1), len(batch)))
     for row, sample in enumerate(samples):
-        bits[row] = count_phrases(sample.edges, lanes) * math.log2(sample.size)
+        phrases = count_phrases(sample.edges, lanes) * (math.log2(sample.size) + _LENGTH_BITS)
+        bits[row] = phrases + count_foreign(sample.edges, lanes) * _BYTE_BITS
 
-    fewest = bits.min(axis=0)
+    rates = bits / np.maximum(np.diff(offsets), 1)
+    lowest = rates.min(axis=0)
+    rivals = np.vstack([rates, np.full(len(batch), _BYTE_BITS)])
     is_known = batch["is_known"].to_numpy(zero_copy_only=False)
     names = pa.array([*(sample.lang for sample in samples), UNDETERMINED])
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"],
             "lang_pred": names.take(np.where(is_known, bits.argmin(axis=0), len(samples))),
-            "score": is_known / np.exp2(fewest - bits).sum(axis=0),
-            "bits_per_byte": pa.array(fewest / np.maximum(np.diff(offsets), 1), mask=~is_known),
+            "score": is_known / np.exp2(_SCORED_BYTES * (lowest - rivals)).sum(axis=0),
+            "bits_per_byte": pa.array(lowest, mask=~is_known),
         }
     )

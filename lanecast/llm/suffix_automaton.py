@@ -88,6 +88,14 @@ def count_phrases(edges: np.ndarray, lanes: Lanes) -> np.ndarray:
     return np.bincount(lanes.owners, phrases, lanes.texts).astype(np.int64)
 
 
+def count_foreign(edges: np.ndarray, lanes: Lanes) -> np.ndarray:
+    """How many bytes of each text the sample lacks."""
+    is_foreign = np.ones(256, bool)
+    is_foreign[edges[:, 1]] = is_foreign[_FILLER] = False
+    by_lane = np.count_nonzero(is_foreign[lanes.symbols], axis=0)
+    return np.bincount(lanes.owners, by_lane, lanes.texts).astype(np.int64)
+
+
 def _transition_table(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The parser as a flat table, and each byte's column in it.
 

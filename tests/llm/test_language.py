@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -64,6 +66,37 @@ def test_held_out_texts_are_identified_from_a_bounded_sample(spark, without_broa
     assert lookup(found, "doc_id", "lang_pred") == truth | {-1: "two"}
 
 
+def test_predictions_and_scores_match_brute_force(spark):
+    def normalised(text: str) -> bytes:
+        return "".join(f"{word} " for word in re.findall(r"[^\W\d_]+", text.lower())).encode()
+
+    # Each of these is a single passage, and so is its language's whole sample.
+    samples = {lang: prose(1, 24, own) for lang, own in SYLLABLES.items()} | {"xx": "Ok"}
+    texts = [prose(n, n + 1, own) for n in range(20) for own in SYLLABLES.values()]
+    texts += ["Ok!", "ok, 1 kalo", "日本語", f"{texts[-1]} {texts[-2]}"]
+    expected = []
+    for doc_id, text in enumerate(map(normalised, texts)):
+        rates = {}
+        for lang, sample in zip(samples, map(normalised, samples.values())):
+            bits = greedy_phrases(text, sample) * (math.log2(len(sample)) + 4)
+            rates[lang] = (bits + 8 * sum(byte not in sample for byte in text)) / len(text)
+        best = min(sorted(rates), key=rates.get)
+        score = 4 ** -rates[best] / sum(4**-rate for rate in [*rates.values(), 8])
+        expected.append((doc_id, best, pytest.approx(score), pytest.approx(rates[best])))
+
+    languages = learn_languages(documents(spark, [(0, t, lang) for lang, t in samples.items()]))
+    assert rows_of(identify_languages(documents(spark, enumerate(texts)), languages)) == expected
+
+
+def test_the_score_falls_on_mixed_and_unknown_text(spark):
+    training = [(0, prose(0, 2000, own), lang) for lang, own in SYLLABLES.items()]
+    pure, other = (prose(-5, 300, SYLLABLES[lang]) for lang in ("one", "two"))
+    rows = enumerate([pure, f"{pure} {other}", prose(-5, 300, "ta ru sek nol")])
+    found = identify_languages(documents(spark, rows), learn_languages(documents(spark, training)))
+    scores = lookup(found, "doc_id", "score")
+    assert scores[0] > 0.9 and scores[1] < 0.6 and scores[2] < 0.1
+
+
 def test_odd_rows_get_a_learnt_language_or_none(spark):
     rows = [*odd_rows(), (20, "12 + 34 🙂", "xx")]
     docs = documents(spark, rows)
@@ -79,7 +112,8 @@ def test_odd_rows_get_a_learnt_language_or_none(spark):
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, [(1, "same words", "b"), (2, "same words", "a")])
     found = rows_of(identify_languages(docs, learn_languages(docs)), "lang_pred", "score")
-    assert found == [("a", pytest.approx(0.5))] * 2
+    raw_bytes = 4 ** ((math.log2(11) + 4) / 11 - 8)
+    assert found == [("a", pytest.approx(1 / (2 + raw_bytes)))] * 2
 
 
 def test_without_labels_or_without_documents(spark):
