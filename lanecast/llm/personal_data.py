@@ -1,4 +1,4 @@
-"""Finding e-mail addresses, IP addresses, card numbers and phone numbers, as column expressions.
+"""Finding e-mail and IP addresses, card and phone numbers, and secrets, as column expressions.
 
 A span is a struct of kind, start, end and value. Positions count code points from 0, and the end
 is exclusive. The patterns never backtrack into a run, so their time is linear in any text.
@@ -20,6 +20,22 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?+[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
+# A secret is a value given to one of these names, a bearer token, the body of a private key, or a
+# key whose own prefix tells what it is. An unquoted value needs a digit, which spares most prose.
+_SECRET_NAME = r"(?i:token|passw(?:or)?d|pwd|secret|(?:api|access|private|secret)[_-]?key)"
+_ASSIGNMENT = rf"""{_SECRET_NAME}["']?[ \t]*+[:=][ \t]*+"""
+_BEARER, _KEY_HEADER = "Bearer ", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+"
+SECRET = "|".join(
+    [
+        rf"""{_ASSIGNMENT}(["'])[^"'\n]{{6,}}+(?=\1)""",
+        rf"""(?:{_ASSIGNMENT}|{_BEARER})(?=[^\s"',;&]{{0,255}}[0-9])[^\s"',;&]{{6,}}+""",
+        rf"{_KEY_HEADER}[A-Za-z0-9+/=\s]++",
+        r"\b(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}+)",
+    ]
+)
+# What a match of a secret begins with that is not itself secret.
+_SECRET_LEAD = rf"""^(?:{_ASSIGNMENT}["']?|{_BEARER}|{_KEY_HEADER})?"""
+
 _IP_PART = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9]?)"
 _NO_MATCHES = "array<struct<start: int, end: int, value: string>>"
 
@@ -52,8 +68,9 @@ _DETECTORS: dict[str, tuple[str, str, Callable[[Column], Column]]] = {
     "ip": (r"\.[0-9]", IP, _is_ip),
     "card": ("[0-9]", CARD, _is_card),
     "phone": (r"\+[0-9]", PHONE, _is_phone),
+    "secret": ("[:=_]|Bearer |AKIA|KEY-", SECRET, lambda value: F.lit(True)),
 }
-KINDS = tuple(_DETECTORS)
+BASE_KINDS = ("email", "ip", "card", "phone")
 
 
 def personal_spans(text: Column) -> Column:
@@ -63,10 +80,17 @@ def personal_spans(text: Column) -> Column:
         sign, pattern, is_valid = _DETECTORS[kind]
         found = F.when(searched.rlike(sign), matches(searched, pattern))
         valid = F.filter(found.otherwise(F.array().cast(_NO_MATCHES)), lambda m: is_valid(m.value))
+        valid = F.transform(valid, _without_lead) if kind == "secret" else valid
         return F.transform(valid, lambda match: match.withField("kind", F.lit(kind)))
 
-    worth_searching = F.when(text.rlike("[0-9@]"), text).otherwise("")
-    return let(worth_searching, lambda t: F.concat(*(of_kind(kind, t) for kind in KINDS)))
+    worth_searching = F.when(text.rlike("[0-9@:=_]"), text).otherwise("")
+    return let(worth_searching, lambda t: F.concat(*(of_kind(kind, t) for kind in _DETECTORS)))
+
+
+def _without_lead(match: Column) -> Column:
+    lead = F.length(F.regexp_extract(match.value, _SECRET_LEAD, 0))
+    secret = F.substr(match.value, lead + 1)
+    return match.withField("start", match.start + lead).withField("value", secret)
 
 
 def entity(span: Column) -> Column:

@@ -20,10 +20,10 @@ from lanecast.llm.language import identify_languages, learn_languages
 from lanecast.llm.licenses import scan_licenses
 from lanecast.llm.mixing import mix_sources
 from lanecast.llm.packing import pack_pieces
-from lanecast.llm.personal_data import KINDS
+from lanecast.llm.personal_data import BASE_KINDS
 from lanecast.llm.ppm import score_documents, train_language_model
 from lanecast.llm.quality import judge_quality
-from lanecast.llm.sanitising import find_disclosures
+from lanecast.llm.sanitising import REVEALING, find_disclosures
 from lanecast.llm.search import top_k_inner_products
 from lanecast.llm.simhash import near_duplicate_groups
 from lanecast.llm.substrings import remove_repeated_passages
@@ -72,11 +72,16 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(each, ",")
 
+    def counts(*kinds: str) -> list[Column]:
+        return [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+
     return find_disclosures(read_documents(spark, folder)).select(
         "doc_id",
-        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
-        F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256"),
+        *counts(*BASE_KINDS),
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        *counts("secret", REVEALING),
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 

@@ -3,11 +3,18 @@
 Hiding an address is of little use if a word beside it occurs hardly anywhere else. How much a term
 t discloses of an entity c is the share of the entity's information content that the term carries:
 
-    disclosure = PMI(c, t) / IC(c) = 1 - log(n_t / n_ct) / log(N / n_c)
+    disclosure = PMI(c, t) / IC(c) = 1 + log P(c | t) / log(N / n_c)
 
-where N, n_c, n_t and n_ct count all documents, those with the entity, with the term and with both.
-It is 0 for an unrelated term, and 1 for one that never occurs without the entity. All of this runs
-on Spark's built-in functions, and only the documents that hold personal data are shuffled.
+where N and n_c count all documents and those with the entity. It is 0 for an unrelated term, and 1
+for one that is sure to mean the entity. Every term of a document with personal data is scored.
+
+Of the n_t documents with the term, n_ct hold the entity. But n_ct / n_t would make any word that
+occurs once a sure sign of whatever else its document holds. So of the m different texts in which
+the two meet, the first counts only by the term's closeness w to personal data, from 0 to 1:
+
+    P(c | t) = n_ct / n_t * (m - 1 + w) / m
+
+All of this runs on Spark's built-in functions, and only documents with personal data are shuffled.
 """
 
 from __future__ import annotations
@@ -18,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanecast.llm import corpus
-from lanecast.llm.arrays import count_to, let, once
+from lanecast.llm.arrays import let, once
 from lanecast.llm.personal_data import entity, matches, personal_spans, replace_spans
 from lanecast.workspace import stage
 
@@ -28,7 +35,6 @@ ADJOINING = "adjoining"
 REVEALING = "term"
 
 _BLANK = "\N{OBJECT REPLACEMENT CHARACTER}"
-_SENTENCE_END = r"[.!?]\s|\n"
 _SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>"
 
 
@@ -36,14 +42,12 @@ _SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>
 class DisclosurePolicy:
     generalise_at: float = 0.9
     """From this disclosure, a term gives way to its class: [NAME], [NUMBER] or [WORD]."""
-    remove_at: float = 1.0
+    remove_at: float = 0.99
     """From this disclosure, it becomes [REMOVED]."""
-    min_texts: int = 2
-    """A term that meets its entity in fewer different texts may do so by chance. It is hidden only
-    if it also stands beside personal data, as a rare name in a signature does."""
-    reach: int = 12
-    """Beside means in the same sentence, or within so many terms on either side of the data,
-    whatever line breaks or full stops lie between."""
+    name_distance: float = 12
+    """Closeness falls in a bell curve, and is one half with so many terms between term and data."""
+    word_distance: float = 2
+    """The same where the term is all lower-case letters, and so less likely a name or a number."""
 
 
 def find_disclosures(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
@@ -83,7 +87,7 @@ def _marked(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
 
     contexts = carriers.select(_context()).union(clean.select("row.text"))
     revealing = stage(_revealing_spans(carriers, contexts, docs.count(), policy), "revealing-terms")
-    uncovered = let(_context(), personal_spans)
+    uncovered = F.filter(let(_context(), personal_spans), lambda span: ~span.value.contains(_BLANK))
     no_spans = F.array().cast(_SPANS)
     spans = F.concat(
         F.transform("found", lambda span: _masked(span.kind, span)),
@@ -96,7 +100,7 @@ def _marked(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
 
 def _context() -> Column:
     """The text with blanks over its personal data, so that all positions stay as they are."""
-    text, spans = F.col("row.text"), F.col("found")
+    text, spans = F.replace("row.text", F.lit(_BLANK), F.lit(" ")), F.col("found")
     return replace_spans(text, spans, lambda _, n: F.repeat(F.lit(_BLANK), n)).alias("context")
 
 
@@ -127,7 +131,6 @@ def _revealing_spans(
     risks = stage(_disclosures(meetings, contexts, n_docs, policy), "disclosures")
     worst = (
         corpus.join_lookup(meetings, risks, ["circle", "term"], F.xxhash64("text_id"))
-        .where(F.col("is_established") | F.col("is_beside"))
         .groupBy("text_id", "term")
         .agg(F.max("disclosure").alias("disclosure"))
     )
@@ -151,37 +154,23 @@ def _terms(text: str) -> Column:
     return F.explode(F.array_distinct(F.transform(spellings, lambda term: F.lower(term))))
 
 
-def _surroundings(context: Column, reach: int) -> Column:
-    """The masks with the `reach` terms before and after each, as one sentence."""
-
-    def words(stretch: Column) -> Column:
-        return F.regexp_extract_all(stretch, F.lit(TERM), 0)
-
-    def around_masks(stretches: Column) -> Column:
-        def around(number: Column) -> Column:
-            before, after = stretches[number - 1], stretches[number]
-            leading = F.slice(before, F.greatest(F.size(before) - reach, F.lit(0)) + 1, reach)
-            return F.concat_ws(" ", leading, F.lit(_BLANK), F.slice(after, 1, reach))
-
-        return F.concat_ws(" ", F.transform(count_to(F.size(stretches) - 1), around))
-
-    return let(F.transform(F.split(context, f"{_BLANK}+"), words), around_masks)
-
-
 def _meetings(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """The terms that could be hidden, by text and circle, and whether they stand beside a mask."""
-    surroundings = _surroundings(F.col("context"), policy.reach)
-    sentences = F.array_append(F.split("context", _SENTENCE_END), surroundings)
-    is_beside = F.col("sentence").contains(_BLANK)
-    return (
-        texts.join(_circles(texts), "text_id")
-        .withColumn("sentence", F.explode(sentences))
-        .where(is_beside | (F.col("circle_texts") >= min(policy.min_texts, 2)))
-        .withColumn("is_beside", is_beside)
-        .withColumn("term", _terms("sentence"))
-        .groupBy("text_id", "copies", "circle", "n_entity", "term")
-        .agg(F.bool_or("is_beside").alias("is_beside"))
-    )
+    """Every distinct term of a text with each of the text's circles, and its greatest closeness."""
+    stretches = texts.select("text_id", once(F.split("context", f"{_BLANK}+")).alias("all"))
+    stretches = stretches.withColumn("last", F.size("all") - 1)
+    stretches = stretches.select("*", F.posexplode("all").alias("number", "stretch"))
+    spellings = once(F.regexp_extract_all("stretch", F.lit(TERM), 0)).alias("all")
+    places = stretches.select("text_id", "number", "last", spellings).withColumn("n", F.size("all"))
+    places = places.select("*", F.posexplode("all").alias("at", "spelling"))
+
+    since_data = F.when(F.col("number") > 0, F.col("at"))
+    until_data = F.when(F.col("number") < F.col("last"), F.col("n") - 1 - F.col("at"))
+    is_plain = F.col("spelling").rlike(r"^[\p{Ll}\p{M}]+$")
+    half = F.when(is_plain, policy.word_distance).otherwise(policy.name_distance)
+    remoteness = F.min(F.least(since_data, until_data) / half)
+    terms = places.groupBy("text_id", F.lower("spelling").alias("term"))
+    closeness = F.pow(0.5, remoteness * remoteness).alias("closeness")
+    return terms.agg(closeness).join(_circles(texts), "text_id")
 
 
 def _circles(texts: DataFrame) -> DataFrame:
@@ -195,33 +184,27 @@ def _circles(texts: DataFrame) -> DataFrame:
     entities = mentions.groupBy("entity").agg(
         F.bit_xor(F.xxhash64("text_id")).alias("circle"),
         F.sum("copies").alias("n_entity"),
-        F.count("*").alias("circle_texts"),
     )
     members = corpus.join_lookup(
         mentions, stage(entities, "entities"), ["entity"], F.xxhash64("text_id")
     )
-    return members.select("text_id", "circle", "n_entity", "circle_texts").distinct()
+    return members.select("text_id", "copies", "circle", "n_entity").distinct()
 
 
 def _disclosures(
     meetings: DataFrame, contexts: DataFrame, n_docs: int, policy: DisclosurePolicy
 ) -> DataFrame:
     """The pairs of circle and term whose disclosure reaches one of the policy's thresholds."""
-    together = (
-        meetings.groupBy("circle", "n_entity", "term")
-        .agg(
-            F.sum("copies").alias("n_both"),
-            (F.count("*") >= policy.min_texts).alias("is_established"),
-            F.bool_or("is_beside").alias("is_ever_beside"),
-        )
-        .where(F.col("is_established") | F.col("is_ever_beside"))
+    credit = (F.count("*") - 1 + F.max("closeness")) / F.count("*")
+    together = meetings.groupBy("circle", "n_entity", "term").agg(
+        (F.sum("copies") * credit).alias("n_both")
     )
     frequencies = contexts.select(_terms("context").alias("term")).groupBy("term").count()
     needed = stage(frequencies.join(meetings.select("term").distinct(), "term"), "term-frequencies")
     information = F.log(n_docs / F.col("n_entity"))
-    disclosure = 1 - F.try_divide(F.log(F.col("count") / F.col("n_both")), information)
+    disclosure = 1 + F.try_divide(F.log(F.col("n_both") / F.col("count")), information)
     return (
         corpus.join_lookup(together, needed, ["term"], F.col("circle"))
-        .select("circle", "term", "is_established", disclosure.alias("disclosure"))
+        .select("circle", "term", disclosure.alias("disclosure"))
         .where(F.col("disclosure") >= min(policy.generalise_at, policy.remove_at))
     )

@@ -1,14 +1,18 @@
-"""Every address, card and phone number here is made up for the test."""
+"""Every address, card, phone number, password and key here is made up for the test."""
 
 from __future__ import annotations
 
+import math
 import random
 import re
+from collections import Counter, defaultdict
 
-from lanecast.llm.personal_data import KINDS
+import regex
+
+from lanecast.llm.personal_data import BASE_KINDS
 from lanecast.llm.sanitising import DisclosurePolicy, find_disclosures, sanitise
 from tests.comparing import lookup, rows_of
-from tests.llm.samples import documents, in_order, odd_rows
+from tests.llm.samples import documents, in_order, odd_rows, prose
 
 
 def digits(value: str) -> list[int]:
@@ -37,6 +41,71 @@ def plain_spans(text: str | None) -> list[tuple]:
     ]
 
 
+def plain_terms(texts: list[str], data: dict[str, list[tuple]]) -> dict[str, list[tuple]]:
+    """The places of each text's revealing terms, given the spans of its data."""
+    places, closeness, holders, frequencies = {}, defaultdict(Counter), defaultdict(set), Counter()
+    for text, copies in Counter(texts).items():
+        context = text
+        for kind, start, end in data[text]:
+            context = context[:start] + " " * (end - start) + context[end:]
+            value = text[start:end].lower()
+            holders[kind, str(digits(value)) if kind in ("card", "phone") else value].add(text)
+        own = places[text] = list(regex.finditer(r"[\p{L}\p{M}\p{N}]+", context))
+        frequencies.update(dict.fromkeys((term[0].lower() for term in own), copies))
+        for mask in (sum(term.start() < start for term in own) for _, start, _ in data[text]):
+            for at, term in enumerate(own):
+                half = 2 if regex.fullmatch(r"[\p{Ll}\p{M}]+", term[0]) else 12
+                weight = 0.5 ** ((max(at - mask, mask - at - 1) / half) ** 2)
+                closeness[text][term[0].lower()] = max(closeness[text][term[0].lower()], weight)
+
+    hidden, copies = defaultdict(set), Counter(texts)
+    for circle in holders.values():
+        information = math.log(len(texts) / sum(copies[text] for text in circle))
+        for term in {term for text in circle for term in closeness[text]}:
+            both = [text for text in circle if term in closeness[text]]
+            credit = (len(both) - 1 + max(closeness[text][term] for text in both)) / len(both)
+            chance = sum(copies[text] for text in both) / frequencies[term] * credit
+            for text in both if chance and 1 + math.log(chance) / information >= 0.9 else ():
+                hidden[text].add(term)
+    return {t: [m.span() for m in own if m[0].lower() in hidden[t]] for t, own in places.items()}
+
+
+def test_revealing_terms_match_brute_force(spark):
+    draw = random.Random(8)
+    people = [(f"p{n}@example.org", f"Name{n}", f"trade{chr(97 + n % 9)}") for n in range(25)]
+
+    def text(seed: int) -> str:
+        own = prose(seed, draw.randrange(150)).split()
+        for person in draw.sample(people, draw.randrange(3)):
+            for part in draw.sample([*person, f"10.0.0.{seed % 250}"], 3):
+                own.insert(draw.randint(0, len(own)), part)
+        return " ".join(own)
+
+    texts = [row[1] or "" for row in odd_rows()] + [text(n % 90) for n in range(100)]
+    texts += ["So \N{OBJECT REPLACEMENT CHARACTER} far, " * 9 + "10.9.9.9"] + [""] * 3000
+    expected = plain_terms(texts, {text: plain_spans(text) for text in texts})
+    found = lookup(find_disclosures(documents(spark, enumerate(texts))), "doc_id", "spans")
+    terms = {n: [span[1:3] for span in spans if span.kind == "term"] for n, spans in found.items()}
+    assert terms == {n: expected[text] for n, text in enumerate(texts)}
+    assert sum(map(len, terms.values())) > 100
+
+
+def test_secrets_are_masked_and_prose_about_them_is_not(spark):
+    key = "-----BEGIN RSA PRIVATE KEY-----\n{}-----END RSA PRIVATE KEY-----"
+    masked = {
+        'é🙂 token = "0b96a8c8d79c"###': 'é🙂 token = "[SECRET]"###',
+        "DB_PASSWORD=49b0203a&user=x": "DB_PASSWORD=[SECRET]&user=x",
+        "{'api-key': 'correct horse'}": "{'api-key': '[SECRET]'}",
+        "Authorization: Bearer abc.d3f.ghi": "Authorization: Bearer [SECRET]",
+        f"use AKIA{'0' * 16} here": "use [SECRET] here",
+        key.format("MIIB0gIB\nAAJBAK==\n"): key.format("[SECRET]"),
+    }
+    spared = ["The secret: happiness.", "token = next_token()", "token=" * 50_000, 'pwd="' * 50_000]
+    docs = documents(spark, enumerate([*masked, *spared]))
+    found = sanitise(docs, DisclosurePolicy(generalise_at=2, remove_at=2))
+    assert lookup(found, "doc_id", "text") == dict(enumerate([*masked.values(), *spared]))
+
+
 def test_detected_spans_match_the_plain_patterns(spark):
     draw = random.Random(5)
     parts = (
@@ -46,7 +115,7 @@ def test_detected_spans_match_the_plain_patterns(spark):
     jumbles = [(100 + n, "".join(draw.choices(parts, k=draw.randrange(14)))) for n in range(1500)]
     rows = [*odd_rows(), *jumbles]
     found = find_disclosures(documents(spark, rows)).collect()
-    detected = [(row.doc_id, [s[:3] for s in row.spans if s.kind in KINDS]) for row in found]
+    detected = [(row.doc_id, [s[:3] for s in row.spans if s.kind in BASE_KINDS]) for row in found]
     assert in_order(detected) == in_order((row[0], plain_spans(row[1])) for row in rows)
 
 
@@ -55,7 +124,7 @@ def test_long_runs_and_long_lists_neither_overflow_nor_stall(spark):
     rows = [
         (1, "a" * 400_000 + " @ " + "1 " * 100_000 + "x" + "7" * 200_000 + ".1"),
         (2, "x@y" + ".z" * 100_000),
-        (3, f"first\nlist {addresses}"),
+        (3, f"First\nlist {addresses}"),
         (4, f"second\nlist {addresses}"),
     ]
     texts = lookup(sanitise(documents(spark, rows)), "doc_id", "text")
@@ -64,19 +133,17 @@ def test_long_runs_and_long_lists_neither_overflow_nor_stall(spark):
 
 
 def test_terms_are_removed_generalised_or_kept_by_their_disclosure(spark, without_broadcasts):
-    # Of 200 documents, 2 hold the address. A term in both of them and in n documents altogether
-    # discloses 1 - log(n / 2) / log(100): 1 for n = 2, 0.91 for n = 3 and 0.85 for n = 4.
+    # Of 200 documents, 2 hold the address. A term close to it in one of them, and in n documents
+    # altogether, discloses 1 - log(n / 2) / log(100): 1 for n = 2, 0.91 for 3 and 0.85 for 4.
     rows = [
-        (1, "🙂 Ann of Oakham, the 42 luthier. sings: ann@example.com\nalone"),
+        (1, "🙂 Ann of Oakham, the 42 sings. luthier: ann@example.com\nalone"),
         (2, "ANN@example.com ann sings, the luthier 42 from Oakham"),
         (3, "Oakham luthier 42 sings"),
         (4, "Quillon sings 10.0.0.1. Elsewhere, quillon"),
         *((n, f"from the text {chr(0x4E00 + n)}") for n in range(5, 201)),
     ]
     found = {row.doc_id: row for row in find_disclosures(documents(spark, rows)).collect()}
-    assert found[1].text == (
-        "🙂 [REMOVED] [REMOVED] [NAME], the [NUMBER] [WORD]. sings: [EMAIL]\n[REMOVED]"
-    )
+    assert found[1].text == "🙂 [REMOVED] of [NAME], the [NUMBER] sings. [WORD]: [EMAIL]\n[REMOVED]"
     assert found[2].text == "[EMAIL] [REMOVED] sings, the [WORD] [NUMBER] from [NAME]"
     assert [span[:3] for span in found[1].spans[:2]] == [("email", 40, 55), ("term", 2, 5)]
     assert found[4].text == "[REMOVED] sings [IP]. [REMOVED], [REMOVED]"
@@ -96,25 +163,22 @@ def test_a_name_in_a_signature_is_hidden_across_lines_and_abbreviations(spark):
     assert lookup(sanitise(documents(spark, rows)), "doc_id", "text") == dict(rows) | {
         1: "Regards\n[REMOVED] [REMOVED]\n[EMAIL]",
         2: "[EMAIL]\r\n\r\n[REMOVED] [REMOVED]",
-        3: "[REMOVED], Ph.D. at Dept. of Music: [EMAIL]",
+        3: "[NAME], Ph.D. at Dept. of Music: [EMAIL]",
         4: "Regards\n[REMOVED] [REMOVED]\n[EMAIL]",
         5: "Music at [EMAIL]",
     }
 
 
-def test_a_rare_word_stays_only_beyond_both_the_reach_and_the_sentence(spark):
-    gap = "\n" + "so " * 11 + "\n"
+def test_a_distant_rare_word_is_chance_once_but_not_again_and_again(spark):
+    gap = "\n" + "so " * 5_000 + "\n"
     rows = [
-        (1, f"far near{gap}ann@example.com{gap}close distant near"),
-        (2, f"early {'so ' * 30}ann@example.com"),
-        (3, f"10.0.0.1{gap}after between before{gap}10.0.0.2"),
-        *((n, "so") for n in range(4, 40)),
+        (1, f"Once{gap}ann@example.com"),
+        *((n, f"{'so ' * n}luthier{gap}bo@example.com") for n in range(2, 7)),
+        *((n, "so") for n in range(7, 400)),
     ]
-    assert lookup(sanitise(documents(spark, rows)), "doc_id", "text") == dict(rows) | {
-        1: f"far [REMOVED]{gap}[EMAIL]{gap}[REMOVED] distant [REMOVED]",
-        2: f"[REMOVED] {'so ' * 30}[EMAIL]",
-        3: f"[IP]{gap}[REMOVED] between [REMOVED]{gap}[IP]",
-    }
+    found = lookup(sanitise(documents(spark, rows)), "doc_id", "text")
+    assert found[1] == f"Once{gap}[EMAIL]"
+    assert all(found[n] == f"{'so ' * n}[WORD]{gap}[EMAIL]" for n in range(2, 7))
 
 
 def test_overlapping_spans_are_masked_in_every_copy_and_all_columns_stay(spark):
