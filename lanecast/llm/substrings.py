@@ -7,31 +7,30 @@ string: about three times the text, where single windows would make it twenty ti
 sorts its windows and compares the words themselves, so no hash collision can remove anything.
 
 Two things keep buckets small. Copies of a super-k-mer are settled wherever they meet, in a slice of
-the input or on arrival, and only the earliest goes on. And a minimiser that is crowded all the
-same, such as one from boilerplate with ever different words beside it, has its windows dealt out by
-their own hash.
+the input or on arrival, and only the earliest goes on. And every bucket's load is measured
+first. An overfull one, as boilerplate with ever different words beside it makes, gives up its
+heaviest cells of minimisers, whose windows are dealt out over further buckets by their own hash.
 
-The more buckets there are, the less each slice sends to one, until a packet is too short to compress
-by itself. All packets therefore share one compression dictionary, which changes only their size.
+The more buckets there are, the less each slice sends to one, until a packet is too short to
+compress by itself. So all packets share one compression dictionary, which changes only their size.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanecast.llm import corpus
 from lanecast.llm.batches import KEEP_CASE, SPACE, Words, flat_bytes, offsets_of, runs, text_slices
-from lanecast.workspace import stage
 
 # The rows of an array of stretches of words. Their order is also that of "earlier".
 _DOC_ID, _TEXT_KEY, _START, _LENGTH = range(4)
@@ -40,9 +39,8 @@ _STRETCH_COLUMNS = ["order", "text_key", "start", "length"]
 _LAST_ID = 2**63 - 1
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _SLICE_BYTES = 8 * 2**20
-_CROWDED_IN_SLICE = 8
-_CROWDED_SHARE_OF_BUCKET = 1 / 32
-_MOST_CROWDED = 100_000
+_CELLS_PER_BUCKET = 32
+_OVERFULL = 1.25
 _DICTIONARY_BYTES = 2**17
 _DICTIONARY_EXAMPLES = 20_000
 
@@ -73,7 +71,7 @@ def remove_repeated_passages(
 
     packets = rows.drop("doc_id").mapInArrow(plan.packets, "bucket int, heads binary, words binary")
     repeats = (
-        packets.repartitionById(plan.buckets, "bucket")
+        packets.repartitionById(plan.buckets + plan.spare_buckets, "bucket")
         .groupBy("bucket")
         .applyInArrow(search, ", ".join(f"{name} long" for name in _STRETCH_COLUMNS))
     )
@@ -90,12 +88,17 @@ def remove_repeated_passages(
 
 @dataclass(frozen=True)
 class _Partitioning:
-    """How windows are cut into super-k-mers and dealt to buckets."""
+    """How windows are cut into super-k-mers and dealt to buckets.
+
+    A minimiser picks one of the `buckets` and a cell in it. For each bucket, `crowded` has a bit
+    for each cell whose windows go to the `spare_buckets` instead.
+    """
 
     window: int
     minimiser: int
     buckets: int = 1
-    crowded: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
+    spare_buckets: int = 0
+    crowded: np.ndarray | None = None
     dictionary: bytes = b""
 
     def dictionaries(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,16 +111,15 @@ class _Partitioning:
                 yield pa.record_batch({"dictionary": [trained.as_bytes()]})
 
     def loads(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The bytes that would travel for each locally common minimiser and, under null, in all."""
+        """The bytes that would travel to each cell, and what they would be as single windows."""
         for batch in text_slices(batches, _SLICE_BYTES):
-            routes, _, strings = self._super_kmers(batch)
+            routes, heads, strings = self._super_kmers(batch)
             sizes = np.fromiter(map(len, strings), np.int64, len(strings))
-            routes, sizes = routes[sizes > 0], sizes[sizes > 0]
-            distinct, which, counts = np.unique(routes, return_inverse=True, return_counts=True)
-            common = counts >= _CROWDED_IN_SLICE
-            loads = np.append(np.bincount(which, sizes)[common], sizes.sum()).astype(np.int64)
-            names = pa.array([*distinct[common].tolist(), None], pa.int64())
-            yield pa.record_batch({"minimiser": names, "bytes": loads})
+            lengths = np.abs(heads[_LENGTH])
+            spelled_out = sizes * (lengths - self.window + 1) * self.window // lengths
+            cells, which = np.unique(self._cells(routes), return_inverse=True)
+            sums = (np.bincount(which, own).astype(np.int64) for own in (sizes, spelled_out))
+            yield pa.record_batch([cells, *sums], names=["cell", "bytes", "window_bytes"])
 
     def packets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One compressed row for each slice of the input and each bucket."""
@@ -126,8 +128,8 @@ class _Partitioning:
         compress_words = zstandard.ZstdCompressor(5, shared, write_dict_id=False).compress
         for batch in text_slices(batches, _SLICE_BYTES):
             routes, heads, strings = self._super_kmers(batch)
-            # Minimisers are small by choice, but their low bits are as even as any.
-            buckets = (routes % self.buckets).astype(np.int32)
+            spare = self.buckets + routes % max(self.spare_buckets, 1)
+            buckets = np.where(routes < 0, spare, routes % self.buckets).astype(np.int32)
             by_bucket = np.argsort(buckets, kind="stable")
             starts, ends = runs(buckets[by_bucket])
             members = [by_bucket[start:end] for start, end in zip(starts, ends)]
@@ -164,38 +166,60 @@ class _Partitioning:
         is_first, settled = _earliest(_codes(pa.array(strings, pa.large_binary())), heads)
         heads[_LENGTH, settled] *= -1
         strings[settled] = b""
-        routes[settled] = ids[settled] ^ keys[settled]
+        routes[settled] = (ids[settled] ^ keys[settled]) & _LAST_ID
         needed = is_first | settled
         return routes[needed], heads[:, needed], strings[needed]
 
     def _routes(self, words: Words, starts: np.ndarray) -> np.ndarray:
-        """For each window its minimiser or, where that is crowded, a hash of all its words."""
+        """For each window its minimiser or, in a crowded cell, a negative hash of all its words."""
         encoded = words.as_array().dictionary_encode()
         vocabulary = encoded.dictionary.to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
         phrases = _sliding(hashes[encoded.indices.to_numpy()], self.minimiser, _mix)
         phrases_per_window = self.window - self.minimiser + 1
-        routes = _sliding(phrases, phrases_per_window, np.minimum)[starts].view(np.int64)
-        if (is_crowded := np.isin(routes, self.crowded)).any():
+        routes = _sliding(phrases, phrases_per_window, np.minimum)[starts].view(np.int64) & _LAST_ID
+        if self.spare_buckets:
+            bits, buckets = np.divmod(self._cells(routes), self.buckets)
+            is_crowded = (self.crowded[buckets] >> bits & 1).astype(bool)
             whole = _sliding(phrases, phrases_per_window, _mix).view(np.int64)
-            routes[is_crowded] = whole[starts[is_crowded]]
+            routes[is_crowded] = whole[starts[is_crowded]] | ~_LAST_ID
         return routes
 
+    def _cells(self, routes: np.ndarray) -> np.ndarray:
+        """Minimisers are small by choice, but their low bits are as even as any."""
+        return routes % (self.buckets * _CELLS_PER_BUCKET)
+
 
 def _plan_buckets(rows: DataFrame, plan: _Partitioning, bucket_bytes: int) -> _Partitioning:
-    """Measure what would travel, to choose the number of buckets and the crowded minimisers."""
+    """Choose the number of buckets, measure what each would get, and relieve the overfull ones.
+
+    What is collected is a few bytes per bucket, less than Spark itself keeps for a partition.
+    """
     texts = rows.drop("doc_id")
     learnt = texts.mapInArrow(plan.dictionaries, "dictionary binary").first()
-    measured = texts.mapInArrow(plan.loads, "minimiser long, bytes long")
-    loads = stage(measured.groupBy("minimiser").agg(F.sum("bytes").alias("bytes")), "bucket-loads")
-    [total] = loads.agg(F.zeroifnull(F.max("bytes"))).first()
+    [size] = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
+    windows_per_super_kmer = (plan.window - plan.minimiser + 2) / 2
+    expected = size * (1 + (plan.window - 1) / windows_per_super_kmer)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    heavy = loads.dropna().where(F.col("bytes") > bucket_bytes * _CROWDED_SHARE_OF_BUCKET)
-    crowded = heavy.orderBy(F.desc("bytes"), "minimiser").limit(_MOST_CROWDED).collect()
+    plan = replace(plan, buckets=max(math.ceil(expected / bucket_bytes), cores))
+
+    lightest_first = Window.partitionBy("bucket").orderBy("bytes", "cell")
+    overfull = (
+        texts.mapInArrow(plan.loads, "cell long, bytes long, window_bytes long")
+        .groupBy("cell", (F.col("cell") % plan.buckets).alias("bucket"))
+        .agg(F.sum("bytes").alias("bytes"), F.sum("window_bytes").alias("window_bytes"))
+        .withColumn("load", F.sum("bytes").over(lightest_first))
+        .where(F.col("load") > _OVERFULL * bucket_bytes)
+        .groupBy("bucket")
+        .agg(F.bit_or(F.expr(f"shiftleft(1L, cell DIV {plan.buckets})")), F.sum("window_bytes"))
+    )
+    buckets, cells, moved = (column.to_numpy() for column in overfull.toArrow().columns)
+    crowded = np.zeros(plan.buckets, np.uint32)
+    crowded[buckets] = cells
     return replace(
         plan,
-        buckets=max(math.ceil(total / bucket_bytes), cores),
-        crowded=np.array([row.minimiser for row in crowded], np.int64),
+        spare_buckets=math.ceil(moved.sum() / bucket_bytes),
+        crowded=crowded,
         dictionary=bytes(learnt.dictionary) if learnt else b"",
     )
 

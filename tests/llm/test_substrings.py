@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 
 from lanecast.llm import substrings
 from lanecast.llm.substrings import remove_repeated_passages
@@ -59,18 +61,23 @@ def test_copies_from_many_slices_are_settled_in_their_bucket(spark, monkeypatch)
     assert deduplicated(spark, rows, bucket_bytes=4000) == brute_force(rows, 20)
 
 
-def test_crowded_minimisers_are_spread_over_the_buckets():
-    ids, texts = zip(*boilerplate_rows())
-    batch = pa.record_batch({"order": ids, "text_key": ids, "text": texts})
-    [loads] = substrings._Partitioning(20, 4).loads([batch])
+@pytest.mark.parametrize("texts_per_slice", [5, 2_000])
+def test_no_bucket_overflows_however_thinly_a_footer_is_spread(spark, monkeypatch, texts_per_slice):
+    footer, bucket_bytes = prose(0, 14), 20_000
+    rows = [(n, f"{prose(n, 12)} {footer} {prose(-n - 5000, 12)}") for n in range(1, 1_501)]
+    monkeypatch.setattr(substrings, "_SLICE_BYTES", texts_per_slice * len(rows[0][1]))
+    texts = documents(spark, rows).selectExpr("doc_id", "doc_id AS order", "0L AS text_key", "text")
+    plan = substrings._plan_buckets(texts, substrings._Partitioning(20, 4), bucket_bytes)
 
-    def largest_share(crowded: np.ndarray) -> float:
-        [packets] = substrings._Partitioning(20, 4, 50, crowded).packets([batch])
-        sizes = [len(packed) for packed in packets["words"].to_pylist()]
-        return max(sizes) / sum(sizes)
+    def largest_load(partitioning) -> int:
+        shared, loads = zstandard.ZstdCompressionDict(plan.dictionary), Counter()
+        for packets in partitioning.packets(texts.toArrow().to_batches()):
+            for packet in packets.to_pylist():
+                words = zstandard.ZstdDecompressor(shared).decompress(packet["words"])
+                loads[packet["bucket"]] += len(words)
+        return max(loads.values())
 
-    assert largest_share(np.empty(0, np.int64)) > 0.1
-    assert largest_share(loads["minimiser"].drop_null().to_numpy()) < 0.04
+    assert largest_load(plan) < 2 * bucket_bytes < largest_load(replace(plan, spare_buckets=0)) / 3
 
 
 def test_a_shared_dictionary_shrinks_tiny_packets_and_loses_nothing():
