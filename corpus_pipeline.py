@@ -8,25 +8,28 @@ may be null or repeat, and an empty table passes through every stage as an empty
 from __future__ import annotations
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecast.llm.corpus import read_documents, read_table, stage_texts
 from lanecast.llm.mixing import take_mix
-from lanecast.llm.packing import pack_pieces
+from lanecast.llm.packing import assemble_sequences, pack_pieces
 from lanecast.llm.quality import keep_good_documents
 from lanecast.llm.queries import SEQUENCE_LENGTH, SOURCE_WEIGHTS, training_pieces
 from lanecast.llm.sanitising import sanitise
 from lanecast.llm.simhash import drop_near_duplicates
 from lanecast.session import build_session
 
+MAX_EPOCHS = 3
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, with cutoffs certified on the folder's labels.
 
-    Null and empty texts go. A null language is judged with the small ones, and repeated rows stay
-    or go together.
+    Null and empty texts go. Each language, null included, is judged by its own labels, and only by
+    the base rules if those are too few. Repeated rows stay or go together.
     """
     return keep_good_documents(docs, read_table(spark, sf_dir, "labels"))
 
@@ -40,7 +43,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and the terms that reveal it. A column `n_chars` follows the new text.
+    """Mask personal data, secrets and the terms that reveal them. `n_chars` follows the new text.
 
     Every row stays. Null and empty texts are unchanged, and repeated rows are masked alike.
     """
@@ -55,16 +58,16 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null is a source of its own. Texts without words go, and repeated rows are taken equally often.
     """
-    return take_mix(docs, SOURCE_WEIGHTS)
+    return take_mix(docs, SOURCE_WEIGHTS, max_epochs=MAX_EPOCHS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence.
 
-    Every row is packed, so a repeated one has its pieces repeated. A null or empty text is just the
-    end-of-document id. Other columns of the documents are left behind.
+    Every row is packed, so a repeated one has its pieces repeated, as a rule in other sequences. A
+    null or empty text is just the end-of-document id. Other columns are left behind.
     """
-    return pack_pieces(training_pieces(docs), SEQUENCE_LENGTH)
+    return pack_pieces(training_pieces(docs), SEQUENCE_LENGTH, copies=MAX_EPOCHS)
 
 
 STAGES = [
@@ -84,12 +87,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def main() -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("folder", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="new folder for the packed pieces")
-    arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.folder).write.parquet(arguments.output)
+    parser.add_argument("output", help="new folder for the sequences, one padded row of ids each")
+    parser.add_argument("--pad-id", type=int, default=0, help="default: %(default)s")
+    parser.add_argument("--pieces", action="store_true", help="write the placed pieces instead")
+    arguments = parser.parse_args(argv)
+    result = run(spark or build_session("corpus-pipeline"), arguments.folder)
+    if not arguments.pieces:
+        result = assemble_sequences(result, SEQUENCE_LENGTH, arguments.pad_id)
+    result.write.parquet(arguments.output)
 
 
 if __name__ == "__main__":

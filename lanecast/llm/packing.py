@@ -2,14 +2,17 @@
 
 Lengths are placed from the longest down, always into the packs that have most room. Packs that hold
 the same lengths are one pattern with a count, so planning costs the same for any number of pieces.
-Each slot of a pattern then stands for a range of ranks among the pieces of its length, and a join
-by rank puts the pieces in.
+Each slot of a pattern then stands for some ranks among the pieces of its length, and a join by rank
+puts the pieces in.
+
+Copies of a piece should not share a sequence, where a model could read one off the other. They have
+neighbouring ranks, and those are dealt to different packs in turn.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -24,12 +27,17 @@ from lanecast.operators.ranking import with_position
 Pattern = tuple[tuple[int, int], ...]
 """The contents of a pack as (length, number of such pieces), longest first."""
 
-_SLOT_COLUMNS = ("length", "first_rank", "end_rank", "repeats", "first_sequence", "first_offset")
+_SLOT_COLUMNS = (
+    *("length", "first_rank", "end_rank", "round_size"),
+    *("first_turn", "packs", "first_sequence", "first_offset"),
+)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, copies: int = 1) -> DataFrame:
     """Add `sequence_id` and `offset`, both gapless from 0, to rows of doc_id, start and length.
 
+    Up to `copies` of a piece go to different sequences, unless that would take further sequences.
+
     Pieces of equal length are placed in the order of id (null first), start and content, so reruns
     agree. Repeated rows each get a place. Other columns are kept, and any with the two new names
     are replaced. No rows give no rows. A length outside 1 to `capacity` is a ValueError.
@@ -42,19 +50,21 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     histogram = dict(numbered.groupBy(in_range).count().collect())
     if None in histogram:
         raise ValueError(f"Every piece must have a length from 1 to {capacity}")
-    # Each length adds at most three patterns, so the size of this table depends on capacity alone.
-    slots = np.array(list(_slots(histogram, capacity)), np.int64).reshape(-1, len(_SLOT_COLUMNS))
+    # Each length adds only a few patterns, so the size of this table depends on capacity alone.
+    slots = list(_slots(packing_patterns(histogram, capacity, copies)))
+    slots = np.array(slots, np.int64).reshape(-1, len(_SLOT_COLUMNS))
     slots = pieces.sparkSession.createDataFrame(pa.table(list(slots.T), names=_SLOT_COLUMNS))
 
     ranked = with_position(numbered.drop("row"), ["length", "doc_id", "start", "content", "piece"])
-    turn = F.col("position") - F.col("first_rank")
+    turn = (F.col("position") - F.col("first_rank")) % F.col("round_size") - F.col("first_turn")
     places = (
         ranked.join(F.broadcast(slots), "length")
-        .where((turn >= 0) & (F.col("position") < F.col("end_rank")))
+        .where("position >= first_rank AND position < end_rank")
+        .where((turn >= 0) & (turn < F.col("packs")))
         .select(
             "piece",
-            F.expr("first_sequence + (position - first_rank) DIV repeats").alias("sequence_id"),
-            (F.col("first_offset") + turn % F.col("repeats") * F.col("length")).alias("offset"),
+            (F.col("first_sequence") + turn).alias("sequence_id"),
+            F.expr("first_offset + (position - first_rank) DIV round_size * length AS offset"),
         )
     )
     placed = F.col("row")
@@ -81,26 +91,42 @@ def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int) -> DataFra
     )
 
 
-def packing_patterns(histogram: Mapping[int, int], capacity: int) -> Counter[Pattern]:
-    """How many packs of each pattern hold the pieces that `histogram` counts by length."""
+def packing_patterns(
+    histogram: Mapping[int, int], capacity: int, copies: int = 1
+) -> Counter[Pattern]:
+    """How many packs of each pattern hold the pieces that `histogram` counts by length.
+
+    A length goes to the `copies` shortest packs at once. To have that many with room, packs that
+    will be needed in any case are opened early.
+    """
     shortest_first: list[tuple[int, Pattern, int]] = []
+    unopened = -(-sum(length * count for length, count in histogram.items()) // capacity)
 
     def add(used: int, pattern: Pattern, packs: int) -> None:
-        if packs and used:
+        if packs:
             heapq.heappush(shortest_first, (used, pattern, packs))
 
     for length, unplaced in sorted(histogram.items(), reverse=True):
-        while unplaced and shortest_first and shortest_first[0][0] + length <= capacity:
-            used, pattern, packs = heapq.heappop(shortest_first)
-            filled = min(packs, unplaced)
-            add(used, pattern, packs - filled)
-            add(used + length, _extended(pattern, length), filled)
-            unplaced -= filled
-        # A new pack stays the only one with room for this length until it is full.
         per_pack = capacity // length
-        full_packs, rest = divmod(unplaced, per_pack)
-        add(per_pack * length, ((length, per_pack),), full_packs)
-        add(rest * length, ((length, rest),), 1)
+        while unplaced:
+            chosen, lacking = [], min(copies, unplaced)
+            while lacking > 0 and shortest_first and shortest_first[0][0] + length <= capacity:
+                chosen.append(heapq.heappop(shortest_first))
+                lacking -= chosen[-1][2]
+            if not chosen and (full := unplaced // per_pack) >= copies:
+                # New packs stay the only ones with room for this length until they are full.
+                add(per_pack * length, ((length, per_pack),), full)
+                unplaced, unopened = unplaced - full * per_pack, unopened - full
+                continue
+            # The last packs open together, or the very last would get all the shortest pieces.
+            wanted = unopened if lacking > 0 and unopened < 2 * copies else min(lacking, unopened)
+            opened = max(wanted, 0 if chosen else 1)
+            unopened -= opened
+            for used, pattern, packs in [*chosen, (0, (), opened)]:
+                filled = min(packs, unplaced)
+                add(used, pattern, packs - filled)
+                add(used + length, _extended(pattern, length), filled)
+                unplaced -= filled
 
     patterns: Counter[Pattern] = Counter()
     for _, pattern, packs in shortest_first:
@@ -109,21 +135,31 @@ def packing_patterns(histogram: Mapping[int, int], capacity: int) -> Counter[Pat
 
 
 def _extended(pattern: Pattern, length: int) -> Pattern:
-    last, repeats = pattern[-1]
+    last, repeats = pattern[-1] if pattern else (0, 0)
     return (*pattern[:-1], (length, repeats + 1)) if last == length else (*pattern, (length, 1))
 
 
-def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
-    """Which ranks, counted from 1 over all pieces by length, fill which part of which packs."""
-    next_rank, ranked = {}, 1
-    for length, count in sorted(histogram.items()):
-        next_rank[length], ranked = ranked, ranked + count
-    sequence = 0
-    for pattern, packs in sorted(packing_patterns(histogram, capacity).items(), reverse=True):
+def _slots(patterns: Mapping[Pattern, int]) -> Iterator[tuple[int, ...]]:
+    """Which ranks, counted from 1 over all pieces by length, fill which part of which packs.
+
+    The pieces of a length are dealt out in rounds, one to each pack that still lacks any. A slot
+    gives a pattern's turns in a series of rounds that all serve the same packs.
+    """
+    holders, sequence = defaultdict(list), 0
+    for pattern, packs in sorted(patterns.items(), reverse=True):
         offset = 0
         for length, repeats in pattern:
-            first_rank = next_rank[length]
-            next_rank[length] += packs * repeats
-            yield length, first_rank, next_rank[length], repeats, sequence, offset
+            holders[length].append((repeats, packs, sequence, offset))
             offset += length * repeats
         sequence += packs
+
+    rank = 1
+    for length, waiting in sorted(holders.items()):
+        dealt, waiting = 0, sorted(waiting, reverse=True)
+        while waiting := [holder for holder in waiting if holder[0] > dealt]:
+            rounds, round_size = min(waiting)[0] - dealt, sum(packs for _, packs, *_ in waiting)
+            ranks, turn = (rank, rank + rounds * round_size), 0
+            for _, packs, sequence, offset in waiting:
+                yield length, *ranks, round_size, turn, packs, sequence, offset + dealt * length
+                turn += packs
+            rank, dealt = ranks[1], dealt + rounds

@@ -69,6 +69,19 @@ def test_refined_thresholds_are_tight_and_nested(spark, monkeypatch, without_bro
     assert all(small <= middle <= large == 3 for small, middle, large in copies.values())
 
 
+def test_the_documents_taken_are_those_that_a_sort_by_draw_takes(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_BUCKET_BITS", 5)
+    rows = [(n, "w " * (n % 11 + 1), None, f"s{n % 5}" if n % 3 else None) for n in range(2000)]
+    docs, expected = documents(spark, rows), {}
+    draws = dict(rows_of(docs.select("doc_id", mixing._draw(0))))
+    for source, wanted in targets_by_hand(rows, 1.0).items():
+        own = sorted((draws[n], n, len(words(text))) for n, text, _, s in rows if s == source)
+        for _, doc_id, size in own * 3:
+            expected[doc_id] = expected.get(doc_id, 0) + (2 * wanted > size)
+            wanted -= size
+    assert dict(rows_of(mix_sources(docs, (1, 2, 3)), "doc_id", "copies")) == expected
+
+
 def test_named_weights_leave_out_the_other_sources(spark):
     rows = [(n, "a b", None, source) for n, source in enumerate(["x", "y", None] * 4)]
     mixed = mix_sources(documents(spark, rows), {"x": 1, None: 2})

@@ -70,6 +70,14 @@ def test_patterns_fill_packs_as_placing_one_piece_at_a_time_would(histogram):
     assert sorted(sum(pack.elements()) for pack in packs) == sorted(fills)
 
 
+@settings(deadline=None)
+@given(st.dictionaries(st.integers(1, 24), st.integers(1, 90)))
+def test_keeping_copies_apart_places_every_piece_and_overfills_no_pack(histogram):
+    packs = [Counter(dict(pattern)) for pattern in packing_patterns(histogram, 24, 3).elements()]
+    assert sum(packs, Counter()) == Counter(histogram)
+    assert all(0 < sum(pack.elements()) <= 24 for pack in packs)
+
+
 def test_every_piece_can_be_read_back_from_its_sequence(spark, without_broadcasts):
     rows = [*odd_rows(), *((100 + n, prose(n, n % 50) if n % 3 else "tied") for n in range(300))]
     pieces = tokenize_into_pieces(documents(spark, rows), tokenizer_file(), 2, 128, by_word=True)
@@ -89,6 +97,15 @@ def test_every_piece_can_be_read_back_from_its_sequence(spark, without_broadcast
     assert rows_of(again) == in_order(found)
 
 
+@pytest.mark.parametrize("length", ["1 + pmod(hash(id), 1500) * pmod(id, 7) DIV 6", "100L"])
+def test_copies_of_a_piece_go_to_different_sequences(spark, length):
+    pieces = spark.range(300).selectExpr(
+        "id AS doc_id", "0L AS start", f"{length} AS length", "explode(array(0, 0, 0)) AS copy"
+    )
+    placed = rows_of(pack_pieces(pieces, 4096, copies=3), "doc_id", "sequence_id")
+    assert len(set(placed)) > 0.98 * len(placed)
+
+
 def test_a_piece_that_cannot_fit_is_refused(spark):
     with pytest.raises(ValueError, match="from 1 to 8"):
         pack_pieces(spark.sql("SELECT 1L AS doc_id, 0L AS start, 9L AS length"), 8)
