@@ -128,19 +128,31 @@ def read_marketplace(spark: SparkSession, folder: str, statuses: Sequence[str] =
     return _opened(spark, [orders, *others])
 
 
-def read_marketplace_csv(
+def find_csv_exports(
     spark: SparkSession, folder: str, file_names: Mapping[str, str] | None = None
-) -> Marketplace:
-    """Open the six CSV exports in `folder`, each a file or a folder of part files.
+) -> dict[str, str]:
+    """The path of each export in `folder`, a file or a folder of part files.
 
-    An export is called `<name>.csv` unless `file_names` maps its name to something else. Columns
-    are found by header name. One error names every export, or else every column, that is missing.
+    An export is called `<name>.csv` unless `file_names` maps its name to something else. One error
+    names every export that is missing.
     """
     names = {export.name: f"{export.name}.csv" for export in EXPORTS} | dict(file_names or {})
-    paths = [filesystem.join(folder, names[export.name]) for export in EXPORTS]
-    missing = [path for path in paths if not filesystem.exists(spark, path)]
+    paths = {export.name: filesystem.join(folder, names[export.name]) for export in EXPORTS}
+    missing = [path for path in paths.values() if not filesystem.exists(spark, path)]
     if missing:
         raise FileNotFoundError(f"Marketplace exports not found: {', '.join(missing)}")
+    return paths
+
+
+def read_marketplace_csv(
+    spark: SparkSession, folder: str, file_names: Mapping[str, str] | None = None
+) -> Marketplace:
+    """Open the six CSV exports that `find_csv_exports` finds.
+
+    Columns are found by header name, and one error names every column that is missing. A file with
+    a ragged record is refused; `lanecast.sources.screening` sets such records aside.
+    """
+    paths = find_csv_exports(spark, folder, file_names).values()
     texts = in_parallel(spark, *(partial(read_csv, spark, path) for path in paths))
     absent = [
         f"{export.name}.{column}"
