@@ -1,4 +1,4 @@
-"""The command line: build, refresh, check and explore the products, or run a query or a stream."""
+"""The command line: screen the exports, build and explore the products, run queries and streams."""
 
 from __future__ import annotations
 
@@ -35,6 +35,7 @@ from lanecast.sources.marketplace import (
     read_marketplace,
     read_marketplace_csv,
 )
+from lanecast.sources.screening import screen_exports
 from lanecast.streaming import jobs
 
 # The streams that need nothing but a folder of their own and the static tables, with their reader.
@@ -48,7 +49,7 @@ _PLAIN_STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The status is 1 if a release rule fails, and 2 for unusable input."""
+    """Run one command. The status is 1 if `screen` or `check` objects, and 2 for unusable input."""
     arguments = _parser().parse_args(argv)
     if arguments.run is _list:
         return _list()
@@ -72,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
+    _screen_arguments(command("screen", _screen))
     _build_arguments(command("build", _build))
     _refresh_arguments(command("refresh", _refresh))
     _check_arguments(command("check", _check))
@@ -87,7 +89,11 @@ def _export_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("output_dir", help="folder for the products")
     source = command.add_mutually_exclusive_group()
     source.add_argument("--parquet", action="store_true", help="read <table>.parquet, not CSV")
-    source.add_argument(
+    _file_argument(source.add_argument)
+
+
+def _file_argument(add_argument: Callable[..., argparse.Action]) -> None:
+    add_argument(
         "--file",
         action="append",
         default=[],
@@ -103,6 +109,19 @@ def _read_exports(spark: SparkSession, arguments: argparse.Namespace) -> Marketp
     return read_marketplace_csv(spark, arguments.input_dir, dict(arguments.file))
 
 
+def _screen_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("input_dir", help="folder with the six exports")
+    command.add_argument("output_dir", help="new folder for the sound and the quarantined records")
+    _file_argument(command.add_argument)
+
+
+def _screen(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Set aside the CSV records that have more fields than their header."""
+    report = screen_exports(spark, arguments.input_dir, arguments.output_dir, dict(arguments.file))
+    _show(report)
+    return 0 if report.where("NOT accepted").isEmpty() else 1
+
+
 def _build_arguments(command: argparse.ArgumentParser) -> None:
     _export_arguments(command)
     command.add_argument("--model-dir", help="save both models here, for scoring and `refresh`")
@@ -218,11 +237,18 @@ def _stream_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("feed", help="folder in which new Parquet files arrive")
     command.add_argument("work_dir", help="folder for the job's tables and checkpoint")
     command.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    command.add_argument(
+        "--compact-every",
+        type=int,
+        default=jobs.StreamJob.compact_every,
+        help="rewrite the appended tables after so many batches; 0 for never; default: %(default)s",
+    )
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Process what has arrived in a feed since the job last ran."""
     job = _stream_job(spark, arguments.job, arguments.folder, arguments.work_dir)
+    job.compact_every = arguments.compact_every
     if arguments.every:
         job.start(Feed(arguments.feed), processingTime=arguments.every).awaitTermination()
     else:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -58,13 +59,27 @@ def prepare_for_joins(spark: SparkSession, input_bytes: int) -> None:
     """Have hot keys split, and make shuffles wide enough for an input of this size.
 
     Only the width from which adaptive execution starts follows the input, and it is only ever
-    raised. The plain width, which a stream keeps for life as its number of state stores, follows
-    the cores.
+    raised, so no other query of the session shuffles more narrowly afterwards.
     """
     needed = min(math.ceil(input_bytes / _INPUT_BYTES_PER_PARTITION), _WIDEST_SHUFFLE)
-    cores = spark.sparkContext.defaultParallelism
-    for name, value in {**JOIN_SETTINGS, SHUFFLE_WIDTH: cores}.items():
+    for name, value in JOIN_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     if needed > int(spark.conf.get(INITIAL_SHUFFLE_WIDTH, None) or spark.conf.get(SHUFFLE_WIDTH)):
         spark.conf.set(INITIAL_SHUFFLE_WIDTH, needed)
+
+
+@contextmanager
+def state_stores_by_core(spark: SparkSession) -> Iterator[None]:
+    """Give a stream that starts in the block one state store per core, unless a width is set.
+
+    A stream keeps the shuffle width at its start for life. The session gets its own back.
+    """
+    if spark.conf.get(SHUFFLE_WIDTH, None) is not None:
+        yield
+        return
+    spark.conf.set(SHUFFLE_WIDTH, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_WIDTH)

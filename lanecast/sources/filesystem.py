@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def join(folder: str, *names: str) -> str:
@@ -30,10 +34,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in storage.listStatus(location))
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files in a folder."""
-    storage, location = _resolve(spark, path)
-    return storage.getContentSummary(location).getLength()
+def fingerprint(spark: SparkSession, uris: Sequence[str]) -> int:
+    """A 64-bit hash of the paths, sizes and dates of a table's input files, which stay unread."""
+    patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris]
+    files = spark.read.format("binaryFile").load(patterns)
+    hashed = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.zeroifnull(hashed)).first()[0] % 2**64
 
 
 def read_text(spark: SparkSession, path: str) -> str:

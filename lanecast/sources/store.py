@@ -8,7 +8,7 @@ replaces files that a reader or a retried task still needs.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass
 from uuid import uuid4
 
@@ -19,7 +19,6 @@ from lanecast.sources import filesystem
 
 # The only partition of a table that is written without a partition expression.
 WHOLE_TABLE = "all"
-MOST_APPENDED_FOLDERS = 16
 
 _PARTITION = "partition"
 
@@ -93,26 +92,9 @@ class TableStore:
                 after.setdefault(name, []).append(f"{folder}/{entry}")
         return TableFiles(", ".join(f"{name} {kind}" for name, kind in rows.dtypes), after)
 
-    def append(
-        self, table: str, rows: DataFrame, compact: Callable[[DataFrame], DataFrame] | None = None
-    ) -> TableFiles:
-        """Like `write`, for a table without partitions, which never grows beyond a few folders.
-
-        At that limit, the latest folders are rewritten together with `rows`, back to the first that
-        is no larger than those after it. So a large folder is rewritten only once it would double.
-        `compact` may drop the superseded ones among those rows.
-        """
-        folders = self._tables[table].partitions.get(WHOLE_TABLE, []) if table in self else []
-        if len(folders) < MOST_APPENDED_FOLDERS:
-            return self.write(table, rows)
-        paths = [self._path(folder) for folder in folders]
-        sizes = [filesystem.total_bytes(self.spark, path) for path in paths]
-        outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
-        kept = next(outgrown, len(sizes) - 1)
-        merged = self.spark.read.schema(rows.schema).parquet(*paths[kept:]).unionByName(rows)
-        written = self.write(table, compact(merged) if compact else merged, replacing=[WHOLE_TABLE])
-        after = [*folders[:kept], *written.partitions.get(WHOLE_TABLE, [])]
-        return TableFiles(written.schema, {WHOLE_TABLE: after})
+    def rewrite(self, table: str, rows: DataFrame) -> TableFiles:
+        """`rows` as the whole of a table without partitions, in files of a sensible size."""
+        return self.write(table, rows.hint("rebalance"), replacing=[WHOLE_TABLE])
 
     def commit(self, written: Mapping[str, TableFiles], batch_id: int | None = None) -> None:
         """Make all `written` tables current at once, recording the micro-batch they came from."""

@@ -19,6 +19,7 @@ from lanecast.columns import CATEGORY, LATE
 from lanecast.models.delivery import LateDeliveryClassifier
 from lanecast.operators import lines
 from lanecast.operators.changes import current_statuses, distinct_updates, latest_statuses
+from lanecast.session import state_stores_by_core
 from lanecast.sources import filesystem
 from lanecast.sources.feeds import Feed, land
 from lanecast.sources.marketplace import Marketplace
@@ -49,9 +50,15 @@ STREAMED_LINE_COLUMNS = (
 
 
 class StreamJob(ABC):
-    """A stream and its tables. All state lies in `folder`; a job opened on it again resumes."""
+    """A stream and its tables. All state lies in `folder`; a job opened on it again resumes.
+
+    Each micro-batch adds a folder to the tables that it appends to. After `compact_every` batches,
+    those are rewritten whole; 0 leaves it to the caller to `compact` while the stream is stopped.
+    """
 
     output_mode = "append"
+    appended_tables: Sequence[str] = ()
+    compact_every = 200
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -70,12 +77,18 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as of the last commit."""
 
+    def compact(self) -> None:
+        """Rewrite each appended table as one folder. The job's results stay as they are."""
+        names = [name for name in self.appended_tables if name in self.store]
+        self.store.commit({name: self.store.rewrite(name, self._current(name)) for name in names})
+
     def start(self, feed: Feed, **trigger: str | bool) -> StreamingQuery:
         """Run on `feed` with one of Spark's triggers, such as `processingTime='5 minutes'`."""
         writer = self.read_stream(feed).writeStream.foreachBatch(self._commit_once)
         writer = writer.option("checkpointLocation", filesystem.join(self.folder, "checkpoint"))
         writer = writer.trigger(**trigger) if trigger else writer
-        return writer.outputMode(self.output_mode).start()
+        with state_stores_by_core(self.spark):
+            return writer.outputMode(self.output_mode).start()
 
     def drain(self, feed: Feed) -> None:
         """Process everything that has arrived in `feed` since the last run, then stop."""
@@ -93,6 +106,12 @@ class StreamJob(ABC):
         else:
             self.store.commit(self.write_batch(batch), batch_id)
             logger.info("Committed micro-batch %d in %s", batch_id, self.folder)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact()
+
+    def _current(self, table: str) -> DataFrame:
+        """The rows of an appended table that are not superseded."""
+        return self.store.read(table)
 
 
 class _ItemJob(StreamJob):
@@ -100,7 +119,7 @@ class _ItemJob(StreamJob):
 
     def __init__(self, market: Marketplace, folder: str):
         super().__init__(market.spark, folder)
-        self.lookups = Lookups(market)
+        self.lookups = Lookups(market, filesystem.join(folder, "lookups"))
 
     def read_stream(self, feed: Feed) -> DataFrame:
         return feed.items(self.spark)
@@ -109,6 +128,8 @@ class _ItemJob(StreamJob):
 class OrderLineStream(_ItemJob):
     """Appends delivered lines to one table, and all others with their reason to a second."""
 
+    appended_tables = ("lines", "rejected")
+
     def write_batch(self, batch: DataFrame) -> dict[str, TableFiles]:
         with self.lookups.around_items(batch) as market:
             screened = lines.screen_lines(market).select(*STREAMED_LINE_COLUMNS, "reason")
@@ -120,7 +141,7 @@ class OrderLineStream(_ItemJob):
             "lines": screened.where(F.col("reason").isNull()).drop("reason"),
             "rejected": lines.rejections(screened),
         }
-        writes = (partial(self.store.append, name, rows) for name, rows in tables.items())
+        writes = (partial(self.store.write, name, rows) for name, rows in tables.items())
         return dict(zip(tables, in_parallel(self.spark, *writes)))
 
     def result(self) -> DataFrame:
@@ -146,15 +167,19 @@ class OrderStatusStream(StreamJob):
     """Keeps each updated order's current status in Spark's state, and appends what changes."""
 
     output_mode = "update"
+    appended_tables = ("statuses",)
 
     def read_stream(self, feed: Feed) -> DataFrame:
         return current_statuses(feed.updates(self.spark))
 
     def write_batch(self, batch: DataFrame) -> dict[str, TableFiles]:
-        return {"statuses": self.store.append("statuses", batch, latest_statuses)}
+        return {"statuses": self.store.write("statuses", batch)}
 
     def result(self) -> DataFrame:
-        return latest_statuses(self.store.read("statuses"))
+        return self._current("statuses")
+
+    def _current(self, table: str) -> DataFrame:
+        return latest_statuses(self.store.read(table))
 
 
 class OrderBookStream(StreamJob):
@@ -173,6 +198,9 @@ class OrderBookStream(StreamJob):
     def result(self) -> DataFrame:
         return self.book.orders()
 
+    def compact(self) -> None:
+        self.book.compact()
+
 
 class _CorrectionJob(StreamJob):
     """A job that keeps `totals` current under updates, counting only an order's newest version."""
@@ -192,6 +220,9 @@ class _CorrectionJob(StreamJob):
     def result(self) -> DataFrame:
         return self.corrected.read()
 
+    def compact(self) -> None:
+        self.corrected.compact()
+
 
 class CorrectedDemandStream(_CorrectionJob):
     """Corrects daily demand as orders are delivered, moved or canceled."""
@@ -208,9 +239,11 @@ class StateLateRateStream(_CorrectionJob):
 class ApprovalScoringStream(StreamJob):
     """Scores each approval once, on its own values. Later changes of the order withdraw nothing."""
 
+    appended_tables = ("scores",)
+
     def __init__(self, market: Marketplace, folder: str, model: LateDeliveryClassifier):
         super().__init__(market.spark, folder)
-        self.lookups = Lookups(market)
+        self.lookups = Lookups(market, filesystem.join(folder, "lookups"))
         self.model = model
 
     def read_stream(self, feed: Feed) -> DataFrame:
@@ -221,7 +254,7 @@ class ApprovalScoringStream(StreamJob):
         with self.lookups.around_orders(batch) as market:
             approved = lines.open_lines(market, ["update_id"])
             scores = self.model.score_open(approved, keys=["update_id", "order_id"])
-            return {"scores": self.store.append("scores", scores)}
+            return {"scores": self.store.write("scores", scores)}
 
     def result(self) -> DataFrame:
         return self.store.read("scores")

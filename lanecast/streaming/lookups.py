@@ -1,26 +1,36 @@
-"""Joining a small batch to the large static tables without reading or shuffling all of them.
+"""Joining a batch to large static tables at a cost that follows the batch.
 
-When a job first needs a static table, it parses it once and stores it in buckets of the key by
-which batches ask for it. A batch then reads only the buckets of its own keys. Spark does not know
-beforehand that the result of a join is small, so each table is also cut down by the keys of
-something staged, whose size it does know.
+Each table is read in one of three ways, with the same result:
+
+- For a batch with few keys, just their pages are fetched from a sorted copy. The copy is made when
+  a batch first needs it and lies in the job's folder, so a restart rewrites nothing.
+- For a batch with too many keys for that, the table is scanned and cut down to them, not shuffled.
+- A batch of about the table's own size, as in a backfill, is simply joined to it.
+
+What is fetched or cut down is staged, so that Spark knows how small it is when it plans the joins.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass, replace
-from functools import partial
+from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext
+from dataclasses import replace
+from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from lanecast.operators.changes import rows_matching
+from lanecast.sources import filesystem
 from lanecast.sources.marketplace import Marketplace
-from lanecast.sources.store import partitions_of
-from lanecast.workspace import estimated_bytes, in_parallel, stage, staged_briefly
+from lanecast.sources.sorted_copies import SortedCopy, key_hash
+from lanecast.workspace import estimated_bytes, fits_broadcast, in_parallel, staged_briefly
+
+# The hashes of the fetched keys become part of a plan, eight bytes each.
+MOST_FETCHED_KEYS = 100_000
+# Fetching pays while the table has this many bytes for each key that is asked for.
+_BYTES_PER_KEY = 8 * 2**10
+# Cutting down takes extra steps. They pay for a table that is this many times the batch.
+_TIMES_THE_BATCH = 4
 
 _KEYS = {
     "orders": "order_id",
@@ -32,19 +42,41 @@ _KEYS = {
 # Each dimension, and the table that refers to it.
 _DIMENSIONS = {"customers": "orders", "sellers": "items", "products": "items"}
 
-_BUCKET = "bucket"
-_BUCKET_BYTES = 16 * 2**20
-_MOST_BUCKETS = 10_000
-# Cutting down takes extra steps. They pay for a table that is this many times the batch.
-_TIMES_THE_BATCH = 4
+
+class Lookup:
+    """A table that batches ask for by `key`. Its sorted copy goes under `folder`."""
+
+    def __init__(self, table: DataFrame, key: str, folder: str):
+        self._table, self._key, self._folder = table, key, folder
+
+    def matching(self, batch: DataFrame) -> AbstractContextManager[DataFrame]:
+        """For one block, all rows whose key occurs in `batch`, and possibly others."""
+        if not _dwarfs(self._table, batch):
+            return nullcontext(self._table)
+        limit = min(estimated_bytes(self._table) // _BYTES_PER_KEY, MOST_FETCHED_KEYS)
+        [hashes] = batch.select(key_hash(self._key)).distinct().limit(limit + 1).toArrow().columns
+        if len(hashes) <= limit:
+            needed = self._copy.fetch(hashes.to_pylist())
+        elif fits_broadcast(self._table):
+            return nullcontext(self._table)
+        else:
+            needed = rows_matching(self._table, batch, self._key)
+        return staged_briefly(self._table.sparkSession, needed, f"by-{self._key}")
+
+    @cached_property
+    def _copy(self) -> SortedCopy:
+        return SortedCopy(self._table, self._key, self._folder)
 
 
 class Lookups:
-    """The static tables of one run of a job."""
+    """The static tables of a job, with their sorted copies under `folder`."""
 
-    def __init__(self, market: Marketplace):
+    def __init__(self, market: Marketplace, folder: str):
         self._market = market
-        self._tables: dict[str, _Bucketed] = {}
+        self._tables = {
+            name: Lookup(getattr(market, name), key, filesystem.join(folder, name))
+            for name, key in _KEYS.items()
+        }
 
     @contextmanager
     def around_items(self, items: DataFrame) -> Iterator[Marketplace]:
@@ -59,53 +91,20 @@ class Lookups:
             batch = staged.enter_context(staged_briefly(self._market.spark, orders, "batch-orders"))
             yield self._around(staged, "orders", batch, "items")
 
-    def orders_near(self, batch: DataFrame) -> DataFrame:
-        """The exported orders in the buckets of a staged batch's order ids."""
-        return self._prepared("orders")["orders"].near(batch)
+    def orders_of(self, batch: DataFrame) -> AbstractContextManager[DataFrame]:
+        """At least the exported orders that have one of a batch's order ids."""
+        return self._tables["orders"].matching(batch)
 
     def _around(self, staged: ExitStack, name: str, batch: DataFrame, partner: str) -> Marketplace:
-        static = self._prepared(partner, *_DIMENSIONS)
-        tables = {other: table.rows.drop(_BUCKET) for other, table in static.items()}
-        tables[name] = batch
-        if _dwarfs(tables[partner], batch):
-            needed = staged_briefly(self._market.spark, static[partner].matching(batch), partner)
-            tables[partner] = staged.enter_context(needed)
-            for dimension, referrer in _DIMENSIONS.items():
-                tables[dimension] = static[dimension].matching(tables[referrer])
-        return replace(self._market, **tables)
-
-    def _prepared(self, *names: str) -> dict[str, _Bucketed]:
-        missing = [name for name in names if name not in self._tables]
-        steps = (partial(_Bucketed.of, getattr(self._market, n), _KEYS[n]) for n in missing)
-        self._tables.update(zip(missing, in_parallel(self._market.spark, *steps)))
-        return {name: self._tables[name] for name in names}
-
-
-@dataclass(frozen=True)
-class _Bucketed:
-    rows: DataFrame
-    key: str
-    buckets: int
+        tables = {name: batch}
 
-    @classmethod
-    def of(cls, table: DataFrame, key: str) -> _Bucketed:
-        buckets = min(max(math.ceil(estimated_bytes(table) / _BUCKET_BYTES), 1), _MOST_BUCKETS)
-        rows = table.withColumn(_BUCKET, _bucket(key, buckets))
-        # Rebalancing gives a small bucket one file, and spreads a hot one over many tasks.
-        arranged = rows.hint("rebalance", _BUCKET) if buckets > 1 else rows
-        return cls(stage(arranged, f"by-{key}", partition_by=_BUCKET), key, buckets)
+        def narrow(table: str, referrer: str) -> None:
+            tables[table] = staged.enter_context(self._tables[table].matching(tables[referrer]))
 
-    def near(self, batch: DataFrame) -> DataFrame:
-        asked = partitions_of(batch, _bucket(self.key, self.buckets)) if self.buckets > 1 else [0]
-        return self.rows.where(F.col(_BUCKET).isin(asked)).drop(_BUCKET)
-
-    def matching(self, batch: DataFrame) -> DataFrame:
-        return rows_matching(self.near(batch), batch, self.key)
-
-
-def _bucket(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), buckets).cast("int")
+        narrow(partner, name)
+        in_parallel(self._market.spark, *(partial(narrow, *pair) for pair in _DIMENSIONS.items()))
+        return replace(self._market, **tables)
 
 
 def _dwarfs(table: DataFrame, batch: DataFrame) -> bool:
-    return estimated_bytes(table) > max(_BUCKET_BYTES, _TIMES_THE_BATCH * estimated_bytes(batch))
+    return estimated_bytes(table) > _TIMES_THE_BATCH * estimated_bytes(batch)

@@ -38,5 +38,10 @@ class OrderBook:
 
     def write(self, updates: DataFrame) -> dict[str, TableFiles]:
         """Write what a batch of typed updates changes, for the caller to commit."""
-        winners = newest_versions(updates)
-        return {VERSIONS_TABLE: self.store.append(VERSIONS_TABLE, winners, newest_versions)}
+        return {VERSIONS_TABLE: self.store.write(VERSIONS_TABLE, newest_versions(updates))}
+
+    def compact(self) -> None:
+        """Rewrite the appended versions as one folder that holds only the winners."""
+        if VERSIONS_TABLE in self.store:
+            winners = newest_versions(self.store.read(VERSIONS_TABLE))
+            self.store.commit({VERSIONS_TABLE: self.store.rewrite(VERSIONS_TABLE, winners)})

@@ -5,7 +5,8 @@ Money is stored as exact integers, so a withdrawal undoes its amount fully, howe
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,12 +27,15 @@ from lanecast.operators.lines import DELIVERED_STATUS, delivered_lines
 from lanecast.operators.orders import roll_up_orders
 from lanecast.operators.reshaping import stacked
 from lanecast.operators.scorecards import late_rates
+from lanecast.sources import filesystem
 from lanecast.sources.marketplace import Marketplace
 from lanecast.sources.store import WHOLE_TABLE, TableFiles, TableStore, partitions_of
-from lanecast.streaming.lookups import Lookups
+from lanecast.streaming.lookups import Lookup, Lookups
 from lanecast.workspace import in_parallel, staged_briefly
 
+# The updates that took effect since the last compaction, and the winners among all earlier ones.
 APPLIED_TABLE = "applied_updates"
+SETTLED_TABLE = "settled_updates"
 
 
 @dataclass(frozen=True)
@@ -78,14 +82,17 @@ class CorrectedTotals:
     """Totals over the current version of every order, while updates arrive in any order.
 
     A changed order withdraws the lines of its old version and adds those of its new one. Beside
-    the totals, only the updates that took effect are stored, in the same commit. So what a batch
-    writes follows its own size. The tables of `market` must stay as they were at the start.
+    the totals, only the updates that took effect are stored, in the same commit. A batch scans
+    those since the last `compact` and looks up everything else by key. The tables of `market` must
+    stay as they were at the start.
     """
 
     def __init__(self, store: TableStore, market: Marketplace, totals: Totals):
         """Open the totals in `store`; new ones start from the exported orders of `market`."""
         self.store = store
-        self._lookups = Lookups(market)
+        self._copies = filesystem.join(store.folder, "lookups")
+        self._lookups = Lookups(market, self._copies)
+        self._settled = self._open_settled()
         self._totals = totals
         if APPLIED_TABLE not in store:
             none_yet = store.write(APPLIED_TABLE, unversioned(market.orders).limit(0))
@@ -103,18 +110,44 @@ class CorrectedTotals:
 
     def write(self, updates: DataFrame) -> dict[str, TableFiles]:
         """Write what a batch of typed updates changes, for the caller to commit."""
-        applied = self.store.read(APPLIED_TABLE)
-        with staged_briefly(self.store.spark, superseding(updates, applied), "new-versions") as new:
+        with (
+            self._applied_to(updates) as applied,
+            staged_briefly(self.store.spark, superseding(updates, applied), "new-versions") as new,
+        ):
             if new.isEmpty():
                 return {}
-            old = replaced_versions(new, applied, self._lookups.orders_near(new))
-            log, totals = in_parallel(
-                self.store.spark,
-                lambda: self.store.append(APPLIED_TABLE, new, newest_versions),
-                lambda: self._corrected(old, new),
-            )
+            with self._lookups.orders_of(new) as exported:
+                log, totals = in_parallel(
+                    self.store.spark,
+                    lambda: self.store.write(APPLIED_TABLE, new),
+                    lambda: self._corrected(replaced_versions(new, applied, exported), new),
+                )
         return {APPLIED_TABLE: log, self._totals.table: totals}
 
+    def compact(self) -> None:
+        """Rewrite the updates applied so far as one table of winners, which no batch scans."""
+        names = (name for name in (APPLIED_TABLE, SETTLED_TABLE) if name in self.store)
+        logs = [self.store.read(name) for name in names]
+        tables = {SETTLED_TABLE: newest_versions(stacked(logs)), APPLIED_TABLE: logs[0].limit(0)}
+        self.store.commit({name: self.store.rewrite(name, rows) for name, rows in tables.items()})
+        self._settled = self._open_settled()
+
+    def _open_settled(self) -> Lookup | None:
+        if SETTLED_TABLE not in self.store:
+            return None
+        folder = filesystem.join(self._copies, SETTLED_TABLE)
+        return Lookup(self.store.read(SETTLED_TABLE), "order_id", folder)
+
+    @contextmanager
+    def _applied_to(self, updates: DataFrame) -> Iterator[DataFrame]:
+        """At least the updates that took effect on the orders of a batch."""
+        recent = self.store.read(APPLIED_TABLE)
+        if self._settled is None:
+            yield recent
+        else:
+            with self._settled.matching(updates) as settled:
+                yield recent.unionByName(settled)
+
     def _corrected(self, old: DataFrame, new: DataFrame) -> TableFiles:
         versions = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
         delivered = versions.where(F.col("order_status") == DELIVERED_STATUS)

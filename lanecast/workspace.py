@@ -53,7 +53,7 @@ def result_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
 def stage(rows: DataFrame, label: str, **layout: str) -> DataFrame:
     """Compute `rows` now, as a table that lasts until the `staging_scope` or application ends.
 
-    `layout` may name a last column to `partition_by`, and options of the Parquet writer.
+    `layout` holds options of the Parquet writer.
     """
     spark = rows.sparkSession
     if scope := _scope.get():
@@ -117,11 +117,9 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [step.result() for step in running]
 
 
-def _write_and_reopen(
-    spark: SparkSession, rows: DataFrame, path: str, partition_by: str | None = None, **options: str
-) -> DataFrame:
+def _write_and_reopen(spark: SparkSession, rows: DataFrame, path: str, **layout: str) -> DataFrame:
     start = time.monotonic()
-    rows.write.options(**(_STAGING_OPTIONS | options)).parquet(path, partitionBy=partition_by)
+    rows.write.options(**(_STAGING_OPTIONS | layout)).parquet(path)
     logger.info("Staged %s in %.1f s", path, time.monotonic() - start)
     return spark.read.schema(rows.schema).parquet(path)
 

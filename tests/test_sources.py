@@ -20,7 +20,7 @@ from lanecast.sources.marketplace import (
     read_marketplace,
     read_marketplace_csv,
 )
-from lanecast.sources.store import MOST_APPENDED_FOLDERS, TableStore
+from lanecast.sources.store import TableStore
 from tests.comparing import assert_same_rows, rows_of, settings
 from tests.made_up import AWKWARD_TEXT, Shop, table
 
@@ -132,6 +132,13 @@ def test_one_large_part_is_split_beside_small_ones_with_line_breaks(spark, tmp_p
     ("content", "complaint"),
     [
         (b'a,b\n1,"open\n2,y\n', "never closed"),
+        (b'a,b\n1,5" disk\n2,"open\n3,y\n', "never closed"),
+        (b'a,b\n1,"x\n"\n2,"\n', "never closed"),
+        (b"a,b\n1,x\n2,y,extra\n", r"more fields than the header in .*rows\.csv"),
+        (b"a,b\n1,x,", "more fields"),
+        (b"a,b\r\n1,x,\r\n", "more fields"),
+        (b'a,b\n1,5" disk,8" disk\n', "more fields"),
+        (b'a,b\n1,"x\ny",\n', r"more fields than the header in .*rows\.csv"),
         (b"a,b\r1,x\r2,y\r", "bare carriage return"),
         (b'a,b\r\n1,x\r\n2,"y\r"\r\n', "last fields that end in CR"),
     ],
@@ -142,6 +149,22 @@ def test_a_file_that_cannot_be_read_faithfully_is_an_error(spark, tmp_path, cont
         read_csv(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("split_bytes", ["7", "128m"])
+def test_a_quote_within_a_field_is_text_beside_quoted_line_breaks(spark, tmp_path, split_bytes):
+    (tmp_path / "rows.csv").write_text('a,b\n1,5" disk\n2,"two\nlines, a, b"\n3,"ends so\n"\n')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        found = rows_of(read_csv(spark, str(tmp_path)))
+    assert found == [("1", '5" disk'), ("2", "two\nlines, a, b"), ("3", "ends so\n")]
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_missing_last_fields_are_null(spark, tmp_path, end):
+    records = ["a,b,c", "1,x", "2", "3,", '4,"y\r",', ""]
+    (tmp_path / "rows.csv").write_bytes(end.join(records).encode())
+    found = rows_of(read_csv(spark, str(tmp_path)))
+    assert found == [("1", "x", None), ("2", None, None), ("3", None, None), ("4", "y\r", None)]
+
+
 def test_deliveries_hold_every_update_once_in_the_order_of_receipt(spark, small_sample):
     parts = feeds.update_deliveries(spark, small_sample)
     spans = [tuple(part.agg(F.min("received_at"), F.max("received_at")).first()) for part in parts]
@@ -234,13 +257,10 @@ def test_only_folders_that_no_table_reads_are_unused(store):
     assert any(folder in first_write for folder in store.unused_folders())
 
 
-def test_an_appended_table_keeps_few_folders_and_leaves_a_large_one_alone(spark, tmp_path):
+def test_a_rewrite_puts_an_appended_table_into_one_folder(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
-    store.commit({"log": store.append("log", spark.range(100, 100_000, 1, 1))})
-    large = set(store.read("log").inputFiles())
-    for number in range(MOST_APPENDED_FOLDERS + 2):
-        rows = spark.range(0, number + 1, 1, 1)
-        store.commit({"log": store.append("log", rows, lambda merged: merged.distinct())})
-    files = set(store.read("log").inputFiles())
-    assert large < files and len({Path(file).parent for file in files}) == 4
-    assert store.read("log").distinct().count() == 99_900 + MOST_APPENDED_FOLDERS + 2
+    for number in range(1, 4):
+        store.commit({"log": store.write("log", spark.range(number))}, batch_id=number)
+    store.commit({"log": store.rewrite("log", store.read("log").distinct())})
+    assert len(store.read("log").inputFiles()) == 1 and len(store.unused_folders()) == 3
+    assert rows_of(store.read("log")) == [(0,), (1,), (2,)] and store.has_batch(3)

@@ -10,14 +10,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lanecast.cli import main
-from lanecast.plans.staging import read_delivered
 from lanecast.sources import feeds
 from lanecast.sources.marketplace import read_marketplace
 from lanecast.sources.store import TableStore
 from lanecast.streaming import jobs, lookups, queries
 from lanecast.streaming.order_book import OrderBook
 from lanecast.streaming.totals import DAILY_DEMAND, STATE_LATE_RATES, CorrectedTotals
-from tests.comparing import assert_same_rows, defined_result, rows_of
+from tests.comparing import assert_same_rows, defined_result, rows_of, settings
 from tests.made_up import Shop, awkward_shop, order_row
 
 
@@ -135,17 +134,6 @@ def test_a_merge_writes_no_more_rows_than_its_batch_has_orders(spark, sample, tm
         assert written.count() == delivery.select("order_id").distinct().count()
 
 
-def test_batches_read_only_their_buckets_of_lookups_that_are_prepared_once(
-    spark, sample, monkeypatch
-):
-    monkeypatch.setattr(lookups, "_BUCKET_BYTES", 20_000)
-    market = read_delivered(spark, sample)
-    static, batch = lookups.Lookups(market), market.orders.orderBy("order_id").limit(1)
-    near = static.orders_near(batch)
-    assert batch.exceptAll(near).isEmpty() and near.count() < market.orders.count() / 10
-    assert near.inputFiles() == static.orders_near(batch).inputFiles()
-
-
 def test_totals_cannot_be_added_to_a_job_that_never_kept_them(spark, tmp_path):
     market = Shop().sale("o1").open(spark, tmp_path / "tables")
     store = CorrectedTotals(TableStore(spark, str(tmp_path / "job")), market, DAILY_DEMAND).store
@@ -153,11 +141,27 @@ def test_totals_cannot_be_added_to_a_job_that_never_kept_them(spark, tmp_path):
         CorrectedTotals(store, market, STATE_LATE_RATES)
 
 
+@pytest.mark.parametrize("most_fetched_keys", [0, 10_000])
 @pytest.mark.parametrize("name", ["stream_order_lines", "stream_state_late_rates"])
-def test_cutting_the_static_tables_down_to_a_batch_loses_nothing(spark, awkward, monkeypatch, name):
+def test_cutting_the_static_tables_down_to_a_batch_and_compacting_lose_nothing(
+    spark, awkward, monkeypatch, tmp_path, name, most_fetched_keys
+):
     monkeypatch.setattr(lookups, "_dwarfs", lambda table, batch: True)
-    monkeypatch.setattr(lookups, "_BUCKET_BYTES", 2_000)
-    assert_same_rows(getattr(queries, name)(spark, awkward), defined_result(awkward, name))
+    monkeypatch.setattr(lookups, "_BYTES_PER_KEY", 1)
+    monkeypatch.setattr(lookups, "MOST_FETCHED_KEYS", most_fetched_keys)
+    monkeypatch.setattr(jobs.StreamJob, "compact_every", 2)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = getattr(queries, name)(spark, awkward, str(tmp_path))
+    assert_same_rows(found, defined_result(awkward, name))
+    assert any(tmp_path.rglob("lookups/customers")) == bool(most_fetched_keys)
+
+
+def test_compacting_drops_superseded_statuses_and_changes_no_result(spark, awkward, tmp_path):
+    queries.stream_order_status(spark, awkward, str(tmp_path))
+    job = jobs.OrderStatusStream(spark, str(tmp_path))
+    assert job.store.read("statuses").count() > job.result().count()
+    job.compact()
+    assert_same_rows(job.store.read("statuses"), defined_result(awkward, "stream_order_status"))
 
 
 @pytest.mark.parametrize(
@@ -170,7 +174,7 @@ def test_cutting_the_static_tables_down_to_a_batch_loses_nothing(spark, awkward,
 def test_a_merge_gives_the_same_from_a_live_feed(spark, awkward, tmp_path, command, job, query):
     feed, home = tmp_path / "feed", str(tmp_path / "job")
     awkward_shop().write_table("order_updates", feed / "updates.parquet")
-    assert main(["stream", command, awkward, str(feed), home], spark) == 0
+    assert main(["stream", command, awkward, str(feed), home, "--compact-every", "1"], spark) == 0
     stored = job(read_marketplace(spark, awkward), home).result()
     assert_same_rows(stored, defined_result(awkward, query))
 
