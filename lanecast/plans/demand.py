@@ -9,6 +9,7 @@ from lanecast.columns import SERIES
 from lanecast.functions.numeric import rounded
 from lanecast.models.demand import TrailingAverageBaseline
 from lanecast.operators import demand, demand_features, series
+from lanecast.operators.capacity import SERVICE_LEVEL, plan_capacity
 from lanecast.operators.demand import LEADING_SERIES, Panel
 from lanecast.operators.demand_features import WARM_UP_DAYS
 from lanecast.operators.encoding import build_dictionary
@@ -105,6 +106,18 @@ def recursive_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return baseline_demand(spark, folder).forecast
 
 
+def lane_capacity_plan(
+    spark: SparkSession, folder: str, service_level: float = SERVICE_LEVEL
+) -> DataFrame:
+    """The units to reserve for each lane's next 28 days: the figure behind `reserve_capacity`.
+
+    It is the baseline forecast plus a safety margin. The forecast is replayed from every past day,
+    and the margin is what would have covered the sales that followed on 95% of them.
+    """
+    weights = TrailingAverageBaseline().horizon_weights(spark)
+    return plan_capacity(_panel(spark, folder), weights, service_level)
+
+
 def seller_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The next 28 days of units for every seller, so that each can plan its own capacity.
 
