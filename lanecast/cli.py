@@ -1,4 +1,4 @@
-"""The command line: screen the exports, build and explore the products, run queries and streams."""
+"""The command line: screen exports, build and explore the products, and run queries and streams."""
 
 from __future__ import annotations
 
@@ -133,6 +133,11 @@ def _build_arguments(command: argparse.ArgumentParser) -> None:
         action="store_true",
         help="compute the deviation and series age while forecasting exactly as in training",
     )
+    command.add_argument(
+        "--early-stopping",
+        action="store_true",
+        help="train only while a watched tenth of the rows improves, with the demand L2 penalty",
+    )
     for label in fields(Labels):
         command.add_argument(_option(label.name), default=label.default, help="shown in the KPIs")
 
@@ -142,6 +147,8 @@ def _build(spark: SparkSession, arguments: argparse.Namespace) -> int:
     training = Training(
         series=arguments.series or None, consistent_features=arguments.consistent_features
     )
+    if arguments.early_stopping:
+        training = training.stopped_early()
     market, labels = _read_exports(spark, arguments), _gather(Labels, arguments)
     _show(build_products(market, arguments.output_dir, training, labels, arguments.model_dir))
     return 0

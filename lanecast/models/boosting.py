@@ -13,6 +13,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanecast.models.histograms import Stopping
 from lanecast.operators.importance import Task
 from lanecast.workspace import shared_folder
 
@@ -31,7 +32,11 @@ _ROWS_PER_TASK = 50_000
 
 @dataclass(frozen=True)
 class Boosting:
-    """Training settings. All `max_trees` trees are grown, each on all training rows."""
+    """Training settings.
+
+    Without `stopping`, MLlib grows all `max_trees` trees, each on all training rows. With it,
+    `lanecast.models.stopping` grows them, and only that applies `l2`, the penalty on leaf values.
+    """
 
     learning_rate: float
     max_trees: int
@@ -39,16 +44,21 @@ class Boosting:
     max_depth: int = 5
     max_bins: int = 255
     seed: int = 42
+    l2: float = 0.0
+    stopping: Stopping | None = None
 
 
 def feature_vector(features: Sequence[str]) -> Column:
+    return array_to_vector(feature_values(features)).alias(VECTOR)
+
+
+def feature_values(features: Sequence[str]) -> Column:
     """The features in single precision, with larger values held at its limit.
 
     That precision hides the last bits of sums, which vary with the partitioning.
     """
     held = (f"greatest(least({name}, {_LARGEST_FLOAT}), -{_LARGEST_FLOAT})" for name in features)
-    values = F.expr(f"array({', '.join(held)})")
-    return array_to_vector(values.cast("array<float>")).alias(VECTOR)
+    return F.expr(f"array({', '.join(held)})").cast("array<float>")
 
 
 def fit_trees(

@@ -14,6 +14,7 @@ from lanecast.columns import DELIVERY_MODEL, LATE, PROBABILITY
 from lanecast.functions.numeric import at_least
 from lanecast.models import versions
 from lanecast.models.boosting import Boosting, feature_vector, features_in_use, fit_trees
+from lanecast.models.stopping import Progress, fit_stopped_trees
 from lanecast.operators.delivery_features import DELIVERY_FEATURES, OrderEncoder
 from lanecast.operators.importance import Task, roc_auc_by_variant
 from lanecast.operators.lines import fill_measures
@@ -72,6 +73,7 @@ class LateDeliveryClassifier:
     line_medians: Mapping[str, float | None]
     encoder: OrderEncoder
     trees: GBTClassificationModel
+    progress: Progress | None = None
 
     @classmethod
     def fit(
@@ -83,9 +85,13 @@ class LateDeliveryClassifier:
         """Learn from the training split of staged orders, whose lines took `line_medians`."""
         encoder = OrderEncoder.fit(orders)
         examples = encoder.encode(training_rows(orders), LATE)
-        trees = fit_trees(GBTClassifier(), examples, DELIVERY_TASK, settings)
+        problem = examples, DELIVERY_TASK, settings
+        if settings.stopping:
+            trees, progress = fit_stopped_trees(GBTClassificationModel, *problem)
+        else:
+            trees, progress = fit_trees(GBTClassifier(), *problem), None
         trees.setRawPredictionCol("").setPredictionCol("")
-        return cls(line_medians, encoder, trees)
+        return cls(line_medians, encoder, trees, progress)
 
     @property
     def inputs(self) -> dict[str, str]:
@@ -124,6 +130,7 @@ class LateDeliveryClassifier:
             features=DELIVERY_FEATURES,
             line_medians=self.line_medians,
             feature_medians=self.encoder.medians,
+            progress=self.progress,
         )
 
     @staticmethod
@@ -145,4 +152,5 @@ class LateDeliveryClassifier:
         )
         if "late_weight" in saved:
             raise ValueError(f"The model in {version} was trained with class weights; train anew")
-        return cls(saved["line_medians"], OrderEncoder(dictionary, saved["feature_medians"]), trees)
+        encoder = OrderEncoder(dictionary, saved["feature_medians"])
+        return cls(saved["line_medians"], encoder, trees, saved.get("progress"))

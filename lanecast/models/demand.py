@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecast.columns import DEMAND_MODEL, SERIES
-from lanecast.functions.numeric import tail_mean
+from lanecast.functions.numeric import array_sum, tail_mean
 from lanecast.models import versions
 from lanecast.models.boosting import VECTOR, Boosting, feature_vector, features_in_use, fit_trees
+from lanecast.models.stopping import Progress, fit_stopped_trees
 from lanecast.operators.demand import Panel
 from lanecast.operators.demand_features import DEMAND_FEATURES, HOLDOUT_DAYS, WARM_UP_DAYS
 from lanecast.operators.encoding import with_codes
@@ -23,7 +24,7 @@ from lanecast.operators.splits import training_rows
 DEMAND_TASK = Task(
     DEMAND_MODEL, ["series_id", "date"], DEMAND_FEATURES, "units_sold", negative_error_by_variant
 )
-DEMAND_BOOSTING = Boosting(learning_rate=0.075, max_trees=130, min_rows_per_leaf=32)
+DEMAND_BOOSTING = Boosting(learning_rate=0.075, max_trees=130, min_rows_per_leaf=32, l2=0.04)
 
 MIN_TRAINING_PANEL_DAYS = WARM_UP_DAYS + 1 + HOLDOUT_DAYS
 
@@ -50,6 +51,17 @@ class TrailingAverageBaseline:
         future = quiet.otherwise(F.slice(extended, -horizon, horizon))
         return seeds.withColumn("future_units", future)
 
+    def horizon_weights(self, spark: SparkSession) -> list[float]:
+        """What one unit sold on the last day, the day before, and so on, adds to a whole forecast.
+
+        Sales are never negative, so the forecast is linear in them and the weights give its total.
+        """
+        ages = F.sequence(F.lit(WARM_UP_DAYS - 1), F.lit(0))
+        one_unit = F.transform(ages, lambda age: (age == F.col("id")).cast("double"))
+        forecasts = self.forecast(spark.range(0, WARM_UP_DAYS, 1, 1).withColumn("units", one_unit))
+        totals = forecasts.select("id", array_sum(F.col("future_units"))).collect()
+        return [total for _, total in sorted(totals)]
+
     @staticmethod
     def _blend(month_mean: Column, week_mean: Column, week_ago: Column) -> Column:
         return F.greatest(0.5 * month_mean + 0.3 * week_mean + 0.2 * week_ago, F.lit(0.0))
@@ -62,6 +74,7 @@ class DemandRegressor:
     dictionary: DataFrame
     trees: GBTRegressionModel
     consistent_features: bool = False
+    progress: Progress | None = None
 
     @classmethod
     def fit(
@@ -72,8 +85,12 @@ class DemandRegressor:
         consistent_features: bool = False,
     ) -> DemandRegressor:
         """Learn from the training split of a staged feature matrix coded with `dictionary`."""
-        trees = fit_trees(GBTRegressor(), training_rows(matrix), DEMAND_TASK, settings)
-        return cls(dictionary, trees, consistent_features)
+        problem = training_rows(matrix), DEMAND_TASK, settings
+        if settings.stopping:
+            trees, progress = fit_stopped_trees(GBTRegressionModel, *problem)
+        else:
+            trees, progress = fit_trees(GBTRegressor(), *problem), None
+        return cls(dictionary, trees, consistent_features, progress)
 
     @property
     def inputs(self) -> dict[str, str]:
@@ -95,12 +112,13 @@ class DemandRegressor:
             self.dictionary,
             features=DEMAND_FEATURES,
             consistent_features=self.consistent_features,
+            progress=self.progress,
         )
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> DemandRegressor:
         trees, codes, saved = versions.read_model(spark, path, GBTRegressionModel, DEMAND_FEATURES)
-        return cls(codes, trees, saved["consistent_features"])
+        return cls(codes, trees, saved["consistent_features"], saved.get("progress"))
 
     @cached_property
     def _vector(self) -> Column:

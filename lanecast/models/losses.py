@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -14,16 +14,14 @@ from pyspark.sql import functions as F
 
 from lanecast.columns import TRAIN, VALIDATION
 from lanecast.models.boosting import Trees, feature_vector, training_tasks
+from lanecast.models.nodes import nodes_of
 from lanecast.operators.importance import Task
 from lanecast.operators.splits import training_rows, validation_rows
 
-# A tree's description lists its leaves in the order in which MLlib numbers them.
-_LEAF_VALUE = re.compile(r"Predict: (\S+)")
-
 
 class Loss(Protocol):
     def prediction(self, margin: Column) -> Column:
-        """What the model predicts when its weighted trees add up to `margin`."""
+        """What the model predicts when the values of its leaves add up to `margin`."""
 
     def of(self, prediction: Column, target: Column) -> Column:
         """The loss of one row."""
@@ -36,7 +34,7 @@ class LogLoss:
     floor: float = 1e-15
 
     def prediction(self, margin: Column) -> Column:
-        return 1 / (1 + F.exp(-2 * margin))
+        return 1 / (1 + F.exp(-margin))
 
     def of(self, prediction: Column, target: Column) -> Column:
         of_truth = F.when(target == 1, prediction).otherwise(1 - prediction)
@@ -53,6 +51,17 @@ class SquaredError:
         return F.pow(prediction - target, 2)
 
 
+def holdout_losses(
+    predict: Callable[[DataFrame], DataFrame], rows: DataFrame, task: Task, loss: Loss
+) -> dict[str, float | None]:
+    """The model's `validation_loss`, and the `constant_loss` of the training mean."""
+    target = F.col(task.target)
+    [mean] = training_rows(rows).agg(F.avg(target)).first()
+    predictions = {"validation_loss": F.col("prediction"), "constant_loss": F.lit(mean)}
+    means = (F.avg(loss.of(value, target)).alias(name) for name, value in predictions.items())
+    return predict(validation_rows(rows)).agg(*means).first().asDict()
+
+
 def loss_curve(trees: Trees, rows: DataFrame, task: Task, loss: Loss) -> DataFrame:
     """One row per round, from 1, with each split's size and mean loss under the trees so far.
 
@@ -83,11 +92,9 @@ def loss_curve(trees: Trees, rows: DataFrame, task: Task, loss: Loss) -> DataFra
 
 
 def _margins_by_round(trees: Trees, examples: DataFrame, *keep: str) -> DataFrame:
-    """One row per example and `round`, with the weighted sum of the trees so far as `margin`."""
-    values = [
-        [weight * float(value) for value in _LEAF_VALUE.findall(tree.toDebugString)]
-        for tree, weight in zip(trees.trees, trees.treeWeights)
-    ]
+    """One row per example and `round`, with the sum of its leaves so far as `margin`."""
+    all_nodes = nodes_of(examples.sparkSession, trees)
+    values = [[node.value for node in nodes if node.is_leaf] for nodes in all_nodes]
     by_tree_and_leaf = F.from_json(F.lit(json.dumps(values)), "array<array<double>>")
     leaves = vector_to_array("leaves").cast("array<int>")
     steps = F.transform(leaves, lambda leaf, tree: by_tree_and_leaf[tree][leaf])

@@ -31,6 +31,7 @@ from lanecast.models.demand import (
     TrailingAverageBaseline,
     require_trainable,
 )
+from lanecast.models.histograms import Stopping
 from lanecast.models.saved_build import SavedBuild
 from lanecast.operators import evaluation, scenarios, scorecards
 from lanecast.operators.actions import queue_actions
@@ -77,6 +78,11 @@ class Training:
     series: int | None = LEADING_SERIES
     consistent_features: bool = False
 
+    def stopped_early(self, stopping: Stopping = Stopping()) -> Training:
+        """The same, with both models trained only while watched rows improve."""
+        delivery, demand = (replace(own, stopping=stopping) for own in (self.delivery, self.demand))
+        return replace(self, delivery=delivery, demand=demand)
+
 
 @dataclass(frozen=True)
 class DeliveryRisk:

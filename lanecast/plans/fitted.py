@@ -8,18 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecast.columns import LATE
-from lanecast.models.delivery import DELIVERY_TASK
-from lanecast.models.demand import DEMAND_TASK
-from lanecast.models.losses import LogLoss, SquaredError, loss_curve
+from lanecast.models import versions
+from lanecast.models.delivery import DELIVERY_TASK, LateDeliveryClassifier
+from lanecast.models.demand import DEMAND_TASK, DemandRegressor
+from lanecast.models.explanations import explain_orders
+from lanecast.models.histograms import Stopping
+from lanecast.models.losses import LogLoss, Loss, SquaredError, holdout_losses, loss_curve
 from lanecast.models.saved_build import SavedBuild
 from lanecast.operators import forecast
 from lanecast.operators.demand import Panel
 from lanecast.operators.exposure import EXPOSURE_ORDER
-from lanecast.operators.importance import stack_importances, with_relative_importance
+from lanecast.operators.importance import Task, stack_importances, with_relative_importance
 from lanecast.operators.kpis import Labels
 from lanecast.operators.lines import OPEN_STATUSES, open_lines
 from lanecast.operators.ranking import with_position
+from lanecast.operators.reshaping import literal_table
 from lanecast.operators.scorecards import order_predictions
+from lanecast.operators.splits import with_chronological_split
 from lanecast.plans.analysis import (
     CLASSIFIER_COLUMNS,
     Decisions,
@@ -33,8 +38,15 @@ from lanecast.plans.analysis import (
     train_demand,
 )
 from lanecast.plans.publication import publish_build
-from lanecast.plans.staging import read_delivered, stage_daily_demand, stage_orders_and_demand
+from lanecast.plans.staging import (
+    read_delivered,
+    stage_daily_demand,
+    stage_orders,
+    stage_orders_and_demand,
+)
+from lanecast.publishing.privacy import require_anonymous
 from lanecast.publishing.products import publish, reconcile
+from lanecast.sources import filesystem
 from lanecast.sources.marketplace import (
     Marketplace,
     export_marketplace_csv,
@@ -189,6 +201,75 @@ def full_training_job(
     return stage(delivery.unionByName(demand), "loss-curves")
 
 
+def early_stopping_job(
+    spark: SparkSession,
+    folder: str,
+    model_dir: str | None = None,
+    training: Training = Training(),
+    stopping: Stopping = Stopping(),
+) -> DataFrame:
+    """Train both models until a watched tenth of their rows stops improving; save and judge them.
+
+    This spares the rounds that would only overfit, and gives the demand model its L2 penalty. With
+    too few rows to watch any, all rounds are grown. Both models are saved as a new version under
+    `model_dir`, and judged on the held-out rows as loaded from there. A model without rows to train
+    on is a ValueError.
+    """
+    training = training.stopped_early(stopping)
+    version = versions.new_version(result_folder(spark, model_dir, "stopped-models"))
+    orders, daily = stage_orders_and_demand(read_delivered(spark, folder), CLASSIFIER_COLUMNS)
+
+    def report(
+        model: LateDeliveryClassifier | DemandRegressor, rows: DataFrame, task: Task, loss: Loss
+    ) -> dict:
+        size = {"model": task.name, "rounds": model.trees.getNumTrees}
+        return size | model.progress | holdout_losses(model.predict, rows, task, loss)
+
+    def delivery_report() -> dict:
+        risk = DeliveryRisk.fitted(orders, training)
+        risk.model.write(version)
+        model = LateDeliveryClassifier.read(spark, version)
+        matrix = model.encoder.encode(risk.orders, LATE, "split")
+        return report(model, matrix, DELIVERY_TASK, LogLoss())
+
+    def demand_report() -> dict:
+        model, matrix = train_demand(leading_panel(daily, training.series), training)
+        model.write(path := filesystem.join(version, "demand"))
+        return report(DemandRegressor.read(spark, path), matrix, DEMAND_TASK, SquaredError())
+
+    columns = (
+        "model string, fit_rows long, watch_rows long, rounds int, watch_losses array<double>, "
+        "validation_loss double, constant_loss double"
+    )
+    return literal_table(spark, in_parallel(spark, delivery_report, demand_report), columns)
+
+
+def order_risk_explanations(
+    spark: SparkSession, folder: str, model_dir: str | None = None, training: Training = Training()
+) -> DataFrame:
+    """How much each of its 19 features raised or lowered every delivered order's late risk.
+
+    It shows a planner why an order was flagged. The classifier comes from `model_dir`; if none is
+    saved there yet, one is trained and saved first. The explanations are written as Parquet to a
+    new folder under `explanations` beside it, and read back.
+    """
+    home, market = result_folder(spark, model_dir, "model"), read_delivered(spark, folder)
+    if LateDeliveryClassifier.is_saved(spark, home):
+        model = LateDeliveryClassifier.load(spark, home)
+        staged = stage_orders(market, CLASSIFIER_COLUMNS, model.line_medians)
+        orders = with_chronological_split(staged.rows)
+    else:
+        risk = DeliveryRisk.fitted(stage_orders(market, CLASSIFIER_COLUMNS), training)
+        risk.model.save(home)
+        model, orders = LateDeliveryClassifier.load(spark, home), risk.orders
+
+    explained = explain_orders(model, orders, "split")
+    require_anonymous({"explanations": explained})
+    path = versions.new_version(filesystem.join(home, "explanations"))
+    explained.write.parquet(path)
+    return spark.read.schema(explained.schema).parquet(path)
+
+
 def fitted_classifier_report(
     spark: SparkSession, folder: str, training: Training = Training()
 ) -> DataFrame:

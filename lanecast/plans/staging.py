@@ -41,12 +41,14 @@ def read_delivered(spark: SparkSession, folder: str) -> Marketplace:
     return read_marketplace(spark, folder, [DELIVERED_STATUS])
 
 
-def stage_orders(market: Marketplace, columns: Collection[str]) -> StagedOrders:
-    """The delivered orders with the given columns."""
+def stage_orders(
+    market: Marketplace, columns: Collection[str], medians: Medians | None = None
+) -> StagedOrders:
+    """The delivered orders with the given columns. Any `medians` stand in for the lines' own."""
     if not _needs_medians(columns):
         return StagedOrders(stage(delivered_orders(market, columns), "orders"))
     with _shared_lines(market, rollup_inputs(columns)) as lines:
-        return _orders_from(lines, columns)
+        return _orders_from(lines, columns, medians)
 
 
 def stage_daily_demand(market: Marketplace) -> DataFrame:
