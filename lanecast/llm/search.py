@@ -1,14 +1,19 @@
 """Exact top-k search by inner product, with branch and bound over columns.
 
-A task holds a tile: one block of queries and one shard of the candidates, stored dimension by
-dimension. Scores are accumulated a few dimensions at a time. By Cauchy-Schwarz, the dimensions
-still to come add at most the product of the two vectors' remaining norms, so a candidate that
-cannot reach the k-th best score known so far leaves the list before the next dimensions are read.
+Candidates stay where they are scanned, and stream past a block of queries in tiles that are stored
+dimension by dimension. Scores are accumulated a few dimensions at a time. By Cauchy-Schwarz, the
+dimensions still to come add at most the product of the two vectors' remaining norms, so a candidate
+that cannot reach the k-th best score known so far leaves the list before the next ones are read.
+
+Only hits are shuffled. Where tasks are many, each would send k for every query, so ever larger
+samples of the candidates are searched first. Each gives the next, and at last the search of all
+candidates, a floor that few of them reach.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanecast.llm.batches import ranges
+from lanecast.llm.batches import offsets_of, ranges
+from lanecast.operators.ranking import with_position
+from lanecast.operators.reshaping import stacked
+from lanecast.workspace import stage
 
 _HITS = pa.schema([(name, pa.int64()) for name in ("query_id", "vec_id", "score")])
 _LARGEST_EXACT_DOUBLE = 2.0**53
@@ -28,6 +36,9 @@ _BOUND_SLACK = 1e-12
 _QUERIES_AT_ONCE, _CANDIDATES_AT_ONCE = 16, 4096
 # A pair picked out of a list costs about as much as sixteen in a matrix product.
 _SHARE_TO_COMPACT = 1 / 16
+# A search sends about this many times k hits for each query, at most.
+_SAMPLE_GROWTH = 32
+_VALUES_PER_TASK = 2**25
 
 
 def top_k_inner_products(
@@ -37,12 +48,14 @@ def top_k_inner_products(
     scale: float = 1024.0,
     tile_values: int = 2**21,
     block_dimensions: int = 8,
+    broadcast_values: int = 2**23,
 ) -> DataFrame:
     """Each query's `k` best candidates, as query_id, rank (from 1), vec_id and score.
 
     Both tables have `vec_id` and `embedding`; other columns are ignored. A component x counts as
     the integer floor(`scale` * x), so scores are exact, and ties go to the smaller id. A candidate
     with the query's own id is skipped. A tile holds about `tile_values` components of each side.
+    The candidates are scanned once for each block of at most `broadcast_values` query components.
 
     Rows with a null id or vector, or a null or non-finite component, take no part. Shorter and
     empty vectors are filled up with zeros. A repeated candidate row is found as often as it occurs,
@@ -50,27 +63,25 @@ def top_k_inner_products(
     reported as the nearest long. If either table is empty, so is the result.
     """
     asked = _quantised(queries, scale).groupBy("vec_id").agg(F.max("vector").alias("vector"))
-    # No query can find more than k copies of a row, and a shard would get them all.
-    copies = _quantised(candidates, scale).groupBy("vec_id", "vector").count()
-    findable = F.array_repeat("vector", F.least("count", F.lit(k)).cast("int"))
-    offered = copies.select("vec_id", F.explode(findable).alias("vector"))
-
-    extent = F.count("*"), F.greatest(F.max(F.size("embedding")), F.lit(1))
-    counts, widths = zip(*(side.agg(*extent).first() for side in (queries, candidates)))
-    blocks, shards = (max(math.ceil(count * max(widths) / tile_values), 1) for count in counts)
+    asked, offered = with_position(asked, ["vec_id"]), _quantised(candidates, scale)
+    (n_queries, query_width), (n_candidates, width) = (
+        rows.agg(F.count("*"), F.greatest(F.max(F.size(column)), F.lit(1))).first()
+        for rows, column in ((asked, "vector"), (candidates, "embedding"))
+    )
     cores = candidates.sparkSession.sparkContext.defaultParallelism
-    blocks = max(blocks, math.ceil(cores / shards))
-
-    def search(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
-        return _search_tile(query_rows, candidate_rows, k, block_dimensions)
+    tasks = max(n_candidates * width / _VALUES_PER_TASK, cores)
+    samples = math.ceil(math.log(max(n_candidates / k, 1), _SAMPLE_GROWTH)) - 1
+    strides = [_SAMPLE_GROWTH**level for level in range(samples, 0, -1) if tasks > _SAMPLE_GROWTH]
+    search = _Search(k, block_dimensions, max(tile_values // max(width, query_width), 1))
 
-    hits = (
-        _tiled(asked, ("block", blocks), ("shard", shards))
-        .cogroup(_tiled(offered, ("shard", shards), ("block", blocks)))
-        .applyInArrow(search, "query_id long, vec_id long, score long")
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    found, block_rows = [], max(broadcast_values // query_width, 1)
+    for start in range(0, max(n_queries, 1), block_rows):
+        block = _query_block(asked.where(F.col("position").between(start + 1, start + block_rows)))
+        for stride in strides:
+            sample = offered.where(F.pmod(F.xxhash64("vec_id"), stride) == 0)
+            block = _with_floors(block, _hits(search, block, sample).where(f"rank = {k}").toArrow())
+        found.append(_hits(search, block, offered))
+    return stacked(found)
 
 
 def _quantised(rows: DataFrame, scale: float) -> DataFrame:
@@ -81,15 +92,79 @@ def _quantised(rows: DataFrame, scale: float) -> DataFrame:
     return scaled.where(F.col("vec_id").isNotNull() & is_finite)
 
 
-def _tiled(rows: DataFrame, dealt: tuple[str, int], repeated: tuple[str, int]):
-    """Deal rows along one side of the grid of tiles, and repeat them along the other."""
-    return (
-        rows.withColumn(dealt[0], F.pmod(F.hash("vec_id", "vector"), dealt[1]))
-        .withColumn(repeated[0], F.explode(F.sequence(F.lit(0), F.lit(repeated[1] - 1))))
-        .groupBy("block", "shard")
+def _query_block(asked: DataFrame) -> pa.Table:
+    """Queries by id, in the narrowest type that holds them, with no floor yet."""
+    block = asked.select("vec_id", "vector").toArrow().sort_by("vec_id")
+    vectors = block["vector"].combine_chunks()
+    values = np.floor(vectors.flatten().to_numpy())
+    largest = np.abs(values).max(initial=0)
+    narrow = next((t for t in (np.int8, np.int16, np.int32) if largest <= np.iinfo(t).max), float)
+    offsets = offsets_of(vectors.value_lengths().to_numpy())
+    return pa.table(
+        {
+            "vec_id": block["vec_id"],
+            "vector": pa.LargeListArray.from_arrays(offsets, values.astype(narrow)),
+            "floor_score": np.full(len(block), _LONG.min),
+            "floor_id": np.full(len(block), _LONG.max),
+        }
     )
 
 
+def _with_floors(block: pa.Table, kth_hits: pa.Table) -> pa.Table:
+    """Record each query's k-th best hit so far. Nothing that ranks below it is needed."""
+    places = np.searchsorted(block["vec_id"].to_numpy(), kth_hits["query_id"].to_numpy())
+    for name, source in (("floor_score", "score"), ("floor_id", "vec_id")):
+        floors = block[name].to_numpy().copy()
+        floors[places] = kth_hits[source].to_numpy()
+        block = block.drop_columns(name).append_column(name, pa.array(floors))
+    return block
+
+
+def _hits(search: _Search, block: pa.Table, candidates: DataFrame) -> DataFrame:
+    """The staged and ranked hits of a block of queries."""
+    shared = candidates.sparkSession.sparkContext.broadcast(block)
+    schema = "query_id long, vec_id long, score long"
+    hits = candidates.mapInArrow(lambda batches: search.scan(shared.value, batches), schema)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    ranked = hits.select("query_id", rank.alias("rank"), "vec_id", "score")
+    staged = stage(ranked.where(F.col("rank") <= search.k), "hits")
+    shared.destroy()
+    return staged
+
+
+@dataclass(frozen=True)
+class _Search:
+    k: int
+    block_dimensions: int
+    tile_rows: int
+
+    def scan(self, block: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A task's best hits. Each tile raises the floors for the next."""
+        best = _HITS.empty_table()
+        for tile in self._tiles(batches):
+            parts = (block.slice(at, self.tile_rows) for at in range(0, len(block), self.tile_rows))
+            hits = [_search_tile(part, tile, self.k, self.block_dimensions) for part in parts]
+            order = [("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")]
+            best = pa.concat_tables([best, *hits]).sort_by(order)
+            query_ids = best["query_id"].to_numpy()
+            ranks = np.arange(len(best)) - np.searchsorted(query_ids, query_ids)
+            block = _with_floors(block, best.filter(ranks == self.k - 1))
+            best = best.filter(ranks < self.k)
+        yield from best.to_batches()
+
+    def _tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            for start in range(0, len(batch), self.tile_rows):
+                piece = batch.slice(start, self.tile_rows)
+                if sum(map(len, waiting)) + len(piece) > self.tile_rows:
+                    yield pa.Table.from_batches(waiting)
+                    waiting = []
+                waiting.append(piece)
+        if waiting:
+            yield pa.Table.from_batches(waiting)
+
+
 @dataclass(frozen=True)
 class _Vectors:
     """Vectors side by side, as blocks of dimensions and the norm that remains after each block."""
@@ -111,35 +186,39 @@ class _Vectors:
 
 
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, step: int) -> pa.Table:
-    if not len(queries) or not len(candidates):
-        return _HITS.empty_table()
+    """Each query's `k` best hits among those that rank no lower than its floor."""
     candidates = candidates.sort_by("vec_id")
-    query_ids, ids = (side["vec_id"].to_numpy() for side in (queries, candidates))
+    ids = candidates["vec_id"].to_numpy()
+    facts = np.array([queries[name].to_numpy() for name in ("vec_id", "floor_score", "floor_id")])
     sides = _vertical_layout(queries["vector"], candidates["vector"])
     largest = math.prod(np.linalg.norm(side, axis=0).max() for side in sides)
     asked, offered = (_Vectors.of(side, step, largest >= _LARGEST_EXACT_DOUBLE) for side in sides)
     groups = (slice(at, at + _QUERIES_AT_ONCE) for at in range(0, len(queries), _QUERIES_AT_ONCE))
     slack = _BOUND_SLACK * largest
-    found = [_best_hits(asked[group], query_ids[group], offered, ids, k, slack) for group in groups]
+    found = [_best_hits(asked[group], facts[:, group], offered, ids, k, slack) for group in groups]
     return pa.table(list(np.hstack(found)), schema=_HITS)
 
 
 def _best_hits(
-    asked: _Vectors, query_ids: np.ndarray, offered: _Vectors, ids: np.ndarray, k: int, slack: float
+    asked: _Vectors, facts: np.ndarray, offered: _Vectors, ids: np.ndarray, k: int, slack: float
 ) -> np.ndarray:
     """The query id, candidate id and score of each query's `k` best, given ascending `ids`.
 
     Candidates are met in chunks that start small, so that the later ones have a score to beat.
     """
     best = np.empty((3, 0), np.int64)
-    to_beat = np.full(len(query_ids), -math.inf)
+    query_ids, floors, floor_ids = facts
+    # The least long stands for no floor, and also for any score too low to be told from it.
+    to_beat = np.where(floors > _LONG.min, floors - 0.5, -math.inf)
     start = 0
     while start < len(ids):
         end = start + min(max(start, 4 * k), _CANDIDATES_AT_ONCE)
         queries, places, scores = _pairs_above(asked, offered[start:end], to_beat - slack)
         saturated = np.clip(scores, _LONG.min, _LONG.max).astype(np.int64)
         hits = np.stack([queries, ids[start + places], saturated])
-        best = np.hstack([best, hits[:, hits[1] != query_ids[queries]]])
+        wins_tie = (saturated == floors[queries]) & (hits[1] <= floor_ids[queries])
+        counts = ((saturated > floors[queries]) | wins_tie) & (hits[1] != query_ids[queries])
+        best = np.hstack([best, hits[:, counts]])
         best = best[:, np.lexsort([best[1], ~best[2], best[0]])]
         ranks = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0])
         full, _, lowest = best[:, ranks == k - 1]

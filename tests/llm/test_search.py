@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from lanecast.llm import search as searching
 from lanecast.llm.search import _search_tile, top_k_inner_products
 from tests.comparing import rows_of
 
@@ -38,14 +39,20 @@ def search(spark, rows, k=10, **options) -> list[tuple]:
     return rows_of(top_k_inner_products(table.where("vec_id % 100 = 0"), table, k, **options))
 
 
-@pytest.mark.parametrize(("tile_values", "block_dimensions"), [(2**21, 8), (3000, 3)])
-def test_pruning_and_tiling_lose_no_neighbour(spark, tile_values, block_dimensions):
+SMALL_STEPS = {"tile_values": 700, "block_dimensions": 3, "broadcast_values": 100}
+
+
+@pytest.mark.parametrize(("options", "sample_growth"), [({}, 32), (SMALL_STEPS, 5)])
+def test_pruning_tiles_blocks_and_floors_lose_no_neighbour(
+    spark, monkeypatch, options, sample_growth
+):
+    monkeypatch.setattr(searching, "_SAMPLE_GROWTH", sample_growth)
+    monkeypatch.setattr(searching, "_VALUES_PER_TASK", 1_000)
     draw = np.random.default_rng(1)
     matrix = draw.normal(size=(900, 20)) * draw.lognormal(size=(900, 1)) / np.arange(1, 21)
     matrix[1::3] = matrix[100]
     rows = list(enumerate(matrix.tolist()))
-    found = search(spark, rows, tile_values=tile_values, block_dimensions=block_dimensions)
-    assert found == brute_force(rows, 10)
+    assert search(spark, rows, **options) == brute_force(rows, 10)
 
 
 @pytest.mark.parametrize("decay", [0, 1])
@@ -59,9 +66,16 @@ def test_a_large_tile_full_of_ties_matches_all_scores_sorted(decay):
     for query_id, scores in zip(ids, matrix[:70] @ matrix.T):
         order = np.lexsort([ids, -scores])
         expected += [(query_id, ids[at], scores[at]) for at in order[ids[order] != query_id][:10]]
-    found = _search_tile(tile.slice(0, 70), tile, k=10, step=2)
+    block = tile.slice(0, 70).sort_by("vec_id").append_column("floor_score", [[-(2**63)] * 70])
+    block = block.append_column("floor_id", [[2**63 - 1] * 70])
+    found = _search_tile(block, tile, k=10, step=2)
     assert sorted(zip(*found.to_pydict().values())) == sorted(expected)
 
+    # Under the floors of the result, a task that holds half of the candidates sends only its part.
+    block, half = searching._with_floors(block, found.take(np.arange(9, 700, 10))), set(ids[:6_000])
+    sent = _search_tile(block, tile.slice(0, 6_000), k=10, step=2)
+    assert sorted(zip(*sent.to_pydict().values())) == sorted(h for h in expected if h[1] in half)
+
 
 def test_odd_vectors_ties_and_repeats(spark):
     rows = [
