@@ -84,7 +84,8 @@ class Bags:
             cells = self.table[:, ranges(self.marks[words], lengths)]
             weights = np.broadcast_to(np.repeat(repeats, lengths), cells.shape)[cells >= 0]
             buckets, which = np.unique(cells[cells >= 0], return_inverse=True)
-            found.append((buckets, (np.bincount(which, weights) / weights.sum()).astype(np.float32)))
+            shares = np.bincount(which, weights) / weights.sum()
+            found.append((buckets, shares.astype(np.float32)))
         return found
 
     def _by_text(self, by_place: np.ndarray) -> np.ndarray:

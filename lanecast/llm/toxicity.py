@@ -2,7 +2,7 @@
 
 A text is the mean of the vectors of all its `subwords`. The vectors and the softmax are trained
 together by stochastic gradient descent (Joulin and others, 2017), on a bounded sample of labelled
-texts. A misspelling that training never saw still shares most of its vectors with the word it hides.
+texts. A misspelling that training never saw still shares most vectors with the word it hides.
 
 A few toxic words hardly move the mean of a long text, so with one learning rate the model would
 learn its examples' rare words by heart first. Each vector's rate therefore grows with how unevenly
@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanecast.llm import corpus
@@ -74,22 +74,14 @@ def train_toxicity(
     """
     verdicts = labels.where(F.isnotnull("toxic")).groupBy(corpus.doc_id())
     verdicts = verdicts.agg(F.max(F.col("toxic").cast("int") == TOXIC).cast("int").alias("label"))
-    sized = docs.select(corpus.doc_id(), corpus.text_key(), F.octet_length(corpus.text()).alias("n"))
-    texts = sized.distinct().join(verdicts, "doc_id").groupBy("text_key", "n")
+    size = F.octet_length(corpus.text()).alias("n")
+    sized = docs.select(corpus.doc_id(), corpus.text_key(), size).distinct()
+    texts = sized.join(verdicts, "doc_id").groupBy("text_key", "n")
     texts = stage(texts.agg(F.max("label").alias("label")), "labelled-texts")
 
-    by_draw = Window.partitionBy("label").orderBy("text_key")
-    drawn = (
-        texts.where(F.col("n") <= training.sample_bytes)
-        .withColumn("turn", F.row_number().over(by_draw))
-        .where(F.col("turn") <= training.sample_texts)
-        .withColumn("bytes_so_far", F.sum("n").over(by_draw))
-        .where(F.col("bytes_so_far") <= training.sample_bytes)
-    )
-    drawn = stage(drawn.select("text_key", "label"), "drawn-texts")
-    examples = docs.select(corpus.text_key(), corpus.valid_text()).join(
-        F.broadcast(drawn), "text_key"
-    )
+    drawn = pa.concat_tables(_draw(texts, label, training) for label in (CLEAN, TOXIC))
+    chosen = F.broadcast(docs.sparkSession.createDataFrame(drawn))
+    examples = docs.select(corpus.text_key(), corpus.valid_text()).join(chosen, "text_key")
 
     def fit(sample: pa.Table) -> pa.Table:
         sample = sample.sort_by("text_key")
@@ -102,9 +94,9 @@ def train_toxicity(
     vectors, output, bias = _untrained(training)
     for layer, packed in zip((vectors, output, bias), fitted["layers"].combine_chunks().flatten()):
         layer.flat = np.frombuffer(packed.as_buffer(), np.float32)
-    for rows, sign in ((texts, 1), (drawn, -1)):
-        for label, count in rows.groupBy("label").count().collect():
-            bias[label] += sign * math.log(count)
+    sampled = np.bincount(drawn["label"].to_numpy(), minlength=2)
+    for label, count in texts.groupBy("label").count().collect():
+        bias[label] += math.log(count / max(sampled[label], 1))
     return ToxicityModel(training.subwords, vectors, output, bias)
 
 
@@ -128,6 +120,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return rows.mapInArrow(score, "doc_id long, score double")
 
 
+def _draw(texts: DataFrame, label: int, training: ToxicityTraining) -> pa.Table:
+    """The keys of a class's texts with the smallest hashes, as far as both bounds allow."""
+    own = texts.where((F.col("label") == label) & (F.col("n") <= training.sample_bytes))
+    first = own.orderBy("text_key").limit(training.sample_texts).toArrow()
+    return first.filter(np.cumsum(first["n"].to_numpy()) <= training.sample_bytes).drop_columns("n")
+
+
 def _untrained(training: ToxicityTraining) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     output = np.random.default_rng(training.seed).normal(size=(training.dimensions, 2))
     output /= np.linalg.norm(output[:, TOXIC] - output[:, CLEAN])
