@@ -64,7 +64,8 @@ WITH texts AS (
     SELECT *, 1 + 1000000000 * (n + 2) // sum(n + 2) OVER (PARTITION BY lang, source) AS p
     FROM counts
 ), language_shares AS (
-    SELECT lang, term, 1 + 1000000000 * (sum(n) + 2) // sum(sum(n) + 2) OVER (PARTITION BY lang) AS q
+    SELECT lang, term,
+        1 + 1000000000 * (sum(n) + 2) // sum(sum(n) + 2) OVER (PARTITION BY lang) AS q
     FROM counts GROUP BY lang, term
 ), pair_sums AS (
     SELECT lang, own.source, other.source AS item,

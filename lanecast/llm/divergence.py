@@ -29,7 +29,7 @@ def audit_sources(
     docs: DataFrame,
     min_documents: int = 10,
     top_terms: int = 10,
-    block_terms: int = 2**15,
+    block_terms: int = 2**12,
     band_sources: int = 64,
     broadcast_bytes: int = 32 * 2**20,
 ) -> DataFrame:

@@ -184,7 +184,8 @@ def _count_at_shards(docs: DataFrame, shards: DataFrame) -> DataFrame:
 
     def count(words: pa.Table, shard: pa.Table) -> pa.Table:
         transducer = Transducer.from_bytes(shard["transducer"][0].as_py())
-        found = transducer.ordinals(_as_words(words["term"].combine_chunks()), np.arange(len(words)))
+        spelled = _as_words(words["term"].combine_chunks())
+        found = transducer.ordinals(spelled, np.arange(len(words)))
         numbered = words.append_column("ordinal", pc.add(found, shard["first_ordinal"][0]))
         return numbered.filter(found >= 0).select(["lang", "source", "ordinal", "count"])
 
@@ -197,9 +198,8 @@ def _count_at_shards(docs: DataFrame, shards: DataFrame) -> DataFrame:
     words = stage(words, "addressed-terms")
     parts = words.groupBy(*key).agg(F.ceil(F.count("*") / _ROWS_PER_WALK).alias("parts"))
     parts = stage(parts, "shard-parts")
-    dealt = corpus.join_lookup(words, parts, key, spread).withColumn("part", F.pmod(spread, "parts"))
+    dealt = corpus.join_lookup(words, parts, key, spread)
+    dealt = dealt.withColumn("part", F.pmod(spread, "parts")).groupBy(*key, "part")
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     copies = shards.join(parts, key).withColumn("part", every_part).drop("parts")
-    return dealt.groupBy(*key, "part").cogroup(copies.groupBy(*key, "part")).applyInArrow(
-        count, _COUNTS
-    )
+    return dealt.cogroup(copies.groupBy(*key, "part")).applyInArrow(count, _COUNTS)

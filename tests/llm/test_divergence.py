@@ -84,7 +84,8 @@ def test_small_shards_bands_and_parts_without_broadcasts_change_nothing(
     monkeypatch.setattr(vocabulary, "_ROWS_PER_WALK", 300)
     docs, small = documents(spark, rows), {"block_terms": 70, "band_sources": 3}
     for limit in (0, 2**20):
-        assert rows_of(audit_sources(docs, 3, broadcast_bytes=limit, **small)) == brute_force(rows, 3)
+        found = audit_sources(docs, 3, broadcast_bytes=limit, **small)
+        assert rows_of(found) == brute_force(rows, 3)
 
 
 def test_a_share_stays_exact_for_trillions_of_occurrences(spark):
