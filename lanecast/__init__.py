@@ -1,3 +1,3 @@
 """Late-delivery risk, demand forecasts and inventory decisions for a marketplace, on Spark."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
