@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from lanecast.llm import corpus
 from lanecast.llm.batches import LOWER_CASE, Words, offsets_of, ranges, text_slices
 from lanecast.llm.components import LINKS, connected_components, spanning_stars
-from lanecast.workspace import stage
+from lanecast.workspace import fits_broadcast, stage
 
 HASH_SEED = 42
 _BITS = 64
@@ -63,23 +63,32 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each of the `near_duplicate_groups`.
 
-    It is the row with the smallest id, null last. A hash of the row breaks ties.
+    It is the row with the smallest id, null last. A hash of the row breaks ties. While the keys of
+    the rows that go are few enough to broadcast, only texts whose id and text repeat are shuffled.
     """
-    rooted = _rooted(_fingerprinted(docs, shingle_words), max_distance, segment_bits)
+    printed = _fingerprinted(docs, shingle_words)
+    rooted = _rooted(printed, max_distance, segment_bits)
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first")).select("first.*")
     rows = docs.select(corpus.whole_row(), corpus.doc_id(), corpus.text_key())
     # With plain keys that are never null, the window and the join share one shuffle of the texts.
     key = ["no_id", "doc_id", "text_key"]
-    by_content = Window.partitionBy(*key).orderBy(corpus.row_hash())
-    return (
-        rows.withColumn("no_id", F.isnull("doc_id"))
-        .fillna({"doc_id": 0})
-        .withColumn("repeat", F.row_number().over(by_content))
-        .where(F.col("repeat") == 1)
-        .join(firsts.fillna({"doc_id": 0}), key, "semi")
-        .select("row.*")
+    printed, firsts, rows = (
+        table.withColumn("no_id", F.isnull("doc_id")).fillna({"doc_id": 0})
+        for table in (printed, firsts, rows)
     )
 
+    def without_repeats(some: DataFrame) -> DataFrame:
+        repeat = F.row_number().over(Window.partitionBy(*key).orderBy(corpus.row_hash()))
+        return some.withColumn("repeat", repeat).where(F.col("repeat") == 1).drop("repeat")
+
+    verdicts = printed.groupBy(*key).count().join(firsts.withColumn("stays", F.lit(1)), key, "left")
+    affected = stage(verdicts.where("stays IS NULL OR count > 1"), "dropped-keys")
+    if not fits_broadcast(affected):
+        return without_repeats(rows).join(firsts, key, "semi").select("row.*")
+    untouched = rows.join(F.broadcast(affected), key, "anti")
+    repeated = rows.join(F.broadcast(affected.where("stays = 1")), key, "semi")
+    return untouched.union(without_repeats(repeated)).select("row.*")
+
 
 def near_fingerprint_links(
     fingerprints: DataFrame, max_distance: int = 2, segment_bits: int = 2

@@ -8,7 +8,7 @@ import xxhash
 
 from lanecast.llm.components import connected_components
 from lanecast.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_fingerprint_links
-from tests.comparing import lookup, rows_of
+from tests.comparing import lookup, rows_of, settings
 from tests.llm.samples import documents, in_order, lower_ascii, odd_rows, prose, words
 
 
@@ -54,10 +54,12 @@ def test_groups_match_all_pairs(spark, without_broadcasts):
     assert rows_of(near_duplicate_groups(documents(spark, rows))) == expected
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_exactly_one_row_of_each_group_stays(spark, broadcast_limit):
     rows = rows_with_near_copies()
     docs = documents(spark, rows)
-    kept = drop_near_duplicates(docs)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     # The two texts under the id 10 are two groups, and so are the two without an id.
     expected = [*{group for *_, group in brute_force(rows)}, 10, None]
