@@ -84,28 +84,35 @@ class _TextEncoder:
 
 
 class _WordEncoder(_TextEncoder):
-    """Remembers the ids of the words it met first, which are mostly the common ones."""
+    """Remembers the ids of the words it met first, which are mostly the common ones.
+
+    They are kept in the chunks in which they came, as joining those would hold them twice.
+    """
 
     slice_bytes = 3 * 2**20
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__(tokenizer)
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], _ID_LISTS)
+        self._words, self._ids = [pa.array([], pa.large_binary())], [pa.array([], _ID_LISTS)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        # Arrow would otherwise keep the last slice's memory beside what NumPy needs for this one.
+        pa.default_memory_pool().release_unused()
         words = Words.of(texts)
         coded = words.as_array().dictionary_encode()
         # Hashing the few words at hand and probing with all known ones takes the least memory.
-        met = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        met = pc.index_in(pa.chunked_array(self._words), coded.dictionary)
+        known = met.drop_null().to_numpy()
         places = np.full(len(coded.dictionary), -1)
-        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        places[known] = np.arange(len(known))
         new = coded.dictionary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
+        places[places < 0] = len(known) + np.arange(len(new))
 
-        known_ids = pa.concat_arrays([self._ids, self._id_lists(new)])
-        if len(known_ids) <= _REMEMBERED_WORDS:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), known_ids
-        lists = known_ids.take(places).take(coded.indices)
+        known_ids, new_ids = pa.chunked_array(self._ids).filter(met.is_valid()), self._id_lists(new)
+        if len(met) + len(new) <= _REMEMBERED_WORDS:
+            self._words.append(new)
+            self._ids.append(new_ids)
+        lists = pa.concat_arrays([*known_ids.chunks, new_ids]).take(places).take(coded.indices)
         word_offsets = offsets_of(lists.value_lengths().to_numpy())
         return lists.flatten().to_numpy(), word_offsets[words.firsts]
 
