@@ -161,6 +161,15 @@ def test_a_setting_that_the_sessions_owner_chose_is_kept(spark):
     assert own.conf.get(session.INITIAL_SHUFFLE_WIDTH, None) is None
 
 
+def test_only_a_starting_stream_gets_one_partition_per_core(spark):
+    own = spark.newSession()
+    own.conf.unset(session.SHUFFLE_WIDTH)
+    session.prepare_for_joins(own, input_bytes=1_000)
+    with session.state_stores_by_core(own):
+        assert int(own.conf.get(session.SHUFFLE_WIDTH)) == own.sparkContext.defaultParallelism
+    assert own.conf.get(session.SHUFFLE_WIDTH, None) is None
+
+
 def test_shuffles_widen_with_the_input_and_never_narrow(spark):
     own, widths = spark.newSession(), []
     for input_bytes in (2**34, 2**30, 100 * 10**12):

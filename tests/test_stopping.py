@@ -14,16 +14,18 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
+from lanecast.cli import main
 from lanecast.columns import LATE
 from lanecast.models import stopping
 from lanecast.models.boosting import Boosting, feature_vector
 from lanecast.models.delivery import LateDeliveryClassifier
 from lanecast.models.histograms import Stopping
 from lanecast.models.nodes import nodes_of
+from lanecast.models.saved_build import SavedBuild
 from lanecast.models.stopping import fit_stopped_trees, with_watched
 from lanecast.operators.importance import Task, roc_auc_by_variant
 from lanecast.plans.fitted import early_stopping_job
-from tests.comparing import defined_result, rows_of
+from tests.comparing import defined_result, published_rows, rows_of
 from tests.made_up import Shop
 from tests.test_models import FEW_TREES
 
@@ -127,6 +129,15 @@ def test_the_stopped_models_follow_the_rule_and_beat_the_mean(spark, data_root,
     assert delivery.validation_loss == pytest.approx(held_out_loss)
 
 
+def test_a_build_can_train_this_way(spark, small_sample, tmp_path):
+    options = ["--parquet", "--early-stopping", "--model-dir", str(tmp_path / "model")]
+    assert main(["build", small_sample, str(tmp_path), *options], spark) == 0
+    demand = SavedBuild.load(spark, str(tmp_path / "model")).demand
+    assert demand.trees.getNumTrees == len(demand.progress["watch_losses"]) - 1
+    assert len(published_rows(tmp_path, "demand_forecast")) == 72 * 28
+    assert any(float(row["importance"]) for row in published_rows(tmp_path, "feature_importance"))
+
+
 def test_few_rows_are_all_fitted_through_all_rounds(spark, tmp_path):
     folder = Shop().sale("punctual", 0).sale("late", 56, delivered=70).write(tmp_path)
     assert rows_of(early_stopping_job(spark, folder, training=FEW_TREES)) == [
