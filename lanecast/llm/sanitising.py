@@ -49,6 +49,9 @@ class DisclosurePolicy:
     word_distance: float = 2
     """The same where the term is all lower-case letters, and so less likely a name or a number."""
 
+    def hides(self, disclosure: Column) -> Column:
+        return disclosure >= min(self.generalise_at, self.remove_at)
+
 
 def find_disclosures(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
     """Per input row doc_id, the sanitised `text`, and `spans` of kind, start, end and replacement.
@@ -127,7 +130,7 @@ def _revealing_spans(
         F.first(_context()).alias("context"),
     )
     texts = corpus.stage_texts(texts, "personal-texts")
-    meetings = stage(_meetings(texts, policy), "meetings")
+    meetings = stage(_meetings(texts, n_docs, policy), "meetings")
     risks = stage(_disclosures(meetings, contexts, n_docs, policy), "disclosures")
     worst = (
         corpus.join_lookup(meetings, risks, ["circle", "term"], F.xxhash64("text_id"))
@@ -154,23 +157,36 @@ def _terms(text: str) -> Column:
     return F.explode(F.array_distinct(F.transform(spellings, lambda term: F.lower(term))))
 
 
-def _meetings(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """Every distinct term of a text with each of the text's circles, and its greatest closeness."""
-    stretches = texts.select("text_id", once(F.split("context", f"{_BLANK}+")).alias("all"))
-    stretches = stretches.withColumn("last", F.size("all") - 1)
-    stretches = stretches.select("*", F.posexplode("all").alias("number", "stretch"))
-    spellings = once(F.regexp_extract_all("stretch", F.lit(TERM), 0)).alias("all")
-    places = stretches.select("text_id", "number", "last", spellings).withColumn("n", F.size("all"))
-    places = places.select("*", F.posexplode("all").alias("at", "spelling"))
+def _disclosure(probability: Column, n_docs: int) -> Column:
+    return 1 + F.try_divide(F.log(probability), F.log(n_docs / F.col("n_entity")))
+
 
+def _meetings(texts: DataFrame, n_docs: int, policy: DisclosurePolicy) -> DataFrame:
+    """The terms of a text with each of the text's circles, and their greatest closeness.
+
+    Where a circle is this one text, a term scores at most what it would if it occurred nowhere
+    else. If even that is harmless, no count can change the verdict, and the term is not shuffled.
+    """
+    places = (
+        texts.join(_circles(texts), "text_id")
+        .withColumn("stretches", once(F.split("context", f"{_BLANK}+")))
+        .withColumn("last", F.size("stretches") - 1)
+        .select("*", F.posexplode("stretches").alias("number", "stretch"))
+        .withColumn("spellings", once(F.regexp_extract_all("stretch", F.lit(TERM), 0)))
+        .withColumn("n", F.size("spellings"))
+        .select("*", F.posexplode("spellings").alias("at", "spelling"))
+    )
     since_data = F.when(F.col("number") > 0, F.col("at"))
     until_data = F.when(F.col("number") < F.col("last"), F.col("n") - 1 - F.col("at"))
     is_plain = F.col("spelling").rlike(r"^[\p{Ll}\p{M}]+$")
     half = F.when(is_plain, policy.word_distance).otherwise(policy.name_distance)
-    remoteness = F.min(F.least(since_data, until_data) / half)
-    terms = places.groupBy("text_id", F.lower("spelling").alias("term"))
-    closeness = F.pow(0.5, remoteness * remoteness).alias("closeness")
-    return terms.agg(closeness).join(_circles(texts), "text_id")
+    closeness = F.pow(0.5, F.pow(F.least(since_data, until_data) / half, 2))
+    return (
+        places.withColumn("closeness", closeness)
+        .where((F.col("circle_texts") > 1) | policy.hides(_disclosure(F.col("closeness"), n_docs)))
+        .groupBy("text_id", "copies", "circle", "n_entity", F.lower("spelling").alias("term"))
+        .agg(F.max("closeness").alias("closeness"))
+    )
 
 
 def _circles(texts: DataFrame) -> DataFrame:
@@ -184,11 +200,12 @@ def _circles(texts: DataFrame) -> DataFrame:
     entities = mentions.groupBy("entity").agg(
         F.bit_xor(F.xxhash64("text_id")).alias("circle"),
         F.sum("copies").alias("n_entity"),
+        F.count("*").alias("circle_texts"),
     )
     members = corpus.join_lookup(
         mentions, stage(entities, "entities"), ["entity"], F.xxhash64("text_id")
     )
-    return members.select("text_id", "copies", "circle", "n_entity").distinct()
+    return members.select("text_id", "circle", "n_entity", "circle_texts").distinct()
 
 
 def _disclosures(
@@ -201,10 +218,9 @@ def _disclosures(
     )
     frequencies = contexts.select(_terms("context").alias("term")).groupBy("term").count()
     needed = stage(frequencies.join(meetings.select("term").distinct(), "term"), "term-frequencies")
-    information = F.log(n_docs / F.col("n_entity"))
-    disclosure = 1 + F.try_divide(F.log(F.col("n_both") / F.col("count")), information)
+    disclosure = _disclosure(F.col("n_both") / F.col("count"), n_docs)
     return (
         corpus.join_lookup(together, needed, ["term"], F.col("circle"))
         .select("circle", "term", disclosure.alias("disclosure"))
-        .where(F.col("disclosure") >= min(policy.generalise_at, policy.remove_at))
+        .where(policy.hides(F.col("disclosure")))
     )
