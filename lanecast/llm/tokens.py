@@ -52,12 +52,24 @@ def tokenize_into_pieces(
             ended = np.insert(ids, offsets[1:], end_id)
             yield _pieces(batch["doc_id"], ended, np.diff(offsets) + 1, max_length)
 
+    def cut_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from cut(batches)
+        # The worker lives on, idle, while the executor needs its memory for the later stages.
+        _release_memory()
+
     rows = docs.select(corpus.doc_id(), corpus.text())
     if by_word:
         # Small tasks would each encode the same common words again.
         tasks = math.ceil(estimated_bytes(docs) / _INPUT_BYTES_PER_TASK)
         rows = rows.coalesce(min(max(tasks, context.defaultParallelism), 2**31 - 1))
-    return rows.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
+    return rows.mapInArrow(cut_and_release, schema)
+
+
+def _release_memory() -> None:
+    """Hand back what Arrow's allocator and the system's have kept of freed memory."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 class _TextEncoder:
@@ -97,7 +109,7 @@ class _WordEncoder(_TextEncoder):
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         # Arrow would otherwise keep the last slice's memory beside what NumPy needs for this one.
-        pa.default_memory_pool().release_unused()
+        _release_memory()
         words = Words.of(texts)
         coded = words.as_array().dictionary_encode()
         # Hashing the few words at hand and probing with all known ones takes the least memory.
