@@ -2,7 +2,8 @@
 
 The rows are sorted by a hash of their key, and written in very small pages. A filter on some hashes
 then prunes three times: folders by their name, row groups by their statistics, and pages by
-Parquet's page index. So a key costs one page, however large the table is.
+Parquet's page index. So a key costs one page in each of its folder's few files, however large the
+table is.
 """
 
 from __future__ import annotations

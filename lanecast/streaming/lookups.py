@@ -27,8 +27,10 @@ from lanecast.workspace import estimated_bytes, fits_broadcast, in_parallel, sta
 
 # The hashes of the fetched keys become part of a plan, eight bytes each.
 MOST_FETCHED_KEYS = 100_000
-# Fetching pays while the table has this many bytes for each key that is asked for.
+# A fetch reads a small share of a table that has this many bytes for each key.
 _BYTES_PER_KEY = 8 * 2**10
+# Beyond a few keys, it is also quicker than a scan only if the table has this many for each.
+_FEW_KEYS, _BYTES_PER_FURTHER_KEY = 1_000, 96 * 2**10
 # Cutting down takes extra steps. They pay for a table that is this many times the batch.
 _TIMES_THE_BATCH = 4
 
@@ -53,7 +55,7 @@ class Lookup:
         """For one block, all rows whose key occurs in `batch`, and possibly others."""
         if not _dwarfs(self._table, batch):
             return nullcontext(self._table)
-        limit = min(estimated_bytes(self._table) // _BYTES_PER_KEY, MOST_FETCHED_KEYS)
+        limit = _keys_worth_fetching(estimated_bytes(self._table))
         [hashes] = batch.select(key_hash(self._key)).distinct().limit(limit + 1).toArrow().columns
         if len(hashes) <= limit:
             needed = self._copy.fetch(hashes.to_pylist())
@@ -106,5 +108,10 @@ class Lookups:
         return replace(self._market, **tables)
 
 
+def _keys_worth_fetching(table_bytes: int) -> int:
+    in_time = _FEW_KEYS + table_bytes // _BYTES_PER_FURTHER_KEY
+    return min(table_bytes // _BYTES_PER_KEY, in_time, MOST_FETCHED_KEYS)
+
+
 def _dwarfs(table: DataFrame, batch: DataFrame) -> bool:
     return estimated_bytes(table) > _TIMES_THE_BATCH * estimated_bytes(batch)
