@@ -90,7 +90,7 @@ def test_one_error_names_every_missing_column(spark, tmp_path):
 
 @pytest.mark.parametrize("record_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("line_break", [None, "\n", "\r", "\r\n"])
-def test_a_large_file_is_split_unless_a_field_holds_a_line_feed(
+def test_a_modest_file_is_split_unless_a_field_holds_a_line_feed(
     spark, tmp_path, line_break, record_end
 ):
     texts = [text for text in AWKWARD_TEXT if len(text.splitlines()) == 1] * 50
