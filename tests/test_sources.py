@@ -139,6 +139,9 @@ def test_one_large_part_is_split_beside_small_ones_with_line_breaks(spark, tmp_p
         (b"a,b\r\n1,x,\r\n", "more fields"),
         (b'a,b\n1,5" disk,8" disk\n', "more fields"),
         (b'a,b\n1,"x\ny",\n', r"more fields than the header in .*rows\.csv"),
+        ("a,b\n1,São\n2,Sõo\n".encode("latin-1"), r"not UTF-8 in .*rows\.csv"),
+        ("a,b\n1,x\n".encode("utf-16"), "not UTF-8"),
+        ('a,b\n1,"x\ny"\n2,é'.encode()[:-1], "not UTF-8"),
         (b"a,b\r1,x\r2,y\r", "bare carriage return"),
         (b'a,b\r\n1,x\r\n2,"y\r"\r\n', "last fields that end in CR"),
     ],
