@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, Row, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -34,12 +34,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in storage.listStatus(location))
 
 
-def fingerprint(spark: SparkSession, uris: Sequence[str]) -> int:
-    """A 64-bit hash of the paths, sizes and dates of a table's input files, which stay unread."""
+def file_age() -> Column:
+    """Orders the rows of a scan by their file: by the microsecond it was written, then by path."""
+    written = F.unix_micros("_metadata.file_modification_time")
+    return F.struct(written.alias("written"), F.col("_metadata.file_path").alias("path"))
+
+
+def describe_files(spark: SparkSession, uris: Sequence[str]) -> list[Row]:
+    """The `age`, `size` and a `hash` of both for a table's input files, oldest first and unread."""
+    if not uris:
+        return []
     patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris]
     files = spark.read.format("binaryFile").load(patterns)
-    hashed = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return files.agg(F.zeroifnull(hashed)).first()[0] % 2**64
+    files = files.select(file_age().alias("age"), F.col("length").alias("size"))
+    return sorted(files.withColumn("hash", F.xxhash64("age", "size")).collect())
 
 
 def read_text(spark: SparkSession, path: str) -> str:

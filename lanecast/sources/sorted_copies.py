@@ -3,16 +3,19 @@
 The rows are sorted by a hash of their key, and written in very small pages. A filter on some hashes
 then prunes three times: folders by their name, row groups by their statistics, and pages by
 Parquet's page index. So a key costs one page in each of its folder's few files, however large the
-table is.
+table is. When the table gains files, only those are read and sorted.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from bisect import bisect_right
 from collections.abc import Sequence
+from itertools import accumulate
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +23,11 @@ from lanecast.sources import filesystem
 from lanecast.workspace import estimated_bytes
 
 PAGE_ROWS = 32
+# A key costs a page in every part.
+MOST_PARTS = 8
 
-_HASH, _FLOOR = "_key_hash", "hashes_from"
+_HASH, _FLOOR, _PART = "_key_hash", "hashes_from", "copied_files"
+_PART_NAME = re.compile(rf"{_PART}=(?P<start>\w+)-(?P<end>\w+)-\w+")
 _FOLDER_BYTES = 64 * 2**20
 _MOST_FOLDER_BITS = 16
 _LAYOUT = {
@@ -45,26 +51,24 @@ def key_hash(key: str) -> Column:
 
 
 class SortedCopy:
-    """The copy of `table` under `folder`, which is written only if there is none yet.
+    """The copy of `table` under `folder`, of which only what it lacks is written.
 
-    A copy is named after the paths, sizes and dates of the table's files, so changed files get a
-    new one. The table must otherwise be derived from them in the same way each time. Outdated and
-    half-written copies are left in place.
+    A copy is a chain of parts. Each holds a run of the table's files, taken by age, and is named
+    after the paths, sizes and dates of the files up to its start and up to its end. So added files
+    become a further part, and a changed or removed file outdates the parts from its own onwards.
+    When a chain would exceed `MOST_PARTS`, all but its first are written again as one.
+
+    The table must be derived from its files row by row, in the same way each time. Outdated and
+    half-written parts are left in place.
     """
 
     def __init__(self, table: DataFrame, key: str, folder: str):
-        spark, version = table.sparkSession, _version_of(table)
-        names = (name for name in filesystem.list_names(spark, folder) if name.startswith(version))
-        paths = (filesystem.join(folder, name) for name in names)
-        path = next((path for path in paths if filesystem.is_complete(spark, path)), None)
-        if path is None:
-            path = filesystem.join(folder, f"{version}-{uuid4().hex}")
-            _write_sorted(table, key, path)
-
-        parts = (name.partition("=") for name in filesystem.list_names(spark, path))
-        self._floors = sorted(int(floor) for name, _, floor in parts if name == _FLOOR) or [0]
+        spark = table.sparkSession
+        paths = [filesystem.join(folder, name) for name in _bring_up_to_date(table, key, folder)]
+        self._floors = [floors for path in paths if (floors := _floors_in(spark, path))] or [[0]]
         stored = table.select("*", key_hash(key), key_hash(key).alias(_FLOOR))
-        self._rows = _reading_session(spark).read.schema(stored.schema).parquet(path)
+        reader = _reading_session(spark).read.schema(stored.schema).option("basePath", folder)
+        self._rows = reader.parquet(*paths).drop(_PART)
 
     def fetch(self, hashes: Sequence[int]) -> DataFrame:
         """The rows whose key has one of these values of `key_hash`."""
@@ -77,7 +81,7 @@ class SortedCopy:
         if len(hashes) > _HASHES_PER_SCAN:
             half = math.ceil(len(hashes) / _HASHES_PER_SCAN / 2) * _HASHES_PER_SCAN
             return self._scan(hashes[:half]).union(self._scan(hashes[half:]))
-        floors = {self._floors[bisect_right(self._floors, value) - 1] for value in hashes}
+        floors = {own[bisect_right(own, value) - 1] for own in self._floors for value in hashes}
         return self._rows.where(f"{_among(_FLOOR, sorted(floors))} AND {_among(_HASH, hashes)}")
 
 
@@ -85,8 +89,59 @@ def _among(column: str, values: Sequence[int]) -> str:
     return f"{column} IN ({', '.join(f'{value}L' for value in values)})"
 
 
-def _write_sorted(table: DataFrame, key: str, path: str) -> None:
-    folder_bits = min((estimated_bytes(table) // _FOLDER_BYTES).bit_length(), _MOST_FOLDER_BITS)
+def _floors_in(spark: SparkSession, part: str) -> list[int]:
+    folders = (name.partition("=") for name in filesystem.list_names(spark, part))
+    return sorted(int(floor) for name, _, floor in folders if name == _FLOOR)
+
+
+def _bring_up_to_date(table: DataFrame, key: str, folder: str) -> list[str]:
+    """The names of parts that together hold each row of `table` once."""
+    spark = table.sparkSession
+    files = filesystem.describe_files(spark, table.inputFiles())
+    # A table without files is always new.
+    hashes = [file.hash for file in files] or [uuid4().int]
+    versions = [f"{value % 2**64:016x}" for value in accumulate(hashes, initial=0)]
+    chain = _finished_chain(spark, folder, versions)
+    if len(hashes) in chain:
+        return list(chain.values())
+
+    ends = list(chain)[: MOST_PARTS - 1] if chain and _knows_its_files(table) else []
+    covered, size = max(ends, default=0), estimated_bytes(table)
+    if covered:
+        written, path = files[covered].age
+        oldest = F.struct(F.lit(written).cast("long").alias("written"), F.lit(path).alias("path"))
+        table = table.where(filesystem.file_age() >= oldest)
+        size = size * sum(file.size for file in files[covered:]) // sum(file.size for file in files)
+    name = f"{_PART}={versions[covered]}-{versions[-1]}-{uuid4().hex}"
+    _write_sorted(table, key, size, filesystem.join(folder, name))
+    return [*(chain[end] for end in ends), name]
+
+
+def _finished_chain(spark: SparkSession, folder: str, versions: list[str]) -> dict[int, str]:
+    """Parts that follow on from each other, by the number of files that the chain has reached."""
+    reached = {version: count for count, version in enumerate(versions)}
+    named = filter(None, map(_PART_NAME.fullmatch, filesystem.list_names(spark, folder)))
+    current = (part for part in named if part["start"] in reached and part["end"] in reached)
+    chain, covered = {}, 0
+    for part in sorted(current, key=lambda part: (reached[part["start"]], -reached[part["end"]])):
+        path = filesystem.join(folder, part.string)
+        if reached[part["start"]] == covered and filesystem.is_complete(spark, path):
+            covered = reached[part["end"]]
+            chain[covered] = part.string
+    return chain
+
+
+def _knows_its_files(table: DataFrame) -> bool:
+    """Whether each row can tell its file, which it cannot after an aggregation."""
+    try:
+        table.select(filesystem.file_age())
+    except AnalysisException:
+        return False
+    return True
+
+
+def _write_sorted(table: DataFrame, key: str, size: int, path: str) -> None:
+    folder_bits = min((size // _FOLDER_BYTES).bit_length(), _MOST_FOLDER_BITS)
     floor = F.col(_HASH).bitwiseAND(2**63 - 2 ** (63 - folder_bits))
     rows = table.select("*", key_hash(key)).withColumn(_FLOOR, floor)
     # Rebalancing spreads the folder of a hot key over many tasks, each of which sorts its own file.
@@ -94,13 +149,6 @@ def _write_sorted(table: DataFrame, key: str, path: str) -> None:
     arranged.write.options(**_LAYOUT).partitionBy(_FLOOR).parquet(path)
 
 
-def _version_of(table: DataFrame) -> str:
-    """Sixteen digits that change with the table's files. A table without files is always new."""
-    if not (files := table.inputFiles()):
-        return uuid4().hex[:16]
-    return f"{filesystem.fingerprint(table.sparkSession, files):016x}"
-
-
 def _reading_session(spark: SparkSession) -> SparkSession:
     """A twin of the caller's session, whose own settings stay as they are."""
     twin = spark.newSession()

@@ -3,7 +3,8 @@
 Each table is read in one of three ways, with the same result:
 
 - For a batch with few keys, just their pages are fetched from a sorted copy. The copy is made when
-  a batch first needs it and lies in the job's folder, so a restart rewrites nothing.
+  a batch first needs it and lies in the job's folder, so a restart rewrites nothing. If the table
+  has gained files by then, just those are added to the copy.
 - For a batch with too many keys for that, the table is scanned and cut down to them, not shuffled.
 - A batch of about the table's own size, as in a backfill, is simply joined to it.
 

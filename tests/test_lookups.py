@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,6 +73,72 @@ def test_a_copy_is_made_again_only_if_it_is_unfinished_or_its_table_changed(spar
     assert fetched() == fetched() == [("0",), ("1",)] and len(copies()) == 3
 
 
+class GrowingTable:
+    """A table whose every file holds the same ten keys, and what bringing its copy along costs."""
+
+    def __init__(self, spark, folder: Path, monkeypatch):
+        self.spark, self.folder, self.copies = spark, folder / "a table", folder / "copies"
+        self._write = sorted_copies._write_sorted
+        monkeypatch.setattr(sorted_copies, "_write_sorted", self._recording)
+
+    def add(self, name: str, rows: int, written: int) -> None:
+        path, keys = self.folder / f"{name}.parquet", [str(row % 10) for row in range(rows)]
+        self.folder.mkdir(exist_ok=True)
+        schema = pa.schema({"key": pa.string(), "file": pa.string()})
+        pq.write_table(pa.table([keys, [name] * rows], schema=schema), path)
+        os.utime(path, (written, written))
+
+    def rows_read_to_copy(self) -> int:
+        """Open the copy, check all of it against the table, and count the table's scanned rows."""
+        table, self._scanned = self.spark.read.parquet(str(self.folder)), 0
+        table = table.select("key", F.upper("file").alias("file"))
+        assert_same_rows(SortedCopy(table, "key", str(self.copies)).fetch(hashes_of(table)), table)
+        return self._scanned
+
+    def _recording(self, rows: DataFrame, *arguments) -> None:
+        self._scanned += scanned_rows(rows)
+        self._write(rows, *arguments)
+
+
+def test_a_growing_table_has_only_its_new_files_copied(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sorted_copies, "_FOLDER_BYTES", 2**9)
+    table = GrowingTable(spark, tmp_path, monkeypatch)
+    table.add("a", 500, written=100)
+    table.add("b", 500, written=100)
+    assert table.rows_read_to_copy() == 1_000
+    first_part = files_under(table.copies)
+    table.add("c as old as b", 30, written=100)
+    assert (table.rows_read_to_copy(), table.rows_read_to_copy()) == (30, 0)
+    table.add("empty", 0, written=200)
+    assert table.rows_read_to_copy() == 0
+    table.add("0 first by name", 7, written=300)
+    assert table.rows_read_to_copy() == 7
+    assert first_part.items() <= files_under(table.copies).items()
+
+
+def test_a_changed_file_outdates_the_parts_from_its_own_onwards(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sorted_copies, "MOST_PARTS", 2)
+    table = GrowingTable(spark, tmp_path, monkeypatch)
+    for written, (name, rows, read) in enumerate([("a", 900, 900), ("b", 20, 20), ("c", 3, 23)], 1):
+        table.add(name, rows, written * 100)
+        assert table.rows_read_to_copy() == read
+    assert table.rows_read_to_copy() == 0
+    table.add("b", 40, written=201)
+    assert table.rows_read_to_copy() == 43
+    (table.folder / "c.parquet").unlink()
+    assert table.rows_read_to_copy() == 40
+    table.add("dated before all others", 5, written=50)
+    assert table.rows_read_to_copy() == 945
+
+
+def test_a_table_that_mixes_the_rows_of_its_files_is_copied_whole(spark, tmp_path):
+    keys = spark.range(1).select(F.col("id").alias("key"))
+    for times in (1, 2):
+        counts = stored(keys, tmp_path / "table").groupBy("key").count()
+        copy = SortedCopy(counts, "key", str(tmp_path / "copies"))
+        assert rows_of(copy.fetch(hashes_of(keys))) == [(0, times)]
+
+
 def test_a_restarted_stream_rewrites_no_table_and_reads_little_of_the_large_ones(
     spark, data_root, tmp_path, monkeypatch
 ):
