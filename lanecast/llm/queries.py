@@ -139,8 +139,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = read_documents(spark, folder), corpus.in_fold(0, 5)
     model = train_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    scores = score_toxicity(docs, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted, "passage_start", "passage_score"
+    )
 
 
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:

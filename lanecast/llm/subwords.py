@@ -12,11 +12,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lanecast.llm.batches import SPACE, Words, flat_bytes, ranges
+from lanecast.llm.batches import SPACE, Words, flat_bytes, offsets_of, ranges
 
 # Digits, '@' and '$' stand in for letters in disguised words. Other ASCII signs separate words.
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() or b in b"@$" else SPACE for b in range(256))
 _MIXER = np.uint32(0x9E3779B1)
+_WEIGHT_UNIT = 2.0**-16
 
 
 @dataclass(frozen=True)
@@ -69,11 +70,12 @@ class Bags:
     counts: np.ndarray
     """The number of words in each text."""
 
-    def means(self, by_bucket: np.ndarray) -> np.ndarray:
-        """For each text, the mean of `by_bucket` over all its subwords; 0 if it has none."""
+    def weighed(self, by_bucket: np.ndarray) -> WeighedWords:
+        """The texts' words, each weighing the sum of `by_bucket` over its subwords."""
         or_nothing = np.append(by_bucket, 0)
-        totals = self._by_text(sum(or_nothing[row] for row in self.table))
-        return totals / np.maximum(self._by_text((self.table >= 0).sum(axis=0)), 1)
+        units = np.rint(sum(or_nothing[row] for row in self.table) / _WEIGHT_UNIT).astype(np.int64)
+        sizes = (self.table >= 0).sum(axis=0)
+        return WeighedWords(self._running(units), self._running(sizes), offsets_of(self.counts))
 
     def shares(self) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each text, its distinct buckets and the share of its subwords in each."""
@@ -88,10 +90,39 @@ class Bags:
             found.append((buckets, shares.astype(np.float32)))
         return found
 
-    def _by_text(self, by_place: np.ndarray) -> np.ndarray:
-        by_word = np.add.reduceat(by_place, self.marks[:-1])
-        owners = np.repeat(np.arange(len(self.counts)), self.counts)
-        return np.bincount(owners, by_word[self.codes], len(self.counts))
+    def _running(self, by_place: np.ndarray) -> np.ndarray:
+        return offsets_of(np.add.reduceat(by_place, self.marks[:-1])[self.codes])
+
+
+@dataclass(frozen=True)
+class WeighedWords:
+    """Running sums over the words of several texts, from which any run's mean weight follows.
+
+    They are whole numbers, so a text's means and ties do not depend on the texts before it.
+    """
+
+    weights: np.ndarray
+    subwords: np.ndarray
+    firsts: np.ndarray
+    """Text `t` has the words from `firsts[t]` up to `firsts[t + 1]`."""
+
+    def means(self) -> np.ndarray:
+        """For each text, the mean weight of all its subwords; 0 if it has none."""
+        return self._means(self.firsts[:-1], self.firsts[1:])
+
+    def heaviest_runs(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the mean of each text's first heaviest run of `width` words, or of all."""
+        counts = np.diff(self.firsts)
+        n_runs = np.maximum(counts - width + 1, 1)
+        starts, first_runs = ranges(self.firsts[:-1], n_runs), offsets_of(n_runs)[:-1]
+        means = self._means(starts, starts + np.repeat(np.minimum(counts, width), n_runs))
+        peaks = np.maximum.reduceat(means, first_runs)
+        at_peak = np.flatnonzero(means == np.repeat(peaks, n_runs))
+        return at_peak[np.searchsorted(at_peak, first_runs)] - first_runs, peaks
+
+    def _means(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        sizes = np.maximum(self.subwords[ends] - self.subwords[starts], 1)
+        return (self.weights[ends] - self.weights[starts]) * _WEIGHT_UNIT / sizes
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:

@@ -5,8 +5,9 @@ together by stochastic gradient descent (Joulin and others, 2017), on a bounded
 texts. A misspelling that training never saw still shares most vectors with the word it hides.
 
 A few toxic words hardly move the mean of a long text, so with one learning rate the model would
-learn its examples' rare words by heart first. Each vector's rate therefore grows with how unevenly
-its subword occurs in the two classes.
+learn its examples' rare words by heart first. Each vector's rate therefore grows with how much more
+often its subword occurs in toxic texts than in clean ones. The vectors of all other subwords stay
+zero: no word makes an insult harmless, and a language with few toxic labels must not look clean.
 
 Both layers are linear, so scoring needs only one number per subword. It shuffles nothing.
 """
@@ -29,13 +30,15 @@ from lanecast.workspace import stage
 
 CLEAN, TOXIC = range(2)
 
-# A subword's rate is this power of its log ratio, which so many imagined texts pull towards 0.
-_RATE_POWER, _PRIOR_TEXTS = 4, 10
+# A subword's rate is this power of its log ratio, which so many imagined uses pull towards 0.
+_RATE_POWER, _PRIOR_USES = 4, 10
 # The softmax is in every step and a vector in few, so the softmax takes smaller ones.
 _OUTPUT_RATE, _BIAS_RATE = 0.001, 0.1
 # No text moves its own log-odds by more than this many times what a typical text does.
 _LARGEST_STEP = 10
 _NEGLIGIBLE_ERROR = 1e-3
+# A text that would fill more than this share of a sample gets only the room that the others leave.
+_OUTSIZED_SHARE = 0.02
 
 
 @dataclass(frozen=True)
@@ -100,30 +103,43 @@ def train_toxicity(
     return ToxicityModel(training.subwords, vectors, output, bias)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, passage_words: int = 200) -> DataFrame:
     """Per input row doc_id and `score`, the probability that its whole text is toxic.
 
+    One toxic passage hardly shows in the score of a book. So every run of `passage_words` words is
+    scored too: `passage_score` is the highest, and `passage_start` counts the words before the
+    first run with the highest log-odds. A shorter text is its own passage.
+
     A text that is null or has no word gets the score of the bias alone. Equal texts tie. Ids may be
     null or repeat, other columns are ignored, and no rows give no rows.
     """
+    if passage_words < 1:
+        raise ValueError("A passage has at least one word")
     subwords, bias = model.subwords, float(model.bias[TOXIC] - model.bias[CLEAN])
     by_bucket = model.vectors @ (model.output[:, TOXIC] - model.output[:, CLEAN])
     weights = docs.sparkSession.sparkContext.broadcast(by_bucket)
 
+    def probability(means: np.ndarray) -> np.ndarray:
+        return np.exp(-np.logaddexp(0, -(means + bias)))
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            log_odds = subwords.of(batch["text"]).means(weights.value) + bias
-            scores = np.exp(-np.logaddexp(0, -log_odds))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
+            words = subwords.of(batch["text"]).weighed(weights.value)
+            starts, peaks = words.heaviest_runs(passage_words)
+            whole = {"doc_id": batch["doc_id"], "score": probability(words.means())}
+            passage = {"passage_start": starts, "passage_score": probability(peaks)}
+            yield pa.record_batch(whole | passage)
 
     rows = docs.select(corpus.doc_id(), corpus.valid_text())
-    return rows.mapInArrow(score, "doc_id long, score double")
+    schema = "doc_id long, score double, passage_start long, passage_score double"
+    return rows.mapInArrow(score, schema)
 
 
 def _draw(texts: DataFrame, label: int, training: ToxicityTraining) -> pa.Table:
     """The keys of a class's texts with the smallest hashes, as far as both bounds allow."""
     own = texts.where((F.col("label") == label) & (F.col("n") <= training.sample_bytes))
-    first = own.orderBy("text_key").limit(training.sample_texts).toArrow()
+    excess = F.greatest(F.col("n") - _OUTSIZED_SHARE * training.sample_bytes, F.lit(0))
+    first = own.orderBy(excess, "text_key").limit(training.sample_texts).toArrow()
     return first.filter(np.cumsum(first["n"].to_numpy()) <= training.sample_bytes).drop_columns("n")
 
 
@@ -164,11 +180,12 @@ def _rates(
     bags: Sequence[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, n_buckets: int
 ) -> np.ndarray:
     """Each vector's learning rate, scaled so that a typical step moves its text's log-odds by 1."""
-    texts = np.zeros((2, n_buckets), np.float32)
-    for (buckets, _), label in zip(bags, labels):
-        texts[label, buckets] += 1
-    sizes = texts.sum(axis=1, keepdims=True) + 1
-    frequencies = np.log(texts * (sizes.sum() / sizes) + _PRIOR_TEXTS)
-    rates = (frequencies[TOXIC] - frequencies[CLEAN]) ** _RATE_POWER
+    uses = np.zeros((2, n_buckets), np.float32)
+    for (buckets, shares), label in zip(bags, labels):
+        # Each doubling within a text counts as one more use.
+        uses[label, buckets] += 1 + np.log2(shares / shares.min(initial=1))
+    sizes = uses.sum(axis=1, keepdims=True) + 1
+    frequencies = np.log(uses * (sizes.sum() / sizes) + _PRIOR_USES)
+    rates = np.maximum(frequencies[TOXIC] - frequencies[CLEAN], 0) ** _RATE_POWER
     moves = [move for buckets, shares in bags if (move := rates[buckets] @ shares**2)]
     return rates / np.median(moves) if moves else rates

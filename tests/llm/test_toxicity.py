@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from dataclasses import replace
 from statistics import mean
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from lanecast.llm.subwords import Subwords
 from lanecast.llm.toxicity import ToxicityTraining, _untrained, score_toxicity, train_toxicity
 from tests.comparing import lookup, rows_of
-from tests.llm.samples import documents, in_order, odd_rows, prose
+from tests.llm.samples import documents, in_order, odd_rows, prose, words
 
 INSULTS = ("blockhead", "dunderwit", "grumbletoad")
 MISSPELT = ("BLOCKHED", "dunderw1t", "grumbbletoads")
@@ -67,12 +68,58 @@ def test_a_score_is_the_softmax_of_the_mean_vector_of_the_whole_text(spark, mode
         [(buckets, shares)] = model.subwords.of(pa.array([own or ""])).shares()
         odds = np.exp((shares @ model.vectors[buckets] @ model.output + model.bias).astype(float))
         expected.append((doc_id, odds[1] / odds.sum()))
-    found = rows_of(score_toxicity(documents(spark, rows), model))
+    found = rows_of(score_toxicity(documents(spark, rows), model).select("doc_id", "score"))
     assert found == [(n, pytest.approx(score, rel=1e-3)) for n, score in in_order(expected)]
     assert [doc_id for doc_id, score in found if score >= 0.5] == [20]
     assert not np.array_equal(model.output, _untrained(ToxicityTraining())[1])
 
 
+def test_a_passage_scores_as_the_best_of_all_runs_scored_alone(spark, model):
+    # At full strength, several runs would round to a probability of 1 and seem to tie.
+    model = replace(model, vectors=model.vectors / 100)
+    texts = [None, "", "blockhead", "la " * 9, "la blockhead " * 7, text(1, INSULTS), text(2)]
+    runs = [
+        (100 * n + start, " ".join(own[start : start + 4]))
+        for n, own in enumerate(map(words, texts))
+        for start in range(max(len(own) - 3, 1))
+    ]
+    alone = lookup(score_toxicity(documents(spark, runs), model), "doc_id", "score")
+    found = score_toxicity(documents(spark, enumerate(texts)), model, passage_words=4)
+    best = [max((at for at, _ in runs if at // 100 == n), key=alone.get) for n in range(len(texts))]
+    assert rows_of(found.drop("score")) == [(*divmod(at, 100), alone[at]) for at in best]
+    with pytest.raises(ValueError, match="at least one word"):
+        score_toxicity(documents(spark, runs), model, passage_words=0)
+
+
+def test_a_toxic_passage_is_found_in_a_long_clean_text(spark, model):
+    before, after = prose(1, 20_000), prose(2, 20_000)
+    rows = [(1, f"{before} {text(-1, INSULTS)} {after}"), (2, f"{before} {after}")]
+    toxic, clean = sorted(score_toxicity(documents(spark, rows), model, passage_words=33).collect())
+    assert max(toxic.score, clean.passage_score) < 0.5 < toxic.passage_score
+    assert abs(toxic.passage_start - 20_000) < 33
+
+
+def test_an_insult_counts_in_a_language_that_has_only_clean_labels(spark):
+    def foreign(seed: int) -> str:
+        return prose(seed, 30, "bra dho fle gui hax jum qwe wyc")
+
+    rows = [*ROWS, *((1_000 + n, foreign(n)) for n in range(400))]
+    labels = [*LABELS, *((1_000 + n, 0) for n in range(400))]
+    taught = train_toxicity(documents(spark, rows), labelled(spark, labels))
+    unseen = [(n, " ".join([foreign(5_000 + n), *INSULTS * (n % 2)])) for n in range(40)]
+    scores = lookup(score_toxicity(documents(spark, unseen), taught), "doc_id", "score")
+    assert [scores[n] >= 0.5 for n in range(40)] == [False, True] * 20
+
+
+def test_very_long_texts_do_not_crowd_the_others_out_of_the_sample(spark):
+    small = ToxicityTraining(sample_bytes=20_000)
+    books = [(1_000 + n, prose(n, 4_000).replace("ö", "o")[:19_900]) for n in range(300)]
+    labels = labelled(spark, [*LABELS, *((doc_id, doc_id % 2) for doc_id, _ in books)])
+    beside = train_toxicity(documents(spark, [*ROWS, *books]), labels, small)
+    without = train_toxicity(documents(spark, ROWS), labels, small)
+    assert beside.vectors.any() and np.array_equal(beside.vectors, without.vectors)
+
+
 def test_the_sample_is_bounded_and_depends_on_no_order_or_copy(spark, model):
     small = ToxicityTraining(sample_texts=30, sample_bytes=5_000)
     one = train_toxicity(documents(spark, ROWS, 1), labelled(spark, LABELS), small)
@@ -84,7 +131,7 @@ def test_the_sample_is_bounded_and_depends_on_no_order_or_copy(spark, model):
 def test_without_labels_or_without_documents(spark):
     docs, nothing = documents(spark, [(1, "some text")]), documents(spark, [])
     untaught = train_toxicity(nothing, labelled(spark, []))
-    assert rows_of(score_toxicity(docs, untaught)) == [(1, 0.5)]
+    assert rows_of(score_toxicity(docs, untaught)) == [(1, 0.5, 0, 0.5)]
     assert score_toxicity(nothing, untaught).count() == 0
     only_clean = train_toxicity(docs, labelled(spark, [(1, 0)]))
     assert score_toxicity(docs, only_clean).first().score < 0.5
