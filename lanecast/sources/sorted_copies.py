@@ -56,7 +56,7 @@ class SortedCopy:
     A copy is a chain of parts. Each holds a run of the table's files, taken by age, and is named
     after the paths, sizes and dates of the files up to its start and up to its end. So added files
     become a further part, and a changed or removed file outdates the parts from its own onwards.
-    When a chain would exceed `MOST_PARTS`, all but its first are written again as one.
+    When a chain would exceed `MOST_PARTS`, its last part is written again with the added files.
 
     The table must be derived from its files row by row, in the same way each time. Outdated and
     half-written parts are left in place.
