@@ -14,9 +14,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
+from lanecast import workspace
 from lanecast.cli import main
 from lanecast.columns import LATE
-from lanecast.models import stopping
+from lanecast.models import blocks, stopping
 from lanecast.models.boosting import Boosting, feature_vector
 from lanecast.models.delivery import LateDeliveryClassifier
 from lanecast.models.histograms import Stopping
@@ -102,6 +103,30 @@ def test_many_tasks_grow_the_same_trees_as_one(spark, points, monkeypatch):
     assert trained(frame(spark, points).repartition(5)) == (nodes, pytest.approx(losses, rel=1e-12))
 
 
+def test_further_rounds_write_no_rows_and_leave_nothing_cached(spark, points, monkeypatch):
+    written, write = [], workspace._write_and_reopen
+
+    def recording(session, rows, path):
+        written.append(path)
+        return write(session, rows, path)
+
+    def trained(rounds: int) -> tuple:
+        written.clear()
+        settings = replace(SETTINGS, max_trees=rounds)
+        model, _ = fit_stopped_trees(GBTRegressionModel, frame(spark, points), TASK, settings)
+        return nodes_of(spark, model), len(written)
+
+    monkeypatch.setattr(workspace, "_write_and_reopen", recording)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    in_one_task = trained(4)
+    monkeypatch.setattr(stopping, "_ROWS_PER_TASK", 200)
+    monkeypatch.setattr(stopping, "_TREES_PER_STAGE", 1)
+    monkeypatch.setattr(blocks, "_LONGEST_LINEAGE", 3)
+    monkeypatch.setattr(blocks, "_SENDERS_PER_RECEIVER", 1)
+    assert trained(4) == in_one_task
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
 def test_training_stops_after_ten_rounds_that_gain_no_more_than_the_tolerance():
     stalled = [1.0, *[1 - 0.5e-7] * 10]
     assert Stopping().is_due(stalled) and not Stopping().is_due(stalled[:-1])
