@@ -2,7 +2,7 @@
 
 A node's value is the mean that its tree adds for the training orders that reached it. Every
 branching on an order's path credits the tested feature with the change in that value. The credits
-depend only on the leaf, so they are worked out once per leaf and joined to the orders' leaves.
+depend only on the leaf, so they are worked out once per leaf and summed over an order's leaves.
 """
 
 from __future__ import annotations
@@ -10,13 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanecast.columns import PROBABILITY
-from lanecast.models.boosting import feature_vector, training_tasks
+from lanecast.models.boosting import feature_values
 from lanecast.models.delivery import LateDeliveryClassifier
 from lanecast.models.nodes import Node, nodes_of
 from lanecast.operators.delivery_features import DELIVERY_FEATURES
@@ -30,35 +28,20 @@ def explain_orders(model: LateDeliveryClassifier, orders: DataFrame, *keep: str)
     """
     spark, width = orders.sparkSession, len(DELIVERY_FEATURES)
     roots, credits = zip(*(leaf_credits(tree, width) for tree in nodes_of(spark, model.trees)))
-    leaves = [(tree, leaf) for tree, own in enumerate(credits) for leaf in range(len(own))]
-    columns = [*np.array(leaves, np.int32).T, *np.vstack(credits).T]
-    # One row per leaf of the model, however many orders there are.
-    by_leaf = spark.createDataFrame(pa.table(columns, names=["tree", "leaf", *DELIVERY_FEATURES]))
-
-    # An order's leaves stay in its partition, so the sums and the last join need no other shuffle.
-    tasks = max(spark.sparkContext.defaultParallelism, training_tasks(orders.count()))
-    matrix = model.encoder.encode(orders, *keep).repartition(tasks, "order_id")
-    vectors = matrix.select("order_id", feature_vector(DELIVERY_FEATURES))
-    reached = F.posexplode_outer(vector_to_array("leaves").cast("array<int>")).alias("tree", "leaf")
-    contributions = (
-        model.trees.transform(vectors, {model.trees.leafCol: "leaves"})
-        .select("order_id", reached)
-        .join(F.broadcast(by_leaf), ["tree", "leaf"])
-        .groupBy("order_id")
-        .agg(F.struct(*(F.sum(name).alias(name) for name in DELIVERY_FEATURES)).alias("credits"))
-    )
+    contributions = model.forest.totals(feature_values(DELIVERY_FEATURES), credits)
+    matrix = model.encoder.encode(orders, *keep)
+    explained = model.predict(matrix).withColumn("credits", contributions)
 
     entries = (
         F.struct(
-            (-F.col("credits")[name]).alias("rank"),
+            (-F.col("credits")[at]).alias("rank"),
             F.lit(name).alias("feature"),
             F.col(name).cast("double").alias("feature_value"),
-            F.col("credits")[name].alias("contribution"),
+            F.col("credits")[at].alias("contribution"),
         )
-        for name in DELIVERY_FEATURES
+        for at, name in enumerate(DELIVERY_FEATURES)
     )
     ranked = F.posexplode_outer(F.sort_array(F.array(*entries))).alias("at", "entry")
-    explained = model.predict(matrix).join(contributions, "order_id")
     return explained.select("order_id", *keep, "prediction", ranked).select(
         *("order_id", "entry.feature", "entry.feature_value", *keep, "entry.contribution"),
         (F.col("at") + 1).alias("position"),

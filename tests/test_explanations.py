@@ -8,12 +8,14 @@ import numpy as np
 
 from lanecast.columns import PROBABILITY
 from lanecast.models.delivery import DELIVERY_BOOSTING, LateDeliveryClassifier
-from lanecast.models.explanations import leaf_credits
+from lanecast.models.explanations import explain_orders, leaf_credits
 from lanecast.models.nodes import Node, nodes_of
 from lanecast.operators.delivery_features import DELIVERY_FEATURES
-from lanecast.plans.analysis import Training
+from lanecast.plans.analysis import Training, fitted_delivery
 from lanecast.plans.fitted import order_risk_explanations
 from tests.comparing import assert_same_rows, defined_result
+from tests.made_up import Shop
+from tests.test_scale import plan_of
 
 
 def plain_contributions(trees: list[list[Node]], values: np.ndarray, trains: np.ndarray):
@@ -63,3 +65,12 @@ def test_contributions_match_a_walk_through_the_saved_trees_and_add_up(spark, sa
     # A second run explains the saved model, whatever it would have trained.
     assert_same_rows(order_risk_explanations(spark, sample, str(tmp_path)), explained)
     assert len(list(tmp_path.glob("explanations/*/_SUCCESS"))) == 2
+
+
+def test_explaining_shuffles_no_order(spark, tmp_path):
+    folder = Shop().sale("punctual", 0).sale("late", 56, delivered=70).write(tmp_path)
+    training = Training(delivery=replace(DELIVERY_BOOSTING, max_trees=2))
+    risk = fitted_delivery(spark, folder, training)
+    explained = explain_orders(risk.model, risk.orders)
+    assert "Exchange hashpartitioning" not in plan_of(explained)
+    assert len(explained.collect()) == 2 * len(DELIVERY_FEATURES)
