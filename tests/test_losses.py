@@ -18,6 +18,7 @@ from lanecast.plans.fitted import full_training_job
 from tests.comparing import rows_of
 from tests.made_up import Shop, table
 from tests.test_models import FEW_TREES
+from tests.test_scale import plan_of
 
 TASK = Task("toy", ["id"], ["x", "y"], "label", roc_auc_by_variant)
 
@@ -63,3 +64,14 @@ def test_a_certain_but_wrong_constant_has_a_finite_loss(spark, tmp_path):
 def test_training_without_rows_is_an_error(spark, tmp_path):
     with pytest.raises(ValueError, match="no rows to train"):
         full_training_job(spark, Shop().sale("o1").write(tmp_path), FEW_TREES)
+
+
+def test_the_rounds_are_summed_once_and_not_by_repeated_passes_over_arrays(spark):
+    # The threshold between these two neighbours has no value of its own in single precision.
+    low, high = 1 + 2.0**-23, 1 + 2.0**-22
+    points = [(n, high if n % 2 else low, 0.0, "train", n % 2 * 1.0) for n in range(20)]
+    rows = table(spark, "id long, x double, y double, split string, label double", points)
+    trees = fit_trees(GBTRegressor(), rows, TASK, Boosting(0.3, 4, 5, 2))
+    curve = loss_curve(trees, rows, TASK, SquaredError())
+    assert "lambdafunction" not in plan_of(curve)
+    assert rows_of(curve, "round", "train_loss") == [(n, 0) for n in range(1, 5)]
