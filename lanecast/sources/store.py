@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecast.sources import filesystem
+from lanecast.workspace import COMPACT
 
 # The only partition of a table that is written without a partition expression.
 WHOLE_TABLE = "all"
@@ -82,7 +83,7 @@ class TableStore:
         else:
             # Rebalancing gives a small partition one file, and spreads a large one over many tasks.
             arranged = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
-        arranged.write.partitionBy(_PARTITION).parquet(self._path(folder))
+        arranged.write.options(**COMPACT).partitionBy(_PARTITION).parquet(self._path(folder))
 
         before = self._tables[table].partitions if table in self else {}
         after = {name: list(parts) for name, parts in before.items() if name not in replacing}

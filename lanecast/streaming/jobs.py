@@ -27,7 +27,7 @@ from lanecast.sources.store import TableFiles, TableStore
 from lanecast.streaming.lookups import Lookups
 from lanecast.streaming.order_book import OrderBook
 from lanecast.streaming.totals import DAILY_DEMAND, STATE_LATE_RATES, CorrectedTotals, Totals
-from lanecast.workspace import in_parallel, staged_briefly
+from lanecast.workspace import in_parallel
 
 logger = logging.getLogger(__name__)
 
@@ -132,9 +132,13 @@ class OrderLineStream(_ItemJob):
 
     def write_batch(self, batch: DataFrame) -> dict[str, TableFiles]:
         with self.lookups.around_items(batch) as market:
-            screened = lines.screen_lines(market).select(*STREAMED_LINE_COLUMNS, "reason")
-            with staged_briefly(self.spark, screened, "screened-lines") as staged:
-                return self._write_both(staged)
+            screened = lines.screen_lines(market, self.lookups.placed_orders_for(market))
+            cached = screened.select(*STREAMED_LINE_COLUMNS, "reason").persist()
+            try:
+                cached.count()
+                return self._write_both(cached)
+            finally:
+                cached.unpersist()
 
     def _write_both(self, screened: DataFrame) -> dict[str, TableFiles]:
         tables = {

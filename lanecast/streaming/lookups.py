@@ -21,10 +21,18 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 
 from lanecast.operators.changes import rows_matching
+from lanecast.operators.lines import placed_orders
 from lanecast.sources import filesystem
 from lanecast.sources.marketplace import Marketplace
 from lanecast.sources.sorted_copies import SortedCopy, key_hash
-from lanecast.workspace import estimated_bytes, fits_broadcast, in_parallel, staged_briefly
+from lanecast.workspace import (
+    COMPACT,
+    estimated_bytes,
+    fits_broadcast,
+    in_parallel,
+    stage,
+    staged_briefly,
+)
 
 # The hashes of the fetched keys become part of a plan, eight bytes each.
 MOST_FETCHED_KEYS = 100_000
@@ -98,6 +106,14 @@ class Lookups:
         """At least the exported orders that have one of a batch's order ids."""
         return self._tables["orders"].matching(batch)
 
+    def placed_orders_for(self, around: Marketplace) -> DataFrame | None:
+        """For a batch that meets all orders, their `placed_orders`, which are staged only once."""
+        return self._placed_orders if around.orders is self._market.orders else None
+
+    @cached_property
+    def _placed_orders(self) -> DataFrame:
+        return stage(placed_orders(self._market), "placed-orders", **COMPACT)
+
     def _around(self, staged: ExitStack, name: str, batch: DataFrame, partner: str) -> Marketplace:
         tables = {name: batch}
 

@@ -9,6 +9,7 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lanecast import workspace
 from lanecast.cli import main
 from lanecast.sources import feeds
 from lanecast.sources.marketplace import read_marketplace
@@ -59,6 +60,26 @@ def test_a_stopped_stream_resumes_and_counts_once(spark, awkward, tmp_path, name
         assert_same_rows(rejected, defined_result(awkward, "rejected_lines"))
 
 
+def test_a_backfill_joins_orders_to_customers_once_and_stages_no_lines(
+    spark, tmp_path, monkeypatch
+):
+    staged, write = [], workspace._write_and_reopen
+
+    def recording(session, rows, path, **layout):
+        staged.append(set(rows.columns))
+        return write(session, rows, path, **layout)
+
+    shop = Shop().customer("c1", "AA")
+    for day in range(12):
+        shop.sale(f"o{day}", day)
+    folder = shop.item("without an order").write(tmp_path)
+    monkeypatch.setattr(workspace, "_write_and_reopen", recording)
+    lines = queries.stream_order_lines(spark, folder)
+    assert_same_rows(lines, defined_result(folder, "stream_order_lines"))
+    [columns] = staged
+    assert {"order_id", "customer_state"} <= columns and "price" not in columns
+
+
 def book_and_totals(market, folder) -> tuple[OrderBook, CorrectedTotals]:
     book, totals = (TableStore(market.spark, str(folder / name)) for name in ("book", "totals"))
     return OrderBook(book, market.orders), CorrectedTotals(totals, market, DAILY_DEMAND)
