@@ -27,7 +27,7 @@ from lanecast.operators.orders import (
 from lanecast.operators.quantiles import exact_quantile
 from lanecast.operators.ranking import with_position
 from lanecast.operators.scorecards import EXPORTED_ORDER_COLUMNS, PREDICTION_ORDER
-from lanecast.plans.analysis import CLASSIFIER_COLUMNS, baseline_delivery
+from lanecast.plans.analysis import CLASSIFIER_COLUMNS, DeliveryRisk, baseline_delivery
 from lanecast.plans.staging import read_delivered, stage_orders
 from lanecast.workspace import stage
 
@@ -113,7 +113,11 @@ def ranked_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
     It is meant to be shared, so it holds nothing that identifies a customer.
     """
-    risk = baseline_delivery(spark, folder, *EXPORTED_ORDER_COLUMNS)
+    return rank_predictions(baseline_delivery(spark, folder, *EXPORTED_ORDER_COLUMNS))
+
+
+def rank_predictions(risk: DeliveryRisk) -> DataFrame:
+    """`ranked_predictions` for a caller who has staged the orders already."""
     return with_position(risk.predictions(), PREDICTION_ORDER)
 
 

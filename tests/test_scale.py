@@ -14,7 +14,7 @@ from lanecast.operators.joins import left_join
 from lanecast.operators.orders import delivered_orders
 from lanecast.plans import decisions, delivery, demand, facts
 from lanecast.plans.analysis import BASELINE_COLUMNS, CLASSIFIER_COLUMNS, Decisions
-from lanecast.plans.staging import read_delivered, stage_orders_and_demand
+from lanecast.plans.staging import read_delivered, stage_orders_and_demand, stage_whole_orders
 from tests.comparing import assert_same_rows, defined_result, rows_of, settings
 from tests.made_up import Shop
 
@@ -109,6 +109,22 @@ def test_the_order_lines_are_not_staged_to_find_their_medians(spark, small_sampl
     assert files and not any(workspace.shared_folder(spark) in file for file in files)
 
 
+def test_orders_and_their_medians_come_from_one_run_of_the_joins(spark, awkward, monkeypatch):
+    staged, write = [], workspace._write_and_reopen
+
+    def recording(session, rows, path, **layout):
+        staged.append(rows)
+        return write(session, rows, path, **layout)
+
+    monkeypatch.setattr(workspace, "_write_and_reopen", recording)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        orders = stage_whole_orders(read_delivered(spark, awkward)).rows
+        [written] = staged
+        written.collect()
+    assert_same_rows(orders, defined_result(awkward, "order_rollup"))
+    assert plan_of(written).split("Initial Plan")[0].count("order_items.parquet") == 1
+
+
 @pytest.mark.parametrize(
     "query",
     [
