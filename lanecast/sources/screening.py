@@ -12,7 +12,7 @@ from lanecast.operators.reshaping import literal_table
 from lanecast.sources import filesystem
 from lanecast.sources.csv_files import screen_csv, write_csv
 from lanecast.sources.marketplace import find_csv_exports
-from lanecast.workspace import in_parallel, staged_briefly
+from lanecast.workspace import COMPACT, in_parallel, staged_briefly
 
 SOUND, QUARANTINE = "sound", "quarantine"
 
@@ -46,7 +46,7 @@ def _screen(spark: SparkSession, table: str, path: str, output_dir: str) -> dict
     names, parsed = screen_csv(spark, path)
     values = [F.col("values")[number].alias(name) for number, name in enumerate(names)]
     is_ragged = F.col("surplus_fields") > 0
-    with staged_briefly(spark, parsed, "screened-records") as records:
+    with staged_briefly(spark, parsed, "screened-records", **COMPACT) as records:
         sound = records.where(~is_ragged).select(*values)
         write_csv(sound, filesystem.join(output_dir, SOUND, f"{table}.csv"), mode="error")
         ragged = records.where(is_ragged).select("file", "record", "surplus_fields")
