@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.regression import GBTRegressionModel
 
-from lanecast.models import boosting, training
+from lanecast.models import blocks, boosting, training
 from lanecast.models.boosting import Boosting
+from lanecast.models.histograms import Block, Booster, HeldExamples, LeastSquares
 from lanecast.models.nodes import nodes_of
 from lanecast.operators.importance import Task, roc_auc_by_variant
 
@@ -51,3 +54,33 @@ def test_the_tasks_of_a_large_training_follow_the_cores_and_not_the_rows(
     jobs = [tracker.getJobInfo(job) for job in set(tracker.getJobIdsForGroup()) - earlier]
     stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
     assert max(stage.numCompletedTasks for stage in stages) == context.defaultParallelism
+
+
+def test_binned_rows_are_dealt_to_the_tasks_many_at_a_time(spark):
+    columns = ("array(double(id % 3)) AS values", "double(id) AS target", "id % 2 = 0 AS watched")
+    rows = spark.range(0, 5_000, 1, 2).selectExpr(*columns)
+    pieces = blocks.binned(rows, [np.array([0.5, 1.5])], 0.25).collect()
+    assert len(pieces) <= 20
+    block = blocks.joined(pickle.loads(piece) for (piece,) in pieces)
+    assert block.target.tolist() == list(range(5_000)) and set(block.margin) == {0.25}
+    assert (block.bins == block.target % 3).all() and (block.watched != block.target % 2).all()
+
+
+def test_a_level_adds_the_latest_trees_only_to_the_rows_that_it_measures(monkeypatch):
+    draw = np.random.default_rng(4)
+    bins = draw.integers(200, size=(3, 1_000), dtype=np.uint8)
+    arrays = (bins, (bins[0] > 170) + draw.random(1_000), np.zeros(1_000, bool), np.zeros(1_000))
+    held = HeldExamples(Block(*arrays))
+    trees, _ = Booster(LeastSquares(), 0.1, 3, 1, 5, l2=0.0, stopping=None).run(held)
+    expected = held.block.histograms(LeastSquares(), trees[0], [3])
+
+    walked, leaves = [], Block._leaves
+
+    def recording(block, tree):
+        walked.append(len(block.target))
+        return leaves(block, tree)
+
+    monkeypatch.setattr(Block, "_leaves", recording)
+    found = blocks._block_plus(trees, arrays).histograms(LeastSquares(), trees[0], [3])
+    assert (found == expected).all()
+    assert walked == [1_000, *[(bins[0] > 170).sum()] * 3]
