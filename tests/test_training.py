@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import pickle
 
 import numpy as np
@@ -84,3 +85,14 @@ def test_a_level_adds_the_latest_trees_only_to_the_rows_that_it_measures(monkeyp
     found = blocks._block_plus(trees, arrays).histograms(LeastSquares(), trees[0], [3])
     assert (found == expected).all()
     assert walked == [1_000, *[(bins[0] > 170).sum()] * 3]
+
+
+def test_the_garbage_collection_after_a_level_passes_over_the_imported_modules(spark):
+    summed = blocks._summed
+
+    def level(_) -> bool:
+        gc.unfreeze()
+        summed(len, [])
+        return any(tracked is np for tracked in gc.get_objects())
+
+    assert spark.sparkContext.parallelize([0], 1).map(level).collect() == [False]
